@@ -34,10 +34,13 @@ def removal_effects(star: Star, conversions: DataFrame) -> DataFrame:
     visits = on_journey(star.placed_once("campaign_id", at))
     linked = with_neighbour(visits, "next", "campaign_id", "viewer_id", ["exposure_id"], following=True)
     converts = F.col("next").isNull() & F.col("end").isNotNull()
+    per_viewer = linked.groupBy("viewer_id", "campaign_id", "next").agg(
+        F.count("*").alias("steps"), F.count_if(converts).alias("converted")
+    )
     steps = (
-        star.of_known_viewers(linked)
+        star.of_known_viewers(per_viewer)
         .groupBy("campaign_id", "next")
-        .agg(F.count("*").alias("steps"), F.count_if(converts).alias("converted"))
+        .agg(F.sum("steps").alias("steps"), F.sum("converted").alias("converted"))
     )
     first_visits = star.placed().groupBy("viewer_id", "campaign_id").agg(F.min(at).alias("at"))
     journeys = (

@@ -80,10 +80,11 @@ def top_content(star: Star, top: int = 5) -> DataFrame:
 def demographics(star: Star) -> DataFrame:
     """Each campaign's audience by age band and gender, against the mix of all viewers."""
     group = ["age_band", "gender"]
+    everyone = star.viewers.agg(F.count("*")).scalar()
     population = (
         star.viewers.groupBy(_age_band(), "gender")
         .count()
-        .select(*group, (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("mix"))
+        .select(*group, (F.col("count") / everyone).alias("mix"))
     )
     share = F.col("viewers") / F.sum("viewers").over(Window.partitionBy("campaign_id"))
     audience = (

@@ -20,6 +20,8 @@ from adloom.operators.ordered import latest
 from adloom.sources.catalog import INTERNAL, Schema
 
 DELETED = "deleted"
+COMPACT_EVERY = 32
+
 _VERSION = "table_version"
 
 
@@ -68,7 +70,7 @@ class MergedTable(_KeyedTable):
     Deletes are remembered, so an older change that arrives later cannot revive a row.
     """
 
-    def __init__(self, schema: Schema, name: str, compact_every: int = 32):
+    def __init__(self, schema: Schema, name: str, compact_every: int = COMPACT_EVERY):
         super().__init__(schema, name)
         self.compact_every = compact_every
 

@@ -103,6 +103,7 @@ def follow(
     files = provider.definition(shared.source_table).storage.table
     if into.definition(name).notes.get("source_files", files) != files:
         raise VersionUnavailable(f"{name} was rewritten since it was last followed")
+    into.declare(name, rows.drop(BATCH))
 
     def settled(newest_batch: int | None) -> Definition:
         deadline = time.monotonic() + patience.total_seconds()

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,15 +34,11 @@ class StreamJob:
     name: str
     rows: DataFrame
     write_batch: Callable[[DataFrame, int], object]
-    output_mode: str = "append"
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for example with ``processingTime="1 minute"``."""
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.schema.location}/checkpoints/{self.name}")
-            .foreachBatch(self._write)
-        )
+        folder = f"{self.schema.location}/checkpoints/{self.name}"
+        writer = self.rows.writeStream.option("checkpointLocation", folder).foreachBatch(self._write)
         with _stream_defaults(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -70,6 +67,21 @@ def on_time(events: DataFrame, lateness: timedelta) -> DataFrame:
     return timed.where(F.abs(F.col("at") - epoch_micros("received_at")) <= micros(lateness))
 
 
+def thin_copies(events: DataFrame) -> DataFrame:
+    """Drop equal rows that lie close together, ahead of a streaming ``dropDuplicates``.
+
+    That operator has no map-side step of its own, and would send every copy of a row that is
+    redelivered endlessly to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return events.mapInArrow(distinct, events.schema)
+
+
 def watermark_delay(lateness: timedelta, slack: timedelta = SECOND) -> str:
     """A delay that drops no on-time event: one may run ahead by as much as the next lags behind."""
     return f"{micros(2 * lateness + slack)} microseconds"

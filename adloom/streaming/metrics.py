@@ -1,4 +1,8 @@
-"""Campaign figures kept current from a stream of exposures."""
+"""Campaign figures kept current from a stream of exposures.
+
+Spark cannot split a skewed join inside a stateful stream, so viewers are joined in the sink,
+after each batch has been counted per viewer.
+"""
 
 from __future__ import annotations
 
@@ -8,38 +12,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.time import HOUR, from_epoch_micros, period_start
-from adloom.operators.kpis import KPI_TABLE, kpis_from_histogram
+from adloom.operators.joins import stack
+from adloom.operators.kpis import KPI_TABLE, kpis_from_histogram, with_budget
 from adloom.operators.sketches import estimated_viewers, viewer_sketch
 from adloom.operators.star import Star
-from adloom.session import local_rows
-from adloom.sources.catalog import Schema
-from adloom.sources.keyed import DELETED, MergedTable
-from adloom.streaming.job import LATENESS, StreamJob, on_time, watermark_delay
+from adloom.sources.catalog import INTERNAL, Schema
+from adloom.sources.keyed import COMPACT_EVERY
+from adloom.streaming.job import LATENESS, StreamJob, on_time, thin_copies, watermark_delay
 
 HOURLY_TABLE = "campaign_hourly_delivery"
 
+_AGES = f"{KPI_TABLE}{INTERNAL}ages"
+_HOURLY_ADDITIONS = f"{HOURLY_TABLE}{INTERNAL}additions"
+_HOURLY_TOTALS = """
+    SELECT campaign_id, hour_start, sum(exposures) AS exposures, sum(viewers) AS viewers,
+           sum(ad_seconds) AS ad_seconds
+    FROM {additions}
+    GROUP BY campaign_id, hour_start
+"""
+
 
 def live_kpis(schema: Schema, star: Star) -> StreamJob:
     """Replace the KPI table after every batch of ``star.exposures``, however late its rows.
 
-    The state is a count and a sketch of viewers per campaign and age, so it does not grow with
-    the stream. Only ``total_viewers`` is an estimate.
+    The state is a table with a count and a sketch of viewers per campaign and age, so it does not
+    grow with the stream. Only ``total_viewers`` is an estimate.
     """
-    ages = (
-        star.facts()
-        .groupBy("campaign_id", "age")
-        .agg(
-            F.count("*").alias("exposures"),
-            F.max("budget").alias("total_budget"),
-            viewer_sketch().alias("viewers"),
-        )
-    )
 
-    def publish(histogram: DataFrame, number: int) -> None:
-        kpis = kpis_from_histogram(histogram, estimated_viewers(F.hll_union_agg("viewers")))
+    def update(batch: DataFrame, number: int) -> None:
+        ages = (
+            star.over(batch)
+            .per_viewer("campaign_id", profile=("age",))
+            .groupBy("campaign_id", "age")
+            .agg(F.sum("exposures").alias("exposures"), viewer_sketch().alias("viewers"))
+        )
+        merged = F.hll_union_agg("viewers")
+        state = schema.definition(_AGES)
+        if state.commits:
+            ages = (
+                stack([schema.table(_AGES, state.version), ages])
+                .groupBy("campaign_id", "age")
+                .agg(F.sum("exposures").alias("exposures"), merged.alias("viewers"))
+            )
+        if not state.holds(number):
+            schema.save(_AGES, ages, version=number)
+        histogram = with_budget(schema.table(_AGES), star.campaigns)
+        kpis = kpis_from_histogram(histogram, estimated_viewers(merged))
         schema.save(KPI_TABLE, kpis, version=number)
 
-    return StreamJob(schema, KPI_TABLE, ages, publish, "complete")
+    return StreamJob(schema, KPI_TABLE, star.exposures, update)
 
 
 def hourly_delivery(schema: Schema, star: Star, lateness: timedelta = LATENESS) -> StreamJob:
@@ -47,33 +68,47 @@ def hourly_delivery(schema: Schema, star: Star, lateness: timedelta = LATENESS)
 
     An exposure leaves two marks in its hour, one for itself and one for its viewer. Dropping
     repeated marks turns both distinct counts into plain counts, with state keyed finely enough
-    for any campaign's size. Hours are upserted whenever they change, so the newest ones are
-    always in the table, and the watermark forgets an hour once nothing on time can reach it.
+    for a campaign of any size. Every batch adds its new marks to the table, so the newest hours
+    are always in it, and the watermark forgets an hour once nothing on time can reach it.
     """
-    marks = F.posexplode(F.array("exposure_id", "viewer_id")).alias("kind", "id")
-    is_exposure = F.col("kind") == 0
-    seconds = F.when(is_exposure, F.zeroifnull("ad_duration")).otherwise(0)
-    hours = (
+    mark = ["campaign_id", "hour_start", "viewer_id", "exposure_id"]
+    shown = (
         star.over(on_time(star.exposures, lateness))
-        .facts(F.timestamp_micros(period_start("at", HOUR)).alias("hour_start"))
-        .select("campaign_id", "hour_start", "ad_duration", marks)
+        .placed()
+        .withColumn("hour_start", period_start("at", HOUR))
+        .withColumn("exposure_id", F.explode(F.array("exposure_id", F.lit(None))))
+    )
+    marks = (
+        thin_copies(shown.select(*mark, "ad_duration"))
+        .withColumn("hour_start", F.timestamp_micros("hour_start"))
         .withWatermark("hour_start", watermark_delay(lateness, slack=2 * HOUR))
-        .dropDuplicates(["campaign_id", "hour_start", "kind", "id"])
-        .groupBy("campaign_id", "hour_start")
-        .agg(
-            F.count_if(is_exposure).alias("exposures"),
-            F.count_if(~is_exposure).alias("viewers"),
-            F.sum(seconds).alias("ad_seconds"),
-        )
-        .withColumn("hour_start", from_epoch_micros(F.unix_micros("hour_start")))
+        .dropDuplicates(mark)
     )
-    table = MergedTable(schema, HOURLY_TABLE)
-    if not table.exists():
-        empty = local_rows(schema.spark, [], hours.schema.simpleString())
-        table.start(empty, ["campaign_id", "hour_start"], {"stream_batch": "bigint"})
 
-    def upsert(changed: DataFrame, number: int) -> bool:
-        stamp = {"stream_batch": F.lit(number).cast("bigint"), DELETED: F.lit(False)}
-        return table.merge(changed.withColumns(stamp), number)
+    def add(new_marks: DataFrame, number: int) -> bool:
+        added = schema.append(_HOURLY_ADDITIONS, _count_marks(new_marks, star), number)
+        if not schema.definition(HOURLY_TABLE).query:
+            additions = schema.qualified(_HOURLY_ADDITIONS)
+            schema.define_view(HOURLY_TABLE, _HOURLY_TOTALS.format(additions=additions))
+        if len(schema.definition(_HOURLY_ADDITIONS).commits) >= COMPACT_EVERY:
+            schema.save(_HOURLY_ADDITIONS, schema.table(HOURLY_TABLE))
+        return added
+
+    return StreamJob(schema, HOURLY_TABLE, marks, add)
+
 
-    return StreamJob(schema, HOURLY_TABLE, hours, upsert, "update")
+def _count_marks(marks: DataFrame, star: Star) -> DataFrame:
+    is_exposure = F.col("exposure_id").isNotNull()
+    counts = {
+        "exposures": F.count_if(is_exposure),
+        "viewers": F.count_if(~is_exposure),
+        "ad_seconds": F.zeroifnull(F.sum(F.when(is_exposure, F.col("ad_duration")))),
+    }
+    per_viewer = marks.groupBy("campaign_id", "hour_start", "viewer_id").agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
+    return (
+        star.of_known_viewers(per_viewer)
+        .groupBy("campaign_id", from_epoch_micros(F.unix_micros("hour_start")).alias("hour_start"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )

@@ -41,9 +41,10 @@ def match_touches(
     """
 
     def once(events: DataFrame, key: str, time: str, *columns: str) -> DataFrame:
+        timely = on_time(events.where(F.col("viewer_id").isNotNull()), lateness)
         return (
-            on_time(events.where(F.col("viewer_id").isNotNull()), lateness)
-            .select(key, "viewer_id", "at", F.timestamp_micros("at").alias(time), *columns)
+            thin_copies(timely.select(key, "viewer_id", "at", *columns))
+            .withColumn(time, F.timestamp_micros("at"))
             .withWatermark(time, watermark_delay(lateness))
             .dropDuplicates([key, time])
         )
