@@ -4,3 +4,46 @@ A job that saves tables also takes ``schema_name``. Without one it works in a ne
 under the cluster's shared folder. The ``*_sql`` module beside each job module states the same
 results in DuckDB SQL, written for clarity rather than scale, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from adloom.plans import (
+    attribution,
+    audience,
+    datasets,
+    facts,
+    history,
+    kpis,
+    learning,
+    recipients,
+    shares,
+    streams,
+    viewers,
+)
+
+_MODULES = (
+    datasets,
+    facts,
+    kpis,
+    shares,
+    recipients,
+    history,
+    viewers,
+    attribution,
+    audience,
+    streams,
+    learning,
+)
+
+# Every public function of a job module is a job.
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: job
+    for module in _MODULES
+    for name, job in vars(module).items()
+    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+}
