@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.maintenance.merges import all_versions, unpublished
-from adloom.operators.corrections import Corrections, fact_rows_among
+from adloom.operators.corrections import Corrections
 from adloom.operators.joins import stack
 from adloom.operators.kpis import KPI_TABLE, TOTALS, age_sums, mean_age, with_budget
 from adloom.operators.ordered import SO_FAR
@@ -47,11 +47,12 @@ def refresh_kpis(schema: Schema, star: Star, corrections: Corrections) -> Versio
 def _adjustments(audience: DataFrame, signed_rows: DataFrame, star: Star) -> DataFrame:
     """What each commit adds to the sums of each campaign that it touches."""
     moved = (
-        fact_rows_among(star, signed_rows, "age")
-        .groupBy(*_MEMBER, "age", "commit_version")
+        star.over(signed_rows)
+        .placed()
+        .groupBy(*_MEMBER, "commit_version")
         .agg(F.sum("sign").alias("exposures"))
     )
-    moved = checkpoint(moved)
+    moved = checkpoint(star.of_known_viewers(moved, "age"))
     by_version = Window.partitionBy(*_MEMBER).orderBy("commit_version").rowsBetween(*SO_FAR)
     after = F.sum("exposures").over(by_version)
     joined_or_left = (after > 0).cast("int") - (after - F.col("exposures") > 0).cast("int")

@@ -48,6 +48,8 @@ def with_neighbour(
     across = Window.partitionBy(key, opens, F.when(~opens, F.col("slot"))).orderBy(order[0])
     return (
         rows.withColumn("slot", period_start("at", HOUR))
+        # Spark would otherwise be content with rows that a join left partitioned by key alone.
+        .repartition(key, "slot")
         .withColumns(
             {
                 name: F.lag(value).over(in_slot),
@@ -74,7 +76,8 @@ def count_by_state(events: DataFrame, states: DataFrame, key: str, by: Sequence[
     matched = F.when(is_event, newest.over(in_slot.rowsBetween(*SO_FAR))).otherwise(
         newest.over(in_slot.rowsBetween(*WHOLE))
     )
-    across = Window.partitionBy(key).orderBy("slot", is_event.desc()).rowsBetween(*SO_FAR)
+    settled_in = F.when(is_event & F.col("state").isNotNull(), F.col("slot"))
+    across = Window.partitionBy(key, settled_in).orderBy("slot", is_event.desc()).rowsBetween(*SO_FAR)
     carried = F.last(F.when(~is_event, F.col("state")), ignorenulls=True).over(across)
     return (
         stack([events.select(key, "at", *by), states.select(key, "at", "state")])

@@ -14,8 +14,6 @@ from adloom.session import as_lookup
 _REACH_PRECISION = 14
 # 2**15 hashes: 256 kB a summary, and a standard error of 0.55% of the union.
 _AUDIENCE_PRECISION = 15
-# As many audience summaries as fit into 64 MB.
-_BROADCAST_SUMMARIES = 256
 _VALUE_PERCENTILES = (25, 50, 75, 99)
 
 
@@ -79,7 +77,7 @@ def estimated_overlap(summaries: DataFrame) -> DataFrame:
         .join(numbers.select("number", F.col("campaign_id").alias("campaign_b")), "number")
         .repartition(summaries.sparkSession.sparkContext.defaultParallelism)
     )
-    sketches = as_lookup(summaries.select("campaign_id", "viewers"), _BROADCAST_SUMMARIES)
+    sketches = as_lookup(summaries.select("campaign_id", "viewers"))
     union = F.theta_sketch_estimate(F.theta_union("a", "b", _AUDIENCE_PRECISION))
     common = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (

@@ -73,7 +73,7 @@ class Star:
 
         Adaptive execution splits the partition of a busy viewer when this join is shuffled.
         """
-        placed = self.exposures.join(self.ads, "ad_id").join(self.viewers, "viewer_id")
+        placed = self.exposures.join(self.viewers, "viewer_id").join(self.ads, "ad_id")
         named = (F.col(_SOURCE_OF.get(name, name)).alias(name) for name in FACT_COLUMNS)
         return placed.join(self.campaigns, "campaign_id").select(*named, *extra)
 

@@ -14,6 +14,7 @@ from adloom.operators import corrections
 from adloom.operators.corrections import Corrections
 from adloom.operators.joins import stack
 from adloom.operators.kpis import TOTALS, campaign_kpis
+from adloom.operators.snapshots import snapshot_changes
 from adloom.operators.star import Star
 from adloom.session import local_rows
 from adloom.sources.catalog import Schema
@@ -63,6 +64,21 @@ def raw_changes_between(
     )
 
 
+def kpis_restatement(
+    spark: SparkSession, input_dir: str, *, start_version: int = 2, end_version: int = 6
+) -> DataFrame:
+    """List the campaigns whose KPIs differ between two versions, with the figures of both."""
+    folder = InputFolder(spark, input_dir)
+    star, log = Star.of(folder), Corrections.of(folder)
+    old, new = (
+        campaign_kpis(star.over(log.version(number))).select("campaign_id", *TOTALS)
+        for number in (start_version, end_version)
+    )
+    figures = (F.col(side)[n].alias(f"{side}_{n}") for n in TOTALS for side in ("old", "new"))
+    changes = snapshot_changes(old, new, ["campaign_id"])
+    return changes.select("campaign_id", "change_kind", "changed_columns", *figures)
+
+
 def slice_change_feed(
     spark: SparkSession, input_dir: str, *, campaign_id: str = "CAMP032"
 ) -> DataFrame:

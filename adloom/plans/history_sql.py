@@ -66,6 +66,24 @@ compared AS (
 SELECT * FROM compared WHERE change_kind <> 'update' OR len(changed_columns) > 0
 """
 
+_FIGURES = ("total_viewers", "total_exposures", "total_budget", "avg_age")
+_RESTATED = ", ".join(f"CASE WHEN a.{n} IS DISTINCT FROM b.{n} THEN '{n}' END" for n in _FIGURES)
+_BOTH_SIDES = ", ".join(f"a.{name} AS old_{name}, b.{name} AS new_{name}" for name in _FIGURES)
+
+KPIS_RESTATEMENT = f"""
+WITH wanted AS (SELECT unnest([2, 6]) AS version), {common.VERSIONS},
+kpis AS (SELECT version, campaign_id, {common.KPI_TOTALS} FROM fact_versions GROUP BY 1, 2)
+SELECT campaign_id,
+       CASE WHEN a.version IS NULL THEN 'insert' WHEN b.version IS NULL THEN 'delete'
+            ELSE 'update' END AS change_kind,
+       list_filter([{_RESTATED}], lambda name: name IS NOT NULL AND a.version < b.version)
+           AS changed_columns,
+       {_BOTH_SIDES}
+FROM (SELECT * FROM kpis WHERE version = 2) a
+FULL JOIN (SELECT * FROM kpis WHERE version = 6) b USING (campaign_id)
+WHERE change_kind <> 'update' OR len(changed_columns) > 0
+"""
+
 SLICE_CHANGE_FEED = f"""
 WITH {_AROUND_COMMITS}, {common.VERSIONS},
 compared AS (SELECT * FROM fact_versions WHERE campaign_id = 'CAMP032'), {_BEFORE_AND_AFTER}

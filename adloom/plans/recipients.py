@@ -131,7 +131,8 @@ def viewer_disclosure_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def request_access_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit the read requests against the objects and grants in force at each moment."""
     folder = InputFolder(spark, input_dir)
-    return audits.check_requests(folder.table("share_requests"), Permissions.of(folder))
+    checked = audits.check_requests(folder.table("share_requests"), Permissions.of(folder))
+    return checked.select("request_id", "outcome", "share_name", "grant_id")
 
 
 def request_transfer_size(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -139,7 +140,14 @@ def request_transfer_size(spark: SparkSession, input_dir: str) -> DataFrame:
     folder = InputFolder(spark, input_dir)
     growth = partition_growth(Star.of(folder), Corrections.of(folder))
     requests, objects = folder.table("share_requests"), folder.table("share_objects")
-    return audits.transfer_sizes(requests, objects, growth)
+    return audits.transfer_sizes(requests, objects, growth).select("request_id", "row_count").dropna()
+
+
+def share_usage_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Total each recipient's requests on each share: refusals, history reads and rows served."""
+    folder = InputFolder(spark, input_dir)
+    growth = partition_growth(Star.of(folder), Corrections.of(folder))
+    return audits.usage(folder.table("share_requests"), Permissions.of(folder), growth)
 
 
 def _entitled_facts(folder: InputFolder) -> DataFrame:

@@ -139,3 +139,15 @@ SELECT r.request_id, coalesce(sum(f.n) FILTER (
 FROM requests r JOIN share_objects o USING (object_id) LEFT JOIN sizes f USING (version)
 WHERE o.source_table IN ('campaign_raw', '*') GROUP BY r.request_id
 """
+
+SHARE_USAGE_REPORT = f"""
+SELECT recipient_name, share_name, count(*) AS requests,
+       count(*) FILTER (outcome <> 'allowed') AS refused,
+       count(as_of_version) FILTER (outcome = 'allowed') AS history_reads,
+       coalesce(sum(row_count) FILTER (outcome = 'allowed'), 0)::BIGINT AS fact_rows_served,
+       max(requested_at) FILTER (outcome = 'allowed') AS last_read
+FROM share_requests
+JOIN ({REQUEST_ACCESS_CHECK}) USING (request_id)
+LEFT JOIN ({REQUEST_TRANSFER_SIZE}) USING (request_id)
+GROUP BY recipient_name, share_name
+"""

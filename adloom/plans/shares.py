@@ -14,13 +14,14 @@ from adloom.functions.time import instant
 from adloom.maintenance.layout import build_facts, build_kpis
 from adloom.operators.joins import stack
 from adloom.operators.kpis import KPI_TABLE
+from adloom.operators.quality import column_profile
 from adloom.operators.star import FACT_TABLE, STAR_TABLES, Star
 from adloom.session import concurrently
 from adloom.sharing.audits import row_count
 from adloom.sharing.entitlements import WHOLE_SCHEMA
 from adloom.sharing.registry import Recipient, Registry, SharedObject, must_be_refused
 from adloom.sources.catalog import Schema
-from adloom.sources.columns import AD_TABLES
+from adloom.sources.columns import AD_TABLES, COLUMNS
 from adloom.sources.files import InputFolder
 from adloom.sources.loading import load_tables, schema_with_inputs
 
@@ -72,8 +73,8 @@ def share_setup(
             share_name=share,
             source_table=shared.source_table,
         )
-        for recipient in dict.fromkeys([public, partner])
-        for (share, shared), rows in recipient.read_all().items()
+        for share, recipient in ((open_share, public), (partner_share, partner))
+        for shared, rows in recipient.read_all(share).items()
     )
 
 
@@ -97,6 +98,32 @@ def share_whole_table(
     return stack(reads)
 
 
+def share_table_aliases(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    schema_name: str | None = None,
+    suffix: str = "_partner",
+    hidden_columns: tuple[str, ...] = ("location", "budget"),
+    share: str = "partner",
+    recipient_name: str = "recipient_partner",
+) -> DataFrame:
+    """Share the six tables one by one under aliases, and profile what the recipient gets.
+
+    Unlike a shared schema, this exposes nothing that is saved later. A hidden column shows up in
+    the profile with as many nulls as rows.
+    """
+    schema = schema_with_inputs(spark, input_dir, schema_name, AD_TABLES)
+    objects = (
+        SharedObject(
+            name, name + suffix, hidden_columns=tuple(c for c in hidden_columns if c in COLUMNS[name])
+        )
+        for name in AD_TABLES
+    )
+    readable = Registry(schema).offer(share, recipient_name, *objects).read_all(share)
+    return stack(column_profile(shared.alias, rows) for shared, rows in readable.items())
+
+
 def share_campaign_slice(
     spark: SparkSession,
     input_dir: str,
@@ -170,8 +197,7 @@ def share_whole_schema(
             row_count(rows, read_number=number, table_name=shared.alias).withColumn(
                 "column_count", F.lit(len(rows.columns))
             )
-            for (held, shared), rows in recipient.read_all().items()
-            if held == share
+            for shared, rows in recipient.read_all(share).items()
         ]
 
     before = read(1)

@@ -1,7 +1,7 @@
 """What the recipients of the share jobs read, in DuckDB SQL."""
 
 from adloom.plans import common_sql as common
-from adloom.plans import kpis_sql
+from adloom.plans import datasets_sql, kpis_sql
 from adloom.sources.columns import AD_TABLES, COLUMNS
 
 _GIVEN_TABLES = " UNION ALL ".join(f"SELECT '{t}', '{t}', count(*) FROM {t}" for t in AD_TABLES)
@@ -26,6 +26,12 @@ FROM sizes WHERE object_name <> 'campaign_raw_camp032_2024'
 
 SHARE_WHOLE_TABLE = "SELECT unnest(['viewers', 'viewers_partner']) AS object_name, * FROM viewers"
 
+SHARE_TABLE_ALIASES = f"""
+SELECT table_name || '_partner' AS table_name, column_name, column_position, row_count,
+       if(column_name IN ('location', 'budget'), row_count, null_count) AS null_count
+FROM ({datasets_sql.LOAD_AD_TABLES})
+"""
+
 SHARE_CAMPAIGN_SLICE = f"""
 WITH {common.FACTS} SELECT * EXCLUDE (received_at) FROM facts WHERE campaign_id = 'CAMP032'
 """

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def build_session(
@@ -44,6 +45,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, until the block ends."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -66,14 +80,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a derived table for joining: broadcast if it counts few rows, else shuffled.
+def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Prepare a derived table for joining: broadcast if it measures small, else shuffled.
 
     Spark cannot estimate the size of a join or aggregate result, and would shuffle the large
     side of the join before finding out that the other side was small.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    row_bytes = sum(8 + F.zeroifnull(F.octet_length(rows[n].cast("string"))) for n in rows.columns)
+    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
 def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

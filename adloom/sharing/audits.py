@@ -173,7 +173,7 @@ def disclosures(star: Star, permissions: Permissions) -> DataFrame:
 
 
 def check_requests(requests: DataFrame, permissions: Permissions) -> DataFrame:
-    """The outcome of each read request, by the objects and grants in force at its moment.
+    """Each read request with its ``outcome``, by the objects and grants in force at its moment.
 
     A recipient's grants on one share are folded into one row, so no request is multiplied.
     """
@@ -196,16 +196,17 @@ def check_requests(requests: DataFrame, permissions: Permissions) -> DataFrame:
         requests.join(permissions.objects, "object_id", "left")
         .join(grants, ["share_name", "recipient_name"], "left")
         .withColumn("grant_id", F.array_min(valid["grant_id"]))
-        .select("request_id", outcome.alias("outcome"), "share_name", "grant_id")
+        .select(*requests.columns, outcome.alias("outcome"), "share_name", "grant_id")
         .withColumn("grant_id", F.when(F.col("outcome") == "allowed", F.col("grant_id")))
     )
 
 
 def transfer_sizes(requests: DataFrame, objects: DataFrame, growth: DataFrame) -> DataFrame:
-    """The fact rows that each request would transfer, given the ``partition_growth``.
+    """Each request with the ``row_count`` of fact rows it would move, by ``partition_growth``.
 
     Every combination of object and filters is answered in advance as a short list of growth by
-    version, so a request costs one lookup and never meets the fact rows.
+    version, so a request costs one lookup and never meets the fact rows. The count is null for a
+    request that is not for fact rows.
     """
     question = ["object_id", "filter_campaign_id", "filter_year"]
     answers = as_lookup(
@@ -223,7 +224,25 @@ def transfer_sizes(requests: DataFrame, objects: DataFrame, growth: DataFrame) -
         return total + F.when(too_new, 0).otherwise(step["added"])
 
     size = F.aggregate("growth", F.lit(0).cast("bigint"), add)
-    for_facts = requests.join(fact_objects(objects), "object_id", "left_semi")
-    return join_null_safe(for_facts, answers, question, "left").select(
-        "request_id", F.zeroifnull(size).alias("row_count")
+    for_facts = fact_objects(objects).select("object_id", F.lit(True).alias("for_facts"))
+    return (
+        join_null_safe(requests, answers, question, "left")
+        .join(for_facts, "object_id", "left")
+        .select(*requests.columns, F.when(F.col("for_facts"), F.zeroifnull(size)).alias("row_count"))
+    )
+
+
+def usage(requests: DataFrame, permissions: Permissions, growth: DataFrame) -> DataFrame:
+    """Per recipient and share: what it asked for, what was refused, and the fact rows it got."""
+    allowed = F.col("outcome") == "allowed"
+    return (
+        transfer_sizes(check_requests(requests, permissions), permissions.objects, growth)
+        .groupBy("recipient_name", "share_name")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(~allowed).alias("refused"),
+            F.count_if(allowed & F.col("as_of_version").isNotNull()).alias("history_reads"),
+            F.zeroifnull(F.sum(F.when(allowed, F.col("row_count")))).alias("fact_rows_served"),
+            F.max(F.when(allowed, F.col("requested_at"))).alias("last_read"),
+        )
     )

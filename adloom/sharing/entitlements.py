@@ -22,10 +22,10 @@ WHOLE_SCHEMA = "*"
 MASKABLE_COLUMNS = ("viewer_id", "age", "gender", "location", "budget")
 
 
-def year_matches(pattern: Column) -> Column:
-    """Whether ``exposure_year`` wholly matches the pattern. Only ``%`` and ``_`` are special."""
+def year_matches(year: Column, pattern: Column) -> Column:
+    """Whether the year wholly matches the pattern. Only ``%`` and ``_`` are special."""
     plain_backslashes = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
-    return F.like(F.col("exposure_year").cast("string"), plain_backslashes)
+    return F.like(year.cast("string"), plain_backslashes)
 
 
 def still_shared(objects: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def coverage(partitions: DataFrame, objects: DataFrame) -> DataFrame:
     offered = partitions.withColumn("scope", itself_or_any("campaign_id"))
     slices = fact_objects(objects).withColumnRenamed("campaign_id", "scope")
     return join_null_safe(offered, slices, ["scope"]).where(
-        F.col("year_like").isNull() | year_matches(F.col("year_like"))
+        F.col("year_like").isNull() | year_matches(F.col("exposure_year"), F.col("year_like"))
     )
 
 

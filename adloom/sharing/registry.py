@@ -1,7 +1,8 @@
-"""Shares and grants as saved tables, and reading a shared object as its recipient.
+"""Setting up shares and grants, and reading a shared object as its recipient.
 
-Sharing records a name and a filter; it never copies rows. The registry has the columns of the
-``share_objects`` and ``share_grants`` inputs, so every audit also works on it.
+Sharing records a name and a filter; it never copies rows. The records are one small document
+beside the schema's tables, so a change takes effect whole and outlasts the run. As DataFrames they
+have the columns of ``share_objects`` and ``share_grants``, so every audit also works on them.
 """
 
 from __future__ import annotations
@@ -11,26 +12,27 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.errors import AccessDenied, DataCheckFailed
-from adloom.functions.time import instant
 from adloom.operators.kpis import KPI_TABLE
-from adloom.operators.star import FACT_TABLE
+from adloom.operators.star import FACT_TABLE, exposure_year
 from adloom.session import local_rows
-from adloom.sharing.entitlements import WHOLE_SCHEMA, Permissions, still_shared, year_matches
-from adloom.sources.catalog import INTERNAL, Schema
+from adloom.sharing.entitlements import WHOLE_SCHEMA, Permissions, year_matches
+from adloom.sources.catalog import Schema
 from adloom.sources.columns import COLUMNS, ddl
+from adloom.sources.documents import DocumentFolder
 from adloom.sources.keyed import read_version
 
-_SHARES, _OBJECTS, _GRANTS = (f"sharing{INTERNAL}{n}" for n in ("shares", "objects", "grants"))
-_REGISTRY_COLUMNS = {
-    _SHARES: {"share_id": "bigint", "share_name": "string", "comment": "string", "owner": "string"},
-    _OBJECTS: COLUMNS["share_objects"],
-    _GRANTS: COLUMNS["share_grants"],
+_COLUMNS = {
+    "shares": {"share_id": "bigint", "share_name": "string", "comment": "string", "owner": "string"},
+    "objects": COLUMNS["share_objects"],
+    "grants": COLUMNS["share_grants"],
 }
 
+Records = dict[str, list[dict]]
+
 
 @dataclass(frozen=True)
 class SharedObject:
@@ -47,12 +49,19 @@ class SharedObject:
     with_history: bool = False
     hidden_columns: tuple[str, ...] = ()
 
+    @property
+    def sliced_by_campaign(self) -> bool:
+        """Whether the object shows a single campaign of its table."""
+        return self.campaign_id is not None and self.source_table in (FACT_TABLE, KPI_TABLE)
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Cut the rows of the source table down to what the object shows."""
-        if self.campaign_id is not None and self.source_table in (FACT_TABLE, KPI_TABLE):
+        if self.sliced_by_campaign:
             rows = rows.where(F.col("campaign_id") == self.campaign_id)
         if self.year_like is not None and self.source_table == FACT_TABLE:
-            rows = rows.where(year_matches(F.lit(self.year_like)))
+            partitioned = "exposure_year" in rows.columns
+            year = F.col("exposure_year") if partitioned else exposure_year("exposure_timestamp")
+            rows = rows.where(year_matches(year, F.lit(self.year_like)))
         hidden = {n: F.lit(None).cast(kind) for n, kind in rows.dtypes if n in self.hidden_columns}
         return rows.withColumns(hidden)
 
@@ -62,52 +71,68 @@ class Registry:
 
     def __init__(self, schema: Schema):
         self.schema = schema
-        for table in _REGISTRY_COLUMNS:
-            schema.declare(table, self._literal(table, []))
+        self._folder = DocumentFolder(schema.spark, f"{schema.location}/_sharing")
 
     def shares(self) -> DataFrame:
         """Every share with its comment and owner."""
-        return self.schema.table(_SHARES)
+        return self._table("shares")
 
     def permissions(self) -> Permissions:
         """Every object and grant, ended ones included."""
-        return Permissions(self.schema.table(_OBJECTS), self.schema.table(_GRANTS))
-
-    def create_share(self, share: str, comment: str | None = None, owner: str | None = None) -> None:
-        """Create the share if it is missing."""
-        if not self._entries(_SHARES, share):
-            self._insert(_SHARES, [(share, comment, owner)])
+        return Permissions(self._table("objects"), self._table("grants"))
 
     def contents(self, share: str, removed: bool = False) -> dict[str, SharedObject]:
         """The share's objects by name, or with ``removed`` those that were taken out."""
-        entries = self._entries(_OBJECTS, share)
-        return {e.object_name: _object_of(e) for e in entries if removed == bool(e.removed_at)}
+        return {
+            record["object_name"]: _object_of(record)
+            for record in _matching(self._records()["objects"], share_name=share)
+            if removed == bool(record["removed_at"])
+        }
+
+    def shares_of(self, recipient: str) -> list[str]:
+        """The shares that the recipient holds now."""
+        held = _matching(self._records()["grants"], recipient_name=recipient, revoked_at=None)
+        return [grant["share_name"] for grant in held]
+
+    def create_share(self, share: str, comment: str | None = None, owner: str | None = None) -> None:
+        """Create the share if it is missing, and set its comment and owner where they are given."""
+        with self._editing() as records:
+            if not _matching(records["shares"], share_name=share):
+                _insert(records, "shares", share_name=share)
+            (record,) = _matching(records["shares"], share_name=share)
+            record.update(comment=comment or record["comment"], owner=owner or record["owner"])
 
     def add(self, share: str, *objects: SharedObject) -> None:
         """Put objects into the share. A name that stands for something else there is refused."""
-        self._require(share)
-        present, new = self.contents(share), []
-        for shared in map(self._checked, objects):
-            if shared.alias not in present:
-                new.append(shared)
-            if present.setdefault(shared.alias, shared) != shared:
-                raise ValueError(f"share {share} already has another object named {shared.alias}")
-        self._insert(_OBJECTS, [_entry_of(share, shared) for shared in new])
+        present = self.contents(share)
+        with self._editing(share) as records:
+            for shared in map(self._checked, objects):
+                if shared.alias not in present:
+                    details = vars(shared) | {"object_name": shared.alias, "added_at": _now()}
+                    _insert(records, "objects", share_name=share, **details)
+                if present.setdefault(shared.alias, shared) != shared:
+                    raise ValueError(f"share {share} already has another object {shared.alias}")
 
     def remove(self, share: str, name: str) -> None:
-        """Take an object out of the share. Its entry stays, for audits."""
-        self._end(_OBJECTS, share, F.col("object_name") == name.lower(), "removed_at")
+        """Take an object out of the share. Its record stays, for audits."""
+        with self._editing(share) as records:
+            named = _matching(records["objects"], share_name=share, object_name=name.lower())
+            for record in _matching(named, removed_at=None):
+                record["removed_at"] = _now()
 
     def grant(self, share: str, recipient: str) -> None:
         """Let the recipient read the share."""
-        self._require(share)
-        grants = self._entries(_GRANTS, share)
-        if not any(g.recipient_name == recipient and g.revoked_at is None for g in grants):
-            self._insert(_GRANTS, [(share, recipient, _now(), None)])
+        with self._editing(share) as records:
+            names = {"share_name": share, "recipient_name": recipient}
+            if not _matching(records["grants"], **names, revoked_at=None):
+                _insert(records, "grants", **names, granted_at=_now())
 
     def revoke(self, share: str, recipient: str) -> None:
         """End the recipient's right to read the share."""
-        self._end(_GRANTS, share, F.col("recipient_name") == recipient, "revoked_at")
+        with self._editing(share) as records:
+            names = {"share_name": share, "recipient_name": recipient}
+            for record in _matching(records["grants"], **names, revoked_at=None):
+                record["revoked_at"] = _now()
 
     def offer(self, share: str, recipient: str, *objects: SharedObject) -> Recipient:
         """Create the share if needed, add the objects and grant it, all in one call."""
@@ -130,29 +155,25 @@ class Registry:
         alias, hidden = (shared.alias or table).lower(), tuple(shared.hidden_columns)
         return replace(shared, source_table=table, alias=alias, hidden_columns=hidden)
 
-    def _require(self, share: str) -> None:
-        if not self._entries(_SHARES, share):
-            raise ValueError(f"there is no share named {share}")
-
-    def _entries(self, table: str, share: str) -> list[Row]:
-        return self.schema.table(table).where(F.col("share_name") == share).collect()
+    def _records(self) -> Records:
+        return self._folder.read("registry") or {kind: [] for kind in _COLUMNS}
 
-    def _literal(self, table: str, rows: list[tuple]) -> DataFrame:
-        return local_rows(self.schema.spark, rows, ddl(_REGISTRY_COLUMNS[table]))
+    @contextmanager
+    def _editing(self, share: str | None = None) -> Iterator[Records]:
+        """The records, saved again unless the block fails. A named share has to exist."""
+        records = self._records()
+        if share is not None and not _matching(records["shares"], share_name=share):
+            raise ValueError(f"there is no share named {share}")
+        yield records
+        self._folder.write("registry", records)
 
-    def _insert(self, table: str, entries: list[tuple]) -> None:
-        """Number the entries onwards from the table's version, which is always its highest id."""
-        if entries:
-            last_id = self.schema.definition(table).version or 0
-            rows = [(number, *entry) for number, entry in enumerate(entries, start=last_id + 1)]
-            self.schema.append(table, self._literal(table, rows).coalesce(1), rows[-1][0])
+    def _table(self, kind: str) -> DataFrame:
+        def value(record: dict, name: str):
+            is_time = _COLUMNS[kind][name] == "timestamp_ntz" and record[name]
+            return datetime.fromisoformat(record[name]) if is_time else record[name]
 
-    def _end(self, table: str, share: str, chosen: Column, column: str) -> None:
-        entries = self.schema.table(table)
-        ending = (F.col("share_name") == share) & chosen & F.col(column).isNull()
-        if not entries.where(ending).isEmpty():
-            ended = F.when(ending, instant(_now())).otherwise(F.col(column))
-            self.schema.save(table, entries.withColumn(column, ended))
+        rows = (tuple(value(r, name) for name in _COLUMNS[kind]) for r in self._records()[kind])
+        return local_rows(self.schema.spark, rows, ddl(_COLUMNS[kind]))
 
 
 @dataclass(frozen=True)
@@ -162,26 +183,25 @@ class Recipient:
     registry: Registry
     name: str
 
-    def objects(self) -> dict[tuple[str, str], SharedObject]:
-        """Everything it can read, by share and object name.
+    def objects(self, share: str) -> dict[str, SharedObject]:
+        """What it can read in one share, by name; nothing if it does not hold the share.
 
         A shared schema stands for the tables that it holds right now, except where the share has
         an object of the same name.
         """
-        held = still_shared(self.registry.permissions().held_objects())
+        held = share in self.registry.shares_of(self.name)
         named, from_schema = {}, {}
-        for entry in held.where(F.col("recipient_name") == self.name).collect():
-            shared = _object_of(entry)
+        for name, shared in (self.registry.contents(share) if held else {}).items():
             if shared.source_table != WHOLE_SCHEMA:
-                named[entry.share_name, shared.alias] = shared
+                named[name] = shared
                 continue
             for table in self.registry.schema.names():
-                from_schema[entry.share_name, table] = replace(shared, source_table=table, alias=table)
+                from_schema[table] = replace(shared, source_table=table, alias=table)
         return from_schema | named
 
     def find(self, share: str, name: str, history: bool = False) -> SharedObject:
         """The object behind a name, if the recipient may read it (and its history, if asked)."""
-        shared = self.objects().get((share, name.lower()))
+        shared = self.objects(share).get(name.lower())
         if shared is None:
             raise AccessDenied(f"{self.name} cannot read {name} in share {share}")
         if history and not shared.with_history:
@@ -193,17 +213,18 @@ class Recipient:
         shared = self.find(share, name, history=version is not None)
         return shared.restrict(read_version(self.registry.schema, shared.source_table, version))
 
-    def read_all(self) -> dict[tuple[str, SharedObject], DataFrame]:
-        """The current rows of everything it can read, by share and object."""
+    def read_all(self, share: str) -> dict[SharedObject, DataFrame]:
+        """The current rows of everything that it can read in one share."""
         return {
-            (share, shared): shared.restrict(self.registry.schema.table(shared.source_table))
-            for (share, _), shared in self.objects().items()
+            shared: shared.restrict(self.registry.schema.table(shared.source_table))
+            for shared in self.objects(share).values()
         }
 
     def read_stream(self, share: str, name: str) -> DataFrame:
         """The rows of an appended table from its first version on, as a streaming DataFrame."""
         shared = self.find(share, name, history=True)
-        return shared.restrict(self.registry.schema.stream(shared.source_table))
+        campaign = {"campaign_id": shared.campaign_id} if shared.sliced_by_campaign else {}
+        return shared.restrict(self.registry.schema.stream(shared.source_table, **campaign))
 
 
 @contextmanager
@@ -216,30 +237,26 @@ def must_be_refused() -> Iterator[None]:
     raise DataCheckFailed("a read that should have been refused went through")
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+def _now() -> str:
+    return datetime.now(UTC).replace(tzinfo=None).isoformat()
 
 
-def _entry_of(share: str, shared: SharedObject) -> tuple:
-    return (
-        share,
-        shared.alias,
-        shared.source_table,
-        shared.campaign_id,
-        shared.year_like,
-        shared.with_history,
-        list(shared.hidden_columns),
-        _now(),
-        None,
-    )
+def _matching(records: list[dict], **wanted) -> list[dict]:
+    return [record for record in records if all(record[k] == v for k, v in wanted.items())]
+
+
+def _insert(records: Records, kind: str, **values) -> None:
+    """Add a record under the next id. Columns that are not given are null."""
+    id_column, *others = _COLUMNS[kind]
+    records[kind].append({id_column: len(records[kind]) + 1} | {n: values.get(n) for n in others})
 
 
-def _object_of(entry: Row) -> SharedObject:
+def _object_of(record: dict) -> SharedObject:
     return SharedObject(
-        entry.source_table,
-        entry.object_name,
-        entry.campaign_id,
-        entry.year_like,
-        entry.with_history,
-        tuple(entry.hidden_columns or ()),
+        record["source_table"],
+        record["object_name"],
+        record["campaign_id"],
+        record["year_like"],
+        record["with_history"],
+        tuple(record["hidden_columns"]),
     )

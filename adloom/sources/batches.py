@@ -1,29 +1,50 @@
-"""Cutting a table into batches of about equal size that follow one another in some order."""
+"""Cutting a table into batches of about equal size that follow one another in some order.
+
+A batch is named by its cut, the highest value of the order that it holds. A table remembers the
+last cut that it took in, so a run that is started again goes on from there however it cuts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import stack
+from adloom.sources.catalog import Schema
+
+_BEFORE_ALL_ROWS = -(2**63)
 
 
-def even_cuts(tables: Sequence[DataFrame], order: Column, batches: int) -> list[int]:
-    """The highest value of the integer ``order`` in each batch; none if there are no rows."""
+def even_cuts(tables: Iterable[DataFrame], order: Column, batches: int) -> list[int]:
+    """Ascending cuts of the integer ``order``. Tables without rows make one empty batch."""
     if batches < 1:
         raise ValueError("at least one batch is needed")
     fractions = [number / batches for number in range(1, batches + 1)]
     values = stack(table.select(order.alias("value")) for table in tables)
     cuts, last = values.agg(F.percentile_approx("value", fractions, 100), F.max("value")).first()
-    return [] if last is None else [*(min(cut, last) for cut in cuts[:-1]), last]
-
-
-def split_at(rows: DataFrame, order: Column, cuts: Sequence[int]) -> list[DataFrame]:
-    """One batch per cut, holding the rows above the cut before it and up to its own."""
-    return [
-        rows.where(order <= upper if lower is None else (order > lower) & (order <= upper))
-        for lower, upper in pairwise([None, *cuts])
-    ]
+    if last is None:
+        return [_BEFORE_ALL_ROWS]
+    return sorted({min(cut, last) for cut in cuts[:-1]} | {last})
+
+
+def after(rows: DataFrame, order: Column, cut: int | None) -> DataFrame:
+    """The rows beyond ``cut``, or all of them if there is none."""
+    return rows if cut is None else rows.where(order > cut)
+
+
+def append_through(
+    schema: Schema,
+    name: str,
+    rows: DataFrame,
+    order: Column,
+    cut: int,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> None:
+    """Append, as the table's next version, the rows up to ``cut`` that it has not had yet."""
+    table = schema.definition(name)
+    done = table.notes.get("cut")
+    if done is None or done < cut:
+        batch = after(rows, order, done).where(order <= cut)
+        schema.append(name, prepare(batch), (table.version or 0) + 1, notes={"cut": cut})

@@ -2,7 +2,8 @@
 
 Plain Parquet tables cannot be overwritten from themselves, and show half-finished appends. So
 the name that readers use is a view over a storage table. A replacement fills a new storage
-table and an append fills a new batch partition; the view is switched when the files are complete.
+table, and an append adds rows under a new batch number that the view does not admit yet. The
+view is switched when the files are complete.
 
 A table has one writer at a time. Only storage that this process created is ever dropped; what
 an earlier run wrote stays in place and is listed by ``Schema.retired``.
@@ -14,7 +15,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from adloom.errors import SchemaMismatch, VersionUnavailable
-from adloom.session import shared_folder
+from adloom.session import default_settings, shared_folder
 from adloom.sources.columns import ddl
-from adloom.sources.definitions import BATCH, Commit, Definition, DefinitionFolder, Storage
+from adloom.sources.definitions import BATCH, Commit, Definition, Storage
+from adloom.sources.documents import DocumentFolder
 
 _log = logging.getLogger(__name__)
 
@@ -37,6 +39,9 @@ _THIS_RUN = f"{INTERNAL}files_{uuid.uuid4().hex[:12]}"
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A partitioned write costs more per file than per byte, so even a small one should use every core.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
@@ -61,9 +66,9 @@ def _select_list(storage: Storage) -> list[str]:
     ]
 
 
-def _load(reader: DataFrameReader | DataStreamReader, storage: Storage) -> DataFrame:
-    declared = reader.schema(ddl({**storage.columns, BATCH: "bigint"}))
-    return declared.load(storage.location, storage.file_format, **storage.options)
+def _load(reader: DataFrameReader | DataStreamReader, storage: Storage, path: str) -> DataFrame:
+    declared = reader.schema(ddl(storage.stored_columns)).option("basePath", storage.location)
+    return declared.load(path, storage.file_format, **storage.options)
 
 
 class Schema:
@@ -75,7 +80,7 @@ class Schema:
         where = f"LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.name}` {where}")
         self.location = spark.catalog.getDatabase(self.name).locationUri
-        self._definitions = DefinitionFolder(spark, f"{self.location}/definitions")
+        self._definitions = DocumentFolder(spark, f"{self.location}/_definitions")
         self._register_forgotten()
 
     @classmethod
@@ -100,7 +105,8 @@ class Schema:
 
     def definition(self, name: str) -> Definition:
         """The table's layout and finished versions; blank for an unknown table."""
-        return self._definitions.read(_identifier(name)) or Definition()
+        document = self._definitions.read(_identifier(name))
+        return Definition.parse(document) if document else Definition()
 
     def table(self, name: str, version: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before anything newer than ``version``."""
@@ -119,7 +125,7 @@ class Schema:
         """The distinct partition values of a saved table, from the catalog alone."""
         storage = self._saved(name).storage
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(storage.table)}")
-        folders = F.str_to_map(F.replace("partition", F.lit("+"), F.lit("%2B")), F.lit("/"), F.lit("="))
+        folders = F.expr("str_to_map(replace(partition, '+', '%2B'), '/', '=')")
         values = (
             F.nullif(F.url_decode(folders[column]), F.lit(_NULL_FOLDER))
             .cast(storage.columns[column])
@@ -131,15 +137,25 @@ class Schema:
     def files(self, name: str, *extra: str, **options: str) -> DataFrame:
         """A saved table read straight from its folder, with ``extra`` SQL expressions."""
         definition = self._saved(name)
-        rows = _load(self.spark.read.options(**options), definition.storage)
-        return rows.where(definition.batch_filter()).selectExpr(
-            *_select_list(definition.storage), *extra
-        )
+        storage = definition.storage
+        rows = _load(self.spark.read.options(**options), storage, storage.location)
+        return rows.where(definition.batch_filter()).selectExpr(*_select_list(storage), *extra)
 
-    def stream(self, name: str) -> DataFrame:
-        """A saved table's rows as they are appended, each with the batch that brought it."""
+    def stream(self, name: str, **equal_to: str) -> DataFrame:
+        """A saved table's rows as they are appended, each with the batch that brought it.
+
+        ``equal_to`` keeps only the rows with those values. A stream lists all files below its
+        path before it filters, so the path is narrowed too where the value is a plain word.
+        """
         storage = self._saved(name).storage
-        return _load(self.spark.readStream, storage).selectExpr(*_select_list(storage), BATCH)
+        path, outer = storage.location, storage.folders[0]
+        if re.fullmatch(r"[A-Za-z0-9_-]+", equal_to.get(outer, "")):
+            # The braces make it a pattern, which need not match a folder yet.
+            path += f"/{outer}={{{equal_to[outer]}}}"
+        rows = _load(self.spark.readStream, storage, path).selectExpr(*_select_list(storage), BATCH)
+        for column, value in equal_to.items():
+            rows = rows.where(F.col(column) == value)
+        return rows
 
     def save(
         self,
@@ -195,6 +211,8 @@ class Schema:
         """
         self.declare(name, rows, partition_by)
         earlier = self._saved(name)
+        if not earlier.storage.batched:
+            raise ValueError(f"{name} is a {earlier.storage.file_format} export; replace it instead")
         if earlier.holds(version):
             return False
         if earlier.version is not None and version < earlier.version:
@@ -202,7 +220,7 @@ class Schema:
         if dict(rows.dtypes) != earlier.storage.columns:
             raise SchemaMismatch(f"{name} holds {earlier.storage.columns}, not {rows.dtypes}")
         begun = replace(earlier, next_batch=earlier.next_batch + 1)
-        self._definitions.write(_identifier(name), begun)
+        self._record(name, begun)
         self._write(earlier.storage, rows, earlier.next_batch)
         commit = Commit(version, earlier.next_batch, committed_at and committed_at.isoformat())
         notes = {**begun.notes, **(notes or {})}
@@ -245,7 +263,7 @@ class Schema:
 
     def retired(self) -> list[str]:
         """Folders of earlier runs that no table uses any more, for their owner to delete."""
-        definitions = map(self._definitions.read, self._definitions.names())
+        definitions = map(self.definition, self._definitions.names())
         return sorted(folder for d in definitions for folder in d.notes.get("retired", []))
 
     def _saved(self, name: str) -> Definition:
@@ -263,7 +281,7 @@ class Schema:
         if storage is None:
             return definition.query
         query = f"SELECT {', '.join(_select_list(storage))} FROM {self.qualified(storage.table)}"
-        return query if storage.attached else f"{query} WHERE {definition.batch_filter(version)}"
+        return f"{query} WHERE {definition.batch_filter(version)}"
 
     def _create_storage(
         self,
@@ -282,35 +300,38 @@ class Schema:
         return storage
 
     def _register(self, storage: Storage, external: bool) -> None:
-        columns = storage.columns if storage.attached else {**storage.columns, BATCH: "bigint"}
-        clauses = [f"({ddl(columns)}) USING {storage.file_format}"]
+        clauses = [f"({ddl(storage.stored_columns)}) USING {storage.file_format}"]
         if storage.options:
             pairs = (f"{key} {_literal(value)}" for key, value in storage.options.items())
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
-        if not storage.attached:
-            clauses.append(f"PARTITIONED BY ({', '.join([*storage.partition_by, BATCH])})")
+        if storage.folders:
+            clauses.append(f"PARTITIONED BY ({', '.join(storage.folders)})")
         if external:
             clauses.append(f"LOCATION {_literal(storage.location)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(storage.table)} {' '.join(clauses)}")
 
     def _write(self, storage: Storage, rows: DataFrame, batch: int) -> None:
         table = self.qualified(storage.table)
-        values = [name for name in storage.columns if name not in storage.partition_by]
-        rows = rows.select(*values, *storage.partition_by)
-        if storage.partition_by:
-            rows = rows.replace("", _EMPTY_TEXT, _text_partitions(storage))
-            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            balanced = rows.hint("rebalance", *storage.partition_by)
-            balanced.withColumn(BATCH, F.lit(batch)).write.insertInto(table)
-        else:
+        if storage.folders == [BATCH]:
             folder = f"{storage.location}/{BATCH}={batch}"
-            rows.write.save(folder, storage.file_format, **storage.options)
+            rows.select(*storage.columns).write.save(folder, storage.file_format, **storage.options)
             self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({BATCH} = {batch})")
+            return
+        rows = rows.withColumn(BATCH, F.lit(batch)).select(*storage.stored_columns)
+        rows = rows.replace("", _EMPTY_TEXT, _text_partitions(storage))
+        with default_settings(rows.sparkSession, _PARTITIONED_WRITE):
+            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
+            rows.hint("rebalance", *storage.partition_by).write.insertInto(table)
+        # A stream writes through a copy of the session, which leaves this one's file list stale.
+        self.spark.catalog.refreshTable(table)
 
     def _publish(self, name: str, definition: Definition) -> None:
         verb = "ALTER" if self.exists(name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {self._query(definition)}")
-        self._definitions.write(_identifier(name), definition)
+        self._record(name, definition)
+
+    def _record(self, name: str, definition: Definition) -> None:
+        self._definitions.write(_identifier(name), asdict(definition))
 
     def _replace(self, name: str, earlier: Definition, definition: Definition) -> None:
         definition = replace(definition, notes={**earlier.notes, **definition.notes})
@@ -335,12 +356,12 @@ class Schema:
         """Without a metastore the catalog ends with the session; the definitions do not."""
         defined = self._definitions.names()
         known = self._catalog_names() if defined else set()
-        forgotten = {name: self._definitions.read(name) for name in defined if name not in known}
+        forgotten = {name: self.definition(name) for name in defined if name not in known}
         for name in sorted(forgotten, key=lambda name: forgotten[name].storage is None):
             definition = forgotten[name]
             storage = definition.storage
             if storage and storage.table not in known:
                 self._register(storage, external=True)
-                if definition.commits:
+                if definition.commits and storage.folders:
                     self.spark.catalog.recoverPartitions(self.qualified(storage.table))
             self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {self._query(definition)}")

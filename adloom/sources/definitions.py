@@ -1,19 +1,15 @@
-"""What a schema remembers about each of its tables, kept as a small file beside the data."""
+"""What a schema remembers about each of its tables."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import asdict, dataclass, field
-
-from pyspark.sql import SparkSession
+from dataclasses import dataclass, field
 
 BATCH = "load_batch"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished write: the version it made, and the batch partition that holds its rows."""
+    """A finished write: the version it made, and the batch number that its rows carry."""
 
     version: int
     batch: int
@@ -32,14 +28,31 @@ class Storage:
     options: dict[str, str] = field(default_factory=dict)
     attached: bool = False
 
+    @property
+    def batched(self) -> bool:
+        """Whether rows carry a batch number. Attached inputs and text exports do not."""
+        return self.file_format == "parquet" and not self.attached
+
+    @property
+    def folders(self) -> list[str]:
+        """The columns that name folders. Without partitions, each batch gets a folder."""
+        return self.partition_by or ([BATCH] if self.batched else [])
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """All columns with their types, those that name folders last."""
+        kinds = self.columns | ({BATCH: "bigint"} if self.batched else {})
+        in_files = [name for name in kinds if name not in self.folders]
+        return {name: kinds[name] for name in [*in_files, *self.folders]}
+
 
 @dataclass(frozen=True)
 class Definition:
     """A saved table, attached input files, or a view (``query``).
 
     Versions up to ``settled`` count as written even though ``commits`` no longer lists them.
-    ``next_batch`` is raised before each write, so an interrupted write never shares its
-    partition with the retry.
+    ``next_batch`` is raised before each append, so an interrupted one never shares its batch
+    number with the retry.
     """
 
     storage: Storage | None = None
@@ -49,6 +62,13 @@ class Definition:
     next_batch: int = 0
     notes: dict = field(default_factory=dict)
 
+    @classmethod
+    def parse(cls, document: dict) -> Definition:
+        """The inverse of ``dataclasses.asdict``."""
+        storage = document["storage"] and Storage(**document["storage"])
+        commits = [Commit(**commit) for commit in document["commits"]]
+        return cls(**document | {"storage": storage, "commits": commits})
+
     @property
     def version(self) -> int | None:
         """The newest version written, if any."""
@@ -62,6 +82,8 @@ class Definition:
 
     def batch_filter(self, version: int | None = None) -> str:
         """SQL that admits the finished batches up to ``version`` and no others."""
+        if not self.storage.batched:
+            return "true"
         batches = [c.batch for c in self.commits if version is None or c.version <= version]
         if not batches:
             return "false"
@@ -70,53 +92,3 @@ class Definition:
         if interrupted:
             condition += f" AND {BATCH} NOT IN ({', '.join(map(str, interrupted))})"
         return condition
-
-
-class DefinitionFolder:
-    """One JSON file per table, on whichever file system the schema uses."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._gateway = spark.sparkContext._gateway
-        hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = hadoop.Path
-        self._rename = getattr(hadoop, "Options$Rename")
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(settings)
-        self._context = hadoop.FileContext.getFileContext(self._files.getUri(), settings)
-
-    def names(self) -> list[str]:
-        """The defined names, least recently written first."""
-        if not self._files.exists(self._folder):
-            return []
-        listing = sorted(
-            (status.getModificationTime(), status.getPath().getName())
-            for status in self._files.listStatus(self._folder)
-        )
-        return [name.removesuffix(".json") for _, name in listing if name.endswith(".json")]
-
-    def read(self, name: str) -> Definition | None:
-        """The definition of ``name``, if there is one."""
-        path = self._path(self._folder, f"{name}.json")
-        if not self._files.exists(path):
-            return None
-        stream = self._files.open(path)
-        try:
-            fields = json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-        fields["storage"] = fields["storage"] and Storage(**fields["storage"])
-        fields["commits"] = [Commit(**commit) for commit in fields["commits"]]
-        return Definition(**fields)
-
-    def write(self, name: str, definition: Definition) -> None:
-        """Replace the definition in one step, so that a reader never sees half of it."""
-        draft = self._path(self._folder, f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(asdict(definition)).encode())
-        finally:
-            stream.close()
-        overwrite = self._gateway.new_array(self._rename, 1)
-        overwrite[0] = self._rename.OVERWRITE
-        self._context.rename(draft, self._path(self._folder, f"{name}.json"), overwrite)

@@ -1,0 +1,62 @@
+"""Small JSON documents kept beside a schema's data, on whichever file system that uses."""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class DocumentFolder:
+    """One ``<name>.json`` per document, reached through Hadoop with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._hadoop.Path
+        self._folder = self._path(folder)
+        self._files = self._folder.getFileSystem(self._settings)
+
+    def names(self) -> list[str]:
+        """The names of the documents, least recently written first."""
+        if not self._files.exists(self._folder):
+            return []
+        listing = sorted(
+            (status.getModificationTime(), status.getPath().getName())
+            for status in self._files.listStatus(self._folder)
+        )
+        return [name.removesuffix(".json") for _, name in listing if name.endswith(".json")]
+
+    def read(self, name: str) -> dict | None:
+        """The document, if there is one."""
+        path = self._path(self._folder, f"{name}.json")
+        if not self._files.exists(path):
+            return None
+        stream = self._files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, name: str, document: dict) -> None:
+        """Replace the document by renaming a finished draft, so that nobody reads half of it."""
+        draft = self._path(self._folder, f"{name}.{uuid.uuid4().hex}.draft")
+        target = self._path(self._folder, f"{name}.json")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(document).encode())
+        finally:
+            stream.close()
+        if self._files.exists(target):
+            self._rename_over(draft, target)
+        elif not self._files.rename(draft, target):
+            raise OSError(f"could not create {target}")
+
+    def _rename_over(self, draft, target) -> None:
+        option = getattr(self._hadoop, "Options$Rename")
+        overwrite = self._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        context.rename(draft, target, overwrite)

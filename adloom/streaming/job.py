@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adloom.functions.time import DAY, SECOND, epoch_micros, micros
+from adloom.session import default_settings
 from adloom.sources.catalog import Schema
 
 LATENESS = DAY
@@ -38,8 +38,10 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for example with ``processingTime="1 minute"``."""
         folder = f"{self.schema.location}/checkpoints/{self.name}"
-        writer = self.rows.writeStream.option("checkpointLocation", folder).foreachBatch(self._write)
-        with _stream_defaults(self.rows.sparkSession):
+        writer = self.rows.writeStream.foreachBatch(self._write).option("checkpointLocation", folder)
+        spark = self.rows.sparkSession
+        # A stream copies the session's settings when it starts.
+        with _starting, default_settings(spark, _stream_defaults(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> StreamingQuery:
@@ -87,10 +89,8 @@ def watermark_delay(lateness: timedelta, slack: timedelta = SECOND) -> str:
     return f"{micros(2 * lateness + slack)} microseconds"
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as a stream takes to copy them."""
-    defaults = {
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    return {
         # State that outgrows the heap goes to disk, and only its changes are uploaded.
         f"{_STATE_STORE}.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -101,12 +101,3 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         # No result waits for the watermark, so old state can go with the next batch of data.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -1,28 +1,19 @@
-"""Playing recorded tables through a streaming job, to backfill its tables or to rehearse it."""
+"""Backfilling a streaming job's tables by playing recorded events through the job."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
 from adloom.functions.time import epoch_micros
-from adloom.sources.batches import even_cuts, split_at
+from adloom.session import concurrently
+from adloom.sources.batches import append_through, even_cuts
 from adloom.sources.catalog import INTERNAL, Schema
 from adloom.sources.definitions import BATCH
 from adloom.streaming.job import StreamJob
 
 
-def arrivals(
-    tables: Sequence[DataFrame], batches: int, order: Column | None = None
-) -> list[tuple[DataFrame, ...]]:
-    """The tables in batches that advance together, by default in the order they were received."""
-    if order is None:
-        order = epoch_micros("received_at")
-    cuts = even_cuts(tables, order, batches) or [0] * batches
-    return list(zip(*(split_at(table, order, cuts) for table in tables), strict=True))
-
-
 def replay(
     schema: Schema,
     tables: dict[str, DataFrame],
@@ -32,11 +23,16 @@ def replay(
 ) -> None:
     """Deliver the tables to inbox folders batch by batch, letting the job catch up each time.
 
-    ``make_job`` is given one stream per table. The job stops after every batch and resumes from
-    its checkpoint, as it would under a scheduler.
+    The tables advance together, by default in the order they were received, and ``make_job`` is
+    given one stream per table. The job stops after every batch and resumes from its checkpoint,
+    as it would under a scheduler.
     """
-    inboxes = [f"{name}{INTERNAL}inbox" for name in tables]
-    for number, batch in enumerate(arrivals(list(tables.values()), batches, order)):
-        for inbox, rows in zip(inboxes, batch, strict=True):
-            schema.append(inbox, rows, number)
-        make_job(*(schema.stream(inbox).drop(BATCH) for inbox in inboxes)).catch_up()
+    order = epoch_micros("received_at") if order is None else order
+
+    def deliver(name: str) -> DataFrame:
+        inbox = f"{name}{INTERNAL}inbox"
+        append_through(schema, inbox, tables[name], order, cut)
+        return schema.stream(inbox).where(schema.definition(inbox).batch_filter()).drop(BATCH)
+
+    for cut in even_cuts(tables.values(), order, batches):
+        make_job(*concurrently(schema.spark, deliver, tables)).catch_up()
