@@ -17,6 +17,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -35,16 +37,16 @@ def instant(moment: datetime) -> Column:
 
 def epoch_micros(timestamp: Column | str) -> Column:
     """Microseconds since 1970-01-01."""
-    timestamp = _column(timestamp)
-    day = timestamp.cast("date")
-    # Casting an interval yields whole seconds, so it is stretched a millionfold first.
-    within_day = ((timestamp - day.cast("timestamp_ntz")) * micros(SECOND)).cast("bigint")
-    return F.unix_date(day) * micros(DAY) + within_day
+    elapsed = _column(timestamp) - instant(_EPOCH)
+    seconds = elapsed.cast("bigint")
+    # Casting an interval yields whole seconds, so the rest is stretched a millionfold first.
+    rest = ((elapsed - F.lit(SECOND) * seconds) * micros(SECOND)).cast("bigint")
+    return seconds * micros(SECOND) + rest
 
 
 def from_epoch_micros(count: Column | str) -> Column:
     """The inverse of ``epoch_micros``."""
-    return instant(datetime(1970, 1, 1)) + F.lit(MICROSECOND) * _column(count)
+    return instant(_EPOCH) + F.lit(MICROSECOND) * _column(count)
 
 
 def period_start(count: Column | str, width: timedelta) -> Column:

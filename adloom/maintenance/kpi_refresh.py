@@ -34,13 +34,13 @@ def refresh_kpis(schema: Schema, star: Star, corrections: Corrections) -> Versio
         audience = schema.save(_AUDIENCE, counts).withColumn("viewers", F.lit(1))
         kpis = _finished(_sums(audience, star))
         table.start(kpis, ["campaign_id"], version=first, committed_at=versions[first])
-    pending = unpublished(table, versions)
+    pending, number = unpublished(table, versions), F.col("commit_version")
     if pending:
-        moved = corrections.signed_rows().where(F.col("commit_version") > first)
-        adjustments = checkpoint(_adjustments(schema.table(_AUDIENCE), moved, star))
+        moved = corrections.signed_rows().where(number > first)
+        adjustments = _adjustments(schema.table(_AUDIENCE), moved, star).where(number >= pending[0])
+        upserts = checkpoint(_adjusted(table.read(), adjustments))
         for version in pending:
-            touched = adjustments.where(F.col("commit_version") == version)
-            table.commit(_adjusted(table.read(), touched), version, versions[version])
+            table.commit(upserts.where(number == version), version, versions[version])
     return table
 
 
@@ -73,22 +73,18 @@ def _sums(members: DataFrame, star: Star, *by: str) -> DataFrame:
     return with_budget(sums, star.campaigns)
 
 
-def _adjusted(kpis: DataFrame, touched: DataFrame) -> DataFrame:
-    """New rows for the touched campaigns; one that lost its last exposure is deleted."""
+def _adjusted(kpis: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Each commit's new rows for the campaigns it touches; one left without exposures is deleted."""
+    so_far = Window.partitionBy("campaign_id").orderBy("commit_version").rowsBetween(*SO_FAR)
     sums = (
-        stack([kpis, touched])
-        .groupBy("campaign_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in _SUMS),
-            F.max_by("total_budget", "commit_version").alias("total_budget"),
-            F.count("commit_version").alias("touches"),
-        )
-        .where(F.col("touches") > 0)
+        stack([kpis, adjustments])
+        .withColumns({name: F.sum(name).over(so_far) for name in _SUMS})
+        .where(F.col("commit_version").isNotNull())
     )
-    return _finished(sums).withColumn(DELETED, F.col("total_exposures") == 0)
+    return _finished(sums, "commit_version").withColumn(DELETED, F.col("total_exposures") == 0)
 
 
-def _finished(sums: DataFrame) -> DataFrame:
+def _finished(sums: DataFrame, *carried: str) -> DataFrame:
     return sums.withColumn("avg_age", mean_age()).select(
-        "campaign_id", *TOTALS, "age_sum", "aged_exposures"
+        "campaign_id", *TOTALS, "age_sum", "aged_exposures", *carried
     )

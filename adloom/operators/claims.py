@@ -1,7 +1,7 @@
 """Stored attributions: an outside tool's unchecked claims that an exposure led to a conversion.
 
 Conversions and exposures are narrowed and rid of repeats before they are joined, so every join
-finds at most one partner for a claim.
+finds at most one partner for a claim. Exposures that no claim names are dropped first.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ def linked_claims(
     """The claims whose conversion, exposure, ad and campaign all exist, taken as stored."""
     value = F.col("value").alias("conversion_value")
     converted = conversions.select("conversion_id", "conversion_type", value).distinct()
+    shown = _claimed(exposures, attributions).select("exposure_id", "ad_id").distinct()
     return (
-        attributions.join(exposures.select("exposure_id", "ad_id").distinct(), "exposure_id")
+        attributions.join(shown, "exposure_id")
         .join(converted, "conversion_id")
         .join(ads, "ad_id")
         .join(campaigns, "campaign_id")
@@ -65,6 +66,7 @@ def audit_claims(
         once = rows.select(key, "viewer_id", "timestamp").distinct()
         return once.select(key, F.struct("viewer_id", "timestamp").alias(name))
 
+    exposures = _claimed(exposures, attributions)
     group = ["conversion_id", "attribution_model"]
     weight = F.col("attribution_weight")
     sums = attributions.groupBy(*group).agg(F.sum(F.zeroifnull(weight)).alias("weight_sum"))
@@ -91,3 +93,14 @@ def audit_claims(
             sound.eqNullSafe(True).alias("weight_ok"),
         )
     )
+
+
+def _claimed(exposures: DataFrame, attributions: DataFrame) -> DataFrame:
+    """The exposures that some claim names, and any whose id happens to hash alike.
+
+    Hashes are small, and leave the rows without a partitioning that later steps would rely on.
+    Spark is therefore free to split this join and the next where one exposure dominates.
+    """
+    hashed = F.xxhash64("exposure_id")
+    named = attributions.select(hashed.alias("named")).distinct()
+    return exposures.join(named, hashed == F.col("named"), "left_semi")

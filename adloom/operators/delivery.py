@@ -14,6 +14,7 @@ from adloom.functions.time import WEEK, epoch_micros, from_epoch_micros, micros,
 from adloom.operators.joins import join_null_safe
 from adloom.operators.ordered import SO_FAR
 from adloom.operators.star import Star
+from adloom.operators.touches import conversion_periods, followed
 
 AGE_BANDS = ((18, 29), (30, 44), (45, 59), (60, 80))
 SESSION_GAP = timedelta(minutes=30)
@@ -105,32 +106,18 @@ def frequency_response(
 ) -> DataFrame:
     """Viewers by how often they saw a campaign, and the share who converted soon after.
 
-    Time is cut into periods as long as ``within``. Some exposure of a period is followed by a
-    conversion exactly if the period's last conversion is not before its first exposure, or the
-    next period's first conversion is close enough to its last. That takes a one-to-one join of
-    two summaries, however many exposures and conversions a viewer has.
+    Both sides are first summed up per viewer and period of ``within``'s length, so they meet in a
+    many-to-one join however many exposures and conversions a viewer has.
     """
-    at, width = epoch_micros("timestamp").alias("at"), micros(within)
-    period = period_start("at", within)
-    converted = (
-        conversions.select("viewer_id", at)
-        .withColumn("period", F.explode(F.array(period, period - width)))
-        .groupBy("viewer_id", "period")
-        .agg(
-            F.max(F.when(F.col("period") == period, F.col("at"))).alias("last_conversion"),
-            F.min(F.when(F.col("period") < period, F.col("at"))).alias("next_conversion"),
-        )
-    )
-    followed = (F.col("last_conversion") >= F.col("first")) | (
-        F.col("next_conversion") <= F.col("last") + width
-    )
+    at, period = epoch_micros("timestamp").alias("at"), period_start("at", within)
+    converted = F.bool_or(followed("first", "last", within))
     audience = (
         star.placed_once("campaign_id", at)
         .groupBy("viewer_id", period.alias("period"), "campaign_id")
         .agg(F.count("*").alias("shown"), F.min("at").alias("first"), F.max("at").alias("last"))
-        .join(converted, ["viewer_id", "period"], "left")
+        .join(conversion_periods(conversions, within), ["viewer_id", "period"], "left")
         .groupBy("viewer_id", "campaign_id")
-        .agg(F.sum("shown").alias("exposures"), F.bool_or(followed).alias("converted"))
+        .agg(F.sum("shown").alias("exposures"), converted.alias("converted"))
     )
     frequency = F.least("exposures", F.lit(top_frequency)).cast("int").alias("frequency")
     downwards = Window.partitionBy("campaign_id").orderBy(F.desc("frequency"))

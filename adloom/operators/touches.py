@@ -9,6 +9,7 @@ exposures, in one task. Instead time is cut into periods as long as the lookback
 conversion's touches are the start of its own period plus the end of the period before. Running
 sums within a viewer's period then answer for every conversion at once. Rows of one instant are
 merged beforehand, so a period holds at most a few rows per clock tick however busy the viewer is.
+Most exposures touch no conversion at all, and are dropped before any of this.
 """
 
 from __future__ import annotations
@@ -37,6 +38,30 @@ BLOCK_SIZE = 1024
 _MAX_HALF_LIVES = 400
 
 
+def conversion_periods(conversions: DataFrame, lookback: timedelta) -> DataFrame:
+    """Per viewer and period: its ``last_conversion``, and the next period's first.
+
+    Those two decide for every exposure of the period whether it is ``followed`` by a conversion,
+    so that question takes a many-to-one join however often the viewer converts.
+    """
+    at, period = F.col("at"), period_start("at", lookback)
+    return (
+        conversions.select("viewer_id", epoch_micros("timestamp").alias("at"))
+        .withColumn("period", F.explode(F.array(period, period - micros(lookback))))
+        .groupBy(*_PERIOD)
+        .agg(
+            F.max(F.when(F.col("period") == period, at)).alias("last_conversion"),
+            F.min(F.when(F.col("period") < period, at)).alias("next_conversion"),
+        )
+    )
+
+
+def followed(first: str, last: str, lookback: timedelta) -> Column:
+    """Whether a conversion reaches back to any of a period's exposures, given the outer two."""
+    reached_from_next = F.col("next_conversion") <= F.col(last) + micros(lookback)
+    return (F.col("last_conversion") >= F.col(first)) | reached_from_next
+
+
 class Touches:
     """The touches of every conversion, to be summarised or listed."""
 
@@ -56,10 +81,14 @@ class Touches:
             "conversion_id", "viewer_id", at, "conversion_type", "value"
         ).distinct()
         self._conversion_instants = conversions.select("viewer_id", at).distinct()
+        periods = conversion_periods(conversions, lookback)
         self._exposures = (
-            exposures.where(F.col("viewer_id").isNotNull() & F.col("timestamp").isNotNull())
+            exposures.select("exposure_id", "viewer_id", "ad_id", at)
+            .withColumn("period", self._period)
+            .join(periods, _PERIOD)
+            .where(followed("at", "at", lookback))
             .join(ads.where(F.col("campaign_id").isNotNull()), "ad_id")
-            .select("exposure_id", "viewer_id", at, "campaign_id", "ad_format")
+            .select("exposure_id", *_INSTANT, "campaign_id", "ad_format")
         )
 
     def first(self) -> DataFrame:
@@ -204,21 +233,11 @@ class Touches:
         )
 
     def _timeline(self, shown: DataFrame, converted: DataFrame) -> DataFrame:
-        """All conversions, and the exposures within reach of at least one of them."""
-        offset = F.col("offset")
-        conversion_offset = F.when(_is(_CONVERSION), offset)
-        in_reach = (
-            F.when(_is(_CURRENT), offset <= F.max(conversion_offset).over(_whole_period()))
-            .when(_is(_CARRIED), offset >= F.min(conversion_offset).over(_whole_period()))
-            .otherwise(True)
-        )
         exposures = shown.withColumn("role", F.explode(F.lit([_CURRENT, _CARRIED])))
         return (
             stack([exposures, converted.withColumn("role", F.lit(_CONVERSION))])
             .withColumn("offset", F.col("at") - self._period)
             .withColumn("period", self._period + F.when(_is(_CARRIED), self._width).otherwise(0))
-            .withColumn("in_reach", in_reach)
-            .where("in_reach")
         )
 
     def _ranges(

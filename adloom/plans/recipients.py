@@ -13,7 +13,7 @@ from adloom.operators.joins import stack
 from adloom.operators.star import STAR_TABLES, Star, exposure_year
 from adloom.session import concurrently
 from adloom.sharing import audits, serving
-from adloom.sharing.entitlements import MASKABLE_COLUMNS, Permissions, blank_withheld
+from adloom.sharing.entitlements import SENSITIVE_COLUMNS, Permissions, blank_withheld
 from adloom.sources.catalog import Schema
 from adloom.sources.files import InputFolder
 from adloom.sources.loading import schema_with_inputs
@@ -32,7 +32,7 @@ def recipient_column_permissions(spark: SparkSession, input_dir: str) -> DataFra
     once = star.placed_once("campaign_id", exposure_year())
     facts = star.of_known_viewers(once, "age", "gender", "location").join(star.campaigns, "campaign_id")
     rows = blank_withheld(Permissions.of(folder).entitled_rows(facts, star.partitions()))
-    return rows.select("recipient_name", "exposure_id", "campaign_id", *MASKABLE_COLUMNS)
+    return rows.select("recipient_name", "exposure_id", "campaign_id", *SENSITIVE_COLUMNS)
 
 
 def recipient_filtered_read(
@@ -51,11 +51,15 @@ def recipient_filtered_read(
         "content",
     ),
 ) -> DataFrame:
-    """Serve a read with the reader's own filter and columns, within each recipient's permissions."""
+    """Serve a read with the reader's own filter and columns, within each recipient's permissions.
+
+    Hiding applies to the viewer's profile and the budget; the other columns are always served.
+    """
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
     build_facts(schema, partitioned=True)
     permissions = Permissions.of(InputFolder(spark, input_dir))
-    return serving.filtered_read(schema, permissions, serving.ReadFilter(start, end, where), columns)
+    wanted = serving.ReadFilter(start, end, where)
+    return serving.filtered_read(schema, permissions, wanted, columns, hideable=SENSITIVE_COLUMNS)
 
 
 def recipient_campaign_kpis(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from adloom.session import as_lookup
 from adloom.sources.files import TableSource
 
 WHOLE_SCHEMA = "*"
-MASKABLE_COLUMNS = ("viewer_id", "age", "gender", "location", "budget")
+SENSITIVE_COLUMNS = ("viewer_id", "age", "gender", "location", "budget")
 
 
 def year_matches(year: Column, pattern: Column) -> Column:
@@ -96,7 +96,7 @@ class Permissions:
         return join_null_safe(facts, as_lookup(self.entitlements(partitions)), FACT_PARTITIONS)
 
 
-def blank_withheld(entitled: DataFrame, columns: Sequence[str] = MASKABLE_COLUMNS) -> DataFrame:
+def blank_withheld(entitled: DataFrame, columns: Sequence[str] = SENSITIVE_COLUMNS) -> DataFrame:
     """Set each of ``columns`` to null in the entitled rows whose recipient may not see it."""
     return entitled.withColumns(
         {name: F.when(~F.array_contains("withheld_columns", name), F.col(name)) for name in columns}

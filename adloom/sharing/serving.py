@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.time import MICROSECOND, instant
-from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE
+from adloom.operators.star import FACT_COLUMNS, FACT_PARTITIONS, FACT_TABLE
 from adloom.sharing.entitlements import Permissions, blank_withheld
 from adloom.sources.catalog import INTERNAL, Schema
 
@@ -41,10 +41,10 @@ class ReadFilter:
     end: datetime | None = None
     where: str = "true"
 
-    def condition(self) -> Column:
-        """The filter on fact rows. Its bounds on the year let Spark skip whole partitions."""
+    def span(self) -> Column:
+        """The limits on time. Their bounds on the year let Spark skip whole partitions."""
         shown, year = F.col("exposure_timestamp"), F.col("exposure_year")
-        condition = F.expr(self.where)
+        condition = F.lit(True)
         if self.start is not None:
             first = instant(self.start)
             condition &= (shown >= first) & (year >= F.year(first))
@@ -55,20 +55,24 @@ class ReadFilter:
 
 
 def filtered_read(
-    schema: Schema, permissions: Permissions, wanted: ReadFilter, columns: Sequence[str]
+    schema: Schema,
+    permissions: Permissions,
+    wanted: ReadFilter,
+    columns: Sequence[str],
+    hideable: Sequence[str] = (*FACT_COLUMNS, "exposure_year"),
 ) -> DataFrame:
     """The stored fact rows that each recipient may read and that pass its filter.
 
     Partitions that the filter rules out, or that nobody may read, are never opened. The list of
-    readable ones is no longer than the catalog's own list of partitions. Withheld columns are
-    blanked before the filter sees them, so filtering on one reveals nothing about it.
+    readable ones is no longer than the catalog's own list of partitions. Withheld columns among
+    ``hideable`` are blanked before the filter sees them, so filtering on one reveals nothing.
     """
     partitions = schema.partitions(FACT_TABLE)
     label = F.concat_ws("/", *FACT_PARTITIONS)
     readable = permissions.entitlements(partitions).select(label).distinct().collect()
-    facts = schema.table(FACT_TABLE).where(label.isin([row[0] for row in readable]))
-    entitled = blank_withheld(permissions.entitled_rows(facts, partitions))
-    return entitled.where(wanted.condition()).select("recipient_name", *columns)
+    facts = schema.table(FACT_TABLE).where(wanted.span() & label.isin([row[0] for row in readable]))
+    entitled = blank_withheld(permissions.entitled_rows(facts, partitions), hideable)
+    return entitled.where(wanted.span()).where(wanted.where).select("recipient_name", *columns)
 
 
 def file_manifest(schema: Schema, permissions: Permissions) -> DataFrame:

@@ -232,6 +232,11 @@ class Schema:
         if not self.exists(name):
             self._publish(name, Definition(self._create_storage(name, like, partition_by)))
 
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a table that many appends left in small files. Only its newest version stays."""
+        partition_by, rows = self._saved(name).storage.partition_by, self.table(name)
+        return self.save(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+
     def forget(self, name: str, through: int) -> None:
         """Take the rows appended up to version ``through`` out of an unpartitioned table."""
         earlier = self.definition(name)

@@ -1,9 +1,10 @@
-"""Comparing a DataFrame with the rows that DuckDB or a test expects, in any order."""
+"""Comparing DataFrames with expected rows in any order, and looking at their plans and files."""
 
 from __future__ import annotations
 
 import math
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +48,21 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_rows(found, rows_of(wanted))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after ``collect`` it is the plan that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def local_path(uri: str) -> Path:
+    """The path behind a ``file:`` address."""
+    return Path(unquote(urlparse(uri).path))
+
+
+def data_files(uri: str) -> set[Path]:
+    """The Parquet files below a folder."""
+    return set(local_path(uri).rglob("*.parquet"))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def name(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

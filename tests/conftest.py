@@ -18,6 +18,9 @@ from tests import tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """One local session, in a zone with daylight saving so that no result can lean on UTC."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The tests run many short queries, which the optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",

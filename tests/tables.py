@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from adloom.operators.star import Star
 from adloom.session import local_rows
 from adloom.sources.columns import COLUMNS, ddl
 
@@ -42,17 +43,20 @@ AWKWARD_TEXT = (
     "lone\rreturn",
     "\n",
     "#hash",
-    "﻿mark",
-    "Café",
-    "Café",
+    "\ufeffmark",
+    "Caf\u00e9",
+    "Cafe\u0301",
     "\U0001f4fa show",
-    "～ wave",
+    "\uff5e wave",
     "long " * 1500,
 )
 
+NEW_YEAR = datetime(2024, 1, 1)
+NEW_YEARS_EVE = NEW_YEAR - timedelta(microseconds=1)
+
 # A new year, the hour that New York skips and the one it repeats, and the cutoffs of some jobs.
 _EDGES = (
-    datetime(2024, 1, 1),
+    NEW_YEAR,
     datetime(2024, 3, 1),
     datetime(2024, 3, 10, 2, 30),
     datetime(2023, 11, 5, 1, 30),
@@ -71,6 +75,18 @@ def frame(spark: SparkSession, table: str, rows) -> DataFrame:
     return local_rows(spark, _complete(table, rows), ddl(COLUMNS[table]))
 
 
+def small_star(spark: SparkSession, exposures=()) -> Star:
+    """The exposures among viewers V20, V40 and V60 of those ages, V0 of none, and three ads."""
+    viewers = [("V20", 20), ("V40", 40), ("V60", 60), ("V0",)]
+    campaigns = [(f"C{number}", "Acme", None, None, number * 1000) for number in (1, 2, 3)]
+    return Star(
+        frame(spark, "exposures", exposures),
+        frame(spark, "viewers", viewers),
+        frame(spark, "ads", [("A1", "C1", "banner", 15), ("A2", "C2", "pre-roll", 30), ("A0",)]),
+        frame(spark, "campaigns", campaigns),
+    )
+
+
 def write(folder: Path, **tables) -> str:
     """Write every declared table to the folder, with the given rows or none."""
     for name, columns in COLUMNS.items():
