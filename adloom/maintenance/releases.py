@@ -13,7 +13,7 @@ from adloom.operators.star import FACT_TABLE
 from adloom.session import local_rows
 from adloom.sources.catalog import Schema
 from adloom.sources.columns import AD_TABLES
-from adloom.sources.files import InputFolder
+from adloom.sources.files import TableSource
 from adloom.sources.loading import load_tables
 
 STEPS = ("load", "facts", "kpis", "publish")
@@ -39,12 +39,12 @@ class Releases:
             raise VersionUnavailable(f"{self.schema.name} has published only versions {versions}")
         return self._tables_of(version)
 
-    def run(self, folder: InputFolder, stop_after: str = STEPS[-1]) -> None:
+    def run(self, inputs: TableSource, stop_after: str = STEPS[-1]) -> None:
         """Build and publish the next release, keeping whatever a stopped run finished of it."""
         steps = STEPS[: STEPS.index(stop_after) + 1]
         version = (self.newest() or 0) + 1
         draft = self._tables_of(version)
-        load_tables(folder, draft, [name for name in AD_TABLES if not draft.exists(name)])
+        load_tables(inputs, draft, [name for name in AD_TABLES if not draft.exists(name)])
         if "facts" in steps and not draft.exists(FACT_TABLE):
             build_facts(draft, partitioned=True)
         if "kpis" in steps and not draft.exists(KPI_TABLE):

@@ -38,10 +38,10 @@ FACT_COLUMNS = (
     "campaign_end_date",
     "budget",
 )
-_SOURCE_OF = {
-    "exposure_timestamp": "timestamp",
-    "campaign_start_date": "start_date",
-    "campaign_end_date": "end_date",
+_RENAMED = {
+    "timestamp": "exposure_timestamp",
+    "start_date": "campaign_start_date",
+    "end_date": "campaign_end_date",
 }
 
 
@@ -73,9 +73,13 @@ class Star:
 
         Adaptive execution splits the partition of a busy viewer when this join is shuffled.
         """
-        placed = self.exposures.join(self.viewers, "viewer_id").join(self.ads, "ad_id")
-        named = (F.col(_SOURCE_OF.get(name, name)).alias(name) for name in FACT_COLUMNS)
-        return placed.join(self.campaigns, "campaign_id").select(*named, *extra)
+        return (
+            self.exposures.join(self.viewers, "viewer_id")
+            .join(self.ads, "ad_id")
+            .join(self.campaigns, "campaign_id")
+            .withColumns({new: F.col(old) for old, new in _RENAMED.items()})
+            .select(*FACT_COLUMNS, *extra)
+        )
 
     def placed(self) -> DataFrame:
         """Exposures with their ad's columns: the fact rows before viewers are checked."""

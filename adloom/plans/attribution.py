@@ -8,7 +8,7 @@ from adloom.functions.time import DAY
 from adloom.operators import attribution, claims
 from adloom.operators.touches import Touches
 from adloom.sources.catalog import Schema
-from adloom.sources.files import InputFolder
+from adloom.sources.loading import open_inputs
 
 
 def attribution_chain(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def conversion_lag(spark: SparkSession, input_dir: str, *, lookback_days: float
 
 
 def _tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
-    return [InputFolder(spark, input_dir).table(name) for name in names]
+    return [open_inputs(spark, input_dir).table(name) for name in names]
 
 
 def _touches(spark: SparkSession, input_dir: str, lookback_days: float) -> Touches:

@@ -10,59 +10,59 @@ from adloom.functions.time import DAY
 from adloom.operators import delivery, reach, sketches
 from adloom.operators.star import Star
 from adloom.sources.catalog import Schema
-from adloom.sources.files import InputFolder
+from adloom.sources.loading import open_inputs
 
 
 def campaign_daily_reach(spark: SparkSession, input_dir: str, *, window_days: int = 7) -> DataFrame:
     """Track each campaign's daily, new, trailing-week and cumulative distinct viewers."""
-    return reach.daily_reach(Star.of(InputFolder(spark, input_dir)), window_days)
+    return reach.daily_reach(Star.of(open_inputs(spark, input_dir)), window_days)
 
 
 def campaign_frequency_response(
     spark: SparkSession, input_dir: str, *, within_days: float = 7, top_frequency: int = 10
 ) -> DataFrame:
     """Show how often viewers saw each campaign, and how the share who convert follows that."""
-    folder = InputFolder(spark, input_dir)
+    inputs = open_inputs(spark, input_dir)
     return delivery.frequency_response(
-        Star.of(folder), folder.table("conversions"), within_days * DAY, top_frequency
+        Star.of(inputs), inputs.table("conversions"), within_days * DAY, top_frequency
     )
 
 
 def campaign_audience_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count exactly how many viewers each pair of campaigns has in common."""
-    return reach.audience_overlap(Star.of(InputFolder(spark, input_dir)))
+    return reach.audience_overlap(Star.of(open_inputs(spark, input_dir)))
 
 
 def campaign_flight_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check every campaign's delivery against its booked dates, also those that never ran."""
-    return delivery.flight_delivery(Star.of(InputFolder(spark, input_dir)))
+    return delivery.flight_delivery(Star.of(open_inputs(spark, input_dir)))
 
 
 def campaign_top_content(spark: SparkSession, input_dir: str, *, top: int = 5) -> DataFrame:
     """Rank the titles beside which each campaign was shown most."""
-    return delivery.top_content(Star.of(InputFolder(spark, input_dir)), top)
+    return delivery.top_content(Star.of(open_inputs(spark, input_dir)), top)
 
 
 def audience_demographics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile each campaign's audience by age band and gender, against all viewers."""
-    return delivery.demographics(Star.of(InputFolder(spark, input_dir)))
+    return delivery.demographics(Star.of(open_inputs(spark, input_dir)))
 
 
 def viewing_sessions(spark: SparkSession, input_dir: str, *, gap_minutes: float = 30) -> DataFrame:
     """Group each viewer's exposures into sessions and measure the ad load of each."""
-    return delivery.sessions(Star.of(InputFolder(spark, input_dir)), timedelta(minutes=gap_minutes))
+    return delivery.sessions(Star.of(open_inputs(spark, input_dir)), timedelta(minutes=gap_minutes))
 
 
 def reach_greedy_plan(spark: SparkSession, input_dir: str, *, picks: int = 10) -> DataFrame:
     """Pick, one after another, the campaigns that add the most viewers not yet reached."""
-    return reach.greedy_plan(Star.of(InputFolder(spark, input_dir)), picks)
+    return reach.greedy_plan(Star.of(open_inputs(spark, input_dir)), picks)
 
 
 def approx_reach_rollup(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None
 ) -> DataFrame:
     """Save a small summary per campaign and day, and estimate longer reach from those alone."""
-    summaries = sketches.daily_summaries(Star.of(InputFolder(spark, input_dir)))
+    summaries = sketches.daily_summaries(Star.of(open_inputs(spark, input_dir)))
     return sketches.reach_rollup(Schema.open(spark, schema_name).save("reach_summaries", summaries))
 
 
@@ -70,11 +70,11 @@ def approx_audience_overlap(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None
 ) -> DataFrame:
     """Save a summary without viewer ids per campaign, and estimate every overlap from those."""
-    summaries = sketches.audience_summaries(Star.of(InputFolder(spark, input_dir)))
+    summaries = sketches.audience_summaries(Star.of(open_inputs(spark, input_dir)))
     saved = Schema.open(spark, schema_name).save("audience_summaries", summaries)
     return sketches.estimated_overlap(saved)
 
 
 def approx_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the quartiles and 99th percentile of conversion value by type and month."""
-    return sketches.value_quantiles(InputFolder(spark, input_dir).table("conversions"))
+    return sketches.value_quantiles(open_inputs(spark, input_dir).table("conversions"))

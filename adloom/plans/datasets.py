@@ -14,8 +14,8 @@ from adloom.session import checkpoint, concurrently
 from adloom.sources import synthetic
 from adloom.sources.catalog import Schema
 from adloom.sources.columns import AD_TABLES
-from adloom.sources.files import InputFolder
-from adloom.sources.loading import load_tables
+from adloom.sources.files import TableSource
+from adloom.sources.loading import load_tables, open_inputs
 
 
 def generate_ad_dataset(
@@ -35,18 +35,26 @@ def generate_ad_dataset(
     A table whose size is not given gets as many rows as its namesake in ``input_dir``, which
     makes a stand-in for real data that holds nothing of it.
     """
-    given = dict(
-        campaigns=campaigns, ads=ads, viewers=viewers, exposures=exposures, conversions=conversions
+    sizes = _sizes(
+        spark,
+        input_dir,
+        campaigns=campaigns,
+        ads=ads,
+        viewers=viewers,
+        exposures=exposures,
+        conversions=conversions,
     )
-    sizes = _sizes(InputFolder(spark, input_dir), given)
     schema = Schema.open(spark, schema_name)
-    tables = {name: synthetic.generate(spark, name, sizes, seed) for name in AD_TABLES}
-    concurrently(spark, lambda name: schema.save(name, tables[name]), tables)
-    report = checkpoint(stack(synthetic.audit(name, schema.table(name), sizes) for name in tables))
-    for table in report.collect():
-        if table.bad_rows or not table.row_count == table.distinct_ids == sizes.of(table.table_name):
-            raise DataCheckFailed(f"a generated table breaks its own rules: {table}")
-    return report
+
+    def save_and_audit(name: str) -> DataFrame:
+        saved = schema.save(name, synthetic.generate(spark, name, sizes, seed))
+        report = checkpoint(synthetic.audit(name, saved, sizes))
+        found = report.first()
+        if found.bad_rows or not found.row_count == found.distinct_ids == sizes.of(name):
+            raise DataCheckFailed(f"a generated table breaks its own rules: {found}")
+        return report
+
+    return stack(concurrently(spark, save_and_audit, AD_TABLES))
 
 
 def generate_exposures(
@@ -59,7 +67,7 @@ def generate_exposures(
     viewers: int | None = None,
 ) -> DataFrame:
     """Generate exposures with uniform references to ads and viewers, by default as many as given."""
-    sizes = _sizes(InputFolder(spark, input_dir), dict(exposures=exposures, ads=ads, viewers=viewers))
+    sizes = _sizes(spark, input_dir, exposures=exposures, ads=ads, viewers=viewers)
     return synthetic.generate(spark, "exposures", sizes, seed)
 
 
@@ -71,7 +79,7 @@ def load_ad_tables(
     With ``preview_rows``, that many rows of each table are printed as well.
     """
     schema = Schema.open(spark, schema_name)
-    load_tables(InputFolder(spark, input_dir), schema)
+    load_tables(open_inputs(spark, input_dir), schema)
     if preview_rows:
         for name in AD_TABLES:
             print(name)
@@ -83,7 +91,7 @@ def validate_exposures(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None
 ) -> DataFrame:
     """Quarantine the exposures that the fact table would lose or give no year, with reasons."""
-    star = Star.of(InputFolder(spark, input_dir))
+    star = Star.of(open_inputs(spark, input_dir))
     return (
         quarantine_faulty(Schema.open(spark, schema_name), star)
         .groupBy("exposure_id", "reasons")
@@ -94,10 +102,11 @@ def validate_exposures(
 
 def key_integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check all six references between the tables before they are joined or shared."""
-    return quality.key_integrity(InputFolder(spark, input_dir))
+    return quality.key_integrity(open_inputs(spark, input_dir))
 
 
-def _sizes(folder: InputFolder, given: dict[str, int | None]) -> synthetic.Sizes:
+def _sizes(spark: SparkSession, input_dir: str, **given: int | None) -> synthetic.Sizes:
+    inputs = open_inputs(spark, input_dir)
     unknown = [name for name, size in given.items() if size is None]
-    counts = concurrently(folder.spark, lambda name: folder.table(name).count(), unknown)
+    counts = concurrently(spark, lambda name: inputs.table(name).count(), unknown)
     return synthetic.Sizes(**(given | dict(zip(unknown, counts, strict=True))))

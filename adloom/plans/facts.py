@@ -11,8 +11,7 @@ from adloom.maintenance.releases import Releases
 from adloom.operators.kpis import KPI_TABLE, TOTALS
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, STAR_TABLES, Star
 from adloom.sources.catalog import Schema
-from adloom.sources.files import InputFolder
-from adloom.sources.loading import schema_with_inputs
+from adloom.sources.loading import open_inputs, schema_with_inputs
 
 
 def campaign_raw_build(
@@ -47,7 +46,7 @@ def raw_late_arrival_append(
 
     The last month is offered a second time, as a retry would, and must be turned down.
     """
-    schema, star = Schema.open(spark, schema_name), Star.of(InputFolder(spark, input_dir))
+    schema, star = Schema.open(spark, schema_name), Star.of(open_inputs(spark, input_dir))
     loader = layout.MonthlyLoader(schema, star)
     months = loader.months()
     for month in months:
@@ -78,14 +77,14 @@ def load_to_share_restart(
     With ``rehearse_restart`` the run stops after the fact table, checks that readers see nothing
     of it, and is then started again. A run that really stopped is resumed either way.
     """
-    folder, schema = InputFolder(spark, input_dir), Schema.open(spark, schema_name)
+    inputs, schema = open_inputs(spark, input_dir), Schema.open(spark, schema_name)
     releases = Releases(schema)
     if rehearse_restart:
         visible = releases.newest()
-        releases.run(folder, stop_after="facts")
+        releases.run(inputs, stop_after="facts")
         if releases.newest() != visible:
             raise DataCheckFailed("readers can see a release that was not finished")
-    releases.run(folder)
+    releases.run(inputs)
     published = releases.published()
     raw_rows = published.table(FACT_TABLE).groupBy("campaign_id").agg(F.count("*").alias("raw_rows"))
     version = F.lit(releases.newest()).cast("bigint").alias("published_version")

@@ -18,15 +18,16 @@ from adloom.operators.snapshots import snapshot_changes
 from adloom.operators.star import Star
 from adloom.session import local_rows
 from adloom.sources.catalog import Schema
-from adloom.sources.files import InputFolder
+from adloom.sources.loading import open_inputs, saved_or_given
 
 
 def exposures_merge(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None
 ) -> DataFrame:
     """Merge the log of corrections into the saved exposures, one commit at a time."""
-    log = Corrections.of(InputFolder(spark, input_dir))
-    table = merges.merge_exposures(Schema.open(spark, schema_name), log)
+    inputs, schema = open_inputs(spark, input_dir), Schema.open(spark, schema_name)
+    log = Corrections(saved_or_given(schema, inputs, "exposures"), inputs.table("exposure_changes"))
+    table = merges.merge_exposures(schema, log)
     return table.read().withColumnRenamed("timestamp", "exposure_timestamp")
 
 
@@ -34,8 +35,8 @@ def raw_as_of_version(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None, version: int = 4
 ) -> DataFrame:
     """Publish every version of the fact table, then read it as it stood at an earlier one."""
-    folder, schema = InputFolder(spark, input_dir), Schema.open(spark, schema_name)
-    history = merges.publish_fact_versions(schema, Star.of(folder), Corrections.of(folder))
+    inputs, schema = open_inputs(spark, input_dir), Schema.open(spark, schema_name)
+    history = merges.publish_fact_versions(schema, Star.of(inputs), Corrections.of(inputs))
     return history.read(version)
 
 
@@ -47,10 +48,10 @@ def kpis_as_of_time(
     moment: datetime = datetime(2024, 9, 16, 2),
 ) -> DataFrame:
     """Reproduce the campaign KPIs of a past moment, from the version that was current then."""
-    folder, schema = InputFolder(spark, input_dir), Schema.open(spark, schema_name)
-    history = merges.publish_exposure_versions(schema, Corrections.of(folder))
+    inputs, schema = open_inputs(spark, input_dir), Schema.open(spark, schema_name)
+    history = merges.publish_exposure_versions(schema, Corrections.of(inputs))
     version = history.version_at(moment)
-    kpis = campaign_kpis(Star.of(folder).over(history.read(version)))
+    kpis = campaign_kpis(Star.of(inputs).over(history.read(version)))
     return kpis.select("campaign_id", _number(version, "as_of_version"), *TOTALS)
 
 
@@ -58,9 +59,9 @@ def raw_changes_between(
     spark: SparkSession, input_dir: str, *, start_version: int = 2, end_version: int = 6
 ) -> DataFrame:
     """List the net inserts, updates and deletes between two versions of the fact table."""
-    folder = InputFolder(spark, input_dir)
+    inputs = open_inputs(spark, input_dir)
     return corrections.fact_changes(
-        Star.of(folder), Corrections.of(folder), start_version, end_version
+        Star.of(inputs), Corrections.of(inputs), start_version, end_version
     )
 
 
@@ -68,8 +69,8 @@ def kpis_restatement(
     spark: SparkSession, input_dir: str, *, start_version: int = 2, end_version: int = 6
 ) -> DataFrame:
     """List the campaigns whose KPIs differ between two versions, with the figures of both."""
-    folder = InputFolder(spark, input_dir)
-    star, log = Star.of(folder), Corrections.of(folder)
+    inputs = open_inputs(spark, input_dir)
+    star, log = Star.of(inputs), Corrections.of(inputs)
     old, new = (
         campaign_kpis(star.over(log.version(number))).select("campaign_id", *TOTALS)
         for number in (start_version, end_version)
@@ -83,21 +84,21 @@ def slice_change_feed(
     spark: SparkSession, input_dir: str, *, campaign_id: str = "CAMP032"
 ) -> DataFrame:
     """Give the recipient of one campaign a change feed that reveals nothing outside it."""
-    folder = InputFolder(spark, input_dir)
-    return corrections.campaign_feed(Star.of(folder), Corrections.of(folder), campaign_id)
+    inputs = open_inputs(spark, input_dir)
+    return corrections.campaign_feed(Star.of(inputs), Corrections.of(inputs), campaign_id)
 
 
 def version_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each version of the exposures: its size and what it really changed."""
-    return corrections.version_history(Corrections.of(InputFolder(spark, input_dir)))
+    return corrections.version_history(Corrections.of(open_inputs(spark, input_dir)))
 
 
 def kpis_incremental_refresh(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None
 ) -> DataFrame:
     """Refresh the saved KPIs for only the campaigns each commit touches; list every state."""
-    folder, schema = InputFolder(spark, input_dir), Schema.open(spark, schema_name)
-    table = refresh_kpis(schema, Star.of(folder), Corrections.of(folder))
+    inputs, schema = open_inputs(spark, input_dir), Schema.open(spark, schema_name)
+    table = refresh_kpis(schema, Star.of(inputs), Corrections.of(inputs))
     return stack(
         table.read(version).select(_number(version, "commit_version"), "campaign_id", *TOTALS)
         for version in table.versions()
@@ -108,7 +109,7 @@ def history_expiry(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None, keep: int = 3
 ) -> DataFrame:
     """Publish every version of the exposures, expire all but the newest, and try to read each."""
-    log = Corrections.of(InputFolder(spark, input_dir))
+    log = Corrections.of(open_inputs(spark, input_dir))
     history = merges.publish_exposure_versions(Schema.open(spark, schema_name), log)
     history.expire(keep)
     measured, refused = [], []

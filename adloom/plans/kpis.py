@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.maintenance import layout
 from adloom.operators import kpis, profiles
 from adloom.operators.star import STAR_TABLES, Star
-from adloom.sources.files import InputFolder
-from adloom.sources.loading import schema_with_inputs
+from adloom.sources.loading import open_inputs, schema_with_inputs
 
 
 def campaign_kpis(
@@ -29,15 +28,15 @@ def campaign_kpis_repartition(
 
 def campaign_kpis_exact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute KPIs for an audit: repeats removed, and ages by exposure and by viewer."""
-    return kpis.audited_kpis(Star.of(InputFolder(spark, input_dir)))
+    return kpis.audited_kpis(Star.of(open_inputs(spark, input_dir)))
 
 
 def campaign_kpi_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report KPIs per ad, campaign, advertiser and overall, without double counting."""
-    return kpis.kpi_rollup(Star.of(InputFolder(spark, input_dir)))
+    return kpis.kpi_rollup(Star.of(open_inputs(spark, input_dir)))
 
 
 def kpis_age_at_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute KPIs from each viewer's profile as it stood when the ad was shown."""
-    folder = InputFolder(spark, input_dir)
-    return profiles.kpis_at_exposure(Star.of(folder), folder.table("viewer_changes"))
+    inputs = open_inputs(spark, input_dir)
+    return profiles.kpis_at_exposure(Star.of(inputs), inputs.table("viewer_changes"))

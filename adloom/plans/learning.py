@@ -9,27 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.functions.time import DAY
 from adloom.models import ages, format_effects, markov, propensity, segments, shapley
 from adloom.operators.star import Star
-from adloom.sources.files import InputFolder
+from adloom.sources.loading import open_inputs
 
 
 def attribution_shapley(spark: SparkSession, input_dir: str) -> DataFrame:
     """Divide the conversion rate fairly among the nine kinds of ad, by Shapley values."""
-    folder = InputFolder(spark, input_dir)
-    return shapley.channel_values(Star.of(folder), folder.table("conversions"))
+    inputs = open_inputs(spark, input_dir)
+    return shapley.channel_values(Star.of(inputs), inputs.table("conversions"))
 
 
 def attribution_markov(spark: SparkSession, input_dir: str) -> DataFrame:
     """Credit campaigns by how far the chance of converting falls when each is removed."""
-    folder = InputFolder(spark, input_dir)
-    return markov.removal_effects(Star.of(folder), folder.table("conversions"))
+    inputs = open_inputs(spark, input_dir)
+    return markov.removal_effects(Star.of(inputs), inputs.table("conversions"))
 
 
 def attribution_learned_effects(
     spark: SparkSession, input_dir: str, *, penalty: float = 0.0005
 ) -> DataFrame:
     """Learn how strongly each ad format raises the odds of converting."""
-    folder = InputFolder(spark, input_dir)
-    examples = format_effects.daily_examples(Star.of(folder), folder.table("conversions"))
+    inputs = open_inputs(spark, input_dir)
+    examples = format_effects.daily_examples(Star.of(inputs), inputs.table("conversions"))
     return format_effects.format_effects(examples, penalty)
 
 
@@ -41,20 +41,20 @@ def conversion_propensity(
     horizon_days: float = 30,
 ) -> DataFrame:
     """Score every viewer's chance of converting after a cutoff, beside what then happened."""
-    folder, horizon = InputFolder(spark, input_dir), horizon_days * DAY
-    viewers, exposures, conversions = map(folder.table, ("viewers", "exposures", "conversions"))
+    inputs, horizon = open_inputs(spark, input_dir), horizon_days * DAY
+    viewers, exposures, conversions = map(inputs.table, ("viewers", "exposures", "conversions"))
     scores = propensity.conversion_scores(viewers, exposures, conversions, cutoff, horizon)
     return propensity.with_outcomes(scores, conversions, cutoff, horizon)
 
 
 def viewer_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cluster viewers into four segments by the mix of devices on which they see ads."""
-    folder = InputFolder(spark, input_dir)
-    mix = segments.device_mix(folder.table("viewers"), folder.table("exposures"))
+    inputs = open_inputs(spark, input_dir)
+    mix = segments.device_mix(inputs.table("viewers"), inputs.table("exposures"))
     return segments.with_segments(mix)
 
 
 def viewer_age_estimate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate missing and impossible ages from viewing habits."""
-    folder = InputFolder(spark, input_dir)
-    return ages.estimate_ages(*map(folder.table, ("viewers", "exposures", "ads")))
+    inputs = open_inputs(spark, input_dir)
+    return ages.estimate_ages(*map(inputs.table, ("viewers", "exposures", "ads")))

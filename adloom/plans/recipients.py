@@ -15,23 +15,23 @@ from adloom.session import concurrently
 from adloom.sharing import audits, serving
 from adloom.sharing.entitlements import SENSITIVE_COLUMNS, Permissions, blank_withheld
 from adloom.sources.catalog import Schema
-from adloom.sources.files import InputFolder
-from adloom.sources.loading import schema_with_inputs
+from adloom.sources.files import TableSource
+from adloom.sources.loading import open_inputs, schema_with_inputs
 
 
 def recipient_entitled_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Work out which fact rows every recipient may read, from grants and overlapping slices."""
-    rows = _entitled_facts(InputFolder(spark, input_dir))
+    rows = _entitled_facts(open_inputs(spark, input_dir))
     return rows.select("recipient_name", "exposure_id", "campaign_id", "exposure_year")
 
 
 def recipient_column_permissions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each recipient its fact rows, without repeats, with withheld columns blanked."""
-    folder = InputFolder(spark, input_dir)
-    star = Star.of(folder)
+    inputs = open_inputs(spark, input_dir)
+    star = Star.of(inputs)
     once = star.placed_once("campaign_id", exposure_year())
     facts = star.of_known_viewers(once, "age", "gender", "location").join(star.campaigns, "campaign_id")
-    rows = blank_withheld(Permissions.of(folder).entitled_rows(facts, star.partitions()))
+    rows = blank_withheld(Permissions.of(inputs).entitled_rows(facts, star.partitions()))
     return rows.select("recipient_name", "exposure_id", "campaign_id", *SENSITIVE_COLUMNS)
 
 
@@ -57,15 +57,15 @@ def recipient_filtered_read(
     """
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
     build_facts(schema, partitioned=True)
-    permissions = Permissions.of(InputFolder(spark, input_dir))
+    permissions = Permissions.of(open_inputs(spark, input_dir))
     wanted = serving.ReadFilter(start, end, where)
     return serving.filtered_read(schema, permissions, wanted, columns, hideable=SENSITIVE_COLUMNS)
 
 
 def recipient_campaign_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute the campaign KPIs that each recipient gets from just the rows it may read."""
-    folder = InputFolder(spark, input_dir)
-    return audits.recipient_kpis(Star.of(folder), Permissions.of(folder))
+    inputs = open_inputs(spark, input_dir)
+    return audits.recipient_kpis(Star.of(inputs), Permissions.of(inputs))
 
 
 def recipient_download(
@@ -73,7 +73,7 @@ def recipient_download(
 ) -> DataFrame:
     """Write each recipient's rows to CSV and JSON folders, and measure the files as read back."""
     schema = Schema.open(spark, schema_name)
-    rows = _entitled_facts(InputFolder(spark, input_dir)).select(
+    rows = _entitled_facts(open_inputs(spark, input_dir)).select(
         "recipient_name",
         "exposure_id",
         "campaign_id",
@@ -104,56 +104,56 @@ def share_file_manifest(
     """List the stored files that hold each recipient's fact rows and no others."""
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
     build_facts(schema, partitioned=True)
-    return serving.file_manifest(schema, Permissions.of(InputFolder(spark, input_dir)))
+    return serving.file_manifest(schema, Permissions.of(open_inputs(spark, input_dir)))
 
 
 def share_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """List everything in every share, with the rows, viewers and span of time it exposes."""
-    folder = InputFolder(spark, input_dir)
-    return audits.inventory(folder, folder.table("share_objects"))
+    inputs = open_inputs(spark, input_dir)
+    return audits.inventory(inputs, inputs.table("share_objects"))
 
 
 def share_withdrawal(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what removing objects took from each recipient, and what it can still read."""
-    folder = InputFolder(spark, input_dir)
-    return audits.withdrawals(Star.of(folder).partition_sizes(), Permissions.of(folder))
+    inputs = open_inputs(spark, input_dir)
+    return audits.withdrawals(Star.of(inputs).partition_sizes(), Permissions.of(inputs))
 
 
 def share_overlap_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find objects of one share that expose the same fact rows."""
-    folder = InputFolder(spark, input_dir)
-    sizes = Star.of(folder).partition_sizes()
-    return audits.overlapping_objects(sizes, folder.table("share_objects"))
+    inputs = open_inputs(spark, input_dir)
+    sizes = Star.of(inputs).partition_sizes()
+    return audits.overlapping_objects(sizes, inputs.table("share_objects"))
 
 
 def viewer_disclosure_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell, for each viewer, which recipients can see their exposures together with their id."""
-    folder = InputFolder(spark, input_dir)
-    return audits.disclosures(Star.of(folder), Permissions.of(folder))
+    inputs = open_inputs(spark, input_dir)
+    return audits.disclosures(Star.of(inputs), Permissions.of(inputs))
 
 
 def request_access_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit the read requests against the objects and grants in force at each moment."""
-    folder = InputFolder(spark, input_dir)
-    checked = audits.check_requests(folder.table("share_requests"), Permissions.of(folder))
+    inputs = open_inputs(spark, input_dir)
+    checked = audits.check_requests(inputs.table("share_requests"), Permissions.of(inputs))
     return checked.select("request_id", "outcome", "share_name", "grant_id")
 
 
 def request_transfer_size(spark: SparkSession, input_dir: str) -> DataFrame:
     """Size every read request: the fact rows that its slice, filters and version would move."""
-    folder = InputFolder(spark, input_dir)
-    growth = partition_growth(Star.of(folder), Corrections.of(folder))
-    requests, objects = folder.table("share_requests"), folder.table("share_objects")
+    inputs = open_inputs(spark, input_dir)
+    growth = partition_growth(Star.of(inputs), Corrections.of(inputs))
+    requests, objects = inputs.table("share_requests"), inputs.table("share_objects")
     return audits.transfer_sizes(requests, objects, growth).select("request_id", "row_count").dropna()
 
 
 def share_usage_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total each recipient's requests on each share: refusals, history reads and rows served."""
-    folder = InputFolder(spark, input_dir)
-    growth = partition_growth(Star.of(folder), Corrections.of(folder))
-    return audits.usage(folder.table("share_requests"), Permissions.of(folder), growth)
+    inputs = open_inputs(spark, input_dir)
+    growth = partition_growth(Star.of(inputs), Corrections.of(inputs))
+    return audits.usage(inputs.table("share_requests"), Permissions.of(inputs), growth)
 
 
-def _entitled_facts(folder: InputFolder) -> DataFrame:
-    star = Star.of(folder)
-    return Permissions.of(folder).entitled_rows(star.facts(exposure_year()), star.partitions())
+def _entitled_facts(inputs: TableSource) -> DataFrame:
+    star = Star.of(inputs)
+    return Permissions.of(inputs).entitled_rows(star.facts(exposure_year()), star.partitions())

@@ -22,8 +22,7 @@ from adloom.sharing.entitlements import WHOLE_SCHEMA
 from adloom.sharing.registry import Recipient, Registry, SharedObject, must_be_refused
 from adloom.sources.catalog import Schema
 from adloom.sources.columns import AD_TABLES, COLUMNS
-from adloom.sources.files import InputFolder
-from adloom.sources.loading import load_tables, schema_with_inputs
+from adloom.sources.loading import load_tables, open_inputs, schema_with_inputs
 
 DAILY_DELIVERY_VIEW = """
     SELECT campaign_id, CAST(exposure_timestamp AS DATE) AS exposure_date, device_type,
@@ -188,8 +187,8 @@ def share_whole_schema(
     recipient_name: str = "recipient_partner",
 ) -> DataFrame:
     """Share a schema while it is half loaded, and show that later tables reach the recipient."""
-    folder, schema = InputFolder(spark, input_dir), Schema.open(spark, schema_name)
-    load_tables(folder, schema, ("campaigns", "ads", "viewers"))
+    inputs, schema = open_inputs(spark, input_dir), Schema.open(spark, schema_name)
+    load_tables(inputs, schema, ("campaigns", "ads", "viewers"))
     recipient = Registry(schema).offer(share, recipient_name, SharedObject(WHOLE_SCHEMA))
 
     def read(number: int) -> list[DataFrame]:
@@ -201,7 +200,7 @@ def share_whole_schema(
         ]
 
     before = read(1)
-    load_tables(folder, schema, ("exposures", "conversions", "attributions"))
+    load_tables(inputs, schema, ("exposures", "conversions", "attributions"))
     return stack([*before, *read(2)])
 
 

@@ -124,17 +124,32 @@ def overlapping_objects(partition_sizes: DataFrame, objects: DataFrame) -> DataF
 
 
 def recipient_kpis(star: Star, permissions: Permissions) -> DataFrame:
-    """The campaign KPIs that each recipient would compute from the rows it may read."""
-    audience = star.per_viewer("campaign_id", exposure_year(), profile=("age",))
-    sums = (
-        permissions.entitled_rows(audience, star.partitions())
-        .groupBy("recipient_name", "campaign_id")
+    """The campaign KPIs that each recipient would compute from the rows it may read.
+
+    A campaign's viewers fall into cohorts by the years in which they saw it, and a recipient sees
+    a whole cohort if it may read any of those years. So the exposures are summed per cohort once,
+    and are never repeated for each recipient.
+    """
+    of_viewer = Window.partitionBy("viewer_id", "campaign_id")
+    years = F.sort_array(F.collect_list(F.struct("exposure_year")).over(of_viewer))
+    cohorts = checkpoint(
+        star.per_viewer("campaign_id", exposure_year(), profile=("age",))
+        .withColumn("cohort", years)
+        .groupBy(*FACT_PARTITIONS, "cohort")
         .agg(
-            F.count_distinct("viewer_id").alias("total_viewers"),
+            F.count("*").alias("total_viewers"),
             F.sum("exposures").alias("total_exposures"),
             *age_sums("exposures"),
         )
     )
+    added_up = [F.sum(n).alias(n) for n in ("total_exposures", "age_sum", "aged_exposures")]
+    sums = (
+        permissions.entitled_rows(cohorts)
+        .groupBy("recipient_name", "campaign_id", "cohort", "total_viewers")
+        .agg(*added_up)
+        .groupBy("recipient_name", "campaign_id")
+        .agg(F.sum("total_viewers").alias("total_viewers"), *added_up)
+    )
     return (
         with_budget(sums, star.campaigns)
         .withColumn("avg_age", mean_age())

@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -125,14 +125,13 @@ class Schema:
         """The distinct partition values of a saved table, from the catalog alone."""
         storage = self._saved(name).storage
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(storage.table)}")
-        folders = F.expr("str_to_map(replace(partition, '+', '%2B'), '/', '=')")
-        values = (
-            F.nullif(F.url_decode(folders[column]), F.lit(_NULL_FOLDER))
-            .cast(storage.columns[column])
-            .alias(column)
-            for column in storage.partition_by
-        )
-        return listed.select(*values).replace(_EMPTY_TEXT, "").distinct()
+
+        def value(column: str) -> Column:
+            folder = F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1)
+            text = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+            return F.nullif(text, F.lit(_NULL_FOLDER)).cast(storage.columns[column]).alias(column)
+
+        return listed.select(*map(value, storage.partition_by)).replace(_EMPTY_TEXT, "").distinct()
 
     def files(self, name: str, *extra: str, **options: str) -> DataFrame:
         """A saved table read straight from its folder, with ``extra`` SQL expressions."""

@@ -1,22 +1,37 @@
-"""Bringing input tables into a schema, by copying them or by naming them where they lie."""
+"""Finding input tables, and bringing them into a schema by copying or by naming them in place."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from adloom.session import concurrently
 from adloom.sources.catalog import Schema
 from adloom.sources.columns import AD_TABLES, COLUMNS
-from adloom.sources.files import InputFolder
+from adloom.sources.files import InputFolder, TableSource
 
+SCHEMA_PREFIX = "schema:"
 
-def load_tables(folder: InputFolder, schema: Schema, names: Iterable[str] = AD_TABLES) -> None:
+
+def open_inputs(spark: SparkSession, input_dir: str) -> InputFolder | Schema:
+    """The tables in a folder of Parquet files, or for ``schema:NAME`` those of that schema."""
+    if str(input_dir).startswith(SCHEMA_PREFIX):
+        return Schema(spark, input_dir.removeprefix(SCHEMA_PREFIX))
+    return InputFolder(spark, input_dir)
+
+
+def saved_or_given(schema: Schema, inputs: TableSource, name: str) -> DataFrame:
+    """The table as saved in the schema if it is there, else as the inputs hold it."""
+    return (schema if schema.exists(name) else inputs).table(name)
+
+
+def load_tables(inputs: TableSource, schema: Schema, names: Iterable[str] = AD_TABLES) -> None:
     """Copy tables into the schema, replacing earlier loads. Nothing is saved if one is mistyped."""
     names = list(names)
-    concurrently(schema.spark, folder.verify, names)
-    concurrently(schema.spark, lambda name: schema.save(name, folder.table(name)), names)
+    if isinstance(inputs, InputFolder):
+        concurrently(schema.spark, inputs.verify, names)
+    concurrently(schema.spark, lambda name: schema.save(name, inputs.table(name)), names)
 
 
 def schema_with_inputs(
@@ -27,12 +42,16 @@ def schema_with_inputs(
     A table that was loaded into the schema is used as saved. Any other is read in place from
     ``input_dir``, which spares a job that only reads it from copying it first.
     """
-    schema, folder = Schema.open(spark, schema_name), InputFolder(spark, input_dir)
+    inputs, schema = open_inputs(spark, input_dir), Schema.open(spark, schema_name)
 
     def attach(name: str) -> None:
-        storage, path = schema.definition(name).storage, folder.path(name)
+        if isinstance(inputs, Schema):
+            if not schema.exists(name):
+                schema.define_view(name, f"SELECT * FROM {inputs.qualified(name)}")
+            return
+        storage, path = schema.definition(name).storage, inputs.path(name)
         if not schema.exists(name) or (storage and storage.attached and storage.location != path):
-            folder.verify(name)
+            inputs.verify(name)
             schema.attach(name, path, COLUMNS[name])
 
     concurrently(spark, attach, names)

@@ -114,7 +114,7 @@ def audit(table: str, rows: DataFrame, sizes: Sizes) -> DataFrame:
         F.lit(table).alias("table_name"),
         F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
         F.count(key).alias("distinct_ids"),
-        F.max_by(key, _id_number(key)).alias("last_id"),
+        padded_id(*ID_FORMATS[table], F.max(_id_number(key))).alias("last_id"),
         F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_rows"),
     )
 

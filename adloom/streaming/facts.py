@@ -14,6 +14,7 @@ from adloom.functions.time import epoch_micros
 from adloom.operators.corrections import CHANGE_ORDER, exposure_upserts, fact_upserts
 from adloom.operators.ordered import latest
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
+from adloom.session import concurrently
 from adloom.sharing.entitlements import Permissions, blank_withheld
 from adloom.sharing.registry import Recipient
 from adloom.sources.catalog import INTERNAL, Schema
@@ -34,18 +35,30 @@ def ingest(schema: Schema, star: Star) -> StreamJob:
     A watermark would bound the memory of ids by dropping late rows, so the ids are saved instead.
     Copies share their time of arrival, which confines the lookup to the newest files. The ids are
     saved last, so a batch that is run again finds the same rows to be new.
+
+    The fact table may have been filled before the stream began. Its versions are therefore
+    counted on from where they stand, and it notes the last batch that it took from the stream.
     """
     arrival = epoch_micros("received_at").alias("arrival")
     schema.declare(_SEEN, star.exposures.select("exposure_id", arrival))
 
+    def append_facts(new: DataFrame, number: int) -> None:
+        table = schema.definition(FACT_TABLE)
+        if table.notes.get("ingested", -1) < number:
+            facts, version = star.over(new).facts(exposure_year()), (table.version or 0) + 1
+            schema.append(FACT_TABLE, facts, version, FACT_PARTITIONS, notes={"ingested": number})
+
+    def append_unjoined(new: DataFrame, number: int) -> None:
+        unjoined = new.join(star.over(new).facts(), "exposure_id", "left_anti")
+        schema.append(UNJOINED_TABLE, unjoined, number)
+
     def write(batch: DataFrame, number: int) -> None:
         earliest = batch.agg(F.min(arrival)).first()[0]
         seen = schema.table(_SEEN).where(F.col("arrival") >= F.lit(earliest))
         new = batch.distinct().join(seen, "exposure_id", "left_anti").persist()
         try:
-            schema.append(FACT_TABLE, star.over(new).facts(exposure_year()), number, FACT_PARTITIONS)
-            unjoined = new.join(star.over(new).facts(), "exposure_id", "left_anti")
-            schema.append(UNJOINED_TABLE, unjoined, number)
+            appends = (append_facts, append_unjoined)
+            concurrently(batch.sparkSession, lambda append: append(new, number), appends)
             schema.append(_SEEN, new.select("exposure_id", arrival), number)
         finally:
             new.unpersist()

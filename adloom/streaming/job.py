@@ -96,6 +96,8 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows of state would cost a lookup for every write.
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         # State is never repartitioned, so it is sized to the cluster at the first start.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # No result waits for the watermark, so old state can go with the next batch of data.

@@ -1,5 +1,6 @@
 """The command line."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -39,3 +40,13 @@ def test_a_job_saves_its_table_and_its_result(spark, odd_dir, tmp_path, monkeypa
     cli.main(["campaign_kpis", odd_dir, "--schema-name", "from_the_shell", "--output", output])
     for saved in (spark.read.parquet(output), spark.table("from_the_shell.campaign_kpis")):
         assert_matches_sql(saved, odd_dir, kpis_sql.CAMPAIGN_KPIS)
+
+
+def test_jobs_run_on_the_tables_of_a_generated_schema(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    sizes = "--campaigns 1 --ads 2 --viewers 3 --exposures 4321 --conversions 50"
+    cli.main(f"generate_ad_dataset schema:made_up --schema-name made_up {sizes}".split())
+    for job in ("campaign_kpis", "campaign_return_on_budget"):
+        capsys.readouterr()
+        cli.main([job, "schema:made_up"])
+        assert re.search(r"CAMP001\|.* 4321\|", capsys.readouterr().out)

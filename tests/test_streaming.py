@@ -80,6 +80,16 @@ def test_live_kpis_survive_a_crash_between_their_state_and_their_table(spark, sc
     assert_close_to_batch_kpis(resumed, odd_dir)
 
 
+def test_ingest_adds_to_a_fact_table_that_was_built_before(spark, schema):
+    inbox, star = Inbox(schema, "exposures"), small_star(spark, [exposure("built", 0)])
+    schema.save(FACT_TABLE, star.facts(exposure_year()), FACT_PARTITIONS)
+    stranger = exposure("stranger", 1, viewer="unknown")
+    for rows in ([exposure("new", 1), stranger], [stranger, exposure("new", 1), exposure("last", 2)]):
+        facts.ingest(schema, star.over(inbox.deliver(*rows))).catch_up()
+    assert_rows(schema.table(FACT_TABLE).select("exposure_id"), [("built",), ("new",), ("last",)])
+    assert_rows(schema.table(facts.UNJOINED_TABLE), [stranger])
+
+
 def state_rows(query):
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
