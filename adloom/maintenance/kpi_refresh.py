@@ -74,7 +74,7 @@ def _sums(members: DataFrame, star: Star, *by: str) -> DataFrame:
 
 
 def _adjusted(kpis: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Each commit's new rows for the campaigns it touches; one left without exposures is deleted."""
+    """Each commit's new rows for the campaigns it touches; one without exposures is deleted."""
     so_far = Window.partitionBy("campaign_id").orderBy("commit_version").rowsBetween(*SO_FAR)
     sums = (
         stack([kpis, adjustments])

@@ -16,7 +16,7 @@ KPI_PARTITIONS = ("campaign_id",)
 
 
 def build_facts(schema: Schema, partitioned: bool = False) -> DataFrame:
-    """Save the fact table from the schema's four tables, if ``partitioned`` by campaign and year."""
+    """Save the fact table from the schema's tables, if ``partitioned`` by campaign and year."""
     star = Star.of(schema)
     if partitioned:
         return schema.save(FACT_TABLE, star.facts(exposure_year()), FACT_PARTITIONS)
@@ -25,7 +25,8 @@ def build_facts(schema: Schema, partitioned: bool = False) -> DataFrame:
 
 def build_kpis(schema: Schema, partitioned: bool = False) -> DataFrame:
     """Save the KPI table from the schema's four tables, if ``partitioned`` by campaign."""
-    return schema.save(KPI_TABLE, campaign_kpis(Star.of(schema)), KPI_PARTITIONS if partitioned else ())
+    kpis = campaign_kpis(Star.of(schema))
+    return schema.save(KPI_TABLE, kpis, KPI_PARTITIONS if partitioned else ())
 
 
 def partition_facts(schema: Schema, table: str = FACT_TABLE) -> DataFrame:

@@ -18,6 +18,7 @@ from adloom.sources.loading import load_tables
 
 STEPS = ("load", "facts", "kpis", "publish")
 _RELEASES = "releases"
+_RELEASE_COLUMNS = "version bigint, schema string"
 
 
 class Releases:
@@ -50,7 +51,7 @@ class Releases:
         if "kpis" in steps and not draft.exists(KPI_TABLE):
             draft.save(KPI_TABLE, kpis_of_facts(draft.table(FACT_TABLE)), KPI_PARTITIONS)
         if "publish" in steps:
-            entry = local_rows(draft.spark, [(version, draft.name)], "version bigint, schema string")
+            entry = local_rows(draft.spark, [(version, draft.name)], _RELEASE_COLUMNS)
             self.schema.append(_RELEASES, entry, version)
 
     def _tables_of(self, version: int) -> Schema:

@@ -50,7 +50,9 @@ def estimate_ages(viewers: DataFrame, exposures: DataFrame, ads: DataFrame) -> D
     return predicted.select("viewer_id", "age", "split", estimate.alias("estimated_age"))
 
 
-def _habit_scores(labels: DataFrame, exposures: DataFrame, ads: DataFrame, mean: float) -> DataFrame:
+def _habit_scores(
+    labels: DataFrame, exposures: DataFrame, ads: DataFrame, mean: float
+) -> DataFrame:
     """One row per viewer with a score for each kind of habit."""
     # Habits travel as hashes, so that long titles are not shuffled.
     codes = [F.xxhash64(name).alias(name) for name in _HABITS]

@@ -32,7 +32,9 @@ def removal_effects(star: Star, conversions: DataFrame) -> DataFrame:
         return rows.join(ends, "viewer_id", "left").where(before_end)
 
     visits = on_journey(star.placed_once("campaign_id", at))
-    linked = with_neighbour(visits, "next", "campaign_id", "viewer_id", ["exposure_id"], following=True)
+    linked = with_neighbour(
+        visits, "next", "campaign_id", key="viewer_id", ties=["exposure_id"], following=True
+    )
     converts = F.col("next").isNull() & F.col("end").isNotNull()
     per_viewer = linked.groupBy("viewer_id", "campaign_id", "next").agg(
         F.count("*").alias("steps"), F.count_if(converts).alias("converted")

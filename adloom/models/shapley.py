@@ -27,7 +27,8 @@ def channel_values(star: Star, conversions: DataFrame) -> DataFrame:
             for i, (ad_format, length) in enumerate(CHANNELS)
         )
     )
-    masks = star.placed().where(bit.isNotNull()).groupBy("viewer_id").agg(F.bit_or(bit).alias("mask"))
+    shown = star.placed().where(bit.isNotNull())
+    masks = shown.groupBy("viewer_id").agg(F.bit_or(bit).alias("mask"))
     converters = conversions.select("viewer_id", F.lit(True).alias("converted")).distinct()
     mask, coalition = F.col("mask"), F.col("coalition")
     worths = (
@@ -53,7 +54,8 @@ def _channel_summary(index: int) -> Column:
     count = len(CHANNELS)
     share_of_orders = F.lit([1 / (count * comb(count - 1, before)) for before in range(count)])
     member, size = F.bit_get("coalition", F.lit(index)) == 1, F.bit_count("coalition")
-    weight = F.when(member, F.get(share_of_orders, size - 1)).otherwise(-F.get(share_of_orders, size))
+    completes, comes_next = F.get(share_of_orders, size - 1), F.get(share_of_orders, size)
+    weight = F.when(member, completes).otherwise(-comes_next)
     ad_format, length = CHANNELS[index]
     return F.struct(
         F.lit(ad_format).alias("ad_format"),

@@ -51,7 +51,10 @@ def attribution_rows(touches: Touches, half_life: timedelta = DAY) -> DataFrame:
         touches.pairs(half_life)
         .withColumns(weights)
         .unpivot(
-            ["conversion_id", "exposure_id"], list(weights), "attribution_model", "attribution_weight"
+            ids=["conversion_id", "exposure_id"],
+            values=list(weights),
+            variableColumnName="attribution_model",
+            valueColumnName="attribution_weight",
         )
         .where(F.col("attribution_weight").isNotNull())
         .withColumn("attribution_id", F.concat_ws("-", F.lit("ATTR"), *key))
@@ -85,7 +88,10 @@ def lookback_sensitivity(
     return (
         last.withColumn("lookback_days", F.explode(F.lit(sorted(set(lookback_days)))))
         .groupBy("lookback_days", F.when(reached, F.col("campaign_id")).alias("campaign_id"))
-        .agg(F.count("*").alias("conversions"), F.sum(F.zeroifnull("value")).alias("credited_value"))
+        .agg(
+            F.count("*").alias("conversions"),
+            F.sum(F.zeroifnull("value")).alias("credited_value"),
+        )
     )
 
 
@@ -138,7 +144,8 @@ def return_on_budget(
     return (
         campaigns.join(delivered, "campaign_id", "left")
         .join(credit, "campaign_id", "left")
-        .select("campaign_id", "budget", *(F.zeroifnull(n).alias(n) for n in ("exposures", *_CREDIT)))
+        .select("campaign_id", "budget", "exposures", *_CREDIT)
+        .withColumns({name: F.zeroifnull(name) for name in ("exposures", *_CREDIT)})
         .withColumns(
             {
                 "cost_per_thousand": F.try_divide(budget * 1000, "exposures"),

@@ -77,8 +77,9 @@ def count_by_state(events: DataFrame, states: DataFrame, key: str, by: Sequence[
         newest.over(in_slot.rowsBetween(*WHOLE))
     )
     settled_in = F.when(is_event & F.col("state").isNotNull(), F.col("slot"))
-    across = Window.partitionBy(key, settled_in).orderBy("slot", is_event.desc()).rowsBetween(*SO_FAR)
-    carried = F.last(F.when(~is_event, F.col("state")), ignorenulls=True).over(across)
+    across = Window.partitionBy(key, settled_in).orderBy("slot", is_event.desc())
+    closing = F.when(~is_event, F.col("state"))
+    carried = F.last(closing, ignorenulls=True).over(across.rowsBetween(*SO_FAR))
     return (
         stack([events.select(key, "at", *by), states.select(key, "at", "state")])
         .withColumns({"is_event": F.col("state").isNull(), "slot": period_start("at", DAY)})

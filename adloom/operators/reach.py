@@ -31,7 +31,9 @@ def daily_reach(star: Star, window_days: int = 7) -> DataFrame:
         (F.greatest(day, F.date_add("previous", window_days)), 1),
         (F.date_add(day, window_days), -1),
     )
-    steps = F.array(*(F.struct(on.alias("exposure_date"), F.lit(n).alias("step")) for on, n in marks))
+    steps = F.array(
+        *(F.struct(date.alias("exposure_date"), F.lit(step).alias("step")) for date, step in marks)
+    )
     seen = F.col("step") == 0
     so_far = Window.partitionBy("campaign_id").orderBy(day).rowsBetween(*SO_FAR)
     return (

@@ -25,7 +25,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
 
 
 def describe_change(fields: Sequence[str]) -> tuple[Column, Column]:
-    """From the structs ``old`` and ``new``: ``change_kind``, and an update's ``changed_columns``."""
+    """``change_kind`` and an update's ``changed_columns``, from the structs ``old`` and ``new``."""
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     differing = (F.when((kind == "update") & ~old[n].eqNullSafe(new[n]), n) for n in fields)

@@ -168,9 +168,9 @@ class Touches:
             F.sort_array(F.collect_list(shown))["format"].alias("formats")
         )
         same_touches = [*_PERIOD, "first_position", "touch_count"]
-        block_start = F.col("block") * self._block_size
-        start = F.greatest(F.col("first_position") - block_start, F.lit(0))
-        end = F.least(F.col("first_position") + F.col("touch_count") - block_start, F.size("formats"))
+        first = F.col("first_position") - F.col("block") * self._block_size
+        start = F.greatest(first, F.lit(0))
+        end = F.least(first + F.col("touch_count"), F.size("formats"))
         piece = F.slice("formats", (start + 1).cast("int"), (end - start).cast("int"))
         pieces = F.when(F.col("block").isNotNull(), F.struct("block", "piece"))
         return (
@@ -276,7 +276,8 @@ class Touches:
 
     def _blocks_of_range(self) -> Column:
         first, count = F.col("first_position"), F.col("touch_count")
-        return F.when(count > 0, F.sequence(self._block_of(first), self._block_of(first + count - 1)))
+        last = first + count - 1
+        return F.when(count > 0, F.sequence(self._block_of(first), self._block_of(last)))
 
     def _score(self, half_life: timedelta | None) -> Column:
         """Decay measured from the period's start; the rest of the age cancels out of a weight."""

@@ -1,5 +1,6 @@
 """Runnable jobs. Each takes a session and an input folder and returns a DataFrame.
 
+In place of a folder, ``schema:NAME`` reads the input tables from that schema of the catalog.
 A job that saves tables also takes ``schema_name``. Without one it works in a new schema
 under the cluster's shared folder. The ``*_sql`` module beside each job module states the same
 results in DuckDB SQL, written for clarity rather than scale, and the tests compare the two.

@@ -121,8 +121,8 @@ people AS (
 shares AS (
     SELECT campaign_id, age_band, p.gender, mix, count(DISTINCT viewer_id) AS viewers,
            count(*) AS exposures,
-           count(DISTINCT viewer_id) / sum(count(DISTINCT viewer_id)) OVER (PARTITION BY campaign_id)
-               AS audience_share
+           count(DISTINCT viewer_id)
+               / sum(count(DISTINCT viewer_id)) OVER (PARTITION BY campaign_id) AS audience_share
     FROM facts JOIN people p USING (viewer_id) GROUP BY campaign_id, age_band, p.gender, mix
 )
 SELECT * EXCLUDE (mix), audience_share / mix AS affinity FROM shares

@@ -7,11 +7,14 @@ _FACT_COLUMNS = """
     year(timestamp)::INTEGER AS exposure_year
 """
 
-STAR_JOINS = "JOIN viewers USING (viewer_id) JOIN ads USING (ad_id) JOIN campaigns USING (campaign_id)"
+STAR_JOINS = """
+JOIN viewers USING (viewer_id) JOIN ads USING (ad_id) JOIN campaigns USING (campaign_id)
+"""
 
 FACTS = f"facts AS (SELECT {_FACT_COLUMNS}, received_at FROM exposures {STAR_JOINS})"
 
-DISTINCT_FACTS = f"facts AS (SELECT DISTINCT {_FACT_COLUMNS}, received_at FROM exposures {STAR_JOINS})"
+DISTINCT_FACTS = f"""
+facts AS (SELECT DISTINCT {_FACT_COLUMNS}, received_at FROM exposures {STAR_JOINS})"""
 
 KPI_TOTALS = """
     count(DISTINCT viewer_id) AS total_viewers, count(*) AS total_exposures,

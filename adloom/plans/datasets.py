@@ -14,7 +14,6 @@ from adloom.session import checkpoint, concurrently
 from adloom.sources import synthetic
 from adloom.sources.catalog import Schema
 from adloom.sources.columns import AD_TABLES
-from adloom.sources.files import TableSource
 from adloom.sources.loading import load_tables, open_inputs
 
 
@@ -66,7 +65,7 @@ def generate_exposures(
     ads: int | None = None,
     viewers: int | None = None,
 ) -> DataFrame:
-    """Generate exposures with uniform references to ads and viewers, by default as many as given."""
+    """Generate exposures that refer uniformly to ads and viewers, by default as many as given."""
     sizes = _sizes(spark, input_dir, exposures=exposures, ads=ads, viewers=viewers)
     return synthetic.generate(spark, "exposures", sizes, seed)
 

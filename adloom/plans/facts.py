@@ -86,7 +86,8 @@ def load_to_share_restart(
             raise DataCheckFailed("readers can see a release that was not finished")
     releases.run(inputs)
     published = releases.published()
-    raw_rows = published.table(FACT_TABLE).groupBy("campaign_id").agg(F.count("*").alias("raw_rows"))
+    facts = published.table(FACT_TABLE)
+    raw_rows = facts.groupBy("campaign_id").agg(F.count("*").alias("raw_rows"))
     version = F.lit(releases.newest()).cast("bigint").alias("published_version")
     return raw_rows.join(published.table(KPI_TABLE), "campaign_id", "full").select(
         "campaign_id", version, "raw_rows", *TOTALS

@@ -30,7 +30,8 @@ def recipient_column_permissions(spark: SparkSession, input_dir: str) -> DataFra
     inputs = open_inputs(spark, input_dir)
     star = Star.of(inputs)
     once = star.placed_once("campaign_id", exposure_year())
-    facts = star.of_known_viewers(once, "age", "gender", "location").join(star.campaigns, "campaign_id")
+    profiled = star.of_known_viewers(once, "age", "gender", "location")
+    facts = profiled.join(star.campaigns, "campaign_id")
     rows = blank_withheld(Permissions.of(inputs).entitled_rows(facts, star.partitions()))
     return rows.select("recipient_name", "exposure_id", "campaign_id", *SENSITIVE_COLUMNS)
 
@@ -144,7 +145,8 @@ def request_transfer_size(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = open_inputs(spark, input_dir)
     growth = partition_growth(Star.of(inputs), Corrections.of(inputs))
     requests, objects = inputs.table("share_requests"), inputs.table("share_objects")
-    return audits.transfer_sizes(requests, objects, growth).select("request_id", "row_count").dropna()
+    sized = audits.transfer_sizes(requests, objects, growth)
+    return sized.where(F.col("row_count").isNotNull()).select("request_id", "row_count")
 
 
 def share_usage_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -113,12 +113,8 @@ def share_table_aliases(
     the profile with as many nulls as rows.
     """
     schema = schema_with_inputs(spark, input_dir, schema_name, AD_TABLES)
-    objects = (
-        SharedObject(
-            name, name + suffix, hidden_columns=tuple(c for c in hidden_columns if c in COLUMNS[name])
-        )
-        for name in AD_TABLES
-    )
+    hidden = {name: tuple(c for c in hidden_columns if c in COLUMNS[name]) for name in AD_TABLES}
+    objects = [SharedObject(name, name + suffix, hidden_columns=hidden[name]) for name in AD_TABLES]
     readable = Registry(schema).offer(share, recipient_name, *objects).read_all(share)
     return stack(column_profile(shared.alias, rows) for shared, rows in readable.items())
 

@@ -17,7 +17,8 @@ sizes (object_name, source_table, row_count) AS (
     UNION ALL SELECT 'campaign_raw_camp032_2024', 'campaign_raw', count(*)
               FROM facts WHERE campaign_id = 'CAMP032' AND exposure_year = 2024
 )
-SELECT 'recipient_open' AS recipient_name, object_name, 'open' AS share_name, source_table, row_count
+SELECT 'recipient_open' AS recipient_name, object_name, 'open' AS share_name, source_table,
+       row_count
 FROM sizes WHERE object_name IN ('viewers', 'campaign_kpis', 'campaign_raw_camp032_2024')
 UNION ALL
 SELECT 'recipient_partner', object_name, 'partner', source_table, row_count

@@ -47,9 +47,10 @@ def inventory(source: TableSource, objects: DataFrame) -> DataFrame:
         .withColumn("year_like", F.when(table == FACT_TABLE, F.col("year_like")))
     )
     # Many objects name the same slice, and each slice is measured once.
-    slices = coverage(partitions, still_shared(objects)).select(*FACT_PARTITIONS, "scope", "year_like")
+    covered = coverage(partitions, still_shared(objects))
+    slices = as_lookup(covered.select(*FACT_PARTITIONS, "scope", "year_like").distinct())
     fact_sizes = (
-        join_null_safe(audience, as_lookup(slices.distinct()), FACT_PARTITIONS)
+        join_null_safe(audience, slices, FACT_PARTITIONS)
         .groupBy(F.lit(FACT_TABLE).alias("table_name"), "scope", "year_like")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -243,7 +244,8 @@ def transfer_sizes(requests: DataFrame, objects: DataFrame, growth: DataFrame) -
     return (
         join_null_safe(requests, answers, question, "left")
         .join(for_facts, "object_id", "left")
-        .select(*requests.columns, F.when(F.col("for_facts"), F.zeroifnull(size)).alias("row_count"))
+        .withColumn("row_count", F.when(F.col("for_facts"), F.zeroifnull(size)))
+        .select(*requests.columns, "row_count")
     )
 
 

@@ -71,7 +71,8 @@ class Permissions:
     def held_objects(self) -> DataFrame:
         """Each recipient with the objects, removed ones too, of the shares that it holds now."""
         held = self.grants.where(F.col("revoked_at").isNull())
-        return self.objects.join(held.select("share_name", "recipient_name").distinct(), "share_name")
+        holders = held.select("share_name", "recipient_name").distinct()
+        return self.objects.join(holders, "share_name")
 
     def entitlements(self, partitions: DataFrame) -> DataFrame:
         """One row per recipient and partition that it may read.
@@ -80,9 +81,9 @@ class Permissions:
         """
         covered = coverage(partitions.select(*FACT_PARTITIONS), still_shared(self.held_objects()))
         lists = F.collect_set(F.coalesce(F.array_compact("hidden_columns"), F.array()))
-        hidden_by_all = F.sort_array(F.reduce(lists, lists[0], lambda a, b: F.array_intersect(a, b)))
+        hidden_by_all = F.reduce(lists, lists[0], lambda one, other: F.array_intersect(one, other))
         return covered.groupBy("recipient_name", *FACT_PARTITIONS).agg(
-            hidden_by_all.alias("withheld_columns")
+            F.sort_array(hidden_by_all).alias("withheld_columns")
         )
 
     def entitled_rows(self, facts: DataFrame, partitions: DataFrame | None = None) -> DataFrame:

@@ -26,7 +26,12 @@ from adloom.sources.documents import DocumentFolder
 from adloom.sources.keyed import read_version
 
 _COLUMNS = {
-    "shares": {"share_id": "bigint", "share_name": "string", "comment": "string", "owner": "string"},
+    "shares": {
+        "share_id": "bigint",
+        "share_name": "string",
+        "comment": "string",
+        "owner": "string",
+    },
     "objects": COLUMNS["share_objects"],
     "grants": COLUMNS["share_grants"],
 }
@@ -94,7 +99,9 @@ class Registry:
         held = _matching(self._records()["grants"], recipient_name=recipient, revoked_at=None)
         return [grant["share_name"] for grant in held]
 
-    def create_share(self, share: str, comment: str | None = None, owner: str | None = None) -> None:
+    def create_share(
+        self, share: str, comment: str | None = None, owner: str | None = None
+    ) -> None:
         """Create the share if it is missing, and set its comment and owner where they are given."""
         with self._editing() as records:
             if not _matching(records["shares"], share_name=share):

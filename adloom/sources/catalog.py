@@ -211,7 +211,7 @@ class Schema:
         self.declare(name, rows, partition_by)
         earlier = self._saved(name)
         if not earlier.storage.batched:
-            raise ValueError(f"{name} is a {earlier.storage.file_format} export; replace it instead")
+            raise ValueError(f"{name} is a text export, which can only be replaced")
         if earlier.holds(version):
             return False
         if earlier.version is not None and version < earlier.version:

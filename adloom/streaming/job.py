@@ -38,8 +38,8 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for example with ``processingTime="1 minute"``."""
         folder = f"{self.schema.location}/checkpoints/{self.name}"
-        writer = self.rows.writeStream.foreachBatch(self._write).option("checkpointLocation", folder)
-        spark = self.rows.sparkSession
+        spark, writer = self.rows.sparkSession, self.rows.writeStream.foreachBatch(self._write)
+        writer = writer.option("checkpointLocation", folder)
         # A stream copies the session's settings when it starts.
         with _starting, default_settings(spark, _stream_defaults(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()

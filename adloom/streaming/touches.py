@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,14 +67,12 @@ def match_touches(
     # zone, so the range is left a little wide and the exact test is made on the lag.
     near = F.col("shown_time").between(converted_time - F.lit(lookback + 2 * HOUR), converted_time)
     same_key = [F.col(name) == F.col(other) for name, other in keys.items()]
-    pairs = shown.join(
-        converted.withColumnsRenamed(keys), [*same_key, near, lag.between(0, width)]
-    ).select(
-        "conversion_id", "exposure_id", "viewer_id", "ad_id", whole_seconds(lag).alias("seconds_before")
-    )
-    return StreamJob(
-        schema, MATCHES_TABLE, pairs, lambda batch, number: schema.append(MATCHES_TABLE, batch, number)
+    pairs = (
+        shown.join(converted.withColumnsRenamed(keys), [*same_key, near, lag.between(0, width)])
+        .withColumn("seconds_before", whole_seconds(lag))
+        .select("conversion_id", "exposure_id", "viewer_id", "ad_id", "seconds_before")
     )
+    return StreamJob(schema, MATCHES_TABLE, pairs, partial(schema.append, MATCHES_TABLE))
 
 
 @dataclass(frozen=True, eq=False)

@@ -125,7 +125,11 @@ def odd_tables(seed: int, versions=(0, 1, 2, 3, 6, 9)) -> dict[str, list[tuple]]
         age = pick(None, 0, 18, 29, 30, 44, 45, 60, 80, 81, 999)
         return age, pick("M", "F", "f", "", None), pick("Elm", " Elm", "", None)
 
-    campaign_ids = ["CAMP001", "CAMP032", "CAMP032 ", "camp032", "007", "", "a/b=c%41+d", "é", "null"]
+    awkward_ids = ["CAMP032 ", "camp032", "007", "", "a/b=c%41+d", "é", "null"]
+    campaign_ids = ["CAMP001", "CAMP032", *awkward_ids]
+    formats = ["pre-roll", "pre-roll", "mid-roll", "banner", "banner", "unknown", "a>b", "", None]
+    patterns = ["2024", "202_", "%", "%3", "", "20.4", "2024\\", "\\2024", "202"]
+    hidden = [[], ["age"], ["viewer_id", "budget"], ["AGE", None], ["viewer_id", "gender"]]
     ad_ids = [f"AD{number}" for number in range(24)]
     viewer_ids = ["", " ", *(f"VIEW{number}" for number in range(90, 118))]
     exposure_ids = [f"EXP{number}" for number in range(800, 1300)]
@@ -165,9 +169,9 @@ def odd_tables(seed: int, versions=(0, 1, 2, 3, 6, 9)) -> dict[str, list[tuple]]
             pick("one", "two"),
             pick(*["campaign_raw"] * 6, "*", "campaign_kpis", "viewers", "Campaign_Raw", "nothing"),
             pick(*campaign_ids, "CAMP032", None, None, "CAMP999"),
-            pick(None, None, None, "2024", "202_", "%", "%3", "", "20.4", "2024\\", "\\2024", "202"),
+            pick(None, None, None, *patterns),
             pick(True, False),
-            pick(None, [], ["age"], ["viewer_id", "budget"], ["AGE", None], ["viewer_id", "gender"]),
+            pick(None, *hidden),
             day(pick(1, 5, 10)),
             pick(None, None, day(10), day(20)),
         )
@@ -188,7 +192,7 @@ def odd_tables(seed: int, versions=(0, 1, 2, 3, 6, 9)) -> dict[str, list[tuple]]
             (
                 ad_id,
                 [*campaign_ids, "CAMP032", "CAMP999", None][number % 12],
-                pick("pre-roll", "pre-roll", "mid-roll", "banner", "banner", "unknown", "a>b", "", None),
+                pick(*formats),
                 pick(15, 15, 30, 60, 45, None),
             )
             for number, ad_id in enumerate(ad_ids)

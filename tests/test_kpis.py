@@ -41,6 +41,7 @@ def test_the_rollup_counts_a_viewer_of_two_campaigns_once(spark):
 
 def test_percentiles_agree_with_the_built_in_sketch(spark, small_dir):
     star = Star.of(InputFolder(spark, small_dir))
-    sketched = star.facts().groupBy("campaign_id").agg(F.percentile_approx("age", [0.25, 0.75, 0.5]))
+    percentiles = F.percentile_approx("age", [0.25, 0.75, 0.5])
+    sketched = star.facts().groupBy("campaign_id").agg(percentiles)
     exact = F.array_append("age_quartiles", F.col("median_age"))
     assert_rows(kpis.campaign_kpis(star).select("campaign_id", exact), rows_of(sketched))

@@ -99,7 +99,8 @@ def test_a_refresh_writes_only_touched_campaigns_and_takes_up_new_commits(spark,
     assert_rows(refreshed(1), [("C1", 1, 1, 1000, 20.0), ("C2", 1, 1, 2000, 60.0)])
     for _ in range(2):
         assert_rows(refreshed(2), [("C1", 2, 2, 1000, 40.0)])
-    written = schema.table(f"{KPI_TABLE}__changes").select("table_version", "campaign_id", "deleted")
+    changes = schema.table(f"{KPI_TABLE}__changes")
+    written = changes.select("table_version", "campaign_id", "deleted")
     assert_rows(written, [(1, "C1", False), (2, "C1", False), (2, "C2", True)])
 
 
@@ -115,7 +116,7 @@ def test_an_erasure_that_crashed_halfway_is_completed_by_the_next(spark, schema,
     with crash_before_publishing("conversions", version=0):
         viewers.viewer_erasure(spark, odd_dir, schema_name=schema.name)
     report = viewers.viewer_erasure(spark, odd_dir, schema_name=schema.name).toArrow()
-    left = ["table_name", "rows_after"]
-    assert_rows(report.select(left), rows_of(duck(odd_dir, viewers_sql.VIEWER_ERASURE).select(left)))
+    expected, left = duck(odd_dir, viewers_sql.VIEWER_ERASURE), ["table_name", "rows_after"]
+    assert_rows(report.select(left), rows_of(expected.select(left)))
     changed = [row["table_name"] for row in report.to_pylist() if row["rows_removed"]]
     assert changed == ["conversions"]

@@ -1,4 +1,4 @@
-"""Learned models, against brute force where they are defined exactly and held-out data elsewhere."""
+"""Learned models, against brute force where they are defined exactly, else on held-out data."""
 
 import math
 from collections import Counter, defaultdict
@@ -42,7 +42,7 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, folder):
             seen[fact["viewer_id"]].add(channel)
 
     def worth(coalition):
-        within = [viewer in converters for viewer, channels in seen.items() if channels <= coalition]
+        within = [viewer in converters for viewer in seen if seen[viewer] <= coalition]
         return sum(within) / len(within) if within else 0.0
 
     def value(channel):
@@ -71,7 +71,8 @@ def removal_effects(folder):
     state = {campaign: number for number, campaign in enumerate(through, start=3)}
     steps = np.zeros((len(state) + 3,) * 2)
     for viewer, journey in journeys.items():
-        for step in pairwise([start, *map(state.get, journey), converted if viewer in ends else lost]):
+        end = converted if viewer in ends else lost
+        for step in pairwise([start, *map(state.get, journey), end]):
             steps[step] += 1
 
     def chance(without):
@@ -102,8 +103,8 @@ def test_format_effects_equal_newtons_method(spark, folder):
         p = 1 / (1 + np.exp(-x @ best))
         best -= np.linalg.solve(x.T * (p * (1 - p)) @ x + ridge, x.T @ (p - y) + ridge @ best)
 
-    found = {row[0]: row[1:] for row in learning.attribution_learned_effects(spark, folder).collect()}
-    assert found == {
+    found = rows_of(learning.attribution_learned_effects(spark, folder))
+    assert {row[0]: row[1:] for row in found} == {
         term: (pytest.approx(best[i], abs=1e-3) if days else None, present.sum(), y[present].sum())
         for i, term in enumerate(["intercept", *AD_FORMATS])
         for present in [x[:, i] > 0]
@@ -119,7 +120,8 @@ def test_propensity_ranks_and_sizes_the_next_month(spark, medium_dir):
 
 
 def test_propensity_ignores_repeats_and_what_was_not_known_at_the_cutoff(spark, odd_dir):
-    viewers, *events = map(InputFolder(spark, odd_dir).table, ("viewers", "exposures", "conversions"))
+    inputs = InputFolder(spark, odd_dir)
+    viewers, *events = map(inputs.table, ("viewers", "exposures", "conversions"))
     known = (F.col("timestamp") < instant(CUTOFF)) & (F.col("received_at") < instant(CUTOFF))
     scores = rows_of(propensity.conversion_scores(viewers, *events, CUTOFF))
     earlier = [rows.where(known).distinct() for rows in events]

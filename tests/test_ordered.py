@@ -64,7 +64,7 @@ def test_snapshot_changes_tell_null_values_from_absent_rows(spark):
     columns = "id int, a string, b string"
     old = [(1, "same", None), (2, None, None), (3, None, "x"), (4, "p", "q")]
     new = [(1, "same", None), (3, "", "x"), (4, "P", None), (5, None, None)]
-    found = snapshot_changes(local_rows(spark, old, columns), local_rows(spark, new, columns), ["id"])
+    found = snapshot_changes(*(local_rows(spark, rows, columns) for rows in (old, new)), ["id"])
     assert_rows(
         found.select("id", "change_kind", "changed_columns", "new.*"),
         [

@@ -172,7 +172,8 @@ def test_the_manifest_lists_files_with_all_permitted_rows_and_no_others(spark, o
         path = local_path(entry.file_path)
         inside = pq.ParquetFile(path).read(["exposure_id"])["exposure_id"].to_pylist()
         assert (entry.row_count, entry.file_size) == (len(inside), path.stat().st_size)
-        fetched += [(entry.recipient_name, e, entry.campaign_id, entry.exposure_year) for e in inside]
+        partition = entry.campaign_id, entry.exposure_year
+        fetched += [(entry.recipient_name, exposure, *partition) for exposure in inside]
     assert_rows(duck(odd_dir, recipients_sql.RECIPIENT_ENTITLED_ROWS), fetched)
 
 

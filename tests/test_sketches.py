@@ -42,7 +42,8 @@ def test_overlap(spark, folder):
 
 def test_value_quantiles(spark, folder):
     estimates = audience.approx_value_quantiles(spark, folder)
-    for found, (rows, values) in side_by_side(estimates, folder, audience_sql.VALUE_QUANTILES_TRUTH):
+    groups = side_by_side(estimates, folder, audience_sql.VALUE_QUANTILES_TRUTH)
+    for found, (rows, values) in groups:
         assert found[:2] == (rows, len(values))
         for p, value in zip((0.25, 0.5, 0.75, 0.99), found[2:], strict=True):
             low, high = math.floor((p - 0.001) * len(values)), math.ceil((p + 0.001) * len(values))

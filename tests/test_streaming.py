@@ -60,9 +60,10 @@ def test_a_crash_loses_and_doubles_nothing_even_with_other_cuts(spark, schema, o
 
 
 def assert_close_to_batch_kpis(streamed, folder):
+    batch = rows_of(duck(folder, kpis_sql.CAMPAIGN_KPIS))
     expected = [
-        (campaign, pytest.approx(viewers, rel=0.05, abs=2), rows, budget, pytest.approx(age), *ranks)
-        for campaign, viewers, rows, budget, age, *ranks in rows_of(duck(folder, kpis_sql.CAMPAIGN_KPIS))
+        (name, pytest.approx(viewers, rel=0.05, abs=2), rows, budget, pytest.approx(age), *ranks)
+        for name, viewers, rows, budget, age, *ranks in batch
     ]
     assert rows_of(streamed) == expected
 
@@ -83,8 +84,8 @@ def test_live_kpis_survive_a_crash_between_their_state_and_their_table(spark, sc
 def test_ingest_adds_to_a_fact_table_that_was_built_before(spark, schema):
     inbox, star = Inbox(schema, "exposures"), small_star(spark, [exposure("built", 0)])
     schema.save(FACT_TABLE, star.facts(exposure_year()), FACT_PARTITIONS)
-    stranger = exposure("stranger", 1, viewer="unknown")
-    for rows in ([exposure("new", 1), stranger], [stranger, exposure("new", 1), exposure("last", 2)]):
+    new, stranger = exposure("new", 1), exposure("stranger", 1, viewer="unknown")
+    for rows in ([new, stranger], [stranger, new, exposure("last", 2)]):
         facts.ingest(schema, star.over(inbox.deliver(*rows))).catch_up()
     assert_rows(schema.table(FACT_TABLE).select("exposure_id"), [("built",), ("new",), ("last",)])
     assert_rows(schema.table(facts.UNJOINED_TABLE), [stranger])
@@ -106,7 +107,7 @@ def test_an_hour_takes_rows_up_to_a_day_late_and_is_then_forgotten(spark, schema
     assert state_rows(run(exposure("next", 9))) == 2 < state_rows(open_hours)
     assert_rows(
         schema.table(metrics.HOURLY_TABLE),
-        [("C1", NEW_YEAR + day * DAY, count, 1, 15 * count) for day, count in [(0, 2), (2, 1), (9, 1)]],
+        [("C1", NEW_YEAR + day * DAY, n, 1, 15 * n) for day, n in [(0, 2), (2, 1), (9, 1)]],
     )
 
 
