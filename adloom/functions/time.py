@@ -37,11 +37,7 @@ def instant(moment: datetime) -> Column:
 
 def epoch_micros(timestamp: Column | str) -> Column:
     """Microseconds since 1970-01-01."""
-    elapsed = _column(timestamp) - instant(_EPOCH)
-    seconds = elapsed.cast("bigint")
-    # Casting an interval yields whole seconds, so the rest is stretched a millionfold first.
-    rest = ((elapsed - F.lit(SECOND) * seconds) * micros(SECOND)).cast("bigint")
-    return seconds * micros(SECOND) + rest
+    return F.call_function("div", _column(timestamp) - instant(_EPOCH), F.lit(MICROSECOND))
 
 
 def from_epoch_micros(count: Column | str) -> Column:

@@ -1,7 +1,7 @@
-"""Cutting a table into batches of about equal size that follow one another in some order.
+"""Cutting a table into batches of about equal size along a column of integers or timestamps.
 
-A batch is named by its cut, the highest value of the order that it holds. A table remembers the
-last cut that it took in, so a run that is started again goes on from there however it cuts.
+A batch is named by its cut: the highest value that it holds, a timestamp counting in microseconds.
+A table remembers the last cut that it took in, so a restarted run goes on from there.
 """
 
 from __future__ import annotations
@@ -11,34 +11,40 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.time import epoch_micros, from_epoch_micros
 from adloom.operators.joins import stack
 from adloom.sources.catalog import Schema
 
-_BEFORE_ALL_ROWS = -(2**63)
+_BEFORE_ALL_ROWS = -(2**62)
 
 
-def even_cuts(tables: Iterable[DataFrame], order: Column, batches: int) -> list[int]:
-    """Ascending cuts of the integer ``order``. Tables without rows make one empty batch."""
+def even_cuts(tables: Iterable[DataFrame], order: str, batches: int) -> list[int]:
+    """Ascending cuts of the column ``order``. Tables without rows make one empty batch."""
     if batches < 1:
         raise ValueError("at least one batch is needed")
+    values = stack(table.select(order) for table in tables)
+    value = epoch_micros(order) if _is_time(values, order) else F.col(order)
     fractions = [number / batches for number in range(1, batches + 1)]
-    values = stack(table.select(order.alias("value")) for table in tables)
-    cuts, last = values.agg(F.percentile_approx("value", fractions, 100), F.max("value")).first()
+    cuts, last = values.agg(F.percentile_approx(value, fractions, 100), F.max(value)).first()
     if last is None:
         return [_BEFORE_ALL_ROWS]
     return sorted({min(cut, last) for cut in cuts[:-1]} | {last})
 
 
-def after(rows: DataFrame, order: Column, cut: int | None) -> DataFrame:
-    """The rows beyond ``cut``, or all of them if there is none."""
-    return rows if cut is None else rows.where(order > cut)
+def between_cuts(rows: DataFrame, order: str, done: int | None, cut: int) -> DataFrame:
+    """The rows beyond the cut ``done``, if there is one, and up to ``cut``."""
+
+    def up_to(limit: int) -> Column:
+        return F.col(order) <= (from_epoch_micros(F.lit(limit)) if _is_time(rows, order) else limit)
+
+    return rows.where(up_to(cut) if done is None else up_to(cut) & ~up_to(done))
 
 
 def append_through(
     schema: Schema,
     name: str,
     rows: DataFrame,
-    order: Column,
+    order: str,
     cut: int,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
@@ -46,5 +52,9 @@ def append_through(
     table = schema.definition(name)
     done = table.notes.get("cut")
     if done is None or done < cut:
-        batch = after(rows, order, done).where(order <= cut)
+        batch = between_cuts(rows, order, done, cut)
         schema.append(name, prepare(batch), (table.version or 0) + 1, notes={"cut": cut})
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return dict(rows.dtypes)[column] == "timestamp_ntz"

@@ -65,8 +65,8 @@ def on_time(events: DataFrame, lateness: timedelta) -> DataFrame:
     Deciding this row by row, rather than leaving it to the watermark, makes results independent
     of how the stream is cut into batches.
     """
-    timed = events.withColumn("at", epoch_micros("timestamp"))
-    return timed.where(F.abs(F.col("at") - epoch_micros("received_at")) <= micros(lateness))
+    delay = F.abs(F.col("received_at") - F.col("timestamp"))
+    return events.where(delay <= F.lit(lateness)).withColumn("at", epoch_micros("timestamp"))
 
 
 def thin_copies(events: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from adloom.functions.time import epoch_micros
 from adloom.session import concurrently
 from adloom.sources.batches import append_through, even_cuts
 from adloom.sources.catalog import INTERNAL, Schema
@@ -19,7 +19,7 @@ def replay(
     tables: dict[str, DataFrame],
     make_job: Callable[..., StreamJob],
     batches: int = 3,
-    order: Column | None = None,
+    order: str = "received_at",
 ) -> None:
     """Deliver the tables to inbox folders batch by batch, letting the job catch up each time.
 
@@ -27,12 +27,11 @@ def replay(
     given one stream per table. The job stops after every batch and resumes from its checkpoint,
     as it would under a scheduler.
     """
-    order = epoch_micros("received_at") if order is None else order
 
-    def deliver(name: str) -> DataFrame:
+    def deliver(cut: int, name: str) -> DataFrame:
         inbox = f"{name}{INTERNAL}inbox"
         append_through(schema, inbox, tables[name], order, cut)
         return schema.stream(inbox).where(schema.definition(inbox).batch_filter()).drop(BATCH)
 
     for cut in even_cuts(tables.values(), order, batches):
-        make_job(*concurrently(schema.spark, deliver, tables)).catch_up()
+        make_job(*concurrently(schema.spark, partial(deliver, cut), tables)).catch_up()
