@@ -49,7 +49,7 @@ class MonthlyLoader:
     def __init__(self, schema: Schema, star: Star):
         self.schema = schema
         self.star = star
-        schema.declare(FACT_TABLE, self._facts(star.exposures), FACT_PARTITIONS)
+        schema.declare(FACT_TABLE, self._facts(star.exposures.limit(0)), FACT_PARTITIONS)
 
     def months(self) -> list[date]:
         """The first day of every month in which exposures were received, oldest first."""

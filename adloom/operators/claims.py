@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.time import WEEK
 from adloom.operators.attribution import WEIGHT_TOLERANCE
-from adloom.operators.joins import join_null_safe
+from adloom.operators.joins import join_null_safe, join_salted
 
 
 def linked_claims(
@@ -101,9 +101,9 @@ def audit_claims(
 def _claimed(exposures: DataFrame, attributions: DataFrame) -> DataFrame:
     """The exposures that some claim names, and any whose id happens to hash alike.
 
-    Hashes are small, and leave the rows without a partitioning that later steps would rely on.
-    Spark is therefore free to split this join and the next where one exposure dominates.
+    Hashes are small enough to be broadcast for longer than ids. When they are shuffled, they
+    leave no partitioning by id that would keep Spark from splitting a later, skewed join.
     """
-    hashed = F.xxhash64("exposure_id")
-    named = attributions.select(hashed.alias("named")).distinct()
-    return exposures.join(named, hashed == F.col("named"), "left_semi")
+    hashed = F.xxhash64("exposure_id").alias("id_hash")
+    named = attributions.select(hashed).distinct()
+    return join_salted(exposures.select("*", hashed), named, ["id_hash"], "left_semi")

@@ -8,6 +8,41 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.session import is_broadcast_size
+
+# A key is hot if a sample of this share of the rows holds it this often. The hottest are salted;
+# every other key holds under 1% of the rows, and is left to adaptive execution.
+_SAMPLE_SHARE = 0.01
+_HOT_IN_SAMPLE = 50
+_SALTED_KEYS = 100
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join that spreads the rows of hot keys over all tasks.
+
+    Adaptive execution spots skew by compressed size, so it overlooks a row that is repeated
+    endlessly. Here hot keys are found by counting. Their rows are salted with the number of the
+    task that reads them, which a retry repeats, and their partners are offered under every salt.
+    The result is that of a plain join, which is all that runs if ``lookup`` can be broadcast. The
+    keys need the same types on both sides.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be salted")
+    hot = [] if is_broadcast_size(lookup) else _hot_hashes(rows, keys)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return (
+        rows.withColumn("salt", own_salt)
+        .join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how)
+        .drop("salt")
+    )
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,3 +56,10 @@ def join_null_safe(
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    hottest = counts.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"))
+    return [row.hash for row in hottest.take(_SALTED_KEYS)]

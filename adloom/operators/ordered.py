@@ -67,8 +67,8 @@ def count_by_state(events: DataFrame, states: DataFrame, key: str, by: Sequence[
 
     ``states`` holds a non-null ``state`` per key and ``at``, in force from that instant on. The
     result has the key, ``by``, ``state`` (null before the first) and ``events``, and may hold a
-    group more than once. Events are matched and counted inside their day; those before the
-    day's first change then take the state with which an earlier day closed.
+    group more than once. Events are counted per instant and matched inside their day; those before
+    the day's first change then take the state with which an earlier day closed.
     """
     is_event = F.col("is_event")
     in_slot = Window.partitionBy(key, "slot").orderBy("at", is_event)
@@ -80,12 +80,13 @@ def count_by_state(events: DataFrame, states: DataFrame, key: str, by: Sequence[
     across = Window.partitionBy(key, settled_in).orderBy("slot", is_event.desc())
     closing = F.when(~is_event, F.col("state"))
     carried = F.last(closing, ignorenulls=True).over(across.rowsBetween(*SO_FAR))
+    instants = events.groupBy(key, "at", *by).agg(F.count("*").alias("events"))
     return (
-        stack([events.select(key, "at", *by), states.select(key, "at", "state")])
+        stack([instants, states.select(key, "at", "state")])
         .withColumns({"is_event": F.col("state").isNull(), "slot": period_start("at", DAY)})
         .withColumn("state", matched)
         .groupBy(key, "slot", "is_event", "state", *by)
-        .agg(F.count("*").alias("events"))
+        .agg(F.sum("events").alias("events"))
         .withColumn("state", F.coalesce("state", carried))
         .where(is_event)
         .select(key, *by, "state", "events")

@@ -5,6 +5,7 @@ A fact row is an exposure whose viewer, ad and ad's campaign all exist.
 No table is broadcast by hint. Spark broadcasts those that it measures to be small and shuffles
 the others, which at scale means viewers. Reports therefore count exposures per viewer before
 they join viewers: the shuffle shrinks, and a very busy viewer becomes a handful of rows.
+Where every exposure is needed, busy viewers are salted instead.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.operators.joins import join_salted
 from adloom.sources.files import TableSource
 
 STAR_TABLES = ("exposures", "viewers", "ads", "campaigns")
@@ -69,12 +71,9 @@ class Star:
         return replace(self, exposures=exposures)
 
     def facts(self, *extra: Column | str) -> DataFrame:
-        """One row per fact row, repeats included, with ``extra`` columns at the end.
-
-        Adaptive execution splits the partition of a busy viewer when this join is shuffled.
-        """
+        """One row per fact row, repeats included, with ``extra`` columns at the end."""
         return (
-            self.exposures.join(self.viewers, "viewer_id")
+            join_salted(self.exposures, self.viewers, ["viewer_id"])
             .join(self.ads, "ad_id")
             .join(self.campaigns, "campaign_id")
             .withColumns({new: F.col(old) for old, new in _RENAMED.items()})

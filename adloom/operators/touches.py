@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adloom.functions.time import WEEK, epoch_micros, micros, period_start, whole_seconds
-from adloom.operators.joins import stack
+from adloom.operators.joins import join_salted, stack
 from adloom.operators.ordered import SO_FAR, WHOLE
 
 # On the timeline an exposure stands twice at the same offset: CURRENT in its own period and
@@ -81,11 +81,10 @@ class Touches:
             "conversion_id", "viewer_id", at, "conversion_type", "value"
         ).distinct()
         self._conversion_instants = conversions.select("viewer_id", at).distinct()
+        shown = exposures.select("exposure_id", "viewer_id", "ad_id", at)
         periods = conversion_periods(conversions, lookback)
         self._exposures = (
-            exposures.select("exposure_id", "viewer_id", "ad_id", at)
-            .withColumn("period", self._period)
-            .join(periods, _PERIOD)
+            join_salted(shown.withColumn("period", self._period), periods, _PERIOD)
             .where(followed("at", "at", lookback))
             .join(ads.where(F.col("campaign_id").isNotNull()), "ad_id")
             .select("exposure_id", *_INSTANT, "campaign_id", "ad_format")

@@ -96,6 +96,12 @@ def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table, which costs no job, lets it be broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A DataFrame of a few literal rows, built without starting Python workers."""
     schema = StructType.fromDDL(columns)

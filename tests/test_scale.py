@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from adloom.operators import claims, kpis
+from adloom.operators.joins import join_salted, stack
 from adloom.operators.ordered import with_neighbour
 from adloom.operators.star import Star
 from adloom.session import as_lookup, checkpoint, default_settings, shared_folder
 from adloom.sources.columns import AD_TABLES
 from adloom.sources.files import InputFolder
 from adloom.sources.synthetic import Sizes, generate
-from tests.compare import local_path, plan_of
+from tests.compare import assert_rows, local_path, plan_of, rows_of
 from tests.sessions import settings
 
 # Spark's size limits, shrunk so that these small tables behave like large ones.
@@ -54,9 +55,28 @@ def test_the_kpis_read_two_columns_of_the_exposures(spark, small_dir):
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
 
 
-def test_the_fact_join_splits_a_busy_viewer(skewed):
-    star = Star(*(skewed[name] for name in ("exposures", "viewers", "ads", "campaigns")))
-    assert "viewer_id" in split_joins(star.facts())
+def test_the_fact_join_spreads_a_row_that_is_repeated_endlessly(spark, skewed):
+    repeated = spark.range(30_000, numPartitions=8).selectExpr(
+        "'EXP000001' AS exposure_id", "'AD0001' AS ad_id", "'VIEW00002' AS viewer_id"
+    )
+    exposures = stack([skewed["exposures"], repeated])
+    ads, campaigns = F.broadcast(skewed["ads"]), F.broadcast(skewed["campaigns"])
+    facts = Star(exposures, skewed["viewers"], ads, campaigns).facts()
+    per_task = [row["count"] for row in facts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 15_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    """Of the three hot keys, one has two partners, one has none and one is null."""
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id % 999 END AS k"
+    rows = spark.range(40_000).selectExpr(key, "id")
+    lookup = spark.range(600).selectExpr("nullif(id % 500, 3) AS k", "id AS partner")
+    with settings(spark, AS_IF_LARGE):
+        salted = join_salted(rows, lookup, ["k"], how)
+        assert "salt" in plan_of(salted)
+        assert_rows(salted, rows_of(rows.join(lookup, "k", how)))
+    assert "salt" not in plan_of(join_salted(rows, lookup, ["k"], how))
 
 
 def test_the_claims_audit_splits_an_exposure_that_is_claimed_over_and_over(skewed):
