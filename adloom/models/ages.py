@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.session import as_lookup, checkpoint
+from adloom.session import as_lookup, broadcast_if_small, checkpoint
 from adloom.sources.columns import AGE_RANGE
 
 # Scores shrink towards zero as if this many average viewers, or exposures, had been added.
@@ -57,7 +57,7 @@ def _habit_scores(
     # Habits travel as hashes, so that long titles are not shuffled.
     codes = [F.xxhash64(name).alias(name) for name in _HABITS]
     habits = checkpoint(
-        exposures.join(ads, "ad_id", "left")
+        exposures.join(broadcast_if_small(ads), "ad_id", "left")
         .withColumn("title", F.trim("content"))
         .select("exposure_id", "viewer_id", *codes)
         .distinct()

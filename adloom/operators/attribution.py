@@ -12,6 +12,7 @@ from adloom.errors import DataCheckFailed
 from adloom.functions.histogram import Histogram
 from adloom.functions.time import DAY, micros, whole_seconds
 from adloom.operators.touches import Touches
+from adloom.session import broadcast_if_small
 from adloom.sources.columns import ATTRIBUTION_MODELS, COLUMNS
 
 WEIGHT_TOLERANCE = 1e-9
@@ -136,7 +137,7 @@ def return_on_budget(
 ) -> DataFrame:
     """Every campaign's budget beside its delivery and the ``campaign_credit`` that it earned."""
     delivered = (
-        exposures.join(ads, "ad_id")
+        exposures.join(broadcast_if_small(ads), "ad_id")
         .groupBy("campaign_id")
         .agg(F.count_distinct("exposure_id").alias("exposures"))
     )

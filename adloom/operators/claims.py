@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adloom.functions.time import WEEK
 from adloom.operators.attribution import WEIGHT_TOLERANCE
 from adloom.operators.joins import join_null_safe, join_salted
+from adloom.session import broadcast_if_small
 
 
 def linked_claims(
@@ -30,8 +31,8 @@ def linked_claims(
     return (
         attributions.join(shown, "exposure_id")
         .join(converted, "conversion_id")
-        .join(ads, "ad_id")
-        .join(campaigns, "campaign_id")
+        .join(broadcast_if_small(ads), "ad_id")
+        .join(broadcast_if_small(campaigns), "campaign_id")
         .select(
             "attribution_id",
             "conversion_id",

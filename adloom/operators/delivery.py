@@ -15,6 +15,7 @@ from adloom.operators.joins import join_null_safe
 from adloom.operators.ordered import SO_FAR
 from adloom.operators.star import Star
 from adloom.operators.touches import conversion_periods, followed
+from adloom.session import broadcast_if_small
 
 AGE_BANDS = ((18, 29), (30, 44), (45, 59), (60, 80))
 SESSION_GAP = timedelta(minutes=30)
@@ -37,7 +38,7 @@ def flight_delivery(star: Star) -> DataFrame:
     phases = ["before_flight", "in_flight", "after_flight"]
     counts = (
         star.of_known_viewers(star.placed_once("campaign_id", "timestamp"))
-        .join(star.campaigns, "campaign_id")
+        .join(broadcast_if_small(star.campaigns), "campaign_id")
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("exposures"),

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.session import is_broadcast_size
+from adloom.session import is_auto_broadcast
 
 # A key is hot if a sample of this share of the rows holds it this often. The hottest are salted;
 # every other key holds under 1% of the rows, and is left to adaptive execution.
@@ -30,7 +30,7 @@ def join_salted(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = [] if is_broadcast_size(lookup) else _hot_hashes(rows, keys)
+    hot = [] if is_auto_broadcast(lookup) else _hot_hashes(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     is_hot = F.xxhash64(*keys).isin(hot)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.histogram import Histogram
 from adloom.operators.star import Star
+from adloom.session import broadcast_if_small
 
 KPI_TABLE = "campaign_kpis"
 TOTALS = ("total_viewers", "total_exposures", "total_budget", "avg_age")
@@ -87,9 +88,8 @@ def kpi_rollup(star: Star) -> DataFrame:
     A viewer has at most one row per ad here. Marking their first row at each level turns the four
     distinct counts into sums, so the roll-up itself runs over one row per ad.
     """
-    seen = star.per_viewer("campaign_id", "ad_id", profile=("age",)).join(
-        star.campaigns.select("campaign_id", "advertiser", "budget"), "campaign_id"
-    )
+    campaigns = broadcast_if_small(star.campaigns.select("campaign_id", "advertiser", "budget"))
+    seen = star.per_viewer("campaign_id", "ad_id", profile=("age",)).join(campaigns, "campaign_id")
     of_viewer = Window.partitionBy("viewer_id").orderBy(*_ROLLUP_KEYS)
     first = F.row_number().over(of_viewer) == 1
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.joins import stack
+from adloom.operators.joins import join_salted, stack
 from adloom.operators.star import Star
-from adloom.session import as_lookup
+from adloom.session import as_lookup, broadcast_if_small
 from adloom.sources.columns import AD_TABLES, REFERENCES, id_column
 from adloom.sources.files import TableSource
 
@@ -61,9 +61,9 @@ def exposure_faults(star: Star) -> DataFrame:
     }
     reasons = F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
     return (
-        star.exposures.join(ads, "ad_id", "left")
-        .join(campaigns, "campaign_id", "left")
-        .join(strangers, "viewer_id", "left")
+        join_salted(star.exposures, strangers, ["viewer_id"], "left")
+        .join(broadcast_if_small(ads), "ad_id", "left")
+        .join(broadcast_if_small(campaigns), "campaign_id", "left")
         .select(*star.exposures.columns, reasons.alias("reasons"))
     )
 

@@ -2,10 +2,10 @@
 
 A fact row is an exposure whose viewer, ad and ad's campaign all exist.
 
-No table is broadcast by hint. Spark broadcasts those that it measures to be small and shuffles
-the others, which at scale means viewers. Reports therefore count exposures per viewer before
-they join viewers: the shuffle shrinks, and a very busy viewer becomes a handful of rows.
-Where every exposure is needed, busy viewers are salted instead.
+Ads and campaigns are broadcast while their files are small. Viewers grow with the exposures and
+have to be shuffled, so reports count exposures per viewer before they join them: the shuffle
+shrinks, and a very busy viewer becomes a handful of rows. Where every exposure is needed, busy
+viewers are salted instead.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import join_salted
+from adloom.session import broadcast_if_small
 from adloom.sources.files import TableSource
 
 STAR_TABLES = ("exposures", "viewers", "ads", "campaigns")
@@ -74,15 +75,15 @@ class Star:
         """One row per fact row, repeats included, with ``extra`` columns at the end."""
         return (
             join_salted(self.exposures, self.viewers, ["viewer_id"])
-            .join(self.ads, "ad_id")
-            .join(self.campaigns, "campaign_id")
+            .join(broadcast_if_small(self.ads), "ad_id")
+            .join(broadcast_if_small(self.campaigns), "campaign_id")
             .withColumns({new: F.col(old) for old, new in _RENAMED.items()})
             .select(*FACT_COLUMNS, *extra)
         )
 
     def placed(self) -> DataFrame:
         """Exposures with their ad's columns: the fact rows before viewers are checked."""
-        running = self.ads.join(self.campaigns, "campaign_id", "left_semi")
+        running = broadcast_if_small(self.ads.join(self.campaigns, "campaign_id", "left_semi"))
         return self.exposures.where(F.col("viewer_id").isNotNull()).join(running, "ad_id")
 
     def placed_once(self, *columns: Column | str) -> DataFrame:

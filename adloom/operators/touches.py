@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from adloom.functions.time import WEEK, epoch_micros, micros, period_start, whole_seconds
 from adloom.operators.joins import join_salted, stack
 from adloom.operators.ordered import SO_FAR, WHOLE
+from adloom.session import broadcast_if_small
 
 # On the timeline an exposure stands twice at the same offset: CURRENT in its own period and
 # CARRIED in the next. A conversion is touched by the current exposures that sort before it and
@@ -86,7 +87,7 @@ class Touches:
         self._exposures = (
             join_salted(shown.withColumn("period", self._period), periods, _PERIOD)
             .where(followed("at", "at", lookback))
-            .join(ads.where(F.col("campaign_id").isNotNull()), "ad_id")
+            .join(broadcast_if_small(ads.where(F.col("campaign_id").isNotNull())), "ad_id")
             .select("exposure_id", *_INSTANT, "campaign_id", "ad_format")
         )
 

@@ -11,7 +11,7 @@ from adloom.maintenance.layout import build_facts
 from adloom.operators.corrections import Corrections, partition_growth
 from adloom.operators.joins import stack
 from adloom.operators.star import STAR_TABLES, Star, exposure_year
-from adloom.session import concurrently
+from adloom.session import broadcast_if_small, concurrently
 from adloom.sharing import audits, serving
 from adloom.sharing.entitlements import SENSITIVE_COLUMNS, Permissions, blank_withheld
 from adloom.sources.catalog import Schema
@@ -31,7 +31,7 @@ def recipient_column_permissions(spark: SparkSession, input_dir: str) -> DataFra
     star = Star.of(inputs)
     once = star.placed_once("campaign_id", exposure_year())
     profiled = star.of_known_viewers(once, "age", "gender", "location")
-    facts = profiled.join(star.campaigns, "campaign_id")
+    facts = profiled.join(broadcast_if_small(star.campaigns), "campaign_id")
     rows = blank_withheld(Permissions.of(inputs).entitled_rows(facts, star.partitions()))
     return rows.select("recipient_name", "exposure_id", "campaign_id", *SENSITIVE_COLUMNS)
 

@@ -31,7 +31,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The most that is broadcast: as measured in memory, and as judged from compressed files.
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 
 _choosing_folder = threading.Lock()
 
@@ -96,10 +98,15 @@ def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
-def is_broadcast_size(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of the table, which costs no job, lets it be broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare a stored table for joining: broadcast if its files are small, else left to Spark."""
+    return F.broadcast(rows) if _estimated_bytes(rows) <= MAX_BROADCAST_FILE_BYTES else rows
+
+
+def is_auto_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the table of its own accord."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
@@ -116,3 +123,8 @@ def concurrently(
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate, which comes from file sizes and costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

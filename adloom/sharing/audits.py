@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adloom.operators.joins import join_null_safe, stack
 from adloom.operators.kpis import KPI_TABLE, TOTALS, age_sums, mean_age, with_budget
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
-from adloom.session import as_lookup, checkpoint
+from adloom.session import as_lookup, broadcast_if_small, checkpoint
 from adloom.sharing.entitlements import (
     WHOLE_SCHEMA,
     Permissions,
@@ -209,8 +209,8 @@ def check_requests(requests: DataFrame, permissions: Permissions) -> DataFrame:
         .otherwise("allowed")
     )
     return (
-        requests.join(permissions.objects, "object_id", "left")
-        .join(grants, ["share_name", "recipient_name"], "left")
+        requests.join(broadcast_if_small(permissions.objects), "object_id", "left")
+        .join(broadcast_if_small(grants), ["share_name", "recipient_name"], "left")
         .withColumn("grant_id", F.array_min(valid["grant_id"]))
         .select(*requests.columns, outcome.alias("outcome"), "share_name", "grant_id")
         .withColumn("grant_id", F.when(F.col("outcome") == "allowed", F.col("grant_id")))
@@ -243,7 +243,7 @@ def transfer_sizes(requests: DataFrame, objects: DataFrame, growth: DataFrame) -
     for_facts = fact_objects(objects).select("object_id", F.lit(True).alias("for_facts"))
     return (
         join_null_safe(requests, answers, question, "left")
-        .join(for_facts, "object_id", "left")
+        .join(broadcast_if_small(for_facts), "object_id", "left")
         .withColumn("row_count", F.when(F.col("for_facts"), F.zeroifnull(size)))
         .select(*requests.columns, "row_count")
     )

@@ -9,7 +9,13 @@ from adloom.operators import claims, kpis
 from adloom.operators.joins import join_salted, stack
 from adloom.operators.ordered import with_neighbour
 from adloom.operators.star import Star
-from adloom.session import as_lookup, checkpoint, default_settings, shared_folder
+from adloom.session import (
+    as_lookup,
+    broadcast_if_small,
+    checkpoint,
+    default_settings,
+    shared_folder,
+)
 from adloom.sources.columns import AD_TABLES
 from adloom.sources.files import InputFolder
 from adloom.sources.synthetic import Sizes, generate
@@ -60,8 +66,7 @@ def test_the_fact_join_spreads_a_row_that_is_repeated_endlessly(spark, skewed):
         "'EXP000001' AS exposure_id", "'AD0001' AS ad_id", "'VIEW00002' AS viewer_id"
     )
     exposures = stack([skewed["exposures"], repeated])
-    ads, campaigns = F.broadcast(skewed["ads"]), F.broadcast(skewed["campaigns"])
-    facts = Star(exposures, skewed["viewers"], ads, campaigns).facts()
+    facts = Star(exposures, skewed["viewers"], skewed["ads"], skewed["campaigns"]).facts()
     per_task = [row["count"] for row in facts.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 60_000 and max(per_task) < 15_000
 
@@ -103,6 +108,16 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_are_few(spark):
     assert "Broadcast" not in join_with(200)
 
 
+def test_a_stored_table_is_broadcast_only_while_it_is_small(spark):
+    def join_with(other):
+        with settings(spark, AS_IF_LARGE):
+            return plan_of(spark.range(10**9).join(broadcast_if_small(other), "id"))
+
+    assert "BroadcastHashJoin" in join_with(spark.range(1000))
+    assert "Broadcast" not in join_with(spark.range(10**7))
+    assert "Broadcast" not in join_with(spark.range(10**15).join(spark.range(10**15), "id"))
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(local_path(folder).glob("*/rdd-*"))
