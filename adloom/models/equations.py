@@ -1,0 +1,93 @@
+"""Solving a system of linear equations that is given as a table of coefficients."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from adloom.session import checkpoint, local_rows
+
+# The most coefficients that one process holds at a time; 32 MB.
+MAX_CELLS = 4_000_000
+
+
+def solve(terms: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
+    """Solve ``A x = b`` for a matrix with a dominant diagonal, exactly and at any size.
+
+    ``terms`` holds one ``factor`` per ``equation`` and ``unknown``. Each equation is named after
+    its own unknown, and a null unknown marks its entry of ``b``, which it must have. The result
+    has each ``unknown`` with its ``solution`` and its ``inverse_diagonal``, from the inverse of A.
+    """
+    terms = checkpoint(terms)
+    size = terms.where(F.col("unknown").isNull()).count()
+    if size * size <= max_cells:
+        return _solve_in_memory(terms)
+    rows, height = checkpoint(_dense_rows(terms, size)), max(1, max_cells // size)
+    for start in range(0, size, height):
+        rows = checkpoint(_eliminate(rows, slice(start, min(start + height, size))))
+    return rows.select(
+        F.col("equation").alias("unknown"),
+        F.get("cells", size).alias("solution"),
+        F.get("cells", "number").alias("inverse_diagonal"),
+    )
+
+
+def _solve_in_memory(terms: DataFrame) -> DataFrame:
+    cells = terms.toArrow().to_pandas()
+    row, names = cells["equation"].factorize()
+    matrix = np.zeros((len(names), len(names) + 1))
+    # A null unknown gets the index -1, which is the last column.
+    matrix[row, names.get_indexer(cells["unknown"])] = cells["factor"]
+    inverse = np.linalg.inv(matrix[:, :-1])
+    return local_rows(
+        terms.sparkSession,
+        zip(names, inverse @ matrix[:, -1], np.diag(inverse), strict=True),
+        "unknown string, solution double, inverse_diagonal double",
+    )
+
+
+def _dense_rows(terms: DataFrame, size: int) -> DataFrame:
+    """Each equation with its ``number`` and its ``cells``: a row of A, then its entry of b."""
+    number = F.row_number().over(Window.orderBy("equation")) - 1
+    numbers = terms.where(F.col("unknown").isNull()).select("equation", number.alias("number"))
+    cell = F.struct(F.coalesce("column", F.lit(size)).alias("column"), "factor")
+
+    def with_zeros_before(filled: Column, position: Column) -> Column:
+        previous = F.coalesce(F.get("filled", position - 1)["column"], F.lit(-1))
+        zeros = F.array_repeat(F.lit(0.0), filled["column"] - previous - 1)
+        return F.array_append(zeros, filled["factor"].cast("double"))
+
+    return (
+        terms.join(numbers.toDF("unknown", "column"), "unknown", "left")
+        .groupBy("equation")
+        .agg(F.sort_array(F.collect_list(cell)).alias("filled"))
+        .join(numbers, "equation")
+        .withColumn("cells", F.flatten(F.transform("filled", with_zeros_before)))
+        .drop("filled")
+    )
+
+
+def _eliminate(rows: DataFrame, band: slice) -> DataFrame:
+    """One step of block Gauss-Jordan elimination, which leaves the inverse in place of A.
+
+    Only the band's own rows are collected; the executors reduce all the others by them.
+    """
+    own_rows = rows.where(F.col("number").between(band.start, band.stop - 1)).toArrow()
+    pivots = np.stack(own_rows.sort_by("number")["cells"].to_numpy())
+    inverse = np.linalg.inv(pivots[:, band])
+    pivots[:, band] = np.eye(len(pivots))
+    solved = rows.sparkSession.sparkContext.broadcast(inverse @ pivots)
+
+    @F.pandas_udf("array<double>")
+    def reduced(number: pd.Series, cells: pd.Series) -> pd.Series:
+        matrix = np.stack(cells)
+        factors = matrix[:, band].copy()
+        matrix[:, band] = 0
+        matrix -= factors @ solved.value
+        own = number.between(band.start, band.stop - 1)
+        matrix[own] = solved.value[number[own] - band.start]
+        return pd.Series(list(matrix))
+
+    return rows.withColumn("cells", reduced("number", "cells"))

@@ -7,31 +7,51 @@ a row and a column per campaign whatever the number of exposures, and is solved
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.time import epoch_micros
+from adloom.models.equations import solve
 from adloom.operators.ordered import with_neighbour
 from adloom.operators.star import Star
-from adloom.session import as_lookup, local_rows
-
-# The chain is solved as a dense matrix, which takes 200 MB at this size.
-MAX_CAMPAIGNS = 5_000
+from adloom.session import as_lookup, checkpoint
 
 
 def removal_effects(star: Star, conversions: DataFrame) -> DataFrame:
-    """Per campaign: the journeys through it, its removal effect and its share of conversions."""
-    if star.campaigns.count() > MAX_CAMPAIGNS:
-        raise ValueError(f"a chain can link at most {MAX_CAMPAIGNS} campaigns")
+    """Per campaign: the journeys through it, its removal effect and its share of conversions.
+
+    Removing a campaign loses the walks that reach it and would have converted from there. The
+    equations give the chance of converting from each campaign, and the diagonal of their inverse
+    gives one over the number of walks that reach it. So one solution serves every removal.
+    """
     at = epoch_micros("timestamp").alias("at")
     ends = as_lookup(conversions.groupBy("viewer_id").agg(F.min(at).alias("end")).dropna())
 
     def on_journey(rows: DataFrame) -> DataFrame:
-        before_end = F.col("at") <= F.coalesce("end", "at")
-        return rows.join(ends, "viewer_id", "left").where(before_end)
+        return rows.join(ends, "viewer_id", "left").where(F.col("at") <= F.coalesce("end", "at"))
+
+    steps = _count_steps(star, on_journey(star.placed_once("campaign_id", at)))
+    converted = steps.agg(F.zeroifnull(F.sum("converted"))).first()[0]
+    chain = solve(_equations(steps)).withColumnRenamed("unknown", "campaign_id")
+    lost = F.col("solution") / F.col("inverse_diagonal")
+    share = F.try_divide(lost, F.sum(lost).over(Window.partitionBy()))
+    first_visits = star.placed().groupBy("viewer_id", "campaign_id").agg(F.min(at).alias("at"))
+    return (
+        star.of_known_viewers(on_journey(first_visits))
+        .groupBy("campaign_id")
+        .agg(F.count("*").alias("journeys"))
+        .join(chain, "campaign_id")
+        .select(
+            "campaign_id",
+            "journeys",
+            F.zeroifnull(F.try_divide(lost, F.lit(converted))).alias("removal_effect"),
+            F.zeroifnull(share * converted).alias("credited_conversions"),
+        )
+    )
 
-    visits = on_journey(star.placed_once("campaign_id", at))
+
+def _count_steps(star: Star, visits: DataFrame) -> DataFrame:
+    """The ``steps`` from each campaign to the ``next``, which is null where journeys end."""
     linked = with_neighbour(
         visits, "next", "campaign_id", key="viewer_id", ties=["exposure_id"], following=True
     )
@@ -39,43 +59,21 @@ def removal_effects(star: Star, conversions: DataFrame) -> DataFrame:
     per_viewer = linked.groupBy("viewer_id", "campaign_id", "next").agg(
         F.count("*").alias("steps"), F.count_if(converts).alias("converted")
     )
-    steps = (
+    return checkpoint(
         star.of_known_viewers(per_viewer)
         .groupBy("campaign_id", "next")
         .agg(F.sum("steps").alias("steps"), F.sum("converted").alias("converted"))
     )
-    first_visits = star.placed().groupBy("viewer_id", "campaign_id").agg(F.min(at).alias("at"))
-    journeys = (
-        star.of_known_viewers(on_journey(first_visits))
-        .groupBy("campaign_id")
-        .agg(F.count("*").alias("journeys"))
-    )
-    return journeys.join(_solve(steps), "campaign_id")
 
 
-def _solve(steps: DataFrame) -> DataFrame:
-    """Removing a campaign loses the walks that reach it and would have converted from there.
-
-    With N the chain's fundamental matrix, the chance of reaching campaign c is its expected
-    number of visits divided by N[c, c], so one inversion serves every removal.
-    """
-    counts = steps.toArrow().to_pandas()
-    source, campaigns = counts["campaign_id"].factorize(sort=True)
-    target = campaigns.get_indexer(counts["next"])
-    size, onward = len(campaigns), target >= 0
-    visits = np.bincount(source, counts["steps"], size)
-    converted = np.bincount(source, counts["converted"], size)
-    effect = credit = np.zeros(size)
-    if converted.any():
-        moves = np.zeros((size, size))
-        moves[source[onward], target[onward]] = counts["steps"][onward]
-        fundamental = np.linalg.inv(np.eye(size) - moves / visits[:, None])
-        converts_from = fundamental @ (converted / visits)
-        # The fitted chain reproduces the observed visits and conversions per journey.
-        effect = visits / np.diag(fundamental) * converts_from / converted.sum()
-        credit = converted.sum() * effect / effect.sum()
-    return local_rows(
-        steps.sparkSession,
-        zip(campaigns, effect.tolist(), credit.tolist(), strict=True),
-        "campaign_id string, removal_effect double, credited_conversions double",
+def _equations(steps: DataFrame) -> DataFrame:
+    """A campaign's chance of converting is the mean, over its steps, of where they lead."""
+    own = F.struct(F.col("campaign_id").alias("unknown"), F.col("steps").alias("factor"))
+    onward = F.when(F.col("next").isNull(), F.col("converted")).otherwise(-F.col("steps"))
+    other = F.struct(F.col("next").alias("unknown"), onward.alias("factor"))
+    constant = F.struct(F.lit(None).alias("unknown"), F.lit(0).alias("factor"))
+    return (
+        steps.select("campaign_id", F.inline(F.array(own, other, constant)))
+        .groupBy(F.col("campaign_id").alias("equation"), "unknown")
+        .agg(F.sum("factor").alias("factor"))
     )

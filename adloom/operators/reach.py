@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,19 +57,23 @@ def daily_reach(star: Star, window_days: int = 7) -> DataFrame:
     )
 
 
-def audience_overlap(star: Star) -> DataFrame:
+def audience_overlap(star: Star, matrix_width: int = 1000) -> DataFrame:
     """The exact number of viewers that each pair of campaigns has in common.
 
     With X the viewer-by-campaign matrix of zeros and ones, the answer is the matrix X'X, which
     is a sum over viewers. Each task multiplies out its own viewers, so a viewer's campaigns are
     never listed as pairs and only partial counts are shuffled. The diagonal is the audience size.
+    Viewers with more than ``matrix_width`` campaigns between them are multiplied in halves.
     """
 
     # Defined here so that it is shipped to the executors, which need not have this package.
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = batch.column("campaigns")
             coded = sets.flatten().dictionary_encode()
+            if len(coded.dictionary) > matrix_width and len(sets) > 1:
+                yield from multiply([batch[: len(sets) // 2], batch[len(sets) // 2 :]])
+                continue
             viewer = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
             seen = np.zeros((len(sets), len(coded.dictionary)))
             seen[viewer, coded.indices.to_numpy()] = 1

@@ -333,6 +333,7 @@ class Schema:
         verb = "ALTER" if self.exists(name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {self._query(definition)}")
         self._record(name, definition)
+        _log.info("published %s.%s at version %s", self.name, name, definition.version)
 
     def _record(self, name: str, definition: Definition) -> None:
         self._definitions.write(_identifier(name), asdict(definition))

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from adloom.functions.time import instant
-from adloom.models import ages, propensity, segments, shapley
+from adloom.models import ages, equations, markov, propensity, segments, shapley
 from adloom.plans import common_sql, learning
 from adloom.session import local_rows
-from adloom.sources.columns import AD_FORMATS
+from adloom.sources.columns import AD_FORMATS, DEVICE_TYPES
 from adloom.sources.files import InputFolder
 from tests.compare import assert_rows, duck, rows_of
+from tests.tables import NEW_YEAR, frame, small_star
 
 CUTOFF = datetime(2024, 7, 1)
 
@@ -89,6 +90,25 @@ def test_removal_effects_equal_solving_each_chain(spark, folder):
     assert_rows(learning.attribution_markov(spark, folder), removal_effects(folder))
 
 
+def test_without_conversions_no_campaign_has_an_effect(spark):
+    star = small_star(spark, [("E1", "A1", "V20", NEW_YEAR), ("E2", "A2", "V20", NEW_YEAR)])
+    effects = markov.removal_effects(star, frame(spark, "conversions", []))
+    assert_rows(effects, [("C1", 1, 0.0, 0.0), ("C2", 1, 0.0, 0.0)])
+
+
+@pytest.mark.parametrize("max_cells", [1000, 50], ids=["in memory", "on executors"])
+def test_equations_are_solved_alike_at_any_size(spark, max_cells):
+    rng, size = np.random.default_rng(2), 11
+    a = 50 * np.eye(size) - rng.integers(0, 5, (size, size)) * (rng.random((size, size)) < 0.4)
+    b = rng.integers(0, 3, size).astype(float)
+    terms = [(f"x{i}", f"x{j}", a[i, j]) for i, j in zip(*np.nonzero(a), strict=True)]
+    terms += [(f"x{i}", None, b[i]) for i in range(size)]
+    table = local_rows(spark, terms, "equation string, unknown string, factor double")
+    inverse = np.linalg.inv(a)
+    expected = [(f"x{i}", inverse[i] @ b, inverse[i, i]) for i in range(size)]
+    assert_rows(equations.solve(table, max_cells), expected)
+
+
 def test_format_effects_equal_newtons_method(spark, folder):
     facts, conversions = facts_and_conversions(folder, timed=True)
     converted = {(row["viewer_id"], row["timestamp"].toordinal()) for row in conversions}
@@ -159,6 +179,16 @@ def test_segments_are_tight_and_hold_the_nearest_viewers(spark, medium_dir):
     assert own.sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_segments_rest_on_the_usual_devices_of_known_viewers_without_repeats(spark, odd_dir):
+    shown = duck(odd_dir, "SELECT DISTINCT * FROM exposures SEMI JOIN viewers USING (viewer_id)")
+    devices = defaultdict(Counter)
+    for row in shown.to_pylist():
+        if row["device_type"] in DEVICE_TYPES:
+            devices[row["viewer_id"]][row["device_type"]] += 1
+    expected = [(v, *(n[kind] / n.total() for kind in DEVICE_TYPES)) for v, n in devices.items()]
+    assert_rows(learning.viewer_segments(spark, odd_dir).drop("segment"), expected)
+
+
 @pytest.mark.parametrize(("mobile", "used"), [((1.0, 0.9, 0.8, 0.7), 4), ((0.5, 0.6), 2)])
 def test_every_segment_is_used_that_distinct_viewers_can_fill(spark, mobile, used):
     columns = ", ".join(f"{name} double" for name in segments.SHARES)

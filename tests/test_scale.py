@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.operators import claims, kpis
+from adloom.operators import claims, kpis, reach
 from adloom.operators.joins import join_salted, stack
 from adloom.operators.ordered import with_neighbour
 from adloom.operators.star import Star
+from adloom.plans import audience_sql
 from adloom.session import (
     as_lookup,
     broadcast_if_small,
@@ -19,7 +20,7 @@ from adloom.session import (
 from adloom.sources.columns import AD_TABLES
 from adloom.sources.files import InputFolder
 from adloom.sources.synthetic import Sizes, generate
-from tests.compare import assert_rows, local_path, plan_of, rows_of
+from tests.compare import assert_matches_sql, assert_rows, local_path, plan_of, rows_of
 from tests.sessions import settings
 
 # Spark's size limits, shrunk so that these small tables behave like large ones.
@@ -99,6 +100,11 @@ def test_a_busy_viewer_sends_only_a_row_an_hour_to_one_task_even_after_a_join(sk
     assert busy["task"].value_counts().max() - hours < 0.15 * (len(busy) - hours)
 
 
+def test_overlaps_are_exact_when_campaigns_outnumber_the_matrix(spark, odd_dir):
+    overlap = reach.audience_overlap(Star.of(InputFolder(spark, odd_dir)), matrix_width=7)
+    assert_matches_sql(overlap, odd_dir, audience_sql.CAMPAIGN_AUDIENCE_OVERLAP)
+
+
 def test_a_lookup_is_broadcast_only_while_its_bytes_are_few(spark):
     def join_with(text_length):
         wide = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length))

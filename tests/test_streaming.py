@@ -14,10 +14,17 @@ from adloom.sources.catalog import Schema
 from adloom.sources.definitions import BATCH
 from adloom.streaming import facts, metrics, touches
 from tests.compare import assert_matches_sql, assert_rows, duck, rows_of
-from tests.sessions import crash_before_publishing
+from tests.sessions import crash_before_publishing, settings
 from tests.tables import NEW_YEAR, frame, small_star
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every start of a stream opens one store per operator and partition, which takes time."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 class Inbox:
     """A stream of one input table that a test feeds by hand."""
 
