@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 
@@ -35,8 +35,9 @@ INTERNAL = "__"
 
 _THIS_RUN = f"{INTERNAL}files_{uuid.uuid4().hex[:12]}"
 
-# Spark stores an empty partition value as null, so empty text gets a folder name of its own.
-_EMPTY_TEXT = "__EMPTY_TEXT__"
+# Spark reads two partition values back as null: empty text, and its own name for null. Text that
+# is empty or begins with the escape is therefore stored with the escape in front.
+_ESCAPE = "__"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # A partitioned write costs more per file than per byte, so even a small one should use every core.
@@ -53,17 +54,18 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _text_partitions(storage: Storage) -> list[str]:
-    return [name for name in storage.partition_by if storage.columns[name] == "string"]
+def _is_text_partition(storage: Storage, name: str) -> bool:
+    return name in storage.partition_by and storage.columns[name] == "string"
 
 
-def _select_list(storage: Storage) -> list[str]:
-    return [
-        f"if(`{name}` = '{_EMPTY_TEXT}', '', `{name}`) AS `{name}`"
-        if name in _text_partitions(storage)
-        else f"`{name}`"
-        for name in storage.columns
-    ]
+def _escaped(storage: Storage, names: Iterable[str]) -> list[str]:
+    sql = "if(`{0}` = '' OR startswith(`{0}`, '{1}'), '{1}' || `{0}`, `{0}`) AS `{0}`"
+    return [sql.format(n, _ESCAPE) if _is_text_partition(storage, n) else f"`{n}`" for n in names]
+
+
+def _unescaped(storage: Storage, names: Iterable[str]) -> list[str]:
+    sql = "if(startswith(`{0}`, '{1}'), substr(`{0}`, length('{1}') + 1), `{0}`) AS `{0}`"
+    return [sql.format(n, _ESCAPE) if _is_text_partition(storage, n) else f"`{n}`" for n in names]
 
 
 def _load(reader: DataFrameReader | DataStreamReader, storage: Storage, path: str) -> DataFrame:
@@ -131,14 +133,16 @@ class Schema:
             text = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
             return F.nullif(text, F.lit(_NULL_FOLDER)).cast(storage.columns[column]).alias(column)
 
-        return listed.select(*map(value, storage.partition_by)).replace(_EMPTY_TEXT, "").distinct()
+        values = listed.select(*map(value, storage.partition_by))
+        return values.selectExpr(*_unescaped(storage, storage.partition_by))
 
     def files(self, name: str, *extra: str, **options: str) -> DataFrame:
         """A saved table read straight from its folder, with ``extra`` SQL expressions."""
         definition = self._saved(name)
         storage = definition.storage
         rows = _load(self.spark.read.options(**options), storage, storage.location)
-        return rows.where(definition.batch_filter()).selectExpr(*_select_list(storage), *extra)
+        columns = _unescaped(storage, storage.columns)
+        return rows.where(definition.batch_filter()).selectExpr(*columns, *extra)
 
     def stream(self, name: str, **equal_to: str) -> DataFrame:
         """A saved table's rows as they are appended, each with the batch that brought it.
@@ -151,7 +155,8 @@ class Schema:
         if re.fullmatch(r"[A-Za-z0-9_-]+", equal_to.get(outer, "")):
             # The braces make it a pattern, which need not match a folder yet.
             path += f"/{outer}={{{equal_to[outer]}}}"
-        rows = _load(self.spark.readStream, storage, path).selectExpr(*_select_list(storage), BATCH)
+        columns = _unescaped(storage, [*storage.columns, BATCH])
+        rows = _load(self.spark.readStream, storage, path).selectExpr(*columns)
         for column, value in equal_to.items():
             rows = rows.where(F.col(column) == value)
         return rows
@@ -284,8 +289,8 @@ class Schema:
         storage = definition.storage
         if storage is None:
             return definition.query
-        query = f"SELECT {', '.join(_select_list(storage))} FROM {self.qualified(storage.table)}"
-        return f"{query} WHERE {definition.batch_filter(version)}"
+        columns, table = _unescaped(storage, storage.columns), self.qualified(storage.table)
+        return f"SELECT {', '.join(columns)} FROM {table} WHERE {definition.batch_filter(version)}"
 
     def _create_storage(
         self,
@@ -321,8 +326,8 @@ class Schema:
             rows.select(*storage.columns).write.save(folder, storage.file_format, **storage.options)
             self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({BATCH} = {batch})")
             return
-        rows = rows.withColumn(BATCH, F.lit(batch)).select(*storage.stored_columns)
-        rows = rows.replace("", _EMPTY_TEXT, _text_partitions(storage))
+        columns = _escaped(storage, storage.stored_columns)
+        rows = rows.withColumn(BATCH, F.lit(batch)).selectExpr(*columns)
         with default_settings(rows.sparkSession, _PARTITIONED_WRITE):
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
             rows.hint("rebalance", *storage.partition_by).write.insertInto(table)

@@ -47,6 +47,7 @@ def test_the_old_table_stays_while_a_new_one_is_checked_and_if_that_fails(spark,
 
 def test_awkward_partition_values_come_back_unchanged(spark, schema, monkeypatch):
     keys = [None, "", " ", "007", "7", "null", "a/b=c%41+d", "it's", "A", "a"]
+    keys += ["_", "__", "__HIVE_DEFAULT_PARTITION__"]
     rows = [(key, number) for number, key in enumerate(keys)]
     assert_rows(schema.save("things", pairs(spark, *rows), ["k"]), rows)
     assert_rows(schema.files("things"), rows)
