@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from types import NoneType, UnionType
@@ -20,6 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print its result or write it to a new Parquet folder."""
     options = vars(build_parser().parse_args(arguments))
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("adloom").setLevel(logging.INFO)
     spark = build_session(f"adloom {name}", options.pop("master"), dict(options.pop("conf")))
     result = JOBS[name](spark, **options)
     if output:
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("input_dir", help="folder with one <table>.parquet per input table")
+    common.add_argument("input_dir", help="folder with a <table>.parquet per table, or schema:NAME")
     common.add_argument("--output", help="write the result to this new folder instead of printing")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.session import is_auto_broadcast
@@ -18,22 +18,27 @@ _SALTED_KEYS = 100
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that spreads the rows of hot keys over all tasks.
 
     Adaptive execution spots skew by compressed size, so it overlooks a row that is repeated
-    endlessly. Here hot keys are found by counting. Their rows are salted with the number of the
-    task that reads them, which a retry repeats, and their partners are offered under every salt.
-    The result is that of a plain join, which is all that runs if ``lookup`` can be broadcast. The
-    keys need the same types on both sides.
+    endlessly. Here hot keys are found by counting, in ``rows`` or in the cheaper ``skewed_like``.
+    Their rows are salted with the number of the task that reads them, which a retry repeats, and
+    their partners are offered under every salt.
+
+    The result is that of a plain join, which is all that runs if ``lookup`` can be broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = [] if is_auto_broadcast(lookup) else _hot_hashes(rows, keys)
+    hot = [] if is_auto_broadcast(lookup) else _hot_hashes(skewed_like or rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    is_hot = _hash_of(keys).isin(hot)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -60,6 +65,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    counts = sample.groupBy(_hash_of(keys).alias("hash")).count()
     hottest = counts.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"))
     return [row.hash for row in hottest.take(_SALTED_KEYS)]
+
+
+def _hash_of(keys: Sequence[str]) -> Column:
+    # As text, so that an int on one side of the join hashes like a bigint on the other.
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

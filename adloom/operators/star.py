@@ -71,10 +71,14 @@ class Star:
         """The same viewers, ads and campaigns around other exposures."""
         return replace(self, exposures=exposures)
 
-    def facts(self, *extra: Column | str) -> DataFrame:
-        """One row per fact row, repeats included, with ``extra`` columns at the end."""
+    def facts(self, *extra: Column | str, skewed_like: DataFrame | None = None) -> DataFrame:
+        """One row per fact row, repeats included, with ``extra`` columns at the end.
+
+        If the exposures are costly to compute, ``skewed_like`` names stored ones in which to look
+        for busy viewers.
+        """
         return (
-            join_salted(self.exposures, self.viewers, ["viewer_id"])
+            join_salted(self.exposures, self.viewers, ["viewer_id"], skewed_like=skewed_like)
             .join(broadcast_if_small(self.ads), "ad_id")
             .join(broadcast_if_small(self.campaigns), "campaign_id")
             .withColumns({new: F.col(old) for old, new in _RENAMED.items()})

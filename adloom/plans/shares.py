@@ -216,11 +216,11 @@ def share_view(
     """
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
     star, early = Star.of(schema), F.col("received_at") < instant(shared_at)
-    view = "campaign_daily_delivery"
-    schema.save(FACT_TABLE, star.over(star.exposures.where(early)).facts(), version=0)
-    schema.define_view(view, DAILY_DELIVERY_VIEW.format(facts=schema.qualified(FACT_TABLE)))
+    base, view = "campaign_delivery_base", "campaign_daily_delivery"
+    schema.save(base, star.over(star.exposures.where(early)).facts(), version=0)
+    schema.define_view(view, DAILY_DELIVERY_VIEW.format(facts=schema.qualified(base)))
     recipient = Registry(schema).offer(share, recipient_name, SharedObject(view))
-    schema.append(FACT_TABLE, star.over(star.exposures.where(~early)).facts(), version=1)
+    schema.append(base, star.over(star.exposures.where(~early)).facts(), version=1)
     with must_be_refused():
-        recipient.read(share, FACT_TABLE)
+        recipient.read(share, base)
     return recipient.read(share, view)

@@ -51,6 +51,8 @@ def append_through(
     """Append, as the table's next version, the rows up to ``cut`` that it has not had yet."""
     table = schema.definition(name)
     done = table.notes.get("cut")
+    if done is None and table.commits:
+        raise ValueError(f"{name} was filled in another way, and may hold these rows already")
     if done is None or done < cut:
         batch = between_cuts(rows, order, done, cut)
         schema.append(name, prepare(batch), (table.version or 0) + 1, notes={"cut": cut})

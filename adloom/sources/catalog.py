@@ -152,7 +152,7 @@ class Schema:
         """
         storage = self._saved(name).storage
         path, outer = storage.location, storage.folders[0]
-        if re.fullmatch(r"[A-Za-z0-9_-]+", equal_to.get(outer, "")):
+        if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", equal_to.get(outer, "")):
             # The braces make it a pattern, which need not match a folder yet.
             path += f"/{outer}={{{equal_to[outer]}}}"
         columns = _unescaped(storage, [*storage.columns, BATCH])
@@ -338,12 +338,15 @@ class Schema:
         verb = "ALTER" if self.exists(name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {self._query(definition)}")
         self._record(name, definition)
-        _log.info("published %s.%s at version %s", self.name, name, definition.version)
+        if definition.commits:
+            version, folder = definition.version, definition.storage.location
+            _log.info("%s.%s is at version %s, in %s", self.name, name, version, folder)
 
     def _record(self, name: str, definition: Definition) -> None:
         self._definitions.write(_identifier(name), asdict(definition))
 
     def _replace(self, name: str, earlier: Definition, definition: Definition) -> None:
+        """Switch the name over, then drop the old files or, if not this run's, retire them."""
         definition = replace(definition, notes={**earlier.notes, **definition.notes})
         old = earlier.storage
         if old and not old.attached and _THIS_RUN not in old.table:

@@ -70,8 +70,8 @@ def replicate(schema: Schema, star: Star, changes: DataFrame) -> StreamJob:
     """Keep a copy of the fact table current from a stream of corrections, in any order."""
     copy = MergedTable(schema, REPLICA_TABLE)
     if not copy.exists():
-        facts = star.over(star.exposures.drop("received_at").distinct()).facts()
-        copy.start(facts, ["exposure_id"], CHANGE_ORDER)
+        starting = star.over(star.exposures.dropDuplicates(["exposure_id"]))
+        copy.start(starting.facts(skewed_like=star.exposures), ["exposure_id"], CHANGE_ORDER)
 
     def merge(batch: DataFrame, number: int) -> None:
         deciding = latest(exposure_upserts(batch), ["exposure_id"], list(CHANGE_ORDER))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,22 +16,24 @@ from adloom.streaming.job import StreamJob
 
 def replay(
     schema: Schema,
-    tables: dict[str, DataFrame],
+    name: str,
+    tables: Sequence[DataFrame],
     make_job: Callable[..., StreamJob],
     batches: int = 3,
     order: str = "received_at",
 ) -> None:
-    """Deliver the tables to inbox folders batch by batch, letting the job catch up each time.
+    """Deliver the tables to the inboxes of ``name`` batch by batch, letting the job catch up.
 
     The tables advance together, by default in the order they were received, and ``make_job`` is
     given one stream per table. The job stops after every batch and resumes from its checkpoint,
     as it would under a scheduler.
     """
 
-    def deliver(cut: int, name: str) -> DataFrame:
-        inbox = f"{name}{INTERNAL}inbox"
-        append_through(schema, inbox, tables[name], order, cut)
+    def deliver(cut: int, position: int) -> DataFrame:
+        inbox = f"{name}{INTERNAL}inbox{position}"
+        append_through(schema, inbox, tables[position], order, cut)
         return schema.stream(inbox).where(schema.definition(inbox).batch_filter()).drop(BATCH)
 
-    for cut in even_cuts(tables.values(), order, batches):
-        make_job(*concurrently(schema.spark, partial(deliver, cut), tables)).catch_up()
+    for cut in even_cuts(tables, order, batches):
+        streams = concurrently(schema.spark, partial(deliver, cut), range(len(tables)))
+        make_job(*streams).catch_up()

@@ -53,7 +53,7 @@ def skewed(spark):
 def split_joins(rows):
     """The first key of every join whose hot partition Spark split."""
     rows.toArrow()
-    return re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)", plan_of(rows))
+    return re.findall(r"Join\(skew=true\) \[(\w+)", plan_of(rows))
 
 
 def test_the_kpis_read_two_columns_of_the_exposures(spark, small_dir):

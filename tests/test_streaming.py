@@ -88,6 +88,14 @@ def test_live_kpis_survive_a_crash_between_their_state_and_their_table(spark, sc
     assert_close_to_batch_kpis(resumed, odd_dir)
 
 
+def test_streams_that_read_different_columns_share_a_schema(spark, schema, odd_dir):
+    streams.stream_campaign_kpis(spark, odd_dir, schema_name=schema.name, batches=1)
+    ingested = streams.stream_raw_ingest(spark, odd_dir, schema_name=schema.name, batches=1)
+    assert_matches_sql(ingested, odd_dir, streams_sql.STREAM_RAW_INGEST)
+    with pytest.raises(ValueError, match="may hold these rows already"):
+        streams.stream_tail_slice(spark, odd_dir, schema_name=schema.name)
+
+
 def test_ingest_adds_to_a_fact_table_that_was_built_before(spark, schema):
     inbox, star = Inbox(schema, "exposures"), small_star(spark, [exposure("built", 0)])
     schema.save(FACT_TABLE, star.facts(exposure_year()), FACT_PARTITIONS)
