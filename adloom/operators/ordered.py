@@ -1,8 +1,8 @@
 """Operations on the rows of a key in time order that never send a whole key to one task.
 
 A window partitioned by viewer sorts all of that viewer's rows in one task, and a shared screen
-can hold a third of a table. These operators first work inside short time slots, which spread
-over the cluster, and then link the slots of a key through a summary of each.
+can hold a third of a table. These operators first work inside short time slots or even ranges,
+which spread over the cluster, and then link those through a summary of each.
 
 Times are microseconds in a column named ``at``; null stands for the beginning of time.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.time import DAY, HOUR, period_start
 from adloom.operators.joins import stack
+from adloom.session import checkpoint
 
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -28,6 +29,24 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(*rows.columns)
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``position``: the row's place, from 0, in the whole table. ``order`` must have no ties.
+
+    A range sort gives every task an even part, which it numbers by itself. The parts are then
+    shifted by the sizes of those before them, a table of one row per task.
+    """
+    marks = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    parts = checkpoint(rows.orderBy(*order).withColumns(marks))
+    start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    shifts = (
+        parts.groupBy("part")
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+        .select("part", (start - F.col("first")).alias("shift"))
+    )
+    position = (F.col("serial") + F.col("shift")).alias("position")
+    return parts.join(F.broadcast(shifts), "part").select(*rows.columns, position)
+
+
 def with_neighbour(
     rows: DataFrame,
     name: str,

@@ -14,6 +14,7 @@ Most exposures touch no conversion at all, and are dropped before any of this.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.time import WEEK, epoch_micros, micros, period_start, whole_seconds
 from adloom.operators.joins import join_salted, stack
-from adloom.operators.ordered import SO_FAR, WHOLE
+from adloom.operators.ordered import SO_FAR, with_position
 from adloom.session import broadcast_if_small
 
 # On the timeline an exposure stands twice at the same offset: CURRENT in its own period and
@@ -31,9 +32,10 @@ _CURRENT, _CONVERSION, _CARRIED = range(3)
 
 _INSTANT = ["viewer_id", "at"]
 _PERIOD = ["viewer_id", "period"]
+_BLOCK = ["viewer_id", "block"]
 
-# Exposures are numbered within their period and handed to conversions in blocks of this size.
-BLOCK_SIZE = 1024
+# Exposures are numbered in order and handed to conversions in blocks of at most this size.
+BLOCK_SIZE = 256
 
 # Scores within a period span 2**(2 * lookback / half_life), which has to fit into a double.
 _MAX_HALF_LIVES = 400
@@ -107,7 +109,8 @@ class Touches:
         within each conversion's reach. A second, in the opposite direction, adds up for each
         exposure what the conversions that reach it pay per unit of score.
         """
-        shown = self._shown(self._exposures.drop("ad_format").distinct(), "campaign_id")
+        once = self._exposures.drop("ad_format").distinct()
+        shown = once.groupBy(*_INSTANT, "campaign_id").agg(F.count("*").alias("exposures"))
         score = F.col("exposures") * self._score(half_life)
 
         def earned(amount: str) -> Column:
@@ -141,7 +144,7 @@ class Touches:
         )
         number = F.col("position") - F.col("first_position") + 1
         return (
-            wanted.join(numbered, [*_PERIOD, "block"])
+            wanted.join(numbered, _BLOCK)
             .where(number.between(1, F.col("touch_count")))
             .select(
                 "conversion_id",
@@ -164,11 +167,12 @@ class Touches:
         """
         ranges, numbered = self._ranges(self._converted(), "ad_format")
         shown = F.struct("position", F.coalesce("ad_format", F.lit("unknown")).alias("format"))
-        blocks = numbered.groupBy(*_PERIOD, "block").agg(
-            F.sort_array(F.collect_list(shown))["format"].alias("formats")
+        blocks = numbered.groupBy(*_BLOCK).agg(
+            F.min("position").alias("block_start"),
+            F.sort_array(F.collect_list(shown))["format"].alias("formats"),
         )
-        same_touches = [*_PERIOD, "first_position", "touch_count"]
-        first = F.col("first_position") - F.col("block") * self._block_size
+        same_touches = ["viewer_id", "first_position", "touch_count"]
+        first = F.col("first_position") - F.col("block_start")
         start = F.greatest(first, F.lit(0))
         end = F.least(first + F.col("touch_count"), F.size("formats"))
         piece = F.slice("formats", (start + 1).cast("int"), (end - start).cast("int"))
@@ -177,7 +181,7 @@ class Touches:
             ranges.groupBy(*same_touches)
             .agg(F.sum("conversions").alias("conversions"), F.sum("value").alias("value"))
             .withColumn("block", F.explode_outer(self._blocks_of_range()))
-            .join(blocks, [*_PERIOD, "block"], "left")
+            .join(blocks, _BLOCK, "left")
             .withColumn("piece", piece)
             .withColumn("piece", _without_runs("piece"))
             .groupBy(*same_touches, "conversions", "value")
@@ -223,10 +227,6 @@ class Touches:
             (at - F.col("touch.at")).alias("micros_before"),
         )
 
-    @staticmethod
-    def _shown(exposures: DataFrame, *by: str) -> DataFrame:
-        return exposures.groupBy(*_INSTANT, *by).agg(F.count("*").alias("exposures"))
-
     def _converted(self) -> DataFrame:
         return self._conversions.groupBy(*_INSTANT).agg(
             F.count("*").alias("conversions"), F.sum(F.zeroifnull("value")).alias("value")
@@ -243,33 +243,25 @@ class Touches:
     def _ranges(
         self, converted: DataFrame, detail: str, half_life: timedelta | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """Number each period's exposures from 0, the carried ones first, and give every instant
-        of conversion the ``first_position`` and ``touch_count`` of its range."""
-        exposures = self._exposures.select("exposure_id", *_INSTANT, detail).distinct()
-        count = F.col("exposures")
-        carried = _sum(_CARRIED, count, _whole_period())
-        carried_so_far = _sum(_CARRIED, count, _earlier())
-        all_so_far = carried + _sum(_CURRENT, count, _earlier())
-        so_far = F.when(_is(_CURRENT), all_so_far).otherwise(carried_so_far)
-        timeline = self._timeline(self._shown(exposures), converted).withColumns(
-            {
-                "first_position": so_far - F.zeroifnull(count),
-                "touch_count": all_so_far - carried_so_far,
-                "total_score": _sum_of_touches(count * self._score(half_life)),
-            }
-        )
-        ranges = timeline.where(_is(_CONVERSION)).select(
-            *converted.columns, "period", "first_position", "touch_count", "total_score"
+        """Number the exposures by viewer and time, and give every instant of conversion the
+        ``first_position`` and ``touch_count`` of its touches, which are an unbroken range."""
+        order, count = [*_INSTANT, "exposure_id"], F.col("exposures")
+        numbered = with_position(self._exposures.select(*order, detail).distinct(), order)
+        shown = numbered.groupBy(*_INSTANT).agg(
+            F.count("*").alias("exposures"), F.min("position").alias("position")
         )
-        instants = timeline.where(~_is(_CONVERSION)).select(*_INSTANT, "period", "first_position")
-        tie = F.row_number().over(Window.partitionBy(*_INSTANT, "period").orderBy("exposure_id"))
-        numbered = (
-            exposures.join(instants, _INSTANT)
-            .withColumn("position", F.col("first_position") + tie - 1)
-            .withColumn("block", self._block_of(F.col("position")))
-            .drop("first_position")
+        extent = {
+            "first_position": F.least(*_over_touches(F.min, F.col("position"))),
+            "touch_count": _sum_of_touches(count),
+            "total_score": _sum_of_touches(count * self._score(half_life)),
+        }
+        ranges = (
+            self._timeline(shown, converted)
+            .withColumns(extent)
+            .where(_is(_CONVERSION))
+            .select(*converted.columns, "period", *extent)
         )
-        return ranges, numbered
+        return ranges, numbered.withColumn("block", self._block_of(F.col("position")))
 
     def _block_of(self, position: Column) -> Column:
         return F.call_function("div", position, F.lit(self._block_size))
@@ -302,16 +294,17 @@ def _later() -> WindowSpec:
     return backwards.rowsBetween(*SO_FAR)
 
 
-def _whole_period() -> WindowSpec:
-    return _earlier().rowsBetween(*WHOLE)
-
-
-def _sum(role: int, amount: Column, window: WindowSpec) -> Column:
-    return F.sum(F.when(_is(role), amount).otherwise(0)).over(window)
+def _over_touches(aggregate: Callable[[Column], Column], value: Column) -> tuple[Column, Column]:
+    """For a conversion: the aggregate over its touches in its own period, and in the one before."""
+    return (
+        aggregate(F.when(_is(_CURRENT), value)).over(_earlier()),
+        aggregate(F.when(_is(_CARRIED), value)).over(_later()),
+    )
 
 
 def _sum_of_touches(amount: Column) -> Column:
-    return _sum(_CURRENT, amount, _earlier()) + _sum(_CARRIED, amount, _later())
+    current, carried = _over_touches(F.sum, amount)
+    return F.zeroifnull(current) + F.zeroifnull(carried)
 
 
 def _without_runs(items: str) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adloom.functions.time import HOUR, micros
-from adloom.operators.ordered import count_by_state, latest, with_neighbour
+from adloom.operators.ordered import count_by_state, latest, with_neighbour, with_position
 from adloom.operators.snapshots import snapshot_changes
 from adloom.session import local_rows
 from tests.compare import assert_rows
+from tests.sessions import settings
 
 
 def moments(rng, count):
@@ -26,6 +27,16 @@ def test_latest_keeps_the_whole_deciding_row(spark):
     assert_rows(latest(table, ["k"], ["version", "change"]), rows[2:])
 
 
+def test_one_key_at_one_instant_is_numbered_by_all_tasks(spark):
+    rows = spark.range(4000).selectExpr("'same' AS k", "cast(id AS string) AS tie")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_position(rows, ["k", "tie"])
+    ties = sorted(map(str, range(4000)))
+    assert_rows(numbered, [("same", tie, position) for position, tie in enumerate(ties)])
+    per_task = numbered.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 1000
+
+
 @pytest.mark.parametrize("following", [False, True])
 def test_neighbours_equal_lag_and_lead(spark, following):
     rng = random.Random(5)
