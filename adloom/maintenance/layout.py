@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.time import instant, month_start
+from adloom.functions.time import epoch_micros, month_start
 from adloom.operators.kpis import KPI_TABLE, campaign_kpis
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
+from adloom.sources.batches import append_through
 from adloom.sources.catalog import Schema
 
 KPI_PARTITIONS = ("campaign_id",)
@@ -43,26 +44,25 @@ def partition_kpis(schema: Schema, table: str = KPI_TABLE) -> DataFrame:
 class MonthlyLoader:
     """Fills the partitioned fact table with one batch per calendar month of arrival.
 
-    A late row goes into the partition of its own year, and earlier files are left in place.
+    A late row goes into the partition of its own year, and earlier files are left in place. The
+    table records the last arrival that it holds, so a month loaded before its end is topped up.
     """
 
     def __init__(self, schema: Schema, star: Star):
         self.schema = schema
         self.star = star
         schema.declare(FACT_TABLE, self._facts(star.exposures.limit(0)), FACT_PARTITIONS)
+        by_month = star.exposures.groupBy(month_start("received_at"))
+        self._last_arrivals = dict(by_month.agg(epoch_micros(F.max("received_at"))).collect())
 
     def months(self) -> list[date]:
         """The first day of every month in which exposures were received, oldest first."""
-        months = self.star.exposures.select(month_start("received_at")).distinct()
-        return sorted(row[0] for row in months.collect())
+        return sorted(self._last_arrivals)
 
     def append(self, month: date) -> bool:
-        """Append the exposures received in a finished month; false if it was loaded before."""
-        start = datetime(month.year, month.month, 1)
-        end = (start + timedelta(days=31)).replace(day=1)
-        received = F.col("received_at")
-        batch = self.star.exposures.where((received >= instant(start)) & (received < instant(end)))
-        return self.schema.append(FACT_TABLE, self._facts(batch), month.year * 100 + month.month)
+        """Append what was received up to the end of ``month``; false if it was loaded before."""
+        exposures, cut = self.star.exposures, self._last_arrivals[month]
+        return append_through(self.schema, FACT_TABLE, exposures, "received_at", cut, self._facts)
 
     def _facts(self, exposures: DataFrame) -> DataFrame:
         batch_month = month_start("received_at").alias("batch_month")

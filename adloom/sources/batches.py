@@ -47,15 +47,16 @@ def append_through(
     order: str,
     cut: int,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> None:
-    """Append, as the table's next version, the rows up to ``cut`` that it has not had yet."""
+) -> bool:
+    """Append the rows up to ``cut`` as the table's next version; false if it has had them all."""
     table = schema.definition(name)
     done = table.notes.get("cut")
     if done is None and table.commits:
         raise ValueError(f"{name} was filled in another way, and may hold these rows already")
-    if done is None or done < cut:
-        batch = between_cuts(rows, order, done, cut)
-        schema.append(name, prepare(batch), (table.version or 0) + 1, notes={"cut": cut})
+    if done is not None and cut <= done:
+        return False
+    batch = prepare(between_cuts(rows, order, done, cut))
+    return schema.append(name, batch, (table.version or 0) + 1, notes={"cut": cut})
 
 
 def _is_time(rows: DataFrame, column: str) -> bool:

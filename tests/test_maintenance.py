@@ -54,6 +54,14 @@ def test_a_late_row_joins_its_own_year_and_leaves_earlier_files_alone(spark, sch
     assert_rows(saved, [("prompt", 2023), ("late", 2023)])
 
 
+def test_a_month_that_was_loaded_before_its_end_is_topped_up(spark, schema):
+    exposures = [(f"E{n}", "A1", "V20", None, None, None, datetime(2024, 1, n)) for n in (1, 9)]
+    for received in (exposures[:1], exposures):
+        loader = layout.MonthlyLoader(schema, small_star(spark, received))
+        assert loader.append(NEW_YEAR.date())
+    assert_rows(schema.table(FACT_TABLE).select("exposure_id"), [("E1",), ("E9",)])
+
+
 def test_a_crashed_release_stays_unseen_and_resumes_without_redoing_tables(spark, schema, odd_dir):
     with crash_before_publishing(KPI_TABLE, version=0):
         Releases(schema).run(InputFolder(spark, odd_dir))
