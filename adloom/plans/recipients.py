@@ -32,7 +32,8 @@ def recipient_column_permissions(spark: SparkSession, input_dir: str) -> DataFra
     once = star.placed_once("campaign_id", exposure_year())
     profiled = star.of_known_viewers(once, "age", "gender", "location")
     facts = profiled.join(broadcast_if_small(star.campaigns), "campaign_id")
-    rows = blank_withheld(Permissions.of(inputs).entitled_rows(facts, star.partitions()))
+    entitled = Permissions.of(inputs).entitled_rows(facts, star.partitions())
+    rows = blank_withheld(entitled, SENSITIVE_COLUMNS)
     return rows.select("recipient_name", "exposure_id", "campaign_id", *SENSITIVE_COLUMNS)
 
 
@@ -72,7 +73,10 @@ def recipient_campaign_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 def recipient_download(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None
 ) -> DataFrame:
-    """Write each recipient's rows to CSV and JSON folders, and measure the files as read back."""
+    """Write each recipient's rows to CSV and JSON folders, and measure the files as read back.
+
+    Hiding applies to the viewer's profile and the budget, and none of those is written.
+    """
     schema = Schema.open(spark, schema_name)
     rows = _entitled_facts(open_inputs(spark, input_dir)).select(
         "recipient_name",

@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import join_null_safe
-from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE
+from adloom.operators.star import FACT_COLUMNS, FACT_PARTITIONS, FACT_TABLE
 from adloom.session import as_lookup
 from adloom.sources.files import TableSource
 
 WHOLE_SCHEMA = "*"
+
+# Any column of the fact table can be hidden; the ones that usually are come second.
+HIDEABLE_COLUMNS = (*FACT_COLUMNS, "exposure_year")
 SENSITIVE_COLUMNS = ("viewer_id", "age", "gender", "location", "budget")
 
 
@@ -97,7 +100,7 @@ class Permissions:
         return join_null_safe(facts, as_lookup(self.entitlements(partitions)), FACT_PARTITIONS)
 
 
-def blank_withheld(entitled: DataFrame, columns: Sequence[str] = SENSITIVE_COLUMNS) -> DataFrame:
+def blank_withheld(entitled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Set each of ``columns`` to null in the entitled rows whose recipient may not see it."""
     return entitled.withColumns(
         {name: F.when(~F.array_contains("withheld_columns", name), F.col(name)) for name in columns}

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.time import MICROSECOND, instant
-from adloom.operators.star import FACT_COLUMNS, FACT_PARTITIONS, FACT_TABLE
-from adloom.sharing.entitlements import Permissions, blank_withheld
+from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE
+from adloom.sharing.entitlements import HIDEABLE_COLUMNS, Permissions, blank_withheld
 from adloom.sources.catalog import INTERNAL, Schema
 
 _TIMESTAMP_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -59,7 +59,7 @@ def filtered_read(
     permissions: Permissions,
     wanted: ReadFilter,
     columns: Sequence[str],
-    hideable: Sequence[str] = (*FACT_COLUMNS, "exposure_year"),
+    hideable: Sequence[str] = HIDEABLE_COLUMNS,
 ) -> DataFrame:
     """The stored fact rows that each recipient may read and that pass its filter.
 

@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.errors import AccessDenied, VersionUnavailable
@@ -15,7 +15,7 @@ from adloom.operators.corrections import CHANGE_ORDER, exposure_upserts, fact_up
 from adloom.operators.ordered import latest
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
 from adloom.session import concurrently
-from adloom.sharing.entitlements import Permissions, blank_withheld
+from adloom.sharing.entitlements import HIDEABLE_COLUMNS, Permissions, blank_withheld
 from adloom.sharing.registry import Recipient
 from adloom.sources.catalog import INTERNAL, Schema
 from adloom.sources.definitions import BATCH, Definition
@@ -81,18 +81,22 @@ def replicate(schema: Schema, star: Star, changes: DataFrame) -> StreamJob:
 
 
 def fan_out(
-    schema: Schema, star: Star, permissions: Callable[[], Permissions], columns: Sequence[str]
+    schema: Schema,
+    star: Star,
+    permissions: Callable[[], Permissions],
+    columns: Sequence[Column | str],
+    hideable: Sequence[str] = HIDEABLE_COLUMNS,
 ) -> StreamJob:
     """Append ``columns`` of new fact rows to one folder for each recipient that may read them.
 
     ``permissions`` is asked again for every batch, so a revoked grant stops the next delivery.
+    Withheld columns among ``hideable`` are blanked.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
         new = star.over(batch)
-        facts = new.facts(exposure_year(), "timestamp")
-        entitled = permissions().entitled_rows(facts, new.partitions())
-        rows = blank_withheld(entitled).select("recipient_name", *columns)
+        entitled = permissions().entitled_rows(new.facts(exposure_year()), new.partitions())
+        rows = blank_withheld(entitled, hideable).select("recipient_name", *columns)
         schema.append(DELIVERIES_TABLE, rows, number, ["recipient_name"])
 
     return StreamJob(schema, DELIVERIES_TABLE, star.exposures, deliver)

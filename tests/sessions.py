@@ -45,6 +45,12 @@ def crash_before_publishing(table: str, version: int) -> Iterator[None]:
             yield
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget every shuffle file of the local executor, as if that had been lost."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def reopened(schema: Schema, monkeypatch: pytest.MonkeyPatch) -> Schema:
     """The schema's folder as a later run finds it: not in the catalog, and not its own work."""
     token = uuid.uuid4().hex[:12]

@@ -21,7 +21,7 @@ from adloom.sources.columns import AD_TABLES
 from adloom.sources.files import InputFolder
 from adloom.sources.synthetic import Sizes, generate
 from tests.compare import assert_matches_sql, assert_rows, local_path, plan_of, rows_of
-from tests.sessions import settings
+from tests.sessions import lose_shuffle_output, settings
 
 # Spark's size limits, shrunk so that these small tables behave like large ones.
 AS_IF_LARGE = {
@@ -85,6 +85,19 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert "salt" not in plan_of(join_salted(rows, lookup, ["k"], how))
 
 
+def test_a_salted_join_that_is_partly_recomputed_loses_and_doubles_nothing(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 2 = 0, 7, id % 500) AS k", "id")
+    found = []
+    with settings(spark, AS_IF_LARGE):
+        salted = join_salted(rows, spark.range(500).toDF("k"), ["k"])
+        assert "salt" in plan_of(salted)
+        for row in salted.toLocalIterator():
+            found.append(row.id)
+            if len(found) % 5000 == 0:
+                lose_shuffle_output(spark)
+    assert sorted(found) == list(range(30_000))
+
+
 def test_the_claims_audit_splits_an_exposure_that_is_claimed_over_and_over(skewed):
     audit = claims.audit_claims(skewed["attributions"], skewed["conversions"], skewed["exposures"])
     assert "exposure_id" in split_joins(audit)

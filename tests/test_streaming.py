@@ -106,6 +106,20 @@ def test_ingest_adds_to_a_fact_table_that_was_built_before(spark, schema):
     assert_rows(schema.table(facts.UNJOINED_TABLE), [stranger])
 
 
+def test_deliveries_blank_hidden_columns_and_stop_with_the_grant(spark, schema):
+    inbox, star = Inbox(schema, "exposures"), small_star(spark)
+    schema.declare(FACT_TABLE, star.facts())
+    registry = Registry(schema)
+    registry.offer("s", "ann", SharedObject(FACT_TABLE, hidden_columns=("ad_id",)))
+    registry.offer("t", "bob", SharedObject(FACT_TABLE))
+    for name in ("first", "second"):
+        stream = star.over(inbox.deliver(exposure(name, 0)))
+        facts.fan_out(schema, stream, registry.permissions, ["exposure_id", "ad_id"]).catch_up()
+        registry.revoke("t", "bob")
+    expected = [("ann", "first", None), ("ann", "second", None), ("bob", "first", "A1")]
+    assert_rows(schema.table(facts.DELIVERIES_TABLE), expected)
+
+
 def state_rows(query):
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
