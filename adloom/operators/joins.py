@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.session import is_auto_broadcast
+from adloom.session import is_auto_broadcast, is_small
 
 # A key is hot if a sample of this share of the rows holds it this often. The hottest are salted;
 # every other key holds under 1% of the rows, and is left to adaptive execution.
@@ -49,6 +49,19 @@ def join_salted(
     )
 
 
+def join_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join a stored table: broadcast if its files are small, else shuffled with hot keys salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_salted(rows, table, keys, how, skewed_like)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -100,9 +100,14 @@ def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files of a stored table are small enough to broadcast it."""
+    return _estimated_bytes(rows) <= MAX_BROADCAST_FILE_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare a stored table for joining: broadcast if its files are small, else left to Spark."""
-    return F.broadcast(rows) if _estimated_bytes(rows) <= MAX_BROADCAST_FILE_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def is_auto_broadcast(rows: DataFrame) -> bool:
