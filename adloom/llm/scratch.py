@@ -1,0 +1,32 @@
+"""Intermediate tables in the cluster's shared folder, where they survive lost executors."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adloom.session import shared_folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The address of a new, empty folder, which is removed when the application ends."""
+    context = spark.sparkContext
+    name = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    folder = context._jvm.org.apache.hadoop.fs.Path(name)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return files.makeQualified(folder).toString()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet, and read them from there.
+
+    Unlike a checkpoint, the table can be read column by column and has a known size, from which
+    later joins decide whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

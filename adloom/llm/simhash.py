@@ -1,0 +1,97 @@
+"""SimHash fingerprints of word sequences, and the word-level edit similarity that confirms them.
+
+Every word votes on 126 bits with its hash, and a bit is set if most votes are for it. The votes
+are counted seven to a 64-bit integer, in lanes of nine bits, so that one ordinary aggregation with
+18 sums counts them all in generated code.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_LANE_BITS = 9
+_HALF_BITS = 63
+_LANE_ONES = sum(1 << bit for bit in range(0, _HALF_BITS, _LANE_BITS))
+_MAX_VOTES = 2**_LANE_BITS - 1
+_HALVES = ("low", "high")
+
+FINGERPRINT_BITS = _HALF_BITS * len(_HALVES)
+
+# Shorter words are so frequent that they would make all long texts look alike. Each of them votes
+# together with the word after it.
+_SHORT_WORD_BYTES = 3
+
+# The fixed and the free bits of a four-byte UTF-8 character in the planes 8 to 15.
+_CHARACTER_FRAME = 0xF2808080
+_CHARACTER_BITS = 0x013F3F3F
+
+
+def with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Replace the array ``words`` by a ``fingerprint``. The other columns must identify the row.
+
+    A row of more words than a lane can count is cut into even stretches and gets a row for each.
+    A row without words gets none.
+    """
+    keys = [name for name in rows.columns if name != "words"]
+    n_words, position = F.size("words"), F.col("position")
+    stretch = F.floor(position * F.ceil(n_words / _MAX_VOTES) / n_words)
+    follower = F.when(F.octet_length("word") <= _SHORT_WORD_BYTES, F.get("words", position + 1))
+    votes = (
+        rows.select("*", F.posexplode("words").alias("position", "word"))
+        .select(*keys, stretch.alias("stretch"), F.xxhash64("word", follower).alias("low"))
+        .withColumn("high", F.xxhash64("low"))
+    )
+    tallies = [
+        F.sum(F.shiftrightunsigned(half, shift).bitwiseAND(_LANE_ONES)).alias(f"{half}_{shift}")
+        for half in _HALVES
+        for shift in range(_LANE_BITS)
+    ]
+    counted = votes.groupBy(*keys, "stretch").agg(F.count("*").alias("voters"), *tallies)
+    fingerprint = F.struct(*(_majority(half).alias(half) for half in _HALVES))
+    return counted.select(*keys, fingerprint.alias("fingerprint"))
+
+
+def block_keys(fingerprint: Column, blocks: int) -> Column:
+    """A key for each block of bits. Fingerprints less than ``blocks`` bits apart share one."""
+    keys = []
+    for block in range(blocks):
+        mask = sum(1 << bit for bit in range(block, FINGERPRINT_BITS, blocks))
+        high, low = divmod(mask, 2**_HALF_BITS)
+        bits = fingerprint["low"].bitwiseAND(low), fingerprint["high"].bitwiseAND(high)
+        keys.append(F.xxhash64(F.lit(block), *bits))
+    return F.array(*keys)
+
+
+def hamming_distance(one: Column, other: Column) -> Column:
+    """The number of bits in which two fingerprints differ."""
+    return sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in _HALVES)
+
+
+def spelled(words: Column) -> Column:
+    """A string with one character per word, so that its edit distance counts whole words.
+
+    The character is a 19-bit hash: one pair of different words in half a million passes as equal.
+    """
+
+    def character(word: Column) -> Column:
+        return F.hex(F.xxhash64(word).bitwiseAND(_CHARACTER_BITS).bitwiseOR(_CHARACTER_FRAME))
+
+    return F.unhex(F.array_join(F.transform(words, character), "")).cast("string")
+
+
+def is_edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether one minus the edit distance over the greater length reaches ``min_similarity``."""
+    longest = F.greatest(F.length(one), F.length(other))
+    allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
+    return F.call_function("levenshtein", one, other, allowed) >= 0
+
+
+def _majority(half: str) -> Column:
+    """Raise all lanes so that exactly those with more than half the votes reach their top bit."""
+    lift = (_MAX_VOTES // 2 - F.shiftright("voters", 1)) * _LANE_ONES
+    tops = (F.shiftright(F.col(f"{half}_{s}") + lift, _LANE_BITS - 1) for s in range(_LANE_BITS))
+    bits = (F.shiftleft(top.bitwiseAND(_LANE_ONES), shift) for shift, top in enumerate(tops))
+    return reduce(lambda so_far, more: so_far.bitwiseOR(more), bits)
