@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.llm.class_model import ClassModelSettings, fit_class_model
 from adloom.llm.corpus import read_table
 from adloom.llm.decontamination import find_contamination
+from adloom.llm.extraction import extract_main_text
 from adloom.llm.fuzzy_lines import dedup_lines
+from adloom.llm.minhash import MinHashScheme
+from adloom.llm.near_duplicates import near_duplicate_groups
 from adloom.llm.packing import BestFit, pack_documents
+from adloom.llm.passages import dedup_passages
 from adloom.llm.quality import assess_quality
 from adloom.llm.scratch import scratch_folder
 from adloom.llm.token_files import read_token_files, write_token_files
+from adloom.llm.toxicity import fit_toxicity_model
 
 
 def token_id_files(
@@ -33,6 +39,23 @@ def token_id_files(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def class_model_scores(spark: SparkSession, input_dir: str, *, classes: int = 64) -> DataFrame:
+    """Train a class-based bigram model on nine tenths of the documents, and score them all."""
+    docs = read_table(spark, input_dir, "documents")
+    held_out = _is_held_out(folds=10, fold=0)
+    model = fit_class_model(docs.where(~held_out), ClassModelSettings(n_classes=classes))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_contamination(
     spark: SparkSession, input_dir: str, *, window_words: int = 10
 ) -> DataFrame:
@@ -66,6 +89,19 @@ def sequence_packing(
     )
 
 
+def toxicity_scores(
+    spark: SparkSession, input_dir: str, *, threshold: float = 0.3, examples_per_class: int = 10_000
+) -> DataFrame:
+    """Learn toxicity from the labels of three quarters of the documents, and score them all."""
+    docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
+    held_out = _is_held_out(folds=4, fold=2)
+    model = fit_toxicity_model(docs, labels.where(~held_out), examples_per_class)
+    predicted = (F.col("score") >= threshold).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "log_ratio"
+    )
+
+
 def line_quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clean each document line by line, and report its measures and whether it is kept."""
     verdicts = assess_quality(read_table(spark, input_dir, "documents"))
@@ -73,6 +109,34 @@ def line_quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     return verdicts.withColumn("clean_chars", clean_chars).drop("clean_text")
 
 
+def page_main_text(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of every web page, without its host's template."""
+    texts = extract_main_text(read_table(spark, input_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated")
+
+
+def repeated_passages(
+    spark: SparkSession, input_dir: str, *, unit: str = "sentence", min_words: int = 20
+) -> DataFrame:
+    """Cut out of each document the long passages that occur earlier in the corpus."""
+    return dedup_passages(read_table(spark, input_dir, "documents"), unit, min_words)
+
+
+def near_duplicate_documents(
+    spark: SparkSession, input_dir: str, *, shingle_words: int = 4, threshold: float = 0.8
+) -> DataFrame:
+    """Group the documents that share most of their shingles, and keep the first of each group."""
+    docs = read_table(spark, input_dir, "documents")
+    return near_duplicate_groups(docs, MinHashScheme(shingle_words, threshold))
+
+
 def fuzzy_line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep one occurrence of every group of equal or nearly equal lines in the corpus."""
     return dedup_lines(read_table(spark, input_dir, "documents"))
+
+
+def _is_held_out(folds: int, fold: int) -> Column:
+    """Whether a row is kept from training. A row without an id belongs to no fold, and is."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return F.coalesce(checksum % folds == fold, F.lit(True))
