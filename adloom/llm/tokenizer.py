@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+import re
+import string
+import struct
+from collections.abc import Callable
+from functools import lru_cache, partial
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +25,12 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_WORD_BYTES = 40
 
+# A plain word is Latin or Cyrillic letters followed by punctuation, which most words are.
+_CODE_POINTS = (*range(0x180), *range(0x400, 0x460))
+_LETTERS = "".join(sign for sign in map(chr, _CODE_POINTS) if sign.lower().isalpha())
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(_MARKS)}]*)")
+
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
     """Send a tokenizer's JSON file to the executors, by default the one in ``$TOKENIZER_DIR``."""
@@ -61,10 +72,10 @@ class _WordIds(dict[bytes, bytes]):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._encode_word = _word_encoder(tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = _encode(self._tokenizer, word.decode())
+        ids = self._encode_word(word.decode())
         if len(word) <= _REMEMBERED_WORD_BYTES:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
@@ -72,21 +83,54 @@ class _WordIds(dict[bytes, bytes]):
         return ids
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
+    """A function from one word to its ids.
+
+    Normalising and splitting a word costs three times as much as merging its tokens. If those two
+    steps prove to do no more to a plain word than respell each character and part the letters from
+    the marks, such words go straight to the tokenizer's model.
+    """
+    spelling = {ord(sign): "".join(_pieces(tokenizer, sign)) for sign in _LETTERS + _MARKS}
+    tokenize, in_full = tokenizer.model.tokenize, partial(_encode, tokenizer)
+
+    def directly(word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return in_full(word)
+        runs = [run.translate(spelling) for run in plain.groups() if run]
+        return _packed([token.id for run in runs for token in tokenize(run)])
+
+    probes = [(_LETTERS, _MARKS), (_LETTERS[::-1], _MARKS[::-1]), *zip(_LETTERS, cycle(_MARKS))]
+    splits_plainly = all(
+        _pieces(tokenizer, "".join(runs)) == [run.translate(spelling) for run in runs]
+        for runs in probes
+    )
+    hides_added_token = any(map(_PLAIN_WORD.fullmatch, _added_tokens(tokenizer)))
+    return directly if splits_plainly and not hides_added_token else in_full
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether every kind of ASCII white space ends a piece and leaves no trace in the ids."""
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if tokenizer.pre_tokenizer is None or any(token.split() != [token] for token in added):
+    """Whether every kind of ASCII white space ends a piece and leaves no trace."""
+    spaced_tokens = [token for token in _added_tokens(tokenizer) if token.split() != [token]]
+    if tokenizer.pre_tokenizer is None or spaced_tokens:
         return False
+    probe = " One two,\t3\n4\r\n. !\x0bé\x0c's  end "
+    word_by_word = [piece for word in probe.split() for piece in _pieces(tokenizer, word)]
+    return _pieces(tokenizer, probe) == word_by_word
 
-    def pieces(text: str) -> list[str]:
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    probe = " One two,\t3\n4\r\n. !\x0bé\x0c's  end "
-    words = probe.split()
-    same_pieces = pieces(probe) == [piece for word in words for piece in pieces(word)]
-    same_ids = _encode(tokenizer, probe) == b"".join(_encode(tokenizer, word) for word in words)
-    return same_pieces and same_ids
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer hands to its model."""
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
