@@ -45,6 +45,8 @@ _FURNITURE_WORDS = frozenset(
 # Classes such as "has-sidebar" describe the layout or the topic, not the element itself.
 _LAYOUT_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 class Zone(IntEnum):
@@ -77,7 +79,7 @@ class _Element(NamedTuple):
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space made single spaces."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.blocks
 
@@ -126,7 +128,12 @@ class _BlockReader(HTMLParser):
             if self._open_tags["a"]:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
+        if _UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_block()
 
