@@ -29,7 +29,9 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
         else:
             components = stored(with_component(components, roots, "component").unionByName(roots))
         edges = _contracted(edges, roots)
-    return edges.toDF("node", "component") if components is None else components
+    if components is None:
+        return edges.toDF("node", "component")
+    return components.select("node", "component")
 
 
 def with_component(
