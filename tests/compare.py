@@ -10,17 +10,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adloom.sources.columns import COLUMNS
-
 
 def duck(folder: str, sql: str) -> pa.Table:
     """Run SQL over the tables in a folder."""
     connection = duckdb.connect()
     try:
-        for table in COLUMNS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
     finally:
         connection.close()
