@@ -2,28 +2,24 @@
 
 A journey runs through the campaigns that a viewer saw, up to their first conversion, and ends as
 converted or lost. Spark reduces all journeys to counts of steps between campaigns. That table has
-a row and a column per campaign whatever the number of exposures, and is solved in closed form.
+a row and a column per campaign whatever the number of exposures, and NumPy inverts it once: 8 MB
+for a thousand campaigns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.time import epoch_micros
-from adloom.models.equations import solve
 from adloom.operators.ordered import with_neighbour
 from adloom.operators.star import Star
-from adloom.session import as_lookup, checkpoint
+from adloom.session import as_lookup, local_rows
 
 
 def removal_effects(star: Star, conversions: DataFrame) -> DataFrame:
-    """Per campaign: the journeys through it, its removal effect and its share of conversions.
-
-    Removing a campaign loses the walks that reach it and would have converted from there. The
-    equations give the chance of converting from each campaign, and the diagonal of their inverse
-    gives one over the number of walks that reach it. So one solution serves every removal.
-    """
+    """Per campaign: the journeys through it, its removal effect and its share of conversions."""
     at = epoch_micros("timestamp").alias("at")
     ends = as_lookup(conversions.groupBy("viewer_id").agg(F.min(at).alias("end")).dropna())
 
@@ -31,22 +27,12 @@ def removal_effects(star: Star, conversions: DataFrame) -> DataFrame:
         return rows.join(ends, "viewer_id", "left").where(F.col("at") <= F.coalesce("end", "at"))
 
     steps = _count_steps(star, on_journey(star.placed_once("campaign_id", at)))
-    converted = steps.agg(F.zeroifnull(F.sum("converted"))).first()[0]
-    chain = solve(_equations(steps)).withColumnRenamed("unknown", "campaign_id")
-    lost = F.col("solution") / F.col("inverse_diagonal")
-    share = F.try_divide(lost, F.sum(lost).over(Window.partitionBy()))
     first_visits = star.placed().groupBy("viewer_id", "campaign_id").agg(F.min(at).alias("at"))
     return (
         star.of_known_viewers(on_journey(first_visits))
         .groupBy("campaign_id")
         .agg(F.count("*").alias("journeys"))
-        .join(chain, "campaign_id")
-        .select(
-            "campaign_id",
-            "journeys",
-            F.zeroifnull(F.try_divide(lost, F.lit(converted))).alias("removal_effect"),
-            F.zeroifnull(share * converted).alias("credited_conversions"),
-        )
+        .join(_solve_chain(steps), "campaign_id")
     )
 
 
@@ -59,21 +45,31 @@ def _count_steps(star: Star, visits: DataFrame) -> DataFrame:
     per_viewer = linked.groupBy("viewer_id", "campaign_id", "next").agg(
         F.count("*").alias("steps"), F.count_if(converts).alias("converted")
     )
-    return checkpoint(
+    return (
         star.of_known_viewers(per_viewer)
         .groupBy("campaign_id", "next")
         .agg(F.sum("steps").alias("steps"), F.sum("converted").alias("converted"))
     )
 
 
-def _equations(steps: DataFrame) -> DataFrame:
-    """A campaign's chance of converting is the mean, over its steps, of where they lead."""
-    own = F.struct(F.col("campaign_id").alias("unknown"), F.col("steps").alias("factor"))
-    onward = F.when(F.col("next").isNull(), F.col("converted")).otherwise(-F.col("steps"))
-    other = F.struct(F.col("next").alias("unknown"), onward.alias("factor"))
-    constant = F.struct(F.lit(None).alias("unknown"), F.lit(0).alias("factor"))
-    return (
-        steps.select("campaign_id", F.inline(F.array(own, other, constant)))
-        .groupBy(F.col("campaign_id").alias("equation"), "unknown")
-        .agg(F.sum("factor").alias("factor"))
+def _solve_chain(steps: DataFrame) -> DataFrame:
+    """A campaign's chance of converting is the mean, over its steps, of where they lead.
+
+    Removing a campaign loses the walks that reach it and would have converted from there. The
+    diagonal of the equations' inverse gives one over the number of those walks, so one solution
+    serves every removal.
+    """
+    counts = steps.toArrow().to_pandas()
+    origin, campaigns = counts["campaign_id"].factorize(sort=True)
+    target = campaigns.get_indexer(counts["next"])
+    onward, n_steps = target >= 0, counts["steps"].to_numpy(float)
+    equations = np.diag(np.bincount(origin, n_steps).astype(float))
+    equations[origin[onward], target[onward]] -= n_steps[onward]
+    inverse, converted = np.linalg.inv(equations), np.bincount(origin, counts["converted"])
+    lost = inverse @ converted / inverse.diagonal()
+    effects, credits = lost / (converted.sum() or 1), lost * converted.sum() / (lost.sum() or 1)
+    return local_rows(
+        steps.sparkSession,
+        zip(campaigns, effects, credits, strict=True),
+        "campaign_id string, removal_effect double, credited_conversions double",
     )

@@ -1,24 +1,18 @@
-"""Audience segments: k-means on the mix of devices on which each viewer sees ads.
-
-The centres start at the four single-device viewers. That makes the result repeatable and gives
-the numbers a meaning, segment 0 leaning to the first device and so on, which a random start
-would not.
-"""
+"""Audience segments: k-means on the mix of devices on which each viewer sees ads."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.session import checkpoint
+from adloom.errors import DataCheckFailed
+from adloom.session import checkpoint, concurrently
 from adloom.sources.columns import DEVICE_TYPES
 
 SHARES = tuple(f"{device}_share" for device in DEVICE_TYPES)
 
-Point = Sequence[float]
-
 
 def device_mix(viewers: DataFrame, exposures: DataFrame) -> DataFrame:
     """Each viewer's share of exposures on each of the usual devices."""
@@ -34,47 +28,34 @@ def device_mix(viewers: DataFrame, exposures: DataFrame) -> DataFrame:
     )
 
 
-def with_segments(mix: DataFrame, tolerance: float = 0.002, max_passes: int = 100) -> DataFrame:
-    """Add each viewer's ``segment``. Passes end when at most ``tolerance`` of viewers move."""
-    mix = checkpoint(mix)
-    centres = [[float(name == own) for name in SHARES] for own in SHARES]
-    segment = F.lit(-1)
-    for _ in range(max_passes):
-        nearest = _nearest(centres)
-        clusters = (
-            mix.groupBy(nearest["segment"].alias("segment"))
-            .agg(
-                F.count("*").alias("viewers"),
-                F.count_if(nearest["segment"] != segment).alias("moved"),
-                F.array(*map(F.avg, SHARES)).alias("mean"),
-            )
-            .collect()
-        )
-        for cluster in clusters:
-            centres[cluster.segment] = cluster.mean
-        empty = set(range(len(centres))) - {cluster.segment for cluster in clusters}
-        outlier = _farthest(mix, [cluster.mean for cluster in clusters]) if empty else None
-        if outlier:
-            centres[min(empty)] = outlier
-        elif sum(c.moved for c in clusters) <= tolerance * sum(c.viewers for c in clusters):
-            return mix.withColumn("segment", nearest["segment"])
-        segment = nearest["segment"]
-    return mix.withColumn("segment", segment)
-
-
-def _nearest(centres: Sequence[Point]) -> Column:
-    def distance(centre: Point) -> Column:
-        gaps = [F.col(name) - value for name, value in zip(SHARES, centre, strict=True)]
-        return sum(gap * gap for gap in gaps).alias("distance")
-
-    options = (F.struct(distance(c), F.lit(i).alias("segment")) for i, c in enumerate(centres))
-    return F.array_min(F.array(*options))
-
-
-def _farthest(mix: DataFrame, centres: Sequence[Point]) -> Point | None:
-    """The viewer worst served by the centres, to start an empty segment; none if all are exact."""
-    if not centres:
-        return None
-    candidate = F.struct(_nearest(centres)["distance"].alias("distance"), *SHARES)
-    distance, *point = mix.agg(F.max(candidate)).first()[0]
-    return point if distance > 1e-20 else None
+def with_segments(
+    mix: DataFrame, segments: int = 4, starts: int = 4, max_passes: int = 200
+) -> DataFrame:
+    """Add each viewer's ``segment``, from the tightest of several seeded runs of MLlib's k-means.
+
+    Viewers with the same mix are one weighted point. A run counts only if it converged and used
+    as many segments as the points allow; without such a run the job fails. Segments are numbered
+    by the device that they lean to, so the numbers mean the same from one run to the next.
+    """
+    mix, features = checkpoint(mix), array_to_vector(F.array(*SHARES))
+    points = checkpoint(mix.groupBy(*SHARES).count().orderBy(*SHARES))
+    wanted = points.limit(segments).count()
+    if wanted < 2:
+        return mix.withColumn("segment", F.lit(0))
+
+    def fit(seed: int) -> KMeansModel:
+        settings = {"initSteps": 5, "maxIter": max_passes, "weightCol": "count", "seed": seed}
+        return KMeans(k=wanted, **settings).fit(points.withColumn("features", features))
+
+    def is_finished(model: KMeansModel) -> bool:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        return model.summary.numIter < max_passes and used == wanted
+
+    finished = list(filter(is_finished, concurrently(mix.sparkSession, fit, range(starts))))
+    if not finished:
+        raise DataCheckFailed(f"k-means found no {wanted} stable segments in {max_passes} passes")
+    best = min(finished, key=lambda model: model.summary.trainingCost)
+    leanings = [(centre.argmax(), *-centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(leanings).index(leaning) for leaning in leanings])
+    labelled = best.transform(mix.withColumn("features", features))
+    return labelled.select(*mix.columns, F.get(numbers, "prediction").alias("segment"))

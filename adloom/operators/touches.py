@@ -32,13 +32,15 @@ _CURRENT, _CONVERSION, _CARRIED = range(3)
 
 _INSTANT = ["viewer_id", "at"]
 _PERIOD = ["viewer_id", "period"]
+_ERA = [*_PERIOD, "era"]
 _BLOCK = ["viewer_id", "block"]
 
 # Exposures are numbered in order and handed to conversions in blocks of at most this size.
 BLOCK_SIZE = 256
 
-# Scores within a period span 2**(2 * lookback / half_life), which has to fit into a double.
-_MAX_HALF_LIVES = 400
+# Scores double with every half-life from the start of an era, which is short enough for them to fit
+# into a double. A touch that is a whole era older than another weighs nothing beside it.
+_ERA_HALF_LIVES = 400
 
 
 def conversion_periods(conversions: DataFrame, lookback: timedelta) -> DataFrame:
@@ -116,10 +118,10 @@ class Touches:
         def earned(amount: str) -> Column:
             rate = F.sum(F.try_divide(amount, "total_score"))
             paid = F.when(_is(_CURRENT), rate.over(_later())).otherwise(rate.over(_earlier()))
-            return score * paid
+            return score * F.zeroifnull(paid)
 
         return (
-            self._timeline(shown, self._converted())
+            self._in_eras(self._timeline(shown, self._converted()), half_life)
             .withColumn("total_score", _sum_of_touches(score))
             .withColumns(
                 {"credited_conversions": earned("conversions"), "credited_value": earned("value")}
@@ -238,8 +240,23 @@ class Touches:
             stack([exposures, converted.withColumn("role", F.lit(_CONVERSION))])
             .withColumn("offset", F.col("at") - self._period)
             .withColumn("period", self._period + F.when(_is(_CARRIED), self._width).otherwise(0))
+            .withColumn("era", F.col("period"))
         )
 
+    def _in_eras(self, timeline: DataFrame, half_life: timedelta | None) -> DataFrame:
+        """Cut periods that span too many half-lives into eras; any other period is one era.
+
+        A conversion joins the era of its last touch, and an exposure its own era and the next.
+        """
+        if half_life is None or micros(half_life) * _ERA_HALF_LIVES >= self._width:
+            return timeline
+        length = half_life * _ERA_HALF_LIVES
+        own = period_start("at", length)
+        of_exposure = F.array(own, own + micros(length))
+        eras = F.when(_is(_CONVERSION), F.array("last_era")).otherwise(of_exposure)
+        last_era = F.greatest(*_over_touches(F.max, own))
+        return timeline.withColumn("last_era", last_era).withColumn("era", F.explode(eras))
+
     def _ranges(
         self, converted: DataFrame, detail: str, half_life: timedelta | None = None
     ) -> tuple[DataFrame, DataFrame]:
@@ -253,13 +270,12 @@ class Touches:
         extent = {
             "first_position": F.least(*_over_touches(F.min, F.col("position"))),
             "touch_count": _sum_of_touches(count),
-            "total_score": _sum_of_touches(count * self._score(half_life)),
         }
         ranges = (
-            self._timeline(shown, converted)
-            .withColumns(extent)
+            self._in_eras(self._timeline(shown, converted).withColumns(extent), half_life)
+            .withColumn("total_score", _sum_of_touches(count * self._score(half_life)))
             .where(_is(_CONVERSION))
-            .select(*converted.columns, "period", *extent)
+            .select(*converted.columns, "era", *extent, "total_score")
         )
         return ranges, numbered.withColumn("block", self._block_of(F.col("position")))
 
@@ -272,12 +288,12 @@ class Touches:
         return F.when(count > 0, F.sequence(self._block_of(first), self._block_of(last)))
 
     def _score(self, half_life: timedelta | None) -> Column:
-        """Decay measured from the period's start; the rest of the age cancels out of a weight."""
+        """Decay measured from the era's start; the rest of the age cancels out of a weight."""
         if half_life is None:
             return F.lit(1.0)
-        if micros(half_life) * _MAX_HALF_LIVES < self._width:
-            raise ValueError(f"the lookback may span at most {_MAX_HALF_LIVES} half-lives")
-        return F.pow(2.0, (F.col("at") - F.col("period")) / micros(half_life))
+        if micros(half_life) <= 0:
+            raise ValueError(f"half-lives must be longer than zero, got {half_life}")
+        return F.pow(2.0, (F.col("at") - F.col("era")) / micros(half_life))
 
 
 def _is(role: int) -> Column:
@@ -285,12 +301,12 @@ def _is(role: int) -> Column:
 
 
 def _earlier() -> WindowSpec:
-    return Window.partitionBy(*_PERIOD).orderBy("offset", "role").rowsBetween(*SO_FAR)
+    return Window.partitionBy(*_ERA).orderBy("offset", "role").rowsBetween(*SO_FAR)
 
 
 def _later() -> WindowSpec:
     # Sorted backwards, because Spark recomputes a frame that is open at its end for every row.
-    backwards = Window.partitionBy(*_PERIOD).orderBy(F.desc("offset"), F.desc("role"))
+    backwards = Window.partitionBy(*_ERA).orderBy(F.desc("offset"), F.desc("role"))
     return backwards.rowsBetween(*SO_FAR)
 
 

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adloom.errors import DataCheckFailed
 from adloom.functions.time import instant
-from adloom.models import ages, equations, markov, propensity, segments, shapley
+from adloom.models import ages, markov, propensity, segments, shapley
 from adloom.plans import common_sql, learning
 from adloom.session import local_rows
 from adloom.sources.columns import AD_FORMATS, DEVICE_TYPES
@@ -96,19 +97,6 @@ def test_without_conversions_no_campaign_has_an_effect(spark):
     assert_rows(effects, [("C1", 1, 0.0, 0.0), ("C2", 1, 0.0, 0.0)])
 
 
-@pytest.mark.parametrize("max_cells", [1000, 50], ids=["in memory", "on executors"])
-def test_equations_are_solved_alike_at_any_size(spark, max_cells):
-    rng, size = np.random.default_rng(2), 11
-    a = 50 * np.eye(size) - rng.integers(0, 5, (size, size)) * (rng.random((size, size)) < 0.4)
-    b = rng.integers(0, 3, size).astype(float)
-    terms = [(f"x{i}", f"x{j}", a[i, j]) for i, j in zip(*np.nonzero(a), strict=True)]
-    terms += [(f"x{i}", None, b[i]) for i in range(size)]
-    table = local_rows(spark, terms, "equation string, unknown string, factor double")
-    inverse = np.linalg.inv(a)
-    expected = [(f"x{i}", inverse[i] @ b, inverse[i, i]) for i in range(size)]
-    assert_rows(equations.solve(table, max_cells), expected)
-
-
 def test_format_effects_equal_newtons_method(spark, folder):
     facts, conversions = facts_and_conversions(folder, timed=True)
     converted = {(row["viewer_id"], row["timestamp"].toordinal()) for row in conversions}
@@ -197,6 +185,12 @@ def test_every_segment_is_used_that_distinct_viewers_can_fill(spark, mobile, use
     assert len(found) == len({segment for _, segment in found}) == used
 
 
+def test_segments_that_have_not_converged_are_refused(spark, small_dir):
+    mix = segments.device_mix(*map(InputFolder(spark, small_dir).table, ("viewers", "exposures")))
+    with pytest.raises(DataCheckFailed, match="stable segments"):
+        segments.with_segments(mix, max_passes=1)
+
+
 @pytest.mark.parametrize(
     "job", [learning.conversion_propensity, learning.viewer_age_estimate, learning.viewer_segments]
 )

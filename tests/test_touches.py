@@ -3,12 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 
 from adloom.errors import DataCheckFailed
-from adloom.functions.time import DAY, HOUR, SECOND, WEEK
+from adloom.functions.time import DAY, HOUR, MICROSECOND, SECOND, WEEK
 from adloom.operators import attribution
 from adloom.operators.touches import Touches
 from adloom.sources.columns import ATTRIBUTION_MODELS
@@ -17,6 +17,7 @@ from tests.tables import frame
 
 ADS = {"A1": ("C1", "banner"), "A2": ("C1", "pre-roll"), "A3": ("C2", None), "A4": (None, "banner")}
 HALF_LIFE = 9 * HOUR
+SHORT_HALF_LIVES = (HOUR, MICROSECOND)
 
 
 class Case:
@@ -58,40 +59,46 @@ class Case:
         }
 
 
-def weights(model, touches):
+def weights(model, touches, half_life=HALF_LIFE):
     scores = {
         "first_touch": [touch is touches[0] for touch in touches],
         "last_touch": [touch is touches[-1] for touch in touches],
         "linear": [1 for _ in touches],
-        "time_decay": [2 ** -(age / HALF_LIFE) for *_, age in touches],
+        "time_decay": [2 ** ((touches[-1][3] - age) / half_life) for *_, age in touches],
     }[model]
     return [score / sum(scores) for score in scores]
 
 
-@pytest.fixture(scope="module", params=[WEEK, 5 * HOUR], ids=["week", "five hours"])
+@pytest.fixture(scope="module", params=[WEEK, 5 * HOUR, 30 * DAY], ids=str)
 def case(request, spark):
     return Case(spark, request.param)
 
 
-def test_pairs(case):
+@pytest.mark.parametrize("half_life", [HALF_LIFE, *SHORT_HALF_LIVES], ids=str)
+def test_pairs(case, half_life):
     expected = [
         (conversion, exposure, viewer, campaign, age // SECOND, n + 1, len(touches), shares[n])
         for (conversion, viewer, _), touches in case.expected.items()
-        for shares in [weights("time_decay", touches)]
+        for shares in [weights("time_decay", touches, half_life)]
         for n, (exposure, campaign, _, age) in enumerate(touches)
     ]
     assert len(expected) > 300
-    assert_rows(case.touches.pairs(HALF_LIFE), expected)
+    assert_rows(case.touches.pairs(half_life), expected)
 
 
-@pytest.mark.parametrize("model", ATTRIBUTION_MODELS)
-def test_credit(case, model):
+@pytest.mark.parametrize(
+    ("model", "half_life"),
+    [*product(ATTRIBUTION_MODELS, [HALF_LIFE]), *product(["time_decay"], SHORT_HALF_LIVES)],
+    ids=str,
+)
+def test_credit(case, model, half_life):
     counts, values = Counter(), Counter()
     for (_, _, value), touches in case.expected.items():
-        for (_, campaign, *_), weight in zip(touches, weights(model, touches), strict=True):
+        shares = weights(model, touches, half_life)
+        for (_, campaign, *_), weight in zip(touches, shares, strict=True):
             counts[campaign] += weight
             values[campaign] += weight * value
-    found = attribution.campaign_credit(case.touches, model, HALF_LIFE)
+    found = attribution.campaign_credit(case.touches, model, half_life)
     assert_rows(found, [(campaign, counts[campaign], values[campaign]) for campaign in counts])
 
 
