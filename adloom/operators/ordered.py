@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.time import DAY, HOUR, period_start
+from adloom.functions.time import DAY, period_start
 from adloom.operators.joins import stack
 from adloom.session import checkpoint
 
@@ -57,28 +57,14 @@ def with_neighbour(
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the key's previous row, or of the following one.
 
-    The result equals ``lag`` (or ``lead``) over the key ordered by ``at`` and ``ties``. Rows
-    find their neighbour inside their hour; only the first row of each hour meets the rest of
-    its key, carrying the hour's last value for the next hour to pick up.
+    The result equals ``lag`` (or ``lead``) over the key ordered by ``at`` and ``ties``. Rows are
+    numbered across the whole table and meet their neighbour by number, so even a key with all its
+    rows at one instant is spread over every task.
     """
-    order = [F.desc(column) if following else F.asc(column) for column in ("at", *ties)]
-    in_slot = Window.partitionBy(key, "slot").orderBy(*order)
-    opens = F.col("opens_slot")
-    across = Window.partitionBy(key, opens, F.when(~opens, F.col("slot"))).orderBy(order[0])
-    return (
-        rows.withColumn("slot", period_start("at", HOUR))
-        # Spark would otherwise be content with rows that a join left partitioned by key alone.
-        .repartition(key, "slot")
-        .withColumns(
-            {
-                name: F.lag(value).over(in_slot),
-                "opens_slot": F.row_number().over(in_slot) == 1,
-                "closing": F.last(value).over(in_slot.rowsBetween(*WHOLE)),
-            }
-        )
-        .withColumn(name, F.when(opens, F.lag("closing").over(across)).otherwise(F.col(name)))
-        .drop("slot", "opens_slot", "closing")
-    )
+    numbered = with_position(rows, [key, "at", *ties])
+    offered_to = (F.col("position") + (-1 if following else 1)).alias("position")
+    neighbours = numbered.select(key, offered_to, value).toDF(key, "position", name)
+    return numbered.join(neighbours, [key, "position"], "left").select(*rows.columns, name)
 
 
 def count_by_state(events: DataFrame, states: DataFrame, key: str, by: Sequence[str]) -> DataFrame:

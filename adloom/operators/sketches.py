@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.time import month_start
-from adloom.operators.ordered import WHOLE
 from adloom.operators.star import Star
-from adloom.session import as_lookup
 
 # 2**14 registers: 8 kB a summary, and a standard error of 0.8%.
 _REACH_PRECISION = 14
@@ -58,31 +58,31 @@ def audience_summaries(star: Star) -> DataFrame:
     return star.facts().groupBy("campaign_id").agg(sketch.alias("viewers"))
 
 
-def estimated_overlap(summaries: DataFrame) -> DataFrame:
+def estimated_overlap(summaries: DataFrame, block_size: int = 64) -> DataFrame:
     """The combined and common audience of every pair of campaigns, from their summaries.
 
-    The report has a row for every pair. The pairs are laid out as two small numbers each and
-    spread over the cluster before any sketch is attached to them.
+    The report has a row for every pair. Campaigns are dealt into blocks, and a task takes two
+    blocks, so a sketch is shuffled once per block rather than once per partner.
     """
-    by_name = Window.orderBy("campaign_id")
-    numbers = summaries.select(
-        "campaign_id",
-        F.row_number().over(by_name).alias("number"),
-        F.count("*").over(by_name.rowsBetween(*WHOLE)).cast("int").alias("last"),
-    )
-    later = F.explode(F.sequence(F.col("number") + 1, "last")).alias("number")
-    pairs = (
-        numbers.where(F.col("number") < F.col("last"))
-        .select(F.col("campaign_id").alias("campaign_a"), later)
-        .join(numbers.select("number", F.col("campaign_id").alias("campaign_b")), "number")
-        .repartition(summaries.sparkSession.sparkContext.defaultParallelism)
-    )
-    sketches = as_lookup(summaries.select("campaign_id", "viewers"))
+    cores = summaries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(summaries.count() / block_size), math.isqrt(2 * cores))
+    own, every = F.pmod(F.hash("campaign_id"), F.lit(blocks)), F.explode(F.lit(list(range(blocks))))
+
+    def side(name: str, other: str) -> DataFrame:
+        offered = summaries.select(
+            F.col("campaign_id").alias(f"campaign_{name}"),
+            F.col("viewers").alias(name),
+            own.alias(f"block_{name}"),
+            every.alias(f"block_{other}"),
+        )
+        return offered.repartition(blocks**2, "block_a", "block_b").hint("merge")
+
     union = F.theta_sketch_estimate(F.theta_union("a", "b", _AUDIENCE_PRECISION))
     common = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        pairs.join(sketches.toDF("campaign_a", "a"), "campaign_a")
-        .join(sketches.toDF("campaign_b", "b"), "campaign_b")
+        side("a", "b")
+        .join(side("b", "a"), ["block_a", "block_b"])
+        .where(F.col("campaign_a") < F.col("campaign_b"))
         .withColumn("approx_union", union)
         .withColumn("approx_common", F.least(common, "approx_union"))
         .select("campaign_a", "campaign_b", "approx_union", "approx_common")

@@ -103,14 +103,12 @@ def test_the_claims_audit_splits_an_exposure_that_is_claimed_over_and_over(skewe
     assert "exposure_id" in split_joins(audit)
 
 
-def test_a_busy_viewer_sends_only_a_row_an_hour_to_one_task_even_after_a_join(skewed):
-    rows = skewed["exposures"].join(skewed["viewers"], "viewer_id")
-    timed = rows.withColumn("at", F.unix_micros(F.col("timestamp").cast("timestamp")))
-    linked = with_neighbour(timed, "previous", "ad_id", "viewer_id", ["exposure_id"])
+def test_a_third_of_the_rows_on_one_viewer_and_instant_find_neighbours_in_all_tasks(skewed):
+    rows = skewed["exposures"].join(skewed["viewers"], "viewer_id").withColumn("at", F.lit(0))
+    linked = with_neighbour(rows, "previous", "ad_id", "viewer_id", ["exposure_id"])
     placed = linked.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     busy = placed[placed["viewer_id"] == "VIEW00001"]
-    hours = busy["timestamp"].dt.floor("h").nunique()
-    assert busy["task"].value_counts().max() - hours < 0.15 * (len(busy) - hours)
+    assert busy["task"].value_counts().max() < 0.1 * len(busy)
 
 
 def test_overlaps_are_exact_when_campaigns_outnumber_the_matrix(spark, odd_dir):
