@@ -8,30 +8,43 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
+from pyspark.sql import DataFrame, SparkSession
+
 from adloom.plans import JOBS
-from adloom.session import build_session
+from adloom.session import build_session, local_rows
+from adloom.sources.catalog import Schema
+from adloom.sources.loading import SCHEMA_PREFIX
+
+
+def retired_folders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the folders of earlier runs that a schema:NAME no longer uses, for you to delete."""
+    schema = Schema(spark, input_dir.removeprefix(SCHEMA_PREFIX))
+    return local_rows(spark, [(folder,) for folder in schema.retired()], "folder string")
+
+
+COMMANDS = JOBS | {"retired_folders": retired_folders}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one job, and print its result or write it to a new Parquet folder."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("adloom").setLevel(logging.INFO)
     spark = build_session(f"adloom {name}", options.pop("master"), dict(options.pop("conf")))
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if output:
         result.write.parquet(output)
     else:
-        result.show(show, truncate=60)
+        result.show(show, truncate=200)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("input_dir", help="folder with a <table>.parquet per table, or schema:NAME")
@@ -42,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("adloom", description="Campaign analytics and sharing jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=text)
@@ -69,7 +82,7 @@ def _reading_of(hint: type) -> dict:
     if hint is bool:
         return {"action": argparse.BooleanOptionalAction}
     if get_origin(hint) is tuple:
-        return {"nargs": "+", "type": get_args(hint)[0]}
+        return {"nargs": "+", **_reading_of(get_args(hint)[0])}
     return {"type": _moment if hint is datetime else hint}
 
 

@@ -13,5 +13,9 @@ class VersionUnavailable(LookupError):
     """The requested version of a table has expired or was never published."""
 
 
+class HistoryWouldBeLost(ValueError):
+    """A job tried to replace a table whose earlier versions can still be read."""
+
+
 class AccessDenied(PermissionError):
     """A recipient asked for something that is not shared with it."""

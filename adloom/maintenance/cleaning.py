@@ -1,4 +1,4 @@
-"""Taking rows out of circulation: faulty exposures, and everything about departed viewers."""
+"""Taking faulty exposures out of circulation."""
 
 from __future__ import annotations
 
@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.errors import DataCheckFailed
-from adloom.operators.profiles import TABLES_WITH_VIEWER_IDS, without_viewers
 from adloom.operators.quality import exposure_faults
 from adloom.operators.star import Star
-from adloom.session import as_lookup, concurrently
+from adloom.session import concurrently
 from adloom.sources.catalog import Schema
 
 ACCEPTED_TABLE = "exposures_accepted"
 QUARANTINE_TABLE = "exposures_quarantine"
-ERASED_TABLES = (*TABLES_WITH_VIEWER_IDS, "attributions")
 
 
 def quarantine_faulty(schema: Schema, star: Star) -> DataFrame:
@@ -29,24 +27,3 @@ def quarantine_faulty(schema: Schema, star: Star) -> DataFrame:
     if sum(saved) != given:
         raise DataCheckFailed(f"{given} exposures were split into {saved[0]} and {saved[1]}")
     return schema.table(QUARANTINE_TABLE)
-
-
-def erase_viewers(schema: Schema, erased: DataFrame) -> None:
-    """Save the four tables without the viewers in ``erased``, and check that none is left.
-
-    Attributions go first: they are found through the exposures and conversions to be removed,
-    so a run that stops halfway can still find them the next time.
-    """
-    erased = as_lookup(erased.select("viewer_id"))
-    kept = without_viewers({name: schema.table(name) for name in ERASED_TABLES}, erased)
-
-    def require_none_left(rows: DataFrame) -> None:
-        if left := rows.join(erased, "viewer_id", "left_semi").count():
-            raise DataCheckFailed(f"{left} rows of erased viewers are left")
-
-    schema.save("attributions", kept["attributions"])
-    concurrently(
-        schema.spark,
-        lambda name: schema.save(name, kept[name], check=require_none_left),
-        TABLES_WITH_VIEWER_IDS,
-    )

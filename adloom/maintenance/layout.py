@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.time import epoch_micros, month_start
-from adloom.operators.kpis import KPI_TABLE, campaign_kpis
+from adloom.functions.time import month_start
+from adloom.operators.kpis import KPI_TABLE, campaign_kpis, kpis_of_facts
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
-from adloom.sources.batches import append_through
+from adloom.sources.batches import tally
 from adloom.sources.catalog import Schema
+from adloom.sources.scratch import stored
 
 KPI_PARTITIONS = ("campaign_id",)
 
@@ -19,9 +21,10 @@ KPI_PARTITIONS = ("campaign_id",)
 def build_facts(schema: Schema, partitioned: bool = False) -> DataFrame:
     """Save the fact table from the schema's tables, if ``partitioned`` by campaign and year."""
     star = Star.of(schema)
-    if partitioned:
-        return schema.save(FACT_TABLE, star.facts(exposure_year()), FACT_PARTITIONS)
-    return schema.save(FACT_TABLE, star.facts())
+    rows = star.facts(exposure_year()) if partitioned else star.facts()
+    nothing_taken_in = {"months": {}, "progress": [], "profile_progress": []}
+    partition_by = FACT_PARTITIONS if partitioned else ()
+    return schema.save(FACT_TABLE, rows, partition_by, notes=nothing_taken_in)
 
 
 def build_kpis(schema: Schema, partitioned: bool = False) -> DataFrame:
@@ -41,28 +44,80 @@ def partition_kpis(schema: Schema, table: str = KPI_TABLE) -> DataFrame:
     return schema.save(table, schema.table(table), KPI_PARTITIONS)
 
 
+def shareable_facts(schema: Schema) -> DataFrame:
+    """The partitioned fact table as it is saved, however it is fed; built only if it is missing."""
+    if not schema.exists(FACT_TABLE):
+        return build_facts(schema, partitioned=True)
+    table = schema.definition(FACT_TABLE)
+    if table.is_saved and not table.storage.partition_by and not table.has_history:
+        return partition_facts(schema)
+    return schema.table(FACT_TABLE)
+
+
+def shareable_kpis(schema: Schema) -> DataFrame:
+    """The partitioned KPI table, brought in line with the facts unless it keeps its own history."""
+    if schema.definition(KPI_TABLE).has_history:
+        return schema.table(KPI_TABLE)
+    if not schema.exists(FACT_TABLE):
+        return build_kpis(schema, partitioned=True)
+    return schema.save(KPI_TABLE, kpis_of_facts(schema.table(FACT_TABLE)), KPI_PARTITIONS)
+
+
 class MonthlyLoader:
     """Fills the partitioned fact table with one batch per calendar month of arrival.
 
     A late row goes into the partition of its own year, and earlier files are left in place. The
-    table records the last arrival that it holds, so a month loaded before its end is topped up.
+    table records a tally of the exposures behind each finished month. If the input's tally differs
+    later, because the month went on or a file landed late, the missing rows are appended.
+
+    The exposures are joined once for all pending months, however many there are.
     """
 
     def __init__(self, schema: Schema, star: Star):
         self.schema = schema
         self.star = star
+        if schema.exists(FACT_TABLE) and not self._loaded() and not self._is_blank():
+            raise ValueError(f"{FACT_TABLE} was filled in another way, and may hold these rows")
         schema.declare(FACT_TABLE, self._facts(star.exposures.limit(0)), FACT_PARTITIONS)
-        by_month = star.exposures.groupBy(month_start("received_at"))
-        self._last_arrivals = dict(by_month.agg(epoch_micros(F.max("received_at"))).collect())
+        by_month = star.exposures.groupBy(month_start("received_at")).agg(*tally("exposure_id"))
+        self._offered = {month: list(map(int, sums)) for month, *sums in by_month.collect()}
 
     def months(self) -> list[date]:
         """The first day of every month in which exposures were received, oldest first."""
-        return sorted(self._last_arrivals)
+        return sorted(self._offered)
 
     def append(self, month: date) -> bool:
-        """Append what was received up to the end of ``month``; false if it was loaded before."""
-        exposures, cut = self.star.exposures, self._last_arrivals[month]
-        return append_through(self.schema, FACT_TABLE, exposures, "received_at", cut, self._facts)
+        """Append what was received in ``month``; false if the table has had all of it."""
+        loaded = self._loaded()
+        if loaded.get(str(month)) == self._offered[month]:
+            return False
+        in_month = F.col("batch_month") == month
+        rows = self._pending_facts.where(in_month)
+        if str(month) in loaded:
+            saved = self.schema.table(FACT_TABLE).where(in_month)
+            missing = rows.select("exposure_id").exceptAll(saved.select("exposure_id"))
+            rows = rows.distinct().join(missing, "exposure_id")
+        version = (self.schema.definition(FACT_TABLE).version or 0) + 1
+        notes = {"months": loaded | {str(month): self._offered[month]}}
+        return self.schema.append(FACT_TABLE, rows, version, notes=notes)
+
+    def append_all(self) -> int:
+        """Offer every month, oldest first, and return how many were appended."""
+        return sum(map(self.append, self.months()))
+
+    @cached_property
+    def _pending_facts(self) -> DataFrame:
+        loaded = self._loaded()
+        pending = [m for m, offered in self._offered.items() if loaded.get(str(m)) != offered]
+        exposures = self.star.exposures.where(month_start("received_at").isin(pending))
+        return stored(self._facts(exposures), "batch_month")
+
+    def _loaded(self) -> dict[str, list[int]]:
+        return self.schema.definition(FACT_TABLE).notes.get("months", {})
+
+    def _is_blank(self) -> bool:
+        table = self.schema.definition(FACT_TABLE)
+        return table.is_saved and not table.commits
 
     def _facts(self, exposures: DataFrame) -> DataFrame:
         batch_month = month_start("received_at").alias("batch_month")

@@ -1,28 +1,33 @@
 """The run from input files to published tables, resumable at any point.
 
-Each release is built in a schema of its own, where a table exists only once it is complete.
-One row in the ``releases`` table then publishes all of its tables at the same moment.
+A release is built under internal names, which are never listed or shared, and where a table exists
+only once it is complete. One row in a list of releases then decides that it is published, and
+its tables take over the public names without being copied. Shares name those, so they serve each
+new release unchanged. A run that stops during the takeover is completed by the next.
 """
 
 from __future__ import annotations
 
-from adloom.errors import VersionUnavailable
-from adloom.maintenance.layout import KPI_PARTITIONS, build_facts
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from adloom.maintenance.layout import KPI_PARTITIONS
 from adloom.operators.kpis import KPI_TABLE, kpis_of_facts
-from adloom.operators.star import FACT_TABLE
-from adloom.session import local_rows
-from adloom.sources.catalog import Schema
+from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
+from adloom.session import concurrently, local_rows
+from adloom.sources.catalog import INTERNAL, Schema
 from adloom.sources.columns import AD_TABLES
-from adloom.sources.files import TableSource
-from adloom.sources.loading import load_tables
+from adloom.sources.files import InputFolder, TableSource
 
 STEPS = ("load", "facts", "kpis", "publish")
-_RELEASES = "releases"
-_RELEASE_COLUMNS = "version bigint, schema string"
+RELEASED_TABLES = (*AD_TABLES, FACT_TABLE, KPI_TABLE)
+
+_RELEASES = f"schema{INTERNAL}releases"
 
 
 class Releases:
-    """The numbered releases of one schema."""
+    """The numbered releases of one schema. A published table has its release's number."""
 
     def __init__(self, schema: Schema):
         self.schema = schema
@@ -31,29 +36,59 @@ class Releases:
         """The highest published version, if any."""
         return self.schema.definition(_RELEASES).version
 
-    def published(self, version: int | None = None) -> Schema:
-        """The tables of a published release, by default the newest."""
-        versions = [commit.version for commit in self.schema.definition(_RELEASES).commits]
-        if version is None and versions:
-            version = versions[-1]
-        if version not in versions:
-            raise VersionUnavailable(f"{self.schema.name} has published only versions {versions}")
-        return self._tables_of(version)
+    def visible(self) -> dict[str, int | None]:
+        """The version that readers get under each public name."""
+        return {name: self.schema.definition(name).version for name in self.schema.names()}
+
+    def is_taking_over(self) -> bool:
+        """Whether a run stopped after deciding on a release, before all names were switched."""
+        return any(map(_Draft(self.schema, self.newest() or 0).has, RELEASED_TABLES))
 
     def run(self, inputs: TableSource, stop_after: str = STEPS[-1]) -> None:
         """Build and publish the next release, keeping whatever a stopped run finished of it."""
-        steps = STEPS[: STEPS.index(stop_after) + 1]
-        version = (self.newest() or 0) + 1
-        draft = self._tables_of(version)
-        load_tables(inputs, draft, [name for name in AD_TABLES if not draft.exists(name)])
-        if "facts" in steps and not draft.exists(FACT_TABLE):
-            build_facts(draft, partitioned=True)
-        if "kpis" in steps and not draft.exists(KPI_TABLE):
-            draft.save(KPI_TABLE, kpis_of_facts(draft.table(FACT_TABLE)), KPI_PARTITIONS)
+        spark, steps = self.schema.spark, STEPS[: STEPS.index(stop_after) + 1]
+        published = _Draft(self.schema, self.newest() or 0)
+        if self.is_taking_over():
+            published.take_over()
+            return
+        for name in RELEASED_TABLES:
+            self.schema.replaceable(name)
+        draft = _Draft(self.schema, published.version + 1)
+        missing = [name for name in AD_TABLES if not draft.has(name)]
+        if isinstance(inputs, InputFolder):
+            concurrently(spark, inputs.verify, missing)
+        concurrently(spark, lambda name: draft.save(name, inputs.table(name)), missing)
+        if "facts" in steps and not draft.has(FACT_TABLE):
+            draft.save(FACT_TABLE, Star.of(draft).facts(exposure_year()), *FACT_PARTITIONS)
+        if "kpis" in steps and not draft.has(KPI_TABLE):
+            draft.save(KPI_TABLE, kpis_of_facts(draft.table(FACT_TABLE)), *KPI_PARTITIONS)
         if "publish" in steps:
-            entry = local_rows(draft.spark, [(version, draft.name)], _RELEASE_COLUMNS)
-            self.schema.append(_RELEASES, entry, version)
+            entry = local_rows(spark, [(draft.version,)], "version bigint")
+            self.schema.append(_RELEASES, entry, draft.version)
+            draft.take_over()
+
+
+@dataclass(frozen=True)
+class _Draft:
+    """The tables of one release, for as long as they have internal names."""
+
+    schema: Schema
+    version: int
+
+    def has(self, name: str) -> bool:
+        return self.schema.exists(self._internal(name))
+
+    def table(self, name: str) -> DataFrame:
+        return self.schema.table(self._internal(name))
+
+    def save(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        self.schema.save(self._internal(name), rows, partition_by, version=self.version)
+
+    def take_over(self) -> None:
+        def publish(name: str) -> None:
+            self.schema.rename(self._internal(name), name)
+
+        concurrently(self.schema.spark, publish, RELEASED_TABLES)
 
-    def _tables_of(self, version: int) -> Schema:
-        home = self.schema
-        return Schema(home.spark, f"{home.name}_v{version}", f"{home.location}/release-{version}")
+    def _internal(self, name: str) -> str:
+        return f"{name}{INTERNAL}release{self.version}"

@@ -35,10 +35,10 @@ def join_salted(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = [] if is_auto_broadcast(lookup) else _hot_hashes(skewed_like or rows, keys)
+    hot = [] if is_auto_broadcast(lookup) else hot_hashes(skewed_like or rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot = _hash_of(keys).isin(hot)
+    is_hot = key_hash(keys).isin(hot)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -76,13 +76,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``key_hash`` of the keys that a sample of the rows shows to be hot, hottest first."""
     sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0)
-    counts = sample.groupBy(_hash_of(keys).alias("hash")).count()
+    counts = sample.groupBy(key_hash(keys).alias("hash")).count()
     hottest = counts.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count"))
     return [row.hash for row in hottest.take(_SALTED_KEYS)]
 
 
-def _hash_of(keys: Sequence[str]) -> Column:
-    # As text, so that an int on one side of the join hashes like a bigint on the other.
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of the keys as text, so that an int on one side matches a bigint on the other."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -90,3 +90,4 @@ versions AS (
 fact_versions AS (SELECT version, {_FACT_COLUMNS} FROM versions {STAR_JOINS})"""
 
 NEWEST_VERSION = "9223372036854775807"
+PUBLISHED_VERSIONS = "SELECT 0::BIGINT AS version UNION SELECT commit_version FROM exposure_changes"

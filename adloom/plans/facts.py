@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from adloom.errors import DataCheckFailed
 from adloom.maintenance import layout
+from adloom.maintenance.compaction import compact, data_files
 from adloom.maintenance.releases import Releases
+from adloom.operators.joins import join_null_safe
 from adloom.operators.kpis import KPI_TABLE, TOTALS
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, STAR_TABLES, Star
+from adloom.session import checkpoint
 from adloom.sources.catalog import Schema
+from adloom.sources.definitions import BATCH
 from adloom.sources.loading import open_inputs, schema_with_inputs
 
 
@@ -44,15 +48,12 @@ def raw_late_arrival_append(
 ) -> DataFrame:
     """Append exposures to the fact table month by month as received, and count the late ones.
 
-    The last month is offered a second time, as a retry would, and must be turned down.
+    Every month is offered a second time, as a retry would, and must be turned down.
     """
     schema, star = Schema.open(spark, schema_name), Star.of(open_inputs(spark, input_dir))
     loader = layout.MonthlyLoader(schema, star)
-    months = loader.months()
-    for month in months:
-        loader.append(month)
-    if months and loader.append(months[-1]):
-        raise DataCheckFailed(f"the batch of {months[-1]} was appended twice")
+    loader.append_all()
+    _require_nothing_pending(loader)
     late = F.col("exposure_timestamp").cast("date") < F.col("batch_month")
     return (
         schema.table(FACT_TABLE)
@@ -65,6 +66,41 @@ def raw_late_arrival_append(
     )
 
 
+def campaign_raw_compaction(
+    spark: SparkSession, input_dir: str, *, schema_name: str | None = None, target_mib: float = 128
+) -> DataFrame:
+    """Merge the small files that appends left in the fact table, and describe its partitions.
+
+    A table that is fed month by month, or is missing, first takes the pending months. These are
+    offered again after the merge and must be turned down. A table fed otherwise is only merged.
+    """
+    schema, star = Schema.open(spark, schema_name), Star.of(open_inputs(spark, input_dir))
+    by_month = not schema.exists(FACT_TABLE) or "batch_month" in schema.table(FACT_TABLE).columns
+    if by_month:
+        loader = layout.MonthlyLoader(schema, star)
+        loader.append_all()
+    files = data_files(schema, FACT_TABLE).groupBy(*FACT_PARTITIONS)
+    before = checkpoint(files.agg(F.count("*").alias("files_before")))
+    compact(schema, FACT_TABLE, int(target_mib * 2**20))
+    if by_month:
+        _require_nothing_pending(loader)
+    after = (
+        schema.files(FACT_TABLE, BATCH, "_metadata.file_path")
+        .groupBy(*FACT_PARTITIONS)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("exposure_id").alias("distinct_exposures"),
+            F.count_distinct("batch_month" if by_month else BATCH).alias("batches"),
+            F.zeroifnull(F.sum(F.length("content"))).alias("content_chars"),
+            F.max("exposure_timestamp").alias("last_exposure"),
+            F.count_distinct("file_path").alias("files_after"),
+        )
+    )
+    measures = after.drop("files_after").columns
+    joined = join_null_safe(after, before, FACT_PARTITIONS)
+    return joined.select(*measures, "files_before", "files_after")
+
+
 def load_to_share_restart(
     spark: SparkSession,
     input_dir: str,
@@ -79,16 +115,20 @@ def load_to_share_restart(
     """
     inputs, schema = open_inputs(spark, input_dir), Schema.open(spark, schema_name)
     releases = Releases(schema)
-    if rehearse_restart:
-        visible = releases.newest()
+    if rehearse_restart and not releases.is_taking_over():
+        visible = releases.visible()
         releases.run(inputs, stop_after="facts")
-        if releases.newest() != visible:
+        if releases.visible() != visible:
             raise DataCheckFailed("readers can see a release that was not finished")
     releases.run(inputs)
-    published = releases.published()
-    facts = published.table(FACT_TABLE)
+    facts = schema.table(FACT_TABLE)
     raw_rows = facts.groupBy("campaign_id").agg(F.count("*").alias("raw_rows"))
     version = F.lit(releases.newest()).cast("bigint").alias("published_version")
-    return raw_rows.join(published.table(KPI_TABLE), "campaign_id", "full").select(
+    return raw_rows.join(schema.table(KPI_TABLE), "campaign_id", "full").select(
         "campaign_id", version, "raw_rows", *TOTALS
     )
+
+
+def _require_nothing_pending(loader: layout.MonthlyLoader) -> None:
+    if repeated := loader.append_all():
+        raise DataCheckFailed(f"{repeated} monthly batches were appended twice")

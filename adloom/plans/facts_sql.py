@@ -24,3 +24,14 @@ WITH {common.FACTS}
 SELECT campaign_id, 1::BIGINT AS published_version, count(*) AS raw_rows, {common.KPI_TOTALS}
 FROM facts GROUP BY campaign_id
 """
+
+# What compaction reports apart from its counts of files, which depend on how tasks were laid out.
+MONTHLY_PARTITIONS = f"""
+WITH {common.FACTS}
+SELECT campaign_id, exposure_year, count(*) AS row_count,
+       count(DISTINCT exposure_id) AS distinct_exposures,
+       count(DISTINCT date_trunc('month', received_at)) AS batches,
+       coalesce(sum(length(content)), 0)::BIGINT AS content_chars,
+       max(exposure_timestamp) AS last_exposure
+FROM facts GROUP BY 1, 2
+"""

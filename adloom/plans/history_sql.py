@@ -2,8 +2,6 @@
 
 from adloom.plans import common_sql as common
 
-_PUBLISHED = "SELECT 0::BIGINT AS version UNION SELECT commit_version FROM exposure_changes"
-
 _AROUND_COMMITS = """
 commits AS (SELECT DISTINCT commit_version FROM exposure_changes),
 wanted AS (
@@ -112,12 +110,12 @@ FROM logged LEFT JOIN steps USING (commit_version) GROUP BY 1, 2, 3, 4
 """
 
 KPIS_INCREMENTAL_REFRESH = f"""
-WITH wanted AS ({_PUBLISHED}), {common.VERSIONS}
+WITH wanted AS ({common.PUBLISHED_VERSIONS}), {common.VERSIONS}
 SELECT version AS commit_version, campaign_id, {common.KPI_TOTALS} FROM fact_versions GROUP BY 1, 2
 """
 
 HISTORY_EXPIRY = f"""
-WITH published AS ({_PUBLISHED}),
+WITH published AS ({common.PUBLISHED_VERSIONS}),
 wanted AS (SELECT version FROM published ORDER BY version DESC LIMIT 3), {common.VERSIONS},
 kept AS (
     SELECT version, count(exposure_id) AS row_count, count(DISTINCT viewer_id) AS viewers

@@ -1,4 +1,8 @@
-"""Jobs that serve and audit all recipients at once, from the tables of objects and grants."""
+"""Jobs that serve and audit all recipients at once.
+
+Objects and grants come from the input's tables of those names. For a ``schema:NAME`` without such
+tables, they are the ones that the sharing jobs recorded there.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.maintenance.layout import build_facts
+from adloom.maintenance.layout import shareable_facts
 from adloom.operators.corrections import Corrections, partition_growth
 from adloom.operators.joins import stack
 from adloom.operators.star import STAR_TABLES, Star, exposure_year
 from adloom.session import broadcast_if_small, concurrently
 from adloom.sharing import audits, serving
-from adloom.sharing.entitlements import SENSITIVE_COLUMNS, Permissions, blank_withheld
+from adloom.sharing.entitlements import SENSITIVE_COLUMNS, blank_withheld
+from adloom.sharing.registry import permissions_in
 from adloom.sources.catalog import Schema
 from adloom.sources.files import TableSource
 from adloom.sources.loading import open_inputs, schema_with_inputs
@@ -32,7 +37,7 @@ def recipient_column_permissions(spark: SparkSession, input_dir: str) -> DataFra
     once = star.placed_once("campaign_id", exposure_year())
     profiled = star.of_known_viewers(once, "age", "gender", "location")
     facts = profiled.join(broadcast_if_small(star.campaigns), "campaign_id")
-    entitled = Permissions.of(inputs).entitled_rows(facts, star.partitions())
+    entitled = permissions_in(inputs).entitled_rows(facts, star.partitions())
     rows = blank_withheld(entitled, SENSITIVE_COLUMNS)
     return rows.select("recipient_name", "exposure_id", "campaign_id", *SENSITIVE_COLUMNS)
 
@@ -58,8 +63,8 @@ def recipient_filtered_read(
     Hiding applies to the viewer's profile and the budget; the other columns are always served.
     """
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
-    build_facts(schema, partitioned=True)
-    permissions = Permissions.of(open_inputs(spark, input_dir))
+    shareable_facts(schema)
+    permissions = permissions_in(open_inputs(spark, input_dir))
     wanted = serving.ReadFilter(start, end, where)
     return serving.filtered_read(schema, permissions, wanted, columns, hideable=SENSITIVE_COLUMNS)
 
@@ -67,7 +72,7 @@ def recipient_filtered_read(
 def recipient_campaign_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute the campaign KPIs that each recipient gets from just the rows it may read."""
     inputs = open_inputs(spark, input_dir)
-    return audits.recipient_kpis(Star.of(inputs), Permissions.of(inputs))
+    return audits.recipient_kpis(Star.of(inputs), permissions_in(inputs))
 
 
 def recipient_download(
@@ -106,41 +111,41 @@ def recipient_download(
 def share_file_manifest(
     spark: SparkSession, input_dir: str, *, schema_name: str | None = None
 ) -> DataFrame:
-    """List the stored files that hold each recipient's fact rows and no others."""
+    """List the stored files that hold each recipient's fact rows, and which it may fetch."""
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
-    build_facts(schema, partitioned=True)
-    return serving.file_manifest(schema, Permissions.of(open_inputs(spark, input_dir)))
+    shareable_facts(schema)
+    return serving.file_manifest(schema, permissions_in(open_inputs(spark, input_dir)))
 
 
 def share_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """List everything in every share, with the rows, viewers and span of time it exposes."""
     inputs = open_inputs(spark, input_dir)
-    return audits.inventory(inputs, inputs.table("share_objects"))
+    return audits.inventory(inputs, permissions_in(inputs).objects)
 
 
 def share_withdrawal(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what removing objects took from each recipient, and what it can still read."""
     inputs = open_inputs(spark, input_dir)
-    return audits.withdrawals(Star.of(inputs).partition_sizes(), Permissions.of(inputs))
+    return audits.withdrawals(Star.of(inputs).partition_sizes(), permissions_in(inputs))
 
 
 def share_overlap_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find objects of one share that expose the same fact rows."""
     inputs = open_inputs(spark, input_dir)
     sizes = Star.of(inputs).partition_sizes()
-    return audits.overlapping_objects(sizes, inputs.table("share_objects"))
+    return audits.overlapping_objects(sizes, permissions_in(inputs).objects)
 
 
 def viewer_disclosure_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell, for each viewer, which recipients can see their exposures together with their id."""
     inputs = open_inputs(spark, input_dir)
-    return audits.disclosures(Star.of(inputs), Permissions.of(inputs))
+    return audits.disclosures(Star.of(inputs), permissions_in(inputs))
 
 
 def request_access_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit the read requests against the objects and grants in force at each moment."""
     inputs = open_inputs(spark, input_dir)
-    checked = audits.check_requests(inputs.table("share_requests"), Permissions.of(inputs))
+    checked = audits.check_requests(inputs.table("share_requests"), permissions_in(inputs))
     return checked.select("request_id", "outcome", "share_name", "grant_id")
 
 
@@ -148,7 +153,7 @@ def request_transfer_size(spark: SparkSession, input_dir: str) -> DataFrame:
     """Size every read request: the fact rows that its slice, filters and version would move."""
     inputs = open_inputs(spark, input_dir)
     growth = partition_growth(Star.of(inputs), Corrections.of(inputs))
-    requests, objects = inputs.table("share_requests"), inputs.table("share_objects")
+    requests, objects = inputs.table("share_requests"), permissions_in(inputs).objects
     sized = audits.transfer_sizes(requests, objects, growth)
     return sized.where(F.col("row_count").isNotNull()).select("request_id", "row_count")
 
@@ -157,9 +162,9 @@ def share_usage_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total each recipient's requests on each share: refusals, history reads and rows served."""
     inputs = open_inputs(spark, input_dir)
     growth = partition_growth(Star.of(inputs), Corrections.of(inputs))
-    return audits.usage(inputs.table("share_requests"), Permissions.of(inputs), growth)
+    return audits.usage(inputs.table("share_requests"), permissions_in(inputs), growth)
 
 
 def _entitled_facts(inputs: TableSource) -> DataFrame:
     star = Star.of(inputs)
-    return Permissions.of(inputs).entitled_rows(star.facts(exposure_year()), star.partitions())
+    return permissions_in(inputs).entitled_rows(star.facts(exposure_year()), star.partitions())

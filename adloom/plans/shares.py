@@ -1,24 +1,26 @@
 """Jobs that put tables, slices, views and schemas into shares and read them as the recipient.
 
 Each job also tries the read that its share must refuse, and fails if that read goes through.
+A fact table that the schema already holds is shared as it is, and never rebuilt.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.time import instant
-from adloom.maintenance.layout import build_facts, build_kpis
+from adloom.maintenance.layout import shareable_facts, shareable_kpis
 from adloom.operators.joins import stack
 from adloom.operators.kpis import KPI_TABLE
 from adloom.operators.quality import column_profile
 from adloom.operators.star import FACT_TABLE, STAR_TABLES, Star
-from adloom.session import concurrently
-from adloom.sharing.audits import row_count
-from adloom.sharing.entitlements import WHOLE_SCHEMA
+from adloom.sharing.audits import access_over_time, recorded_shares, row_count
+from adloom.sharing.changes import logged_changes, require_refusals
+from adloom.sharing.entitlements import WHOLE_SCHEMA, Permissions
 from adloom.sharing.registry import Recipient, Registry, SharedObject, must_be_refused
 from adloom.sources.catalog import Schema
 from adloom.sources.columns import AD_TABLES, COLUMNS
@@ -48,7 +50,8 @@ def share_setup(
     gets the KPIs and two slices, of which one is withdrawn again, and then the whole schema.
     """
     schema = schema_with_inputs(spark, input_dir, schema_name, AD_TABLES)
-    concurrently(spark, lambda build: build(schema, partitioned=True), (build_facts, build_kpis))
+    shareable_facts(schema)
+    shareable_kpis(schema)
     one_year = SharedObject(FACT_TABLE, "campaign_raw_camp032_2024", "CAMP032", "2024", True)
     one_campaign = SharedObject(FACT_TABLE, "campaign_raw_camp032", "CAMP032", with_history=True)
     one_kpi_row = SharedObject(KPI_TABLE, "campaign_kpis_camp001", "CAMP001")
@@ -77,6 +80,73 @@ def share_setup(
     )
 
 
+def share_record_audit(
+    spark: SparkSession, input_dir: str, *, schema_name: str | None = None
+) -> DataFrame:
+    """List what the schema's own shares expose: slices, history, recipients, rows, redundancy.
+
+    A schema that has no shares yet gets those of ``share_setup`` first.
+    """
+    return recorded_shares(_registry_with_shares(spark, input_dir, schema_name))
+
+
+def share_edit(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    schema_name: str | None = None,
+    action: str = "grant",
+    share: str = "open",
+    name: str = "recipient_partner",
+    table: str | None = None,
+    campaign_id: str | None = None,
+    year_like: str | None = None,
+    with_history: bool = False,
+) -> DataFrame:
+    """Make one change to a live share without touching data, and list the shares afterwards.
+
+    ``add`` and ``remove`` take an object's ``name``; ``grant`` and ``revoke`` take a recipient's.
+    An added object shows ``table``, by default the one of its name. A schema that has no shares
+    yet gets those of ``share_setup`` first.
+    """
+    added = SharedObject(table or name, name, campaign_id, year_like, with_history)
+    actions = {
+        "add": lambda registry: registry.add(share, added),
+        "remove": lambda registry: registry.remove(share, name),
+        "grant": lambda registry: registry.grant(share, name),
+        "revoke": lambda registry: registry.revoke(share, name),
+    }
+    if action not in actions:
+        raise ValueError(f"action must be one of {', '.join(actions)}")
+    registry = _registry_with_shares(spark, input_dir, schema_name)
+    actions[action](registry)
+    return recorded_shares(registry)
+
+
+def share_change_replay(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    schema_name: str | None = None,
+    pauses: tuple[datetime, ...] = (
+        datetime(2024, 8, 27),
+        datetime(2024, 9, 1),
+        datetime(2024, 9, 15),
+        datetime(2024, 10, 1),
+    ),
+) -> DataFrame:
+    """Replay a log of objects and grants into live shares, and show who could read what when."""
+    schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
+    facts, registry = shareable_facts(schema), Registry(schema)
+    log = Permissions.of(open_inputs(spark, input_dir))
+    changes, moments = logged_changes(log), sorted(pauses)
+    for previous, pause in pairwise([datetime.min, *moments]):
+        due = [change for change in changes if previous < change.at <= pause]
+        registry.apply(due)
+        require_refusals(registry, due)
+    return access_over_time(facts, registry.permissions(), log.grants, moments)
+
+
 def share_whole_table(
     spark: SparkSession,
     input_dir: str,
@@ -131,7 +201,7 @@ def share_campaign_slice(
 ) -> DataFrame:
     """Share one campaign's fact rows under an alias, and read them as the recipient."""
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
-    build_facts(schema, partitioned=True)
+    shareable_facts(schema)
     shared = SharedObject(FACT_TABLE, alias, campaign_id, with_history=True)
     return Registry(schema).offer(share, recipient_name, shared).read(share, alias)
 
@@ -149,7 +219,7 @@ def share_campaign_year_slice(
 ) -> DataFrame:
     """Share one campaign's fact rows of the years that match a pattern, and read them."""
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
-    build_facts(schema, partitioned=True)
+    shareable_facts(schema)
     shared = SharedObject(FACT_TABLE, alias, campaign_id, year_like, with_history=True)
     return Registry(schema).offer(share, recipient_name, shared).read(share, alias)
 
@@ -166,7 +236,7 @@ def share_kpi_slice(
 ) -> DataFrame:
     """Share one campaign's row of the KPI table without history, and read it."""
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
-    build_kpis(schema, partitioned=True)
+    shareable_kpis(schema)
     shared = SharedObject(KPI_TABLE, alias, campaign_id)
     recipient = Registry(schema).offer(share, recipient_name, shared)
     with must_be_refused():
@@ -217,10 +287,17 @@ def share_view(
     schema = schema_with_inputs(spark, input_dir, schema_name, STAR_TABLES)
     star, early = Star.of(schema), F.col("received_at") < instant(shared_at)
     base, view = "campaign_delivery_base", "campaign_daily_delivery"
-    schema.save(base, star.over(star.exposures.where(early)).facts(), version=0)
+    schema.save(base, star.over(star.exposures.where(early)).facts(), version=0, ends_history=True)
     schema.define_view(view, DAILY_DELIVERY_VIEW.format(facts=schema.qualified(base)))
     recipient = Registry(schema).offer(share, recipient_name, SharedObject(view))
     schema.append(base, star.over(star.exposures.where(~early)).facts(), version=1)
     with must_be_refused():
         recipient.read(share, base)
     return recipient.read(share, view)
+
+
+def _registry_with_shares(spark: SparkSession, input_dir: str, schema_name: str | None) -> Registry:
+    registry = Registry(Schema.open(spark, schema_name))
+    if not registry.share_names():
+        share_setup(spark, input_dir, schema_name=registry.schema.name)
+    return registry

@@ -57,3 +57,75 @@ SELECT campaign_id, exposure_timestamp::DATE AS exposure_date, device_type,
        count(*) AS exposures, count(DISTINCT viewer_id) AS viewers
 FROM facts GROUP BY ALL
 """
+
+_GIVEN_SIZES = " UNION ALL ".join(
+    f"SELECT '{table}', NULL, NULL, count(*), {viewers} FROM {table}"
+    for table in AD_TABLES
+    for viewers in ["count(DISTINCT viewer_id)" if "viewer_id" in COLUMNS[table] else "NULL"]
+)
+
+SHARE_RECORD_AUDIT = f"""
+WITH {common.FACTS},
+sizes (table_name, campaign_id, year_like, row_count, viewers) AS (
+    SELECT 'campaign_raw', 'CAMP032', '2024', count(*), count(DISTINCT viewer_id)
+    FROM facts WHERE campaign_id = 'CAMP032' AND exposure_year = 2024
+    UNION ALL SELECT 'campaign_raw', NULL, NULL, count(*), count(DISTINCT viewer_id) FROM facts
+    UNION ALL SELECT 'campaign_kpis', NULL, NULL, count(DISTINCT campaign_id), NULL FROM facts
+    UNION ALL SELECT 'campaign_kpis', 'CAMP001', NULL, count(DISTINCT campaign_id), NULL
+              FROM facts WHERE campaign_id = 'CAMP001'
+    UNION ALL {_GIVEN_SIZES}
+),
+entries (share_name, object_name, source_table, slice, with_history, redundant) AS (
+    SELECT 'partner', '*', table_name, NULL, NULL, table_name = 'campaign_kpis'
+    FROM sizes WHERE campaign_id IS NULL
+    UNION ALL VALUES
+        ('open', 'viewers', 'viewers', NULL, false, false),
+        ('open', 'campaign_kpis', 'campaign_kpis', NULL, false, false),
+        ('open', 'campaign_raw_camp032_2024', 'campaign_raw', 'CAMP032', true, false),
+        ('partner', 'campaign_kpis', 'campaign_kpis', NULL, false, true),
+        ('partner', 'campaign_kpis_camp001', 'campaign_kpis', 'CAMP001', false, true)
+)
+SELECT share_name, object_name, table_name, campaign_id, year_like, with_history,
+       ['recipient_' || share_name] AS recipients, row_count, viewers, redundant
+FROM entries JOIN sizes ON table_name = source_table AND campaign_id IS NOT DISTINCT FROM slice
+"""
+
+SHARE_EDIT = f"""
+SELECT * REPLACE (list_sort(list_distinct(recipients || ['recipient_partner'])) AS recipients)
+FROM ({SHARE_RECORD_AUDIT})
+"""
+
+SHARE_CHANGE_REPLAY = f"""
+WITH {common.FACTS},
+pauses (number, moment) AS (
+    VALUES (1, DATE '2024-08-27'), (2, DATE '2024-09-01'), (3, DATE '2024-09-15'),
+           (4, DATE '2024-10-01')
+),
+granted AS (
+    SELECT DISTINCT number, moment, recipient_name, share_name
+    FROM pauses JOIN share_grants ON granted_at <= moment AND (moment >= revoked_at) IS NOT TRUE
+),
+held AS (
+    SELECT number, recipient_name, o.*
+    FROM granted JOIN share_objects o USING (share_name)
+    WHERE added_at <= moment AND (moment >= removed_at) IS NOT TRUE
+),
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS fact_number, * FROM facts),
+covered AS MATERIALIZED (
+    SELECT DISTINCT number, recipient_name, fact_number
+    FROM numbered f JOIN held o ON {common.COVERS}
+),
+counted AS (
+    SELECT number, recipient_name, 'share' AS kind FROM granted
+    UNION ALL SELECT number, recipient_name, 'object' FROM held
+    UNION ALL SELECT number, recipient_name, 'row' FROM covered
+    UNION ALL SELECT number, recipient_name, 'lost' FROM (
+        SELECT number + 1 AS number, recipient_name, fact_number FROM covered EXCEPT FROM covered)
+)
+SELECT moment AS as_of_date, recipient_name,
+       count(*) FILTER (kind = 'share') AS shares, count(*) FILTER (kind = 'object') AS objects,
+       count(*) FILTER (kind = 'row') AS row_count, count(*) FILTER (kind = 'lost') AS lost_rows
+FROM pauses CROSS JOIN (SELECT DISTINCT recipient_name FROM share_grants)
+LEFT JOIN counted USING (number, recipient_name)
+GROUP BY 1, 2
+"""

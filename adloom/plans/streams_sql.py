@@ -66,3 +66,12 @@ FROM converted c LEFT JOIN eligible e ON {_IN_THE_WEEK_BEFORE}
 QUALIFY row_number() OVER (
     PARTITION BY conversion_id ORDER BY e.timestamp DESC, exposure_id DESC) = 1
 """
+
+SHARE_HISTORY_FOLLOW = f"""
+WITH wanted (version, read_name) AS (
+    VALUES (0, 'version_0'), (4, 'version_4'), ({common.NEWEST_VERSION}, 'stream')
+), {common.VERSIONS}
+SELECT read_name, exposure_id, ad_id, viewer_id, exposure_timestamp, device_type, content, age
+FROM fact_versions JOIN wanted USING (version)
+WHERE campaign_id = 'CAMP032' AND exposure_year = 2024
+"""

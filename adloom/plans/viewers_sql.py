@@ -1,5 +1,7 @@
 """The results of the viewer jobs, in DuckDB SQL."""
 
+from adloom.plans import common_sql as common
+
 _DECIDING = """
 deciding AS (
     SELECT * FROM viewer_changes
@@ -53,3 +55,20 @@ SELECT t.table_name, count(m.table_name) AS rows_before, count(*) FILTER (remove
 FROM (SELECT unnest(['viewers', 'exposures', 'conversions', 'attributions']) AS table_name) t
 LEFT JOIN marked m ON m.table_name = t.table_name GROUP BY t.table_name
 """
+
+RAW_VIEWER_REFRESH = f"""
+WITH merged AS ({VIEWERS_MERGE}), viewers AS (FROM merged), {common.FACTS}
+SELECT * EXCLUDE (received_at) FROM facts
+"""
+
+SHARED_HISTORY_ERASURE = f"""
+WITH wanted AS ({common.PUBLISHED_VERSIONS}), {common.VERSIONS},
+erased AS (
+    WITH {_DECIDING} SELECT viewer_id, true AS gone FROM deciding WHERE change_type = 'delete'
+)
+SELECT version AS commit_version, campaign_id, count(*) AS rows_before,
+       count(*) FILTER (gone IS NULL) AS rows_after,
+       count(DISTINCT viewer_id) FILTER (gone IS NULL) AS viewers_after
+FROM fact_versions LEFT JOIN erased USING (viewer_id)
+GROUP BY 1, 2
+"""

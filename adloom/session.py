@@ -8,7 +8,9 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -65,6 +67,25 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on one machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def require_shared(spark: SparkSession, location: str) -> None:
+    """On a cluster, refuse a location that each machine would take for a folder of its own.
+
+    A plain path is trusted only where the shared folder is one too, which implies a common mount,
+    and never if it is the warehouse that Spark puts in the working directory by default.
+    """
+    address = urlparse(location)
+    if is_local(spark) or address.scheme not in ("", "file"):
+        return
+    has_mount = urlparse(shared_folder(spark)).scheme in ("", "file")
+    if not has_mount or Path(address.path).is_relative_to(Path.cwd() / "spark-warehouse"):
+        raise RuntimeError(f"{location} is on one machine; set spark.sql.warehouse.dir")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -74,7 +95,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="adloom-")
         if not context.getCheckpointDir():

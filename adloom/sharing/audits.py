@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import join_null_safe, stack
 from adloom.operators.kpis import KPI_TABLE, TOTALS, age_sums, mean_age, with_budget
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
-from adloom.session import as_lookup, broadcast_if_small, checkpoint
+from adloom.session import as_lookup, broadcast_if_small, checkpoint, local_rows
 from adloom.sharing.entitlements import (
     WHOLE_SCHEMA,
     Permissions,
@@ -17,9 +20,17 @@ from adloom.sharing.entitlements import (
     itself_or_any,
     still_shared,
 )
+from adloom.sharing.registry import Registry, SharedObject
 from adloom.sources.columns import AD_TABLES
 from adloom.sources.files import TableSource
 
+_SLICE = ("table_name", "campaign_id", "year_like")
+_SLICE_COLUMNS = ", ".join(f"{name} string" for name in _SLICE)
+_ENTRY_COLUMNS = (
+    f"share_name string, object_name string, {_SLICE_COLUMNS}, with_history boolean,"
+    " recipients array<string>, redundant boolean"
+)
+
 
 def inventory(source: TableSource, objects: DataFrame) -> DataFrame:
     """The rows behind every shared object, and for fact rows their viewers and span of time."""
@@ -78,6 +89,90 @@ def inventory(source: TableSource, objects: DataFrame) -> DataFrame:
     )
 
 
+def recorded_shares(registry: Registry) -> DataFrame:
+    """Every table behind every object of the registry, measured on the schema's saved tables.
+
+    An entry is ``redundant`` if another object of its share exposes the whole table.
+    """
+    schema, entries = registry.schema, []
+    for share in registry.share_names():
+        exposed = [
+            (shared, part)
+            for shared in registry.contents(share).values()
+            for part in shared.tables_in(schema)
+        ]
+        holders = registry.holders(share)
+        for shared, part in exposed:
+            others = (other for of, other in exposed if of is not shared)
+            redundant = _slice_of(SharedObject(part.source_table)) in map(_slice_of, others)
+            history = None if shared.source_table == WHOLE_SCHEMA else shared.with_history
+            entries.append((share, shared.alias, *_slice_of(part), history, holders, redundant))
+
+    def measured(table: str, campaign_id: str | None, year_like: str | None) -> DataFrame:
+        rows = SharedObject(table, None, campaign_id, year_like).restrict(schema.table(table))
+        viewers = F.count_distinct("viewer_id") if "viewer_id" in rows.columns else F.lit(None)
+        labels = map(F.lit, (table, campaign_id, year_like))
+        return rows.agg(*labels, F.count("*"), viewers).toDF(*_SLICE, "row_count", "viewers")
+
+    # Several entries name the same slice, and each slice is measured once.
+    slices = dict.fromkeys(entry[2:5] for entry in entries)
+    nothing = local_rows(schema.spark, [], f"{_SLICE_COLUMNS}, row_count bigint, viewers bigint")
+    sizes = stack([nothing, *(measured(*one) for one in slices)])
+    listed = local_rows(schema.spark, entries, _ENTRY_COLUMNS)
+    described = listed.drop("redundant").columns
+    joined = join_null_safe(listed, sizes, _SLICE)
+    return joined.select(*described, "row_count", "viewers", "redundant")
+
+
+def _slice_of(shared: SharedObject) -> tuple[str, str | None, str | None]:
+    campaign_id = shared.campaign_id if shared.sliced_by_campaign else None
+    return shared.source_table, campaign_id, shared.year_like if shared.sliced_by_year else None
+
+
+def access_over_time(
+    facts: DataFrame, permissions: Permissions, recipients: DataFrame, moments: Sequence[datetime]
+) -> DataFrame:
+    """What each of ``recipients`` could read at each ascending moment, and lost since the last.
+
+    The fact rows are counted once per partition, and only those counts are compared.
+    """
+    sizes = checkpoint(facts.groupBy(*FACT_PARTITIONS).agg(F.count("*").alias("size")))
+    states = {number: permissions.as_of(moment) for number, moment in enumerate(moments)}
+    held = stack(
+        still_shared(state.held_objects()).withColumn("moment", F.lit(number))
+        for number, state in states.items()
+    )
+    granted = stack(
+        state.grants.where(F.col("revoked_at").isNull()).withColumn("moment", F.lit(number))
+        for number, state in states.items()
+    )
+    key, moment = ["recipient_name", "moment"], F.col("moment")
+    now, before = (F.array_contains("covered", at) for at in (moment, moment - 1))
+    rows = (
+        coverage(sizes, held)
+        .groupBy("recipient_name", *FACT_PARTITIONS, "size")
+        .agg(F.collect_set("moment").alias("covered"))
+        .withColumn("moment", F.explode(F.lit(list(states))))
+        .groupBy(*key)
+        .agg(
+            F.sum(F.when(now, F.col("size"))).alias("row_count"),
+            F.sum(F.when(before & ~now, F.col("size"))).alias("lost_rows"),
+        )
+    )
+    shares = granted.groupBy(*key).agg(F.count_distinct("share_name").alias("shares"))
+    days = F.posexplode(F.lit([at.date() for at in moments])).alias("moment", "as_of_date")
+    return (
+        recipients.select("recipient_name")
+        .distinct()
+        .select("*", days)
+        .join(shares, key, "left")
+        .join(held.groupBy(*key).agg(F.count("*").alias("objects")), key, "left")
+        .join(rows, key, "left")
+        .select("as_of_date", "recipient_name", "shares", "objects", "row_count", "lost_rows")
+        .fillna(0)
+    )
+
+
 def row_count(rows: DataFrame, **labels: str | int) -> DataFrame:
     """A single row with the given labels and the ``row_count`` of ``rows``."""
     named = (F.lit(value).alias(name) for name, value in labels.items())

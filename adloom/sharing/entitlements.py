@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.time import instant
 from adloom.operators.joins import join_null_safe
 from adloom.operators.star import FACT_COLUMNS, FACT_PARTITIONS, FACT_TABLE
 from adloom.session import as_lookup
@@ -71,6 +73,16 @@ class Permissions:
         """Find the two tables by name."""
         return cls(source.table("share_objects"), source.table("share_grants"))
 
+    def as_of(self, moment: datetime) -> Permissions:
+        """The objects and grants as they stood at a moment, before anything later happened."""
+
+        def then(records: DataFrame, start: str, end: str) -> DataFrame:
+            ended = F.when(F.col(end) <= instant(moment), F.col(end))
+            return records.where(F.col(start) <= instant(moment)).withColumn(end, ended)
+
+        objects = then(self.objects, "added_at", "removed_at")
+        return Permissions(objects, then(self.grants, "granted_at", "revoked_at"))
+
     def held_objects(self) -> DataFrame:
         """Each recipient with the objects, removed ones too, of the shares that it holds now."""
         held = self.grants.where(F.col("revoked_at").isNull())

@@ -7,7 +7,7 @@ have the columns of ``share_objects`` and ``share_grants``, so every audit also
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.errors import AccessDenied, DataCheckFailed
+from adloom.operators.joins import stack
 from adloom.operators.kpis import KPI_TABLE
 from adloom.operators.star import FACT_TABLE, exposure_year
 from adloom.session import local_rows
 from adloom.sharing.entitlements import WHOLE_SCHEMA, Permissions, year_matches
 from adloom.sources.catalog import Schema
 from adloom.sources.columns import COLUMNS, ddl
-from adloom.sources.documents import DocumentFolder
-from adloom.sources.keyed import read_version
+from adloom.sources.definitions import BATCH
+from adloom.sources.files import TableSource
+from adloom.sources.folders import DocumentFolder
+from adloom.sources.keyed import DELETED, VERSION, VersionedTable, read_version
 
 _COLUMNS = {
     "shares": {
@@ -36,6 +39,12 @@ _COLUMNS = {
     "grants": COLUMNS["share_grants"],
 }
 
+# For objects and grants: the columns of the id, and of the times at which a record starts and ends.
+LIFETIMES = {
+    "objects": ("object_id", "added_at", "removed_at"),
+    "grants": ("grant_id", "granted_at", "revoked_at"),
+}
+
 Records = dict[str, list[dict]]
 
 
@@ -59,11 +68,22 @@ class SharedObject:
         """Whether the object shows a single campaign of its table."""
         return self.campaign_id is not None and self.source_table in (FACT_TABLE, KPI_TABLE)
 
+    @property
+    def sliced_by_year(self) -> bool:
+        """Whether the object shows only the years of its table that match a pattern."""
+        return self.year_like is not None and self.source_table == FACT_TABLE
+
+    def tables_in(self, schema: Schema) -> list[SharedObject]:
+        """The object itself, or for a whole schema one like it for each table there is now."""
+        if self.source_table != WHOLE_SCHEMA:
+            return [self]
+        return [replace(self, source_table=table, alias=table) for table in schema.names()]
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Cut the rows of the source table down to what the object shows."""
         if self.sliced_by_campaign:
             rows = rows.where(F.col("campaign_id") == self.campaign_id)
-        if self.year_like is not None and self.source_table == FACT_TABLE:
+        if self.sliced_by_year:
             partitioned = "exposure_year" in rows.columns
             year = F.col("exposure_year") if partitioned else exposure_year("exposure_timestamp")
             rows = rows.where(year_matches(year, F.lit(self.year_like)))
@@ -71,6 +91,17 @@ class SharedObject:
         return rows.withColumns(hidden)
 
 
+@dataclass(frozen=True)
+class ShareChange:
+    """An entry of an outside log: the ``record`` of an object or grant starts, or ``ends``."""
+
+    kind: str
+    log_id: int
+    at: datetime
+    ends: bool
+    record: dict
+
+
 class Registry:
     """The provider's side of sharing one schema. Repeating any call changes nothing."""
 
@@ -89,7 +120,7 @@ class Registry:
     def contents(self, share: str, removed: bool = False) -> dict[str, SharedObject]:
         """The share's objects by name, or with ``removed`` those that were taken out."""
         return {
-            record["object_name"]: _object_of(record)
+            record["object_name"].lower(): _object_of(record)
             for record in _matching(self._records()["objects"], share_name=share)
             if removed == bool(record["removed_at"])
         }
@@ -99,6 +130,15 @@ class Registry:
         held = _matching(self._records()["grants"], recipient_name=recipient, revoked_at=None)
         return [grant["share_name"] for grant in held]
 
+    def share_names(self) -> list[str]:
+        """The names of all shares, oldest first."""
+        return [record["share_name"] for record in self._records()["shares"]]
+
+    def holders(self, share: str) -> list[str]:
+        """The recipients who hold the share now, in ascending order."""
+        held = _matching(self._records()["grants"], share_name=share, revoked_at=None)
+        return sorted({grant["recipient_name"] for grant in held})
+
     def create_share(
         self, share: str, comment: str | None = None, owner: str | None = None
     ) -> None:
@@ -148,6 +188,26 @@ class Registry:
         self.grant(share, recipient)
         return Recipient(self, recipient)
 
+    def apply(self, changes: Iterable[ShareChange]) -> None:
+        """Record logged changes in order, each under its own time, creating shares as needed.
+
+        The log says what happened, so unlike ``add`` this refuses nothing. A change that has been
+        recorded before alters nothing.
+        """
+        with self._editing() as records:
+            for change in changes:
+                _, start, end = LIFETIMES[change.kind]
+                share, at = change.record["share_name"], change.at.isoformat()
+                if not _matching(records["shares"], share_name=share):
+                    _insert(records, "shares", share_name=share)
+                recorded = [r for r in records[change.kind] if r.get("log_id") == change.log_id]
+                if change.ends:
+                    for record in recorded:
+                        record[end] = record[end] or at
+                elif not recorded:
+                    _insert(records, change.kind, **change.record | {start: at, end: None})
+                    records[change.kind][-1]["log_id"] = change.log_id
+
     def _checked(self, shared: SharedObject) -> SharedObject:
         table = shared.source_table.lower()
         if table != WHOLE_SCHEMA:
@@ -199,11 +259,10 @@ class Recipient:
         held = share in self.registry.shares_of(self.name)
         named, from_schema = {}, {}
         for name, shared in (self.registry.contents(share) if held else {}).items():
-            if shared.source_table != WHOLE_SCHEMA:
+            if shared.source_table == WHOLE_SCHEMA:
+                from_schema |= {one.alias: one for one in shared.tables_in(self.registry.schema)}
+            else:
                 named[name] = shared
-                continue
-            for table in self.registry.schema.names():
-                from_schema[table] = replace(shared, source_table=table, alias=table)
         return from_schema | named
 
     def find(self, share: str, name: str, history: bool = False) -> SharedObject:
@@ -227,11 +286,41 @@ class Recipient:
             for shared in self.objects(share).values()
         }
 
-    def read_stream(self, share: str, name: str) -> DataFrame:
-        """The rows of an appended table from its first version on, as a streaming DataFrame."""
+    def read_changes(self, share: str, name: str, after: int, through: int) -> DataFrame:
+        """What turns one version of an object with corrections into a later one.
+
+        There is a row for each key that is set or ``deleted``. A row that leaves the slice is a
+        plain delete that carries only its key, and a change outside the slice leaves no trace.
+        """
         shared = self.find(share, name, history=True)
+        history = VersionedTable(self.registry.schema, shared.source_table)
+        key, changes = history.key(), history.net_changes(after, through)
+        if set(key) & set(shared.hidden_columns):
+            raise AccessDenied(f"{name} in share {share} hides the key that its changes refer to")
+        inside = shared.restrict(changes.where(~F.col(DELETED)))
+        elsewhere = changes.select(*key, VERSION).join(inside, key, "left_anti")
+        gone = shared.restrict(history.read(after)).select(*key).join(elsewhere, key)
+        return stack([inside, gone.withColumn(DELETED, F.lit(True))])
+
+    def read_stream(self, share: str, name: str) -> DataFrame:
+        """An object as a streaming DataFrame, from its first version on.
+
+        An appended table streams its rows. A table with corrections streams the numbers of the
+        versions that appear, for each of which ``read_changes`` gives the rows.
+        """
+        shared, schema = self.find(share, name, history=True), self.registry.schema
+        history = VersionedTable(schema, shared.source_table)
+        if history.exists():
+            return schema.stream(history.changes).select(VERSION, BATCH)
         campaign = {"campaign_id": shared.campaign_id} if shared.sliced_by_campaign else {}
-        return shared.restrict(self.registry.schema.stream(shared.source_table, **campaign))
+        return shared.restrict(schema.stream(shared.source_table, **campaign))
+
+
+def permissions_in(source: TableSource) -> Permissions:
+    """The source's tables of objects and grants, or if a schema has none, its own registry."""
+    if isinstance(source, Schema) and not source.exists("share_objects"):
+        return Registry(source).permissions()
+    return Permissions.of(source)
 
 
 @contextmanager
@@ -265,5 +354,5 @@ def _object_of(record: dict) -> SharedObject:
         record["campaign_id"],
         record["year_like"],
         record["with_history"],
-        tuple(record["hidden_columns"]),
+        tuple(record["hidden_columns"] or ()),
     )

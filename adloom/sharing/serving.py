@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.time import MICROSECOND, instant
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE
 from adloom.sharing.entitlements import HIDEABLE_COLUMNS, Permissions, blank_withheld
 from adloom.sources.catalog import INTERNAL, Schema
+from adloom.sources.keyed import partition_values, stored_rows
 
 _TIMESTAMP_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -67,7 +68,7 @@ def filtered_read(
     readable ones is no longer than the catalog's own list of partitions. Withheld columns among
     ``hideable`` are blanked before the filter sees them, so filtering on one reveals nothing.
     """
-    partitions = schema.partitions(FACT_TABLE)
+    partitions = partition_values(schema, FACT_TABLE)
     label = F.concat_ws("/", *FACT_PARTITIONS)
     readable = permissions.entitlements(partitions).select(label).distinct().collect()
     facts = schema.table(FACT_TABLE).where(wanted.span() & label.isin([row[0] for row in readable]))
@@ -76,18 +77,24 @@ def filtered_read(
 
 
 def file_manifest(schema: Schema, permissions: Permissions) -> DataFrame:
-    """The stored fact files that hold each recipient's rows, and no other rows.
+    """The stored fact files that hold each recipient's rows, and whether it may fetch them.
 
-    A file holds every column. Where ``withheld_columns`` is not empty, hand the file only to a
-    client that is trusted to drop those columns, or serve blanked rows instead.
+    A file is ``fetchable`` if it holds nothing that the recipient must not see: no withheld
+    column, no row of another partition and none that a correction replaced. The ``row_count`` rows
+    of any other file have to be served through ``filtered_read``.
     """
+    whole_file = F.sum("stored_rows").over(Window.partitionBy("file_path")) == F.col("row_count")
+    described = (*FACT_PARTITIONS, "file_path", "file_size")
     files = (
-        schema.files(FACT_TABLE, "_metadata.file_path", "_metadata.file_size")
-        .groupBy(*FACT_PARTITIONS, "file_path", "file_size")
-        .agg(F.count("*").alias("row_count"))
+        stored_rows(schema, FACT_TABLE)
+        .groupBy(*described)
+        .agg(F.count_if("current").alias("row_count"), F.count("*").alias("stored_rows"))
+        .withColumn("whole_file", whole_file)
+        .where(F.col("row_count") > 0)
     )
-    entitled = permissions.entitled_rows(files, schema.partitions(FACT_TABLE))
-    return entitled.select("recipient_name", *files.columns, "withheld_columns")
+    fetchable = (F.col("whole_file") & (F.size("withheld_columns") == 0)).alias("fetchable")
+    entitled = permissions.entitled_rows(files, partition_values(schema, FACT_TABLE))
+    return entitled.select("recipient_name", *described, "row_count", "withheld_columns", fetchable)
 
 
 def write_download(schema: Schema, rows: DataFrame, file_format: str) -> str:

@@ -1,62 +1,146 @@
 """Cutting a table into batches of about equal size along a column of integers or timestamps.
 
 A batch is named by its cut: the highest value that it holds, a timestamp counting in microseconds.
-A table remembers the last cut that it took in, so a restarted run goes on from there.
+A table notes its progress with each batch that it takes in, so a restarted run goes on from there.
+The progress includes a tally of the rows, which shows when a file has landed behind the cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.errors import DataCheckFailed
 from adloom.functions.time import epoch_micros, from_epoch_micros
 from adloom.operators.joins import stack
 from adloom.sources.catalog import Schema
+from adloom.sources.definitions import Definition
+from adloom.sources.scratch import stored
 
 _BEFORE_ALL_ROWS = -(2**62)
+_CUT = "batch_cut"
+
+
+class Progress(NamedTuple):
+    """How far an input has been taken in: the last cut, and a tally of the rows up to it."""
+
+    cut: int | None = None
+    rows: int = 0
+    checksum: int = 0
+
+    @classmethod
+    def of(cls, table: Definition) -> Progress:
+        """The progress that a table has noted."""
+        return cls(*table.notes.get("progress", ()))
+
+    def as_notes(self) -> dict:
+        return {"progress": list(self)}
+
+
+class Batch(NamedTuple):
+    """Some rows, and the progress made once they are taken in."""
+
+    rows: DataFrame
+    progress: Progress
+
+
+def tally(*columns: str) -> tuple[Column, Column]:
+    """Aggregates that tell one set of rows from another, and add up across sets."""
+    return F.count("*"), F.zeroifnull(F.sum(F.hash(*columns).cast("decimal(10, 0)")))
 
 
 def even_cuts(tables: Iterable[DataFrame], order: str, batches: int) -> list[int]:
-    """Ascending cuts of the column ``order``. Tables without rows make one empty batch."""
+    """Ascending cuts of the column ``order``. Tables without rows make one empty batch.
+
+    There are always as many as were asked for. Where one value holds several batches' worth of
+    rows, some of the batches before it are small or empty.
+    """
     if batches < 1:
         raise ValueError("at least one batch is needed")
     values = stack(table.select(order) for table in tables)
     value = epoch_micros(order) if _is_time(values, order) else F.col(order)
     fractions = [number / batches for number in range(1, batches + 1)]
-    cuts, last = values.agg(F.percentile_approx(value, fractions, 100), F.max(value)).first()
+    found, last = values.agg(F.percentile_approx(value, fractions, 100), F.max(value)).first()
     if last is None:
         return [_BEFORE_ALL_ROWS]
-    return sorted({min(cut, last) for cut in cuts[:-1]} | {last})
-
-
-def between_cuts(rows: DataFrame, order: str, done: int | None, cut: int) -> DataFrame:
-    """The rows beyond the cut ``done``, if there is one, and up to ``cut``."""
-
-    def up_to(limit: int) -> Column:
-        return F.col(order) <= (from_epoch_micros(F.lit(limit)) if _is_time(rows, order) else limit)
-
-    return rows.where(up_to(cut) if done is None else up_to(cut) & ~up_to(done))
+    cuts = [last]
+    for cut in reversed(found[:-1]):
+        cuts.insert(0, min(cut, cuts[0] - 1))
+    return cuts
 
 
-def append_through(
-    schema: Schema,
-    name: str,
-    rows: DataFrame,
-    order: str,
-    cut: int,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> bool:
-    """Append the rows up to ``cut`` as the table's next version; false if it has had them all."""
-    table = schema.definition(name)
-    done = table.notes.get("cut")
-    if done is None and table.commits:
-        raise ValueError(f"{name} was filled in another way, and may hold these rows already")
-    if done is not None and cut <= done:
+def has_late_rows(rows: DataFrame, order: str, progress: Progress) -> bool:
+    """Whether the input holds rows up to the last cut that differ from those taken in."""
+    if progress.cut is None:
         return False
-    batch = prepare(between_cuts(rows, order, done, cut))
-    return schema.append(name, batch, (table.version or 0) + 1, notes={"cut": cut})
+    count, checksum = rows.where(_up_to(rows, order, progress.cut)).agg(*tally(order)).first()
+    return count > 0 and (count, checksum) != progress[1:]
+
+
+def pending_batches(
+    rows: DataFrame, order: str, cuts: Sequence[int], progress: Progress
+) -> dict[int, Batch]:
+    """The batches beyond the progress, by cut. One pass over the input splits off all of them."""
+    if progress.cut is not None:
+        rows = rows.where(~_up_to(rows, order, progress.cut))
+        cuts = [cut for cut in cuts if cut > progress.cut]
+    if not cuts:
+        return {}
+    own_cut = F.coalesce(*(F.when(_up_to(rows, order, cut), cut) for cut in cuts)).cast("bigint")
+    split = stored(rows.withColumn(_CUT, own_cut), _CUT)
+    tallies = {cut: sums for cut, *sums in split.groupBy(_CUT).agg(*tally(order)).collect()}
+    batches = {}
+    for cut in cuts:
+        count, checksum = tallies.get(cut, (0, 0))
+        progress = Progress(cut, progress.rows + count, progress.checksum + int(checksum))
+        batches[cut] = Batch(split.where(F.col(_CUT) == cut).drop(_CUT), progress)
+    return batches
+
+
+def unmerged_batches(rows: DataFrame, order: str, batches: int, progress: Progress) -> list[Batch]:
+    """The pending batches of a log that can be merged twice without harm.
+
+    If rows have turned up behind the last cut, the whole log is offered again as one batch.
+    """
+    if has_late_rows(rows, order, progress):
+        batches, progress = 1, Progress()
+    new = rows if progress.cut is None else rows.where(~_up_to(rows, order, progress.cut))
+    pending = pending_batches(rows, order, even_cuts([new], order, batches), progress)
+    return [batch for batch in pending.values() if batch.progress.rows > progress.rows]
+
+
+class Feed:
+    """Appends an input to a table batch by batch, in order and each batch once.
+
+    Whoever reads the table relies on that order, so rows that turn up behind the last cut are an
+    error rather than something to append or to skip.
+    """
+
+    def __init__(self, schema: Schema, name: str, rows: DataFrame, order: str, cuts: Sequence[int]):
+        self.schema, self.name = schema, name
+        table = schema.definition(name)
+        progress = Progress.of(table)
+        if progress.cut is None and table.commits:
+            raise ValueError(f"{name} was filled in another way, and may hold these rows already")
+        if has_late_rows(rows, order, progress):
+            raise DataCheckFailed(f"the input of {name} has changed behind its last {order}")
+        self._pending = pending_batches(rows, order, cuts, progress)
+
+    def append(self, cut: int, prepare: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+        """Append the batch as the table's next version; false if the table has had it."""
+        if cut not in self._pending:
+            return False
+        rows, progress = self._pending.pop(cut)
+        version = (self.schema.definition(self.name).version or 0) + 1
+        rows = prepare(rows) if prepare else rows
+        return self.schema.append(self.name, rows, version, notes=progress.as_notes())
+
+
+def _up_to(rows: DataFrame, order: str, cut: int) -> Column:
+    return F.col(order) <= (from_epoch_micros(F.lit(cut)) if _is_time(rows, order) else cut)
 
 
 def _is_time(rows: DataFrame, column: str) -> bool:

@@ -5,8 +5,8 @@ the name that readers use is a view over a storage table. A replacement fills a
 table, and an append adds rows under a new batch number that the view does not admit yet. The
 view is switched when the files are complete.
 
-A table has one writer at a time. Only storage that this process created is ever dropped; what
-an earlier run wrote stays in place and is listed by ``Schema.retired``.
+A table has one writer at a time. Only folders that this process made are ever deleted; what an
+earlier run wrote stays in place and is listed by ``Schema.retired``.
 """
 
 from __future__ import annotations
@@ -14,32 +14,28 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
+from functools import reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from adloom.errors import SchemaMismatch, VersionUnavailable
-from adloom.session import default_settings, shared_folder
+from adloom.errors import HistoryWouldBeLost, SchemaMismatch, VersionUnavailable
+from adloom.session import default_settings, require_shared, shared_folder
 from adloom.sources.columns import ddl
-from adloom.sources.definitions import BATCH, Commit, Definition, Storage
-from adloom.sources.documents import DocumentFolder
+from adloom.sources.definitions import BATCH, NULL_FOLDER, Commit, Definition, Storage
+from adloom.sources.folders import DocumentFolder, Folder
 
 _log = logging.getLogger(__name__)
 
 # A name that holds this mark belongs to a job's own bookkeeping and is never listed or shared.
 INTERNAL = "__"
 
-_THIS_RUN = f"{INTERNAL}files_{uuid.uuid4().hex[:12]}"
-
-# Spark reads two partition values back as null: empty text, and its own name for null. Text that
-# is empty or begins with the escape is therefore stored with the escape in front.
-_ESCAPE = "__"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 # A partitioned write costs more per file than per byte, so even a small one should use every core.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
@@ -54,23 +50,28 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _is_text_partition(storage: Storage, name: str) -> bool:
-    return name in storage.partition_by and storage.columns[name] == "string"
-
-
-def _escaped(storage: Storage, names: Iterable[str]) -> list[str]:
-    sql = "if(`{0}` = '' OR startswith(`{0}`, '{1}'), '{1}' || `{0}`, `{0}`) AS `{0}`"
-    return [sql.format(n, _ESCAPE) if _is_text_partition(storage, n) else f"`{n}`" for n in names]
+def _partition_spec(folder: str) -> str:
+    pairs = (part.split("=") for part in folder.split("/"))
+    values = (f"{k} = {'NULL' if v == NULL_FOLDER else _literal(unquote(v))}" for k, v in pairs)
+    return f"PARTITION ({', '.join(values)})"
 
 
-def _unescaped(storage: Storage, names: Iterable[str]) -> list[str]:
-    sql = "if(startswith(`{0}`, '{1}'), substr(`{0}`, length('{1}') + 1), `{0}`) AS `{0}`"
-    return [sql.format(n, _ESCAPE) if _is_text_partition(storage, n) else f"`{n}`" for n in names]
-
-
-def _load(reader: DataFrameReader | DataStreamReader, storage: Storage, path: str) -> DataFrame:
-    declared = reader.schema(ddl(storage.stored_columns)).option("basePath", storage.location)
-    return declared.load(path, storage.file_format, **storage.options)
+def _load(
+    reader: Callable[[], DataFrameReader | DataStreamReader], storage: Storage, below: str = ""
+) -> DataFrame:
+    """The stored columns, read from the storage's own folder and from those that it borrows."""
+    paths = {storage.location: storage.location + below}
+    for home, folders in storage.borrowed.items():
+        choices = ",".join(re.sub(r"[,}]", r"\\\g<0>", folder) for folder in folders)
+        paths[home] = f"{home}/{{{choices}}}"
+    parts = (
+        reader()
+        .schema(ddl(storage.stored_columns))
+        .option("basePath", home)
+        .load(path, storage.file_format, **storage.options)
+        for home, path in paths.items()
+    )
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
 class Schema:
@@ -82,6 +83,7 @@ class Schema:
         where = f"LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.name}` {where}")
         self.location = spark.catalog.getDatabase(self.name).locationUri
+        require_shared(spark, self.location)
         self._definitions = DocumentFolder(spark, f"{self.location}/_definitions")
         self._register_forgotten()
 
@@ -101,6 +103,10 @@ class Schema:
         """The schema's tables and views, also those that other programs put there."""
         return sorted(name for name in self._catalog_names() if INTERNAL not in name)
 
+    def saved_names(self) -> list[str]:
+        """The tables whose files this library wrote, those of its own bookkeeping included."""
+        return sorted(name for name in self._definitions.names() if self.definition(name).is_saved)
+
     def exists(self, name: str) -> bool:
         """Whether the table is complete and readable."""
         return self.spark.catalog.tableExists(self.qualified(name))
@@ -123,25 +129,30 @@ class Schema:
         """A few rows of the table, to look at."""
         return self.table(name).limit(rows)
 
-    def partitions(self, name: str) -> DataFrame:
-        """The distinct partition values of a saved table, from the catalog alone."""
+    def partitions(self, name: str, *extra: str) -> DataFrame:
+        """The distinct partition values of a saved table, from the catalog alone.
+
+        The ``extra`` column ``partition`` is the name of the folder.
+        """
         storage = self._saved(name).storage
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(storage.table)}")
 
         def value(column: str) -> Column:
             folder = F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1)
             text = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-            return F.nullif(text, F.lit(_NULL_FOLDER)).cast(storage.columns[column]).alias(column)
+            return F.nullif(text, F.lit(NULL_FOLDER)).cast(storage.columns[column]).alias(column)
 
-        values = listed.select(*map(value, storage.partition_by))
-        return values.selectExpr(*_unescaped(storage, storage.partition_by))
+        values = self._folders(storage).select("*", *map(value, storage.partition_by))
+        return values.selectExpr(*storage.unescaped(storage.partition_by), *extra)
 
     def files(self, name: str, *extra: str, **options: str) -> DataFrame:
-        """A saved table read straight from its folder, with ``extra`` SQL expressions."""
+        """A saved table read from its files, with ``extra`` SQL expressions and reader options."""
         definition = self._saved(name)
         storage = definition.storage
-        rows = _load(self.spark.read.options(**options), storage, storage.location)
-        columns = _unescaped(storage, storage.columns)
+        if options:
+            rows = _load(lambda: self.spark.read.options(**options), storage)
+        else:
+            rows = self.spark.table(self.qualified(storage.table))
+        columns = storage.unescaped(storage.columns)
         return rows.where(definition.batch_filter()).selectExpr(*columns, *extra)
 
     def stream(self, name: str, **equal_to: str) -> DataFrame:
@@ -151,12 +162,12 @@ class Schema:
         path before it filters, so the path is narrowed too where the value is a plain word.
         """
         storage = self._saved(name).storage
-        path, outer = storage.location, storage.folders[0]
+        below, outer = "", storage.folders[0]
         if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", equal_to.get(outer, "")):
             # The braces make it a pattern, which need not match a folder yet.
-            path += f"/{outer}={{{equal_to[outer]}}}"
-        columns = _unescaped(storage, [*storage.columns, BATCH])
-        rows = _load(self.spark.readStream, storage, path).selectExpr(*columns)
+            below = f"/{outer}={{{equal_to[outer]}}}"
+        columns = storage.unescaped([*storage.columns, BATCH])
+        rows = _load(lambda: self.spark.readStream, storage, below).selectExpr(*columns)
         for column, value in equal_to.items():
             rows = rows.where(F.col(column) == value)
         return rows
@@ -173,17 +184,19 @@ class Schema:
         check: Callable[[DataFrame], None] | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        ends_history: bool = False,
     ) -> DataFrame:
         """Replace the table with ``rows``, which may come from it, and return the saved rows.
 
         ``check`` is given the written rows before anyone can see them and may raise. The table
         keeps its version number unless ``version`` is given, so a rewrite does not make it
-        forget which batches were appended.
+        forget which batches were appended. A table with earlier versions is refused, unless the
+        caller says that this save ``ends_history``.
         """
-        earlier = self.definition(name)
+        earlier = self.definition(name) if ends_history else self.replaceable(name)
         if version is None:
             version = earlier.version or 0
-        storage = self._create_storage(name, rows, partition_by, file_format, options)
+        storage = self._create_storage(name, dict(rows.dtypes), partition_by, file_format, options)
         commit = Commit(version, 0, committed_at and committed_at.isoformat())
         saved = Definition(
             storage, commits=[commit], settled=version, next_batch=1, notes=dict(notes or {})
@@ -193,7 +206,7 @@ class Schema:
             if check:
                 check(self.spark.sql(self._query(saved)))
         except Exception:
-            self._drop_if_own(storage)
+            self._give_up(storage)
             raise
         self._replace(name, earlier, saved)
         return self.table(name)
@@ -234,12 +247,28 @@ class Schema:
     def declare(self, name: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of ``like``, unless the name is taken."""
         if not self.exists(name):
-            self._publish(name, Definition(self._create_storage(name, like, partition_by)))
+            storage = self._create_storage(name, dict(like.dtypes), partition_by)
+            self._replace(name, self.definition(name), Definition(storage))
 
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite a table that many appends left in small files. Only its newest version stays."""
-        partition_by, rows = self._saved(name).storage.partition_by, self.table(name)
-        return self.save(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+    def rewrite(self, name: str, rows: DataFrame, only: Collection[str] | None = None) -> None:
+        """Swap a table's stored rows for others, keeping every version under its number.
+
+        ``rows`` come from ``files(name, BATCH)`` and are written as they are partitioned. If they
+        make up ``only`` some partition folders, the files of all others stay where they are.
+        """
+        earlier = self._saved(name)
+        old, borrowed = earlier.storage, {}
+        if only is not None:
+            for home, folders in self._homes(old).items():
+                if untouched := sorted(set(folders) - set(only)):
+                    borrowed[home] = untouched
+        storage = self._create_storage(name, old.columns, old.partition_by, borrowed=borrowed)
+        try:
+            self._insert(storage, rows)
+        except Exception:
+            self._give_up(replace(storage, borrowed={}))
+            raise
+        self._replace(name, earlier, replace(earlier, storage=storage))
 
     def forget(self, name: str, through: int) -> None:
         """Take the rows appended up to version ``through`` out of an unpartitioned table."""
@@ -251,33 +280,57 @@ class Schema:
         if storage.partition_by:
             raise ValueError(f"{name} is partitioned; replace it instead")
         kept = replace(earlier, commits=earlier.commits[len(gone) :], settled=gone[-1].version)
-        if _THIS_RUN in storage.table:
-            self._publish(name, kept)
-            batches = ", ".join(f"PARTITION ({BATCH} = {commit.batch})" for commit in gone)
-            self.spark.sql(f"ALTER TABLE {self.qualified(storage.table)} DROP {batches}")
-        else:
-            folders = [f"{storage.location}/{BATCH}={commit.batch}" for commit in gone]
-            self._publish(name, self._retiring(kept, folders))
+        self._publish(name, kept)
+        folders = [f"{BATCH}={commit.batch}" for commit in gone]
+        batches = ", ".join(map(_partition_spec, folders))
+        self.spark.sql(f"ALTER TABLE {self.qualified(storage.table)} DROP IF EXISTS {batches}")
+        self._retire(name, kept, self._free(storage.location, folders))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Put a saved table in the place of another, without copying. Repeating it is harmless."""
+        definition = self.definition(name)
+        if definition.is_saved:
+            if self.definition(new_name).storage != definition.storage:
+                self._replace(new_name, self.replaceable(new_name), definition)
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+            self._record(name, Definition())
+
+    def drop(self, name: str) -> None:
+        """Take a table out of the schema, with its history and all that it remembers."""
+        earlier = self.definition(name)
+        if earlier.storage or earlier.query:
+            blank = Definition(notes={"retired": earlier.notes.get("retired", [])})
+            self._record(name, blank)
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+            self._retire(name, blank, self._give_up(earlier.storage))
 
     def attach(self, name: str, path: str, columns: Mapping[str, str]) -> None:
         """Give existing Parquet files a name in the schema. They are never copied or changed."""
         table = f"{_identifier(name)}{INTERNAL}input_{uuid.uuid4().hex[:8]}"
         storage = Storage(table, path, dict(columns), attached=True)
-        self._register(storage, external=True)
-        self._replace(name, self.definition(name), Definition(storage))
+        self._register(storage)
+        self._replace(name, self.replaceable(name), Definition(storage))
 
-    def define_view(self, name: str, query: str) -> None:
+    def define_view(self, name: str, query: str, versioned: bool = False) -> None:
         """Name a query. It stores no rows and follows the tables that it reads."""
-        self._replace(name, self.definition(name), Definition(query=query))
+        self._replace(name, self.replaceable(name), Definition(query=query, versioned=versioned))
+
+    def replaceable(self, name: str) -> Definition:
+        """The table's definition, provided that replacing the table would lose no version."""
+        definition = self.definition(name)
+        if definition.has_history:
+            raise HistoryWouldBeLost(f"{self.name}.{name} has earlier versions; drop it first")
+        return definition
 
     def retired(self) -> list[str]:
         """Folders of earlier runs that no table uses any more, for their owner to delete."""
         definitions = map(self.definition, self._definitions.names())
-        return sorted(folder for d in definitions for folder in d.notes.get("retired", []))
+        listed = {folder for d in definitions for folder in d.notes.get("retired", [])}
+        return sorted(folder for folder in listed if Folder(self.spark, folder).entries())
 
     def _saved(self, name: str) -> Definition:
         definition = self.definition(name)
-        if definition.storage is None or definition.storage.attached:
+        if not definition.is_saved:
             raise ValueError(f"{name} is not a table that was saved in {self.name}")
         return definition
 
@@ -285,52 +338,73 @@ class Schema:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return {row.tableName for row in listed if not row.isTemporary}
 
+    def _folders(self, storage: Storage) -> DataFrame:
+        return self.spark.sql(f"SHOW PARTITIONS {self.qualified(storage.table)}")
+
+    def _homes(self, storage: Storage) -> dict[str, list[str]]:
+        """The storage's partition folders, by the location under which they lie."""
+        folders = {row.partition for row in self._folders(storage).collect()}
+        own = sorted(folders.difference(*storage.borrowed.values()))
+        return {storage.location: own, **storage.borrowed}
+
     def _query(self, definition: Definition, version: int | None = None) -> str:
         storage = definition.storage
         if storage is None:
             return definition.query
-        columns, table = _unescaped(storage, storage.columns), self.qualified(storage.table)
+        columns, table = storage.unescaped(storage.columns), self.qualified(storage.table)
         return f"SELECT {', '.join(columns)} FROM {table} WHERE {definition.batch_filter(version)}"
 
     def _create_storage(
         self,
         name: str,
-        like: DataFrame,
+        columns: dict[str, str],
         partition_by: Sequence[str],
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        borrowed: Mapping[str, list[str]] | None = None,
     ) -> Storage:
-        table = f"{_identifier(name)}{_THIS_RUN}_{uuid.uuid4().hex[:8]}"
-        location = f"{self.location}/{table}"
+        folder = Folder.new(self.spark, self.location, f"{_identifier(name)}{INTERNAL}files_")
         storage = Storage(
-            table, location, dict(like.dtypes), list(partition_by), file_format, dict(options or {})
+            folder.address.rpartition("/")[2],
+            folder.address,
+            columns,
+            list(partition_by),
+            file_format,
+            dict(options or {}),
+            borrowed=dict(borrowed or {}),
         )
-        self._register(storage, external=False)
+        self._register(storage)
         return storage
 
-    def _register(self, storage: Storage, external: bool) -> None:
+    def _register(self, storage: Storage) -> None:
+        table = self.qualified(storage.table)
         clauses = [f"({ddl(storage.stored_columns)}) USING {storage.file_format}"]
         if storage.options:
             pairs = (f"{key} {_literal(value)}" for key, value in storage.options.items())
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
         if storage.folders:
             clauses.append(f"PARTITIONED BY ({', '.join(storage.folders)})")
-        if external:
-            clauses.append(f"LOCATION {_literal(storage.location)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(storage.table)} {' '.join(clauses)}")
+        # With a location the table is external, so dropping it never deletes a file.
+        clauses.append(f"LOCATION {_literal(storage.location)}")
+        self.spark.sql(f"CREATE TABLE {table} {' '.join(clauses)}")
+        for home, folders in storage.borrowed.items():
+            places = (f"{_partition_spec(f)} LOCATION {_literal(f'{home}/{f}')}" for f in folders)
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(places)}")
 
     def _write(self, storage: Storage, rows: DataFrame, batch: int) -> None:
-        table = self.qualified(storage.table)
         if storage.folders == [BATCH]:
-            folder = f"{storage.location}/{BATCH}={batch}"
+            table, folder = self.qualified(storage.table), f"{storage.location}/{BATCH}={batch}"
             rows.select(*storage.columns).write.save(folder, storage.file_format, **storage.options)
             self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({BATCH} = {batch})")
             return
-        columns = _escaped(storage, storage.stored_columns)
-        rows = rows.withColumn(BATCH, F.lit(batch)).selectExpr(*columns)
+        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
+        rows = rows.hint("rebalance", *storage.partition_by)
+        self._insert(storage, rows.withColumn(BATCH, F.lit(batch)))
+
+    def _insert(self, storage: Storage, rows: DataFrame) -> None:
+        table = self.qualified(storage.table)
         with default_settings(rows.sparkSession, _PARTITIONED_WRITE):
-            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            rows.hint("rebalance", *storage.partition_by).write.insertInto(table)
+            rows.selectExpr(*storage.escaped(storage.stored_columns)).write.insertInto(table)
         # A stream writes through a copy of the session, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(table)
 
@@ -346,35 +420,59 @@ class Schema:
         self._definitions.write(_identifier(name), asdict(definition))
 
     def _replace(self, name: str, earlier: Definition, definition: Definition) -> None:
-        """Switch the name over, then drop the old files or, if not this run's, retire them."""
+        """Switch the name over, then delete the old files or, if not this run's, retire them."""
         definition = replace(definition, notes={**earlier.notes, **definition.notes})
-        old = earlier.storage
-        if old and not old.attached and _THIS_RUN not in old.table:
-            definition = self._retiring(definition, [old.location])
         self._publish(name, definition)
-        if old:
-            self._drop_if_own(old)
-
-    def _drop_if_own(self, storage: Storage) -> None:
-        if _THIS_RUN in storage.table:
-            self.spark.sql(f"DROP TABLE {self.qualified(storage.table)}")
-
-    @staticmethod
-    def _retiring(definition: Definition, folders: list[str]) -> Definition:
-        _log.warning("no longer used, and left for their owner to delete: %s", folders)
-        retired = [*definition.notes.get("retired", []), *folders]
-        return replace(definition, notes={**definition.notes, "retired": retired})
+        still_used = definition.storage.borrowed if definition.storage else {}
+        self._retire(name, definition, self._give_up(earlier.storage, still_used))
+
+    def _give_up(self, storage: Storage | None, still_used: Mapping | None = None) -> list[str]:
+        """Drop a storage table and free its files. Returns the folders that had to stay."""
+        if storage is None or storage.attached:
+            return []
+        left = []
+        for home in [storage.location, *storage.borrowed]:
+            if still_used and home in still_used:
+                unused = set(self._homes(storage)[home]).difference(still_used[home])
+                left += self._free(home, sorted(unused))
+            else:
+                left += self._free(home, [""])
+        self.spark.sql(f"DROP TABLE {self.qualified(storage.table)}")
+        return left
+
+    def _free(self, location: str, parts: Sequence[str]) -> list[str]:
+        folder = Folder(self.spark, location)
+        return [f"{location}/{p}".rstrip("/") for p in parts if not folder.delete_if_own(p)]
+
+    def _retire(self, name: str, definition: Definition, folders: list[str]) -> None:
+        if folders:
+            _log.warning("no longer used, and left for their owner to delete: %s", folders)
+            retired = [*definition.notes.get("retired", []), *folders]
+            self._record(name, replace(definition, notes={**definition.notes, "retired": retired}))
 
     def _register_forgotten(self) -> None:
         """Without a metastore the catalog ends with the session; the definitions do not."""
         defined = self._definitions.names()
         known = self._catalog_names() if defined else set()
         forgotten = {name: self.definition(name) for name in defined if name not in known}
-        for name in sorted(forgotten, key=lambda name: forgotten[name].storage is None):
-            definition = forgotten[name]
+        for definition in forgotten.values():
             storage = definition.storage
             if storage and storage.table not in known:
-                self._register(storage, external=True)
+                known.add(storage.table)
+                self._register(storage)
                 if definition.commits and storage.folders:
                     self.spark.catalog.recoverPartitions(self.qualified(storage.table))
-            self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {self._query(definition)}")
+        self._create_views({n: self._query(d) for n, d in forgotten.items() if self._query(d)})
+
+    def _create_views(self, queries: dict[str, str]) -> None:
+        """Views may read each other, so one that fails is tried again after the others."""
+        waiting = {}
+        for name, query in queries.items():
+            try:
+                self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {query}")
+            except AnalysisException:
+                waiting[name] = query
+                if len(waiting) == len(queries):
+                    raise
+        if waiting:
+            self._create_views(waiting)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 BATCH = "load_batch"
 
+# Spark reads two partition values back as null: empty text, and its own name for null. Text that
+# is empty or begins with the escape is therefore stored with the escape in front.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPE = "__"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -18,7 +24,11 @@ class Commit:
 
 @dataclass(frozen=True)
 class Storage:
-    """The catalog table that holds a table's files."""
+    """The catalog table that holds a table's files.
+
+    Partitions that a rewrite left untouched still lie where they were: ``borrowed`` lists their
+    folders by the location of the earlier storage.
+    """
 
     table: str
     location: str
@@ -27,6 +37,7 @@ class Storage:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     attached: bool = False
+    borrowed: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def batched(self) -> bool:
@@ -45,6 +56,20 @@ class Storage:
         in_files = [name for name in kinds if name not in self.folders]
         return {name: kinds[name] for name in [*in_files, *self.folders]}
 
+    def escaped(self, names: Iterable[str]) -> list[str]:
+        """SQL for the named columns as they are stored."""
+        sql = "if(`{0}` = '' OR startswith(`{0}`, '{1}'), '{1}' || `{0}`, `{0}`) AS `{0}`"
+        return [self._recoded(name, sql) for name in names]
+
+    def unescaped(self, names: Iterable[str]) -> list[str]:
+        """SQL for the named stored columns as readers see them."""
+        sql = "if(startswith(`{0}`, '{1}'), substr(`{0}`, length('{1}') + 1), `{0}`) AS `{0}`"
+        return [self._recoded(name, sql) for name in names]
+
+    def _recoded(self, name: str, sql: str) -> str:
+        is_text_partition = name in self.partition_by and self.columns[name] == "string"
+        return sql.format(name, _ESCAPE) if is_text_partition else f"`{name}`"
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -52,7 +77,7 @@ class Definition:
 
     Versions up to ``settled`` count as written even though ``commits`` no longer lists them.
     ``next_batch`` is raised before each append, so an interrupted one never shares its batch
-    number with the retry.
+    number with the retry. A ``versioned`` view shows the newest of several stored versions.
     """
 
     storage: Storage | None = None
@@ -61,6 +86,7 @@ class Definition:
     settled: int | None = None
     next_batch: int = 0
     notes: dict = field(default_factory=dict)
+    versioned: bool = False
 
     @classmethod
     def parse(cls, document: dict) -> Definition:
@@ -74,6 +100,16 @@ class Definition:
         """The newest version written, if any."""
         return self.commits[-1].version if self.commits else self.settled
 
+    @property
+    def is_saved(self) -> bool:
+        """Whether the table's files were written by this library."""
+        return self.storage is not None and not self.storage.attached
+
+    @property
+    def has_history(self) -> bool:
+        """Whether replacing the table would take earlier versions from its readers."""
+        return len(self.commits) > 1 or (self.query is not None and self.versioned)
+
     def holds(self, version: int) -> bool:
         """Whether that version has been written."""
         if self.settled is not None and version <= self.settled:

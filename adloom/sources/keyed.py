@@ -2,7 +2,8 @@
 
 Corrections touch a few rows all over a table, so rewriting it for each batch would cost the
 size of the table every time. Instead the starting rows are saved once, each batch is saved beside
-them, and the table's name is a view in which the newest change of a key replaces its row.
+them, and the table's name is a view in which the newest change of a key replaces its row. From
+time to time the changes are folded into the starting rows, after which a read is a plain scan.
 
 A batch of changes holds the table's columns, the columns that order changes, and ``deleted``.
 """
@@ -16,42 +17,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.errors import VersionUnavailable
+from adloom.operators.joins import stack
 from adloom.operators.ordered import latest
+from adloom.session import is_small
 from adloom.sources.catalog import INTERNAL, Schema
+from adloom.sources.definitions import Definition
 
 DELETED = "deleted"
-COMPACT_EVERY = 32
+VERSION = "table_version"
+FOLD_EVERY = 32
 
-_VERSION = "table_version"
+_FILE = ("_metadata.file_path", "_metadata.file_size")
 
 
-class _KeyedTable:
+class KeyedTable:
+    """What both kinds of keyed table consist of: saved starting rows, and saved changes."""
+
     def __init__(self, schema: Schema, name: str):
         self.schema = schema
         self.name = name
-        self._base = f"{name}{INTERNAL}base"
-        self._changes = f"{name}{INTERNAL}changes"
+        self.base = f"{name}{INTERNAL}base"
+        self.changes = f"{name}{INTERNAL}changes"
 
     def exists(self) -> bool:
         """Whether the starting rows have been saved."""
-        return self.schema.exists(self._changes) and bool(self.schema.definition(self.name).query)
+        return self.schema.exists(self.changes) and bool(self.schema.definition(self.name).query)
+
+    def key(self) -> list[str]:
+        """The columns that identify a row."""
+        return self.schema.definition(self.base).notes["key"]
+
+    def order(self) -> list[str]:
+        """The columns by which the newest change of a key is found."""
+        return self.schema.definition(self.base).notes["order"]
 
-    def _define(self, changes_like: DataFrame) -> None:
-        self.schema.declare(self._changes, changes_like.withColumn(DELETED, F.lit(False)))
-        self.schema.define_view(self.name, self._merged("true"))
+    def log(self) -> Definition:
+        """What the schema remembers of the changes."""
+        return self.schema.definition(self.changes)
 
-    def _refuse_restart(self) -> None:
-        if self.schema.definition(self._changes).version is not None:
-            raise ValueError(f"{self.name} already holds changes and cannot be started again")
+    def _make_room(self, *leftovers: str) -> None:
+        """Refuse to start a table twice, and clear what an earlier one of its name left behind."""
+        if KeyedTable.exists(self):
+            raise ValueError(f"{self.name} already takes changes and cannot be started again")
+        self.schema.replaceable(self.name)
+        for part in (self.base, self.changes, *leftovers):
+            self.schema.drop(part)
+
+    def _define(self, changes_like: DataFrame, versioned: bool) -> None:
+        self.schema.declare(self.changes, changes_like.withColumn(DELETED, F.lit(False)))
+        self.schema.define_view(self.name, self._merged("true"), versioned)
 
     def _merged(self, condition: str) -> str:
-        base = self.schema.definition(self._base)
+        base = self.schema.definition(self.base)
         key, order = ", ".join(base.notes["key"]), ", ".join(base.notes["order"])
         columns = [f"`{name}`" for name in base.storage.columns]
-        changes = f"{self.schema.qualified(self._changes)} WHERE {condition}"
+        changes = f"{self.schema.qualified(self.changes)} WHERE {condition}"
         return f"""
             SELECT {", ".join(columns)}
-            FROM {self.schema.qualified(self._base)}
+            FROM {self.schema.qualified(self.base)}
             LEFT ANTI JOIN (SELECT DISTINCT {key} FROM {changes}) USING ({key})
             UNION ALL
             SELECT {", ".join(f"newest.{name}" for name in columns)}
@@ -64,49 +87,72 @@ class _KeyedTable:
         """
 
 
-class MergedTable(_KeyedTable):
+class MergedTable(KeyedTable):
     """A keyed table whose changes may arrive in any order.
 
-    Deletes are remembered, so an older change that arrives later cannot revive a row.
+    The place of each key's deciding change is remembered through folds, also for deletes, so an
+    older change that arrives later can neither overwrite nor revive a row.
     """
 
-    def __init__(self, schema: Schema, name: str, compact_every: int = COMPACT_EVERY):
+    def __init__(self, schema: Schema, name: str, fold_every: int = FOLD_EVERY):
         super().__init__(schema, name)
-        self.compact_every = compact_every
+        self.fold_every = fold_every
+        self._folded = f"{name}{INTERNAL}folded"
 
-    def start(self, rows: DataFrame, key: Sequence[str], order: Mapping[str, str]) -> None:
+    def start(
+        self, rows: DataFrame, key: Sequence[str], order: Mapping[str, str], version: int = 0
+    ) -> None:
         """Save the starting rows. ``order`` gives the name and type of each ordering column."""
-        self._refuse_restart()
-        saved = self.schema.save(self._base, rows, notes={"key": list(key), "order": list(order)})
-        self._define(saved.withColumns({n: F.lit(None).cast(kind) for n, kind in order.items()}))
-
-    def last_batch(self) -> int | None:
-        """The number of the last batch that was merged."""
-        return self.schema.definition(self._changes).version
-
-    def merge(self, changes: DataFrame, batch: int) -> bool:
+        self._make_room(self._folded)
+        notes = {"key": list(key), "order": list(order)}
+        saved = self.schema.save(self.base, rows, version=version, notes=notes)
+        unordered = {name: F.lit(None).cast(kind) for name, kind in order.items()}
+        self._define(saved.withColumns(unordered), versioned=False)
+
+    def last_batch(self) -> int:
+        """The number of the last batch that was merged, or the version that the table began at."""
+        merged = self.log().version
+        return self.schema.definition(self.base).version if merged is None else merged
+
+    def merge(self, changes: DataFrame, batch: int, notes: Mapping | None = None) -> bool:
         """Merge one batch, whole or not at all; false if it had been merged before."""
-        notes = self.schema.definition(self._base).notes
-        stored = self.schema.definition(self._changes)
-        key, order = notes["key"], notes["order"]
-        newest = latest(changes.select(*stored.storage.columns), key, order)
-        appended = self.schema.append(self._changes, newest, batch)
-        if appended and len(stored.commits) + 1 >= self.compact_every:
-            self.schema.save(self._changes, latest(self.schema.table(self._changes), key, order))
+        key, order, log = self.key(), self.order(), self.log()
+        newest = latest(changes.select(*log.storage.columns), key, order)
+        if self.schema.exists(self._folded):
+            folded = self.schema.table(self._folded).select(*key, F.struct(*order).alias("folded"))
+            is_news = F.coalesce(F.struct(*order) > F.col("folded"), F.lit(True))
+            newest = newest.join(folded, key, "left").where(is_news).drop("folded")
+        appended = self.schema.append(self.changes, newest, batch, notes=notes)
+        if len(self.log().commits) >= self.fold_every:
+            self.fold()
         return appended
 
+    def fold(self) -> None:
+        """Write the changes into the starting rows. Readers see the same rows at every step."""
+        if self.log().commits:
+            key, order = self.key(), self.order()
+            parts = filter(self.schema.exists, (self._folded, self.changes))
+            places = stack(self.schema.table(part).select(*key, *order) for part in parts)
+            self.schema.save(self._folded, latest(places, key, order))
+            self.schema.save(self.base, self.read())
+            self.schema.forget(self.changes, through=self.last_batch())
+
+    def fold_if_large(self) -> None:
+        """Fold once the changed keys are too many to broadcast, and would make reads shuffle."""
+        if not is_small(self.schema.table(self.changes).select(*self.key())):
+            self.fold()
+
     def read(self) -> DataFrame:
         """The rows after every merged batch."""
         return self.schema.table(self.name)
 
 
-class VersionedTable(_KeyedTable):
+class VersionedTable(KeyedTable):
     """A keyed table that changes in numbered commits and keeps earlier versions readable."""
 
     def exists(self) -> bool:
         """Whether the first version has been published."""
-        order = self.schema.definition(self._base).notes.get("order")
-        return order == [_VERSION] and super().exists()
+        return super().exists() and self.order() == [VERSION]
 
     def start(
         self,
@@ -117,35 +163,34 @@ class VersionedTable(_KeyedTable):
         committed_at: datetime | None = None,
     ) -> None:
         """Publish the first version."""
-        self._refuse_restart()
-        notes = {"key": list(key), "order": [_VERSION]}
+        self._make_room()
+        notes = {"key": list(key), "order": [VERSION]}
         saved = self.schema.save(
-            self._base, rows, partition_by, version=version, committed_at=committed_at, notes=notes
+            self.base, rows, partition_by, version=version, committed_at=committed_at, notes=notes
         )
-        self._define(saved.withColumn(_VERSION, F.lit(version).cast("bigint")))
+        self._define(saved.withColumn(VERSION, F.lit(version).cast("bigint")), versioned=True)
 
     def commit(
         self, changes: DataFrame, version: int, committed_at: datetime | None = None
     ) -> None:
         """Publish a version from at most one change per key. A published one is skipped."""
-        base = self.schema.definition(self._base)
+        base = self.schema.definition(self.base)
         if version > base.version:
-            stamp = F.lit(version).cast("bigint").alias(_VERSION)
+            stamp = F.lit(version).cast("bigint").alias(VERSION)
             rows = changes.select(*base.storage.columns, stamp, DELETED)
-            self.schema.append(self._changes, rows, version, committed_at=committed_at)
+            self.schema.append(self.changes, rows, version, committed_at=committed_at)
 
     def versions(self) -> dict[int, datetime | None]:
         """The readable versions, oldest first, each with its commit time."""
-        first = self.schema.definition(self._base).commits[0]
-        later = self.schema.definition(self._changes).commits
+        first = self.schema.definition(self.base).commits[0]
         return {
             commit.version: commit.committed_at and datetime.fromisoformat(commit.committed_at)
-            for commit in [first, *(c for c in later if c.version > first.version)]
+            for commit in [first, *(c for c in self.log().commits if c.version > first.version)]
         }
 
     def expired_versions(self) -> list[int]:
         """The versions that were published once and can no longer be read."""
-        return self.schema.definition(self._base).notes.get("expired", [])
+        return self.schema.definition(self.base).notes.get("expired", [])
 
     def version_at(self, moment: datetime) -> int:
         """The highest version committed at or before ``moment``, or 0 before any commit."""
@@ -156,10 +201,15 @@ class VersionedTable(_KeyedTable):
         """The rows after all commits up to ``version``, by default after the newest."""
         if version is None:
             return self.schema.table(self.name)
-        oldest = self.schema.definition(self._base).version
+        oldest = self.schema.definition(self.base).version
         if version < oldest:
             raise VersionUnavailable(f"{self.name} is readable from version {oldest} on")
-        return self.schema.spark.sql(self._merged(f"{_VERSION} <= {int(version)}"))
+        return self.schema.spark.sql(self._merged(f"{VERSION} <= {int(version)}"))
+
+    def net_changes(self, after: int, through: int) -> DataFrame:
+        """The deciding change of every key that changed between two versions."""
+        between = F.col(VERSION).between(after + 1, through)
+        return latest(self.schema.table(self.changes).where(between), self.key(), [VERSION])
 
     def expire(self, keep: int) -> None:
         """Keep the newest ``keep`` versions and let go of the rows only older ones need."""
@@ -169,14 +219,14 @@ class VersionedTable(_KeyedTable):
         expiring, oldest_kept = list(versions)[:-keep], list(versions)[-keep:][0]
         if expiring:
             self.schema.save(
-                self._base,
+                self.base,
                 self.read(oldest_kept),
-                self.schema.definition(self._base).storage.partition_by,
+                self.schema.definition(self.base).storage.partition_by,
                 version=oldest_kept,
                 committed_at=versions[oldest_kept],
                 notes={"expired": [*self.expired_versions(), *expiring]},
             )
-        self.schema.forget(self._changes, through=oldest_kept)
+        self.schema.forget(self.changes, through=oldest_kept)
 
 
 def read_version(schema: Schema, name: str, version: int | None = None) -> DataFrame:
@@ -185,3 +235,25 @@ def read_version(schema: Schema, name: str, version: int | None = None) -> DataF
     if version is not None and versioned.exists():
         return versioned.read(version)
     return schema.table(name, version)
+
+
+def partition_values(schema: Schema, name: str) -> DataFrame:
+    """The partitions in which a saved or keyed table may have rows, without scanning it."""
+    keyed = KeyedTable(schema, name)
+    if not keyed.exists():
+        return schema.partitions(name)
+    starting = schema.partitions(keyed.base)
+    return starting.union(schema.table(keyed.changes).select(*starting.columns)).distinct()
+
+
+def stored_rows(schema: Schema, name: str) -> DataFrame:
+    """A saved or keyed table's stored rows with ``file_path``, ``file_size`` and if ``current``."""
+    keyed = KeyedTable(schema, name)
+    if not keyed.exists():
+        return schema.files(name, *_FILE, "true AS current")
+    key, place = keyed.key(), F.struct(*keyed.order())
+    changes = schema.files(keyed.changes, *_FILE)
+    deciding = changes.groupBy(*key).agg(F.max(place).alias("deciding"))
+    current = F.col("deciding").isNull() | ((place == F.col("deciding")) & ~F.col(DELETED))
+    rows = stack([schema.files(keyed.base, *_FILE), changes]).join(deciding, key, "left")
+    return rows.withColumn("current", current).drop("deciding")

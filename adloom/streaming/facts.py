@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.errors import AccessDenied, VersionUnavailable
 from adloom.functions.time import epoch_micros
 from adloom.operators.corrections import CHANGE_ORDER, exposure_upserts, fact_upserts
 from adloom.operators.ordered import latest
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
 from adloom.session import concurrently
+from adloom.sharing.deliveries import Deliveries
 from adloom.sharing.entitlements import HIDEABLE_COLUMNS, Permissions, blank_withheld
-from adloom.sharing.registry import Recipient
 from adloom.sources.catalog import INTERNAL, Schema
-from adloom.sources.definitions import BATCH, Definition
 from adloom.sources.keyed import MergedTable
 from adloom.streaming.job import StreamJob
 
 UNJOINED_TABLE = "exposures_unjoined"
 REPLICA_TABLE = "campaign_raw_replica"
-DELIVERIES_TABLE = f"recipient{INTERNAL}deliveries"
 
 _SEEN = f"{FACT_TABLE}{INTERNAL}seen"
 
@@ -97,48 +92,6 @@ def fan_out(
         new = star.over(batch)
         entitled = permissions().entitled_rows(new.facts(exposure_year()), new.partitions())
         rows = blank_withheld(entitled, hideable).select("recipient_name", *columns)
-        schema.append(DELIVERIES_TABLE, rows, number, ["recipient_name"])
+        Deliveries(schema).deliver(rows, number)
 
-    return StreamJob(schema, DELIVERIES_TABLE, star.exposures, deliver)
-
-
-def follow(
-    recipient: Recipient,
-    share: str,
-    name: str,
-    into: Schema,
-    patience: timedelta = timedelta(minutes=10),
-) -> StreamJob:
-    """Copy a shared object into the recipient's own schema as the provider appends to it.
-
-    Files show up a moment before their version is recorded, and an append that was interrupted
-    leaves files that never count. A batch therefore waits, up to ``patience``, until the provider
-    has settled the files in it. It fails if access has ended or the table was rewritten.
-    """
-    provider, shared = recipient.registry.schema, recipient.find(share, name, history=True)
-    rows = recipient.read_stream(share, name)
-    files = provider.definition(shared.source_table).storage.table
-    if into.definition(name).notes.get("source_files", files) != files:
-        raise VersionUnavailable(f"{name} was rewritten since it was last followed")
-    into.declare(name, rows.drop(BATCH))
-
-    def settled(newest_batch: int | None) -> Definition:
-        deadline = time.monotonic() + patience.total_seconds()
-        while True:
-            source = provider.definition(shared.source_table)
-            if source.storage is None or source.storage.table != files:
-                raise VersionUnavailable(f"{name} was rewritten while it was being followed")
-            if newest_batch is None or any(c.batch >= newest_batch for c in source.commits):
-                return source
-            if time.monotonic() >= deadline:
-                raise TimeoutError(f"the provider has not finished its last append to {name}")
-            time.sleep(1)
-
-    def copy(batch: DataFrame, number: int) -> None:
-        if recipient.find(share, name, history=True) != shared:
-            raise AccessDenied(f"{name} in share {share} has changed since the stream began")
-        source = settled(batch.agg(F.max(BATCH)).first()[0])
-        published = batch.where(source.batch_filter()).drop(BATCH)
-        into.append(name, published, number, notes={"source_files": files})
-
-    return StreamJob(into, name, rows, copy)
+    return StreamJob(schema, "deliveries", star.exposures, deliver)

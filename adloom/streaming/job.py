@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adloom.functions.time import DAY, SECOND, epoch_micros, micros
-from adloom.session import default_settings
+from adloom.session import default_settings, is_local
 from adloom.sources.catalog import Schema
 
 LATENESS = DAY
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_CLUSTER_STATE_PARTITIONS = 200
 _starting = threading.Lock()
 
 
@@ -90,6 +91,8 @@ def watermark_delay(lateness: timedelta, slack: timedelta = SECOND) -> str:
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    # State is never repartitioned, and a cluster may still be small when a stream first starts.
+    fewest = 1 if is_local(spark) else _CLUSTER_STATE_PARTITIONS
     return {
         # State that outgrows the heap goes to disk, and only its changes are uploaded.
         f"{_STATE_STORE}.providerClass": (
@@ -98,8 +101,7 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows of state would cost a lookup for every write.
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        # State is never repartitioned, so it is sized to the cluster at the first start.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, fewest)),
         # No result waits for the watermark, so old state can go with the next batch of data.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }

@@ -17,7 +17,7 @@ from adloom.operators.kpis import KPI_TABLE, kpis_from_histogram, with_budget
 from adloom.operators.sketches import estimated_viewers, viewer_sketch
 from adloom.operators.star import Star
 from adloom.sources.catalog import INTERNAL, Schema
-from adloom.sources.keyed import COMPACT_EVERY
+from adloom.sources.keyed import FOLD_EVERY
 from adloom.streaming.job import LATENESS, StreamJob, on_time, thin_copies, watermark_delay
 
 HOURLY_TABLE = "campaign_hourly_delivery"
@@ -90,8 +90,8 @@ def hourly_delivery(schema: Schema, star: Star, lateness: timedelta = LATENESS)
         if not schema.definition(HOURLY_TABLE).query:
             additions = schema.qualified(_HOURLY_ADDITIONS)
             schema.define_view(HOURLY_TABLE, _HOURLY_TOTALS.format(additions=additions))
-        if len(schema.definition(_HOURLY_ADDITIONS).commits) >= COMPACT_EVERY:
-            schema.save(_HOURLY_ADDITIONS, schema.table(HOURLY_TABLE))
+        if len(schema.definition(_HOURLY_ADDITIONS).commits) >= FOLD_EVERY:
+            schema.save(_HOURLY_ADDITIONS, schema.table(HOURLY_TABLE), ends_history=True)
         return added
 
     return StreamJob(schema, HOURLY_TABLE, marks, add)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from adloom.session import concurrently
-from adloom.sources.batches import append_through, even_cuts
+from adloom.sources.batches import Feed, even_cuts
 from adloom.sources.catalog import INTERNAL, Schema
 from adloom.sources.definitions import BATCH
 from adloom.streaming.job import StreamJob
@@ -26,14 +26,18 @@ def replay(
 
     The tables advance together, by default in the order they were received, and ``make_job`` is
     given one stream per table. The job stops after every batch and resumes from its checkpoint,
-    as it would under a scheduler.
+    as it would under a scheduler. Each table is read twice, however many batches there are.
     """
+    spark, cuts = schema.spark, even_cuts(tables, order, batches)
 
-    def deliver(cut: int, position: int) -> DataFrame:
-        inbox = f"{name}{INTERNAL}inbox{position}"
-        append_through(schema, inbox, tables[position], order, cut)
-        return schema.stream(inbox).where(schema.definition(inbox).batch_filter()).drop(BATCH)
+    def inbox(position: int) -> Feed:
+        return Feed(schema, f"{name}{INTERNAL}inbox{position}", tables[position], order, cuts)
 
-    for cut in even_cuts(tables, order, batches):
-        streams = concurrently(schema.spark, partial(deliver, cut), range(len(tables)))
-        make_job(*streams).catch_up()
+    def deliver(cut: int, feed: Feed) -> DataFrame:
+        feed.append(cut)
+        finished = schema.definition(feed.name).batch_filter()
+        return schema.stream(feed.name).where(finished).drop(BATCH)
+
+    feeds = concurrently(spark, inbox, range(len(tables)))
+    for cut in cuts:
+        make_job(*concurrently(spark, partial(deliver, cut), feeds)).catch_up()

@@ -6,17 +6,19 @@ lateness of their arrival take part, which is what lets old ones be forgotten.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.time import HOUR, WEEK, epoch_micros, micros, period_start, whole_seconds
-from adloom.operators.joins import stack
+from adloom.functions.time import HOUR, WEEK, epoch_micros, micros, whole_seconds
+from adloom.operators.joins import key_hash, stack
 from adloom.operators.touches import Touches
 from adloom.sources.catalog import INTERNAL, Schema
+from adloom.sources.folders import DocumentFolder
 from adloom.streaming.job import LATENESS, StreamJob, on_time, thin_copies, watermark_delay
 
 MATCHES_TABLE = "touch_matches"
@@ -26,20 +28,45 @@ _HELD = f"{DECISIONS_TABLE}{INTERNAL}held"
 _BEGINNING, _END = -(2**63), 2**63 - 1
 
 
+@dataclass(frozen=True)
+class Spread:
+    """Over how many keys of stream state a viewer's exposures are spread.
+
+    An ordinary viewer has ``salts`` keys per lookback. One whose ``key_hash`` is among the ``busy``
+    has the lookback cut into ``busy_periods``, with ``busy_salts`` keys in each.
+    """
+
+    salts: int = 2
+    busy: Sequence[int] = ()
+    busy_periods: int = 7
+    busy_salts: int = 64
+
+    def for_viewer(self, ordinary: int, busy: int) -> Column:
+        """One of two numbers, by the row's ``viewer_id``."""
+        return F.when(key_hash(["viewer_id"]).isin(list(self.busy)), busy).otherwise(ordinary)
+
+
 def match_touches(
     schema: Schema,
     exposures: DataFrame,
     conversions: DataFrame,
     lookback: timedelta = WEEK,
     lateness: timedelta = LATENESS,
-    salts: int = 4,
+    spread: Spread = Spread(),
 ) -> StreamJob:
     """Append every pair of a conversion and an earlier exposure as soon as both have arrived.
 
-    A viewer's exposures are spread over periods of the lookback's length and over ``salts``
-    keys within each, so a busy viewer's state does not sit in one task. A conversion asks its
-    two periods under every salt.
+    Each exposure is kept under one period and salt, and a conversion asks every salt of the periods
+    that it reaches. State cannot be keyed anew, so a stream keeps the ``spread`` of its first start
+    and refuses another lookback.
     """
+    settings = DocumentFolder(schema.spark, f"{schema.location}/_streams")
+    if not (first := settings.read(MATCHES_TABLE)):
+        first = {"spread": asdict(spread), "lookback": micros(lookback)}
+        settings.write(MATCHES_TABLE, first)
+    if first["lookback"] != micros(lookback):
+        raise ValueError(f"{MATCHES_TABLE} was begun with another lookback")
+    spread = Spread(**first["spread"])
 
     def once(events: DataFrame, key: str, time: str, *columns: str) -> DataFrame:
         timely = on_time(events.where(F.col("viewer_id").isNotNull()), lateness)
@@ -50,19 +77,22 @@ def match_touches(
             .dropDuplicates([key, time])
         )
 
-    period, width = period_start("at", lookback), micros(lookback)
+    at, width = F.col("at"), micros(lookback)
+    step = spread.for_viewer(width, max(width // spread.busy_periods, 1)).cast("bigint")
+    salts = spread.for_viewer(spread.salts, spread.busy_salts)
+    period, first_period = (time - F.pmod(time, step) for time in (at, at - width))
     shown = (
         once(exposures, "exposure_id", "shown_time", "ad_id")
-        .withColumns({"period": period, "salt": F.pmod(F.hash("exposure_id"), F.lit(salts))})
+        .withColumns({"period": period, "salt": F.pmod(F.hash("exposure_id"), salts)})
         .withColumnRenamed("at", "shown_at")
     )
     converted = (
         once(conversions, "conversion_id", "converted_time")
-        .withColumn("period", F.explode(F.array(period - width, period)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("period", F.explode(F.sequence(first_period, period, step)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
     keys = {name: f"converted_{name}" for name in ("viewer_id", "period", "salt")}
-    lag, converted_time = F.col("at") - F.col("shown_at"), F.col("converted_time")
+    lag, converted_time = at - F.col("shown_at"), F.col("converted_time")
     # Spark derives what it may forget from this range. It subtracts days in the session's time
     # zone, so the range is left a little wide and the exact test is made on the lag.
     near = F.col("shown_time").between(converted_time - F.lit(lookback + 2 * HOUR), converted_time)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from adloom.sources import catalog
+from adloom.sources import folders
 from adloom.sources.catalog import Schema
 
 
@@ -45,6 +45,18 @@ def crash_before_publishing(table: str, version: int) -> Iterator[None]:
             yield
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over they have been read since."""
+    size, seen = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: seen.value / size
+
+
 def lose_shuffle_output(spark: SparkSession) -> None:
     """Make Spark forget every shuffle file of the local executor, as if that had been lost."""
     environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
@@ -53,6 +65,5 @@ def lose_shuffle_output(spark: SparkSession) -> None:
 
 def reopened(schema: Schema, monkeypatch: pytest.MonkeyPatch) -> Schema:
     """The schema's folder as a later run finds it: not in the catalog, and not its own work."""
-    token = uuid.uuid4().hex[:12]
-    monkeypatch.setattr(catalog, "_THIS_RUN", f"{catalog.INTERNAL}files_{token}")
-    return Schema(schema.spark, f"reopened_{token}", schema.location)
+    monkeypatch.setattr(folders, "_made_in_this_run", set())
+    return Schema(schema.spark, f"reopened_{uuid.uuid4().hex[:12]}", schema.location)

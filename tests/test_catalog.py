@@ -5,15 +5,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.errors import DataCheckFailed, SchemaMismatch, VersionUnavailable
+from adloom import session
+from adloom.errors import DataCheckFailed, HistoryWouldBeLost, SchemaMismatch, VersionUnavailable
+from adloom.maintenance.compaction import compact
 from adloom.session import local_rows
 from adloom.sources.catalog import Schema
 from adloom.sources.files import InputFolder
+from adloom.sources.folders import Folder
 from adloom.sources.loading import load_tables, schema_with_inputs
 from tests import tables
 from tests.compare import assert_rows, data_files, local_path
 from tests.sessions import crash_before_publishing, reopened
 
+AWKWARD_KEYS = [None, "", " ", "007", "7", "null", "a/b=c%41+d", "it's", "{a,b}*", "A", "a"]
+AWKWARD_KEYS += ["_", "__", "__HIVE_DEFAULT_PARTITION__"]
+
 either_layout = pytest.mark.parametrize("layout", [(), ("k",)], ids=["plain", "partitioned"])
 
 
@@ -46,12 +52,10 @@ def test_the_old_table_stays_while_a_new_one_is_checked_and_if_that_fails(spark,
 
 
 def test_awkward_partition_values_come_back_unchanged(spark, schema, monkeypatch):
-    keys = [None, "", " ", "007", "7", "null", "a/b=c%41+d", "it's", "A", "a"]
-    keys += ["_", "__", "__HIVE_DEFAULT_PARTITION__"]
-    rows = [(key, number) for number, key in enumerate(keys)]
+    rows = [(key, number) for number, key in enumerate(AWKWARD_KEYS)]
     assert_rows(schema.save("things", pairs(spark, *rows), ["k"]), rows)
     assert_rows(schema.files("things"), rows)
-    assert_rows(schema.partitions("things"), [(key,) for key in keys])
+    assert_rows(schema.partitions("things"), [(key,) for key in AWKWARD_KEYS])
     assert_rows(reopened(schema, monkeypatch).table("things"), rows)
 
 
@@ -84,10 +88,75 @@ def test_an_interrupted_append_is_never_seen(spark, schema, layout, monkeypatch)
 def test_compacting_merges_files_and_remembers_what_was_appended(spark, schema):
     for version in (1, 2, 3):
         schema.append("things", pairs(spark, ("a", version)), version, ["k"])
-    schema.compact("things")
+    assert compact(schema, "things", target_bytes=1) == 0
+    assert compact(schema, "things") == 1
     assert len(data_files(schema.location)) == 1
     assert not schema.append("things", pairs(spark, ("a", 2)), 2)
     assert_rows(schema.table("things"), [("a", 1), ("a", 2), ("a", 3)])
+    assert_rows(schema.table("things", version=2), [("a", 1), ("a", 2)])
+
+
+def test_compacting_leaves_other_partitions_alone_also_in_a_later_run(spark, schema, monkeypatch):
+    def batch(version, keys):
+        rows.extend((key, version) for key in keys)
+        return pairs(spark, *rows[-len(keys) :])
+
+    rows = []
+    schema.append("things", batch(1, ["busy", *AWKWARD_KEYS]), 1, ["k"])
+    untouched = {path for path in data_files(schema.location) if path.parent.name != "k=busy"}
+    schema.append("things", batch(2, ["busy"]), 2)
+    with crash_before_publishing("things", version=2):
+        compact(schema, "things")
+    assert_rows(schema.table("things"), rows)
+
+    later = reopened(schema, monkeypatch)
+    assert [compact(later, "things"), compact(later, "things")] == [1, 0]
+    used = {local_path(uri) for uri in later.table("things").inputFiles()}
+    assert untouched < used and len(used - untouched) == 1
+    assert [folder.rpartition("/")[2] for folder in later.retired()] == ["k=busy"]
+
+    last = reopened(schema, monkeypatch)
+    last.append("things", batch(3, ["new", *AWKWARD_KEYS]), 3)
+    assert_rows(last.table("things"), rows)
+    assert_rows(last.files("things", mergeSchema="false"), rows)
+    assert compact(last, "things") == len(AWKWARD_KEYS)
+    assert_rows(last.table("things"), rows)
+
+
+def test_a_table_with_versions_is_replaced_only_on_purpose(spark, schema):
+    for version in (1, 2):
+        schema.append("things", pairs(spark, ("a", version)), version)
+    with pytest.raises(HistoryWouldBeLost):
+        schema.save("things", pairs(spark))
+    schema.drop("things")
+    assert schema.names() == [] and not data_files(schema.location)
+    assert_rows(schema.save("things", pairs(spark, ("b", 1))), [("b", 1)])
+
+
+def test_a_later_run_finds_views_that_read_newer_views(spark, schema):
+    schema.define_view("inner_view", "SELECT 1 AS n")
+    schema.define_view("outer_view", f"SELECT n FROM {schema.qualified('inner_view')}")
+    schema.define_view("inner_view", "SELECT 2 AS n")
+    for name in schema.names():
+        spark.sql(f"DROP VIEW {schema.qualified(name)}")
+    assert_rows(Schema(spark, schema.name).table("outer_view"), [(2,)])
+
+
+def test_only_folders_made_in_this_run_can_be_deleted(spark, tmp_path):
+    own = Folder.new(spark, str(tmp_path), "own-")
+    assert not Folder(spark, str(tmp_path)).delete_if_own() and not own.delete_if_own("..")
+    assert own.delete_if_own() and list(tmp_path.iterdir()) == []
+
+
+def test_a_cluster_refuses_a_schema_on_one_machines_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    monkeypatch.chdir(tmp_path)
+    Schema(spark, "on_a_mount", str(tmp_path / "mounted"))
+    with pytest.raises(RuntimeError, match="on one machine"):
+        Schema(spark, "by_default", str(tmp_path / "spark-warehouse" / "by_default.db"))
+    monkeypatch.setattr(session, "shared_folder", lambda _: "hdfs:///shared")
+    with pytest.raises(RuntimeError, match="on one machine"):
+        Schema(spark, "on_a_mount")
 
 
 def test_files_of_an_earlier_run_are_listed_and_never_deleted(spark, schema, monkeypatch):

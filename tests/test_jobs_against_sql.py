@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "attribution_learned_effects",
     "attribution_markov",
     "attribution_shapley",
+    "campaign_raw_compaction",
     "conversion_propensity",
     "generate_exposures",
     "share_file_manifest",

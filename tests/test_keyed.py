@@ -7,8 +7,8 @@ import pytest
 from adloom.errors import VersionUnavailable
 from adloom.session import local_rows
 from adloom.sources.keyed import MergedTable, VersionedTable
-from tests.compare import assert_rows, data_files
-from tests.sessions import reopened
+from tests.compare import assert_rows, data_files, plan_of
+from tests.sessions import crash_before_publishing, reopened, settings
 
 START = [("a", "start"), ("b", "start"), ("c", "untouched")]
 
@@ -21,9 +21,9 @@ def changes(spark, *batch):
     return local_rows(spark, batch, "id string, text string, seq bigint, deleted boolean")
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_a_late_change_neither_overwrites_nor_revives(spark, schema, compact_every):
-    table = MergedTable(schema, "things", compact_every)
+@pytest.mark.parametrize("fold_every", [2, 100])
+def test_a_late_change_neither_overwrites_nor_revives(spark, schema, fold_every):
+    table = MergedTable(schema, "things", fold_every)
     table.start(rows(spark), ["id"], {"seq": "bigint"})
     table.merge(changes(spark, ("a", None, 5, True), ("b", None, 5, False)), 1)
     table.merge(changes(spark, ("d", "new", 6, False), ("e", None, 6, True)), 2)
@@ -34,6 +34,29 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, schema, compact_eve
         table.start(rows(spark), ["id"], {"seq": "bigint"})
 
 
+def test_a_folded_table_is_read_without_a_join_or_shuffle(spark, schema):
+    table, expected = MergedTable(schema, "things"), [("b", "new"), ("c", "untouched")]
+    table.start(rows(spark), ["id"], {"seq": "bigint"})
+    table.merge(changes(spark, ("a", None, 5, True), ("b", "new", 5, False)), 1)
+    with crash_before_publishing(table.changes, version=1):
+        table.fold()
+    assert_rows(table.read(), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" in plan_of(table.read())
+        table.fold()
+        assert "Exchange" not in plan_of(table.read()) and "Join" not in plan_of(table.read())
+    assert not table.merge(changes(spark, ("c", None, 9, True)), 1)
+    assert_rows(table.read(), expected)
+
+
+def test_a_table_that_was_loaded_anew_starts_without_the_old_changes(spark, schema):
+    table = MergedTable(schema, "things")
+    for _ in range(2):
+        table.start(schema.save("things", rows(spark)), ["id"], {"seq": "bigint"})
+        assert_rows(table.read(), START)
+        assert table.merge(changes(spark, ("a", None, 5, True)), 1)
+
+
 @pytest.fixture
 def history(spark, schema):
     table = VersionedTable(schema, "things")
@@ -67,3 +90,12 @@ def test_expiry_frees_what_only_old_versions_need(spark, schema, history):
     assert (history.expired_versions(), list(history.versions())) == ([0, 1], [3, 4])
     with pytest.raises(ValueError, match="must be kept"):
         history.expire(keep=0)
+
+
+def test_expiry_in_a_later_run_lists_exactly_the_files_that_can_go(spark, history, monkeypatch):
+    later = VersionedTable(reopened(history.schema, monkeypatch), "things")
+    later.expire(keep=2)
+    retired = set().union(*map(data_files, later.schema.retired()))
+    needed = data_files(later.schema.location) - retired
+    stored = spark.read.schema("text string").parquet(*map(str, needed))
+    assert_rows(stored, [("three",), ("untouched",), ("back",)])

@@ -4,19 +4,25 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from adloom.errors import VersionUnavailable
+from adloom.errors import HistoryWouldBeLost
 from adloom.maintenance import cleaning, layout
 from adloom.maintenance.kpi_refresh import refresh_kpis
-from adloom.maintenance.releases import Releases
+from adloom.maintenance.merges import merge_viewers
+from adloom.maintenance.profile_refresh import refresh_profiles
+from adloom.maintenance.releases import RELEASED_TABLES, Releases
 from adloom.operators.corrections import Corrections
 from adloom.operators.kpis import KPI_TABLE, TOTALS
-from adloom.operators.star import FACT_TABLE, STAR_TABLES, Star
-from adloom.plans import facts, facts_sql, history, history_sql, viewers, viewers_sql
+from adloom.operators.profiles import departed_viewers
+from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, STAR_TABLES, Star, exposure_year
+from adloom.plans import JOBS, facts, facts_sql, history, history_sql, viewers, viewers_sql
+from adloom.sharing.registry import Recipient, Registry, SharedObject
 from adloom.sources.files import InputFolder
+from adloom.sources.keyed import read_version
 from adloom.sources.loading import schema_with_inputs
 from tests.compare import assert_matches_sql, assert_rows, data_files, duck, rows_of
-from tests.sessions import crash_before_publishing
+from tests.sessions import counting_reads, crash_before_publishing, reopened
 from tests.tables import NEW_YEAR, NEW_YEARS_EVE, frame, small_star
 
 
@@ -62,18 +68,79 @@ def test_a_month_that_was_loaded_before_its_end_is_topped_up(spark, schema):
     assert_rows(schema.table(FACT_TABLE).select("exposure_id"), [("E1",), ("E9",)])
 
 
+def test_a_file_that_lands_late_is_loaded_with_its_repeats(spark, schema):
+    early, late = ((f"E{n}", "A1", "V20", None, None, None, datetime(2024, 1, n)) for n in (1, 9))
+    for received in ([late], [early, early, late, late]):
+        assert layout.MonthlyLoader(schema, small_star(spark, received)).append_all() == 1
+    assert_rows(schema.table(FACT_TABLE).select("exposure_id"), [("E1",), ("E9",)] * 2)
+
+
+def test_months_are_not_appended_to_a_table_that_was_built_whole(spark, schema):
+    star = small_star(spark, [("E1", "A1", "V20", None, None, None, NEW_YEAR)])
+    schema.save(FACT_TABLE, star.facts())
+    with pytest.raises(ValueError, match="filled in another way"):
+        layout.MonthlyLoader(schema, star)
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_monthly_loads_read_their_input_three_times_and_compact(request, spark, schema, tables):
+    folder = request.getfixturevalue(f"{tables}_dir")
+    if tables == "odd":
+        star = Star.of(InputFolder(spark, folder))
+        exposures, passes = counting_reads(star.exposures)
+        assert layout.MonthlyLoader(schema, star.over(exposures)).append_all() > 5
+        assert passes() <= 3
+    report = facts.campaign_raw_compaction(spark, folder, schema_name=schema.name)
+    measures = report.drop("files_before", "files_after")
+    assert_matches_sql(measures, folder, facts_sql.MONTHLY_PARTITIONS)
+    assert report.where("files_before < batches OR files_after <> 1").isEmpty()
+
+
 def test_a_crashed_release_stays_unseen_and_resumes_without_redoing_tables(spark, schema, odd_dir):
-    with crash_before_publishing(KPI_TABLE, version=0):
+    with crash_before_publishing(f"{KPI_TABLE}__release1", version=1):
         Releases(schema).run(InputFolder(spark, odd_dir))
-    with pytest.raises(VersionUnavailable):
-        Releases(schema).published()
+    assert Releases(schema).newest() is None and schema.names() == []
     written = data_files(schema.location)
     result = facts.load_to_share_restart(
         spark, odd_dir, schema_name=schema.name, rehearse_restart=False
     )
     assert_matches_sql(result, odd_dir, facts_sql.LOAD_TO_SHARE_RESTART)
     changed = data_files(schema.location) ^ written
-    assert {re.search(r"(\w+)__files", str(path))[1] for path in changed} == {KPI_TABLE, "releases"}
+    redone = {re.search(r"(\w+)__files", str(path))[1] for path in changed}
+    assert redone == {f"{KPI_TABLE}__release1", "schema__releases"}
+
+
+def test_a_share_serves_the_next_release_even_after_a_crash(spark, schema, empty_dir, odd_dir):
+    releases = Releases(schema)
+    releases.run(InputFolder(spark, empty_dir))
+    ann = Registry(schema).offer("s", "ann", SharedObject(FACT_TABLE))
+    releases.run(InputFolder(spark, odd_dir), stop_after="kpis")
+    assert ann.read("s", FACT_TABLE).isEmpty()
+    with crash_before_publishing(FACT_TABLE, version=2):
+        releases.run(InputFolder(spark, odd_dir))
+    releases.run(InputFolder(spark, odd_dir))
+    assert releases.visible() == dict.fromkeys(RELEASED_TABLES, 2)
+    served = ann.read("s", FACT_TABLE).drop("exposure_year")
+    assert_matches_sql(served, odd_dir, facts_sql.CAMPAIGN_RAW_BUILD)
+
+
+def test_sharing_and_reporting_leave_saved_tables_and_versions_alone(spark, schema, odd_dir):
+    def run(*jobs):
+        for job in jobs:
+            assert JOBS[job](spark, odd_dir, schema_name=schema.name).collect()
+
+    def state():
+        versions = [rows_of(read_version(schema, FACT_TABLE, number)) for number in (0, 4, 8)]
+        fact_files = {path for path in data_files(schema.location) if FACT_TABLE in str(path)}
+        return versions, fact_files, rows_of(schema.table("exposures"))
+
+    run("load_ad_tables", "raw_as_of_version")
+    before = state()
+    run("share_campaign_slice", "share_campaign_year_slice", "share_setup")
+    run("recipient_filtered_read", "share_file_manifest", "kpis_as_of_time")
+    with pytest.raises(HistoryWouldBeLost):
+        run("campaign_raw_build")
+    assert state() == before
 
 
 def test_a_crashed_merge_goes_on_from_the_last_finished_commit(spark, schema, odd_dir):
@@ -95,6 +162,20 @@ def test_viewers_merge_alike_in_any_batches_and_only_once(spark, schema, odd_dir
     assert data_files(schema.location) == written
 
 
+def test_changes_that_land_behind_the_last_merged_one_are_merged_too(spark, schema):
+    star = small_star(spark, [("E1", "A1", "V20"), ("E2", "A1", "V40"), ("E3", "A1", "new")])
+    schema.save(FACT_TABLE, star.facts(exposure_year()), FACT_PARTITIONS)
+    prompt = [(5, NEW_YEAR, "update", "V20", 21), (6, NEW_YEAR, "insert", "new", 50)]
+    late = [(1, NEW_YEAR, "delete", "V40"), (7, NEW_YEARS_EVE, "update", "V20", 99)]
+    for log in (prompt, prompt + late, prompt + late):
+        changes, written = frame(spark, "viewer_changes", log), data_files(schema.location)
+        merged = merge_viewers(schema, star.viewers, changes, batches=1).read()
+        refreshed = refresh_profiles(schema, star, changes, batches=1)
+    assert data_files(schema.location) == written
+    for rows in (refreshed, merged.where("viewer_id IN ('V20', 'V40', 'new')")):
+        assert_rows(rows.select("viewer_id", "age"), [("V20", 21), ("new", 50)])
+
+
 def test_a_refresh_writes_only_touched_campaigns_and_takes_up_new_commits(spark, schema):
     star = small_star(spark, [("E1", "A1", "V20"), ("E2", "A1", "V20"), ("E3", "A2", "V60")])
     committed = datetime(2024, 9, 1)
@@ -128,3 +209,20 @@ def test_an_erasure_that_crashed_halfway_is_completed_by_the_next(spark, schema,
     assert_rows(report.select(left), rows_of(expected.select(left)))
     changed = [row["table_name"] for row in report.to_pylist() if row["rows_removed"]]
     assert changed == ["conversions"]
+
+
+def test_a_later_erasure_reaches_every_file_that_is_still_used(spark, schema, odd_dir, monkeypatch):
+    for job in ("load_ad_tables", "share_setup", "history_expiry"):
+        JOBS[job](spark, odd_dir, schema_name=schema.name)
+    later, inputs = reopened(schema, monkeypatch), data_files(odd_dir)
+    departed = departed_viewers(InputFolder(spark, odd_dir).table("viewer_changes"))
+    is_erased = F.col("viewer_id").isin([viewer for (viewer,) in departed.collect()])
+    partner = Recipient(Registry(later), "recipient_partner")
+    assert not partner.read("partner", FACT_TABLE).where(is_erased).isEmpty()
+    others = rows_of(partner.read("partner", FACT_TABLE).where(~is_erased))
+
+    viewers.viewer_erasure(spark, odd_dir, schema_name=later.name)
+    assert_rows(partner.read("partner", FACT_TABLE), others)
+    used = data_files(later.location).difference(*map(data_files, later.retired()))
+    assert spark.read.schema("viewer_id string").parquet(*map(str, used)).where(is_erased).isEmpty()
+    assert data_files(odd_dir) == inputs

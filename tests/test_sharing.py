@@ -172,11 +172,25 @@ def test_the_manifest_lists_files_with_all_permitted_rows_and_no_others(spark, o
         path = local_path(entry.file_path)
         inside = pq.ParquetFile(path).read(["exposure_id"])["exposure_id"].to_pylist()
         assert (entry.row_count, entry.file_size) == (len(inside), path.stat().st_size)
+        assert entry.fetchable == (not entry.withheld_columns)
         partition = entry.campaign_id, entry.exposure_year
         fetched += [(entry.recipient_name, exposure, *partition) for exposure in inside]
     assert_rows(duck(odd_dir, recipients_sql.RECIPIENT_ENTITLED_ROWS), fetched)
 
 
+def test_files_with_replaced_or_foreign_rows_are_not_fetchable(spark, schema):
+    facts = small_star(spark, EXPOSURES).facts(exposure_year())
+    table = VersionedTable(schema, FACT_TABLE)
+    table.start(facts, ["exposure_id"], FACT_PARTITIONS)
+    corrected = facts.where("exposure_year = 2024").selectExpr("*", "false AS deleted")
+    table.commit(corrected.coalesce(1), 1)
+    registry = Registry(schema)
+    registry.offer("s", "ann", SharedObject(FACT_TABLE, "slice", "C1", "%"))
+    manifest = serving.file_manifest(schema, registry.permissions())
+    listed = manifest.select("exposure_year", "row_count", "fetchable")
+    assert_rows(listed, [(2023, 1, True), (2024, 1, False)])
+
+
 def test_no_fact_rows_give_an_empty_manifest(spark, empty_dir):
     assert recipients.share_file_manifest(spark, empty_dir).collect() == []
 
@@ -204,3 +218,31 @@ def test_setting_up_the_shares_again_changes_nothing(spark, schema, odd_dir):
     again = shares.share_setup(spark, odd_dir, schema_name=schema.name)
     assert_matches_sql(again, odd_dir, shares_sql.SHARE_SETUP)
     assert_rows(Registry(schema).permissions().objects, objects)
+
+
+def test_the_audits_follow_edits_of_a_schemas_own_shares(spark, schema, odd_dir):
+    def edit(**change):
+        return shares.share_edit(spark, odd_dir, schema_name=schema.name, **change)
+
+    edit(action="remove", name="viewers")
+    files, own = data_files(schema.location), f"schema:{schema.name}"
+    edit(action="add", name="all_ads", table="ads")
+    listed = edit(action="revoke", share="partner", name="recipient_partner")
+    held = listed.where("size(recipients) > 0").select("object_name")
+    in_open = [("all_ads",), ("campaign_kpis",), ("campaign_raw_camp032_2024",)]
+    assert_rows(held, in_open)
+    inventory = recipients.share_inventory(spark, own).where("share_name = 'open'")
+    assert_rows(inventory.select("object_name"), in_open)
+    entitled = recipients.recipient_entitled_rows(spark, own)
+    in_slice = duck(odd_dir, shares_sql.SHARE_CAMPAIGN_YEAR_SLICE)["exposure_id"].to_pylist()
+    assert_rows(entitled, [("recipient_open", exposure, "CAMP032", 2024) for exposure in in_slice])
+    assert data_files(schema.location) == files
+
+
+def test_replaying_share_changes_again_alters_no_record_and_no_file(spark, schema, odd_dir):
+    shares.share_change_replay(spark, odd_dir, schema_name=schema.name)
+    files, objects = data_files(schema.location), rows_of(Registry(schema).permissions().objects)
+    again = shares.share_change_replay(spark, odd_dir, schema_name=schema.name)
+    assert_matches_sql(again, odd_dir, shares_sql.SHARE_CHANGE_REPLAY)
+    assert_rows(Registry(schema).permissions().objects, objects)
+    assert data_files(schema.location) == files

@@ -2,19 +2,28 @@
 
 from datetime import timedelta
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adloom.errors import AccessDenied, VersionUnavailable
+from adloom.errors import AccessDenied, DataCheckFailed, VersionUnavailable
 from adloom.functions.time import DAY, HOUR
+from adloom.maintenance.compaction import compact
+from adloom.operators.joins import key_hash
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, exposure_year
-from adloom.plans import JOBS, kpis_sql, streams, streams_sql
+from adloom.plans import JOBS, kpis_sql, recipients_sql, streams, streams_sql
+from adloom.session import local_rows
+from adloom.sharing.deliveries import OUTBOX_TABLE, Deliveries
 from adloom.sharing.registry import Registry, SharedObject
+from adloom.sources.batches import Feed, even_cuts
 from adloom.sources.catalog import Schema
 from adloom.sources.definitions import BATCH
+from adloom.sources.folders import Folder
+from adloom.sources.keyed import VersionedTable
 from adloom.streaming import facts, metrics, touches
-from tests.compare import assert_matches_sql, assert_rows, duck, rows_of
-from tests.sessions import crash_before_publishing, settings
+from adloom.streaming.following import follow
+from tests.compare import assert_matches_sql, assert_rows, data_files, duck, local_path, rows_of
+from tests.sessions import counting_reads, crash_before_publishing, settings
 from tests.tables import NEW_YEAR, frame, small_star
 
 
@@ -53,7 +62,7 @@ def conversion(name, day, viewer="V20"):
         ("stream_hourly_delivery", f"{metrics.HOURLY_TABLE}__additions"),
         ("stream_last_touch", touches.DECISIONS_TABLE),
         ("stream_raw_ingest", facts.UNJOINED_TABLE),
-        ("stream_recipient_fanout", facts.DELIVERIES_TABLE),
+        ("stream_recipient_fanout", OUTBOX_TABLE),
         ("stream_replica_merge", f"{facts.REPLICA_TABLE}__changes"),
         ("stream_tail_slice", "slice_history"),
         ("stream_touch_match", touches.MATCHES_TABLE),
@@ -117,7 +126,42 @@ def test_deliveries_blank_hidden_columns_and_stop_with_the_grant(spark, schema):
         facts.fan_out(schema, stream, registry.permissions, ["exposure_id", "ad_id"]).catch_up()
         registry.revoke("t", "bob")
     expected = [("ann", "first", None), ("ann", "second", None), ("bob", "first", "A1")]
-    assert_rows(schema.table(facts.DELIVERIES_TABLE), expected)
+    assert_rows(Deliveries(schema).read(), expected)
+
+
+def test_recipients_folders_are_exact_on_disk_after_crashes(spark, schema, odd_dir, monkeypatch):
+    def run():
+        streams.stream_recipient_fanout(spark, odd_dir, schema_name=schema.name)
+
+    def move_then_crash(folder, entry, target, move=Folder.move):
+        move(folder, entry, target)
+        raise RuntimeError("simulated crash")
+
+    with crash_before_publishing(OUTBOX_TABLE, version=1):
+        run()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Folder, "move", move_then_crash)
+        run()
+    run()
+    columns = ["recipient_name", "exposure_id", "campaign_id"]
+    on_disk = ds.dataset(local_path(Deliveries(schema).location), partitioning="hive")
+    entitled = duck(odd_dir, recipients_sql.RECIPIENT_ENTITLED_ROWS).select(columns)
+    # An empty name cannot name a folder, and is stored escaped.
+    expected = [(name or "__", *ids) for name, *ids in rows_of(entitled)]
+    assert_rows(on_disk.to_table(columns), expected)
+
+
+def test_a_replay_reads_its_input_twice_and_fails_on_rows_behind_its_cut(spark, schema):
+    rows = [exposure(f"E{day}", min(day, 3)) for day in range(30)]
+    recorded, passes = counting_reads(frame(spark, "exposures", rows))
+    cuts = even_cuts([recorded], "received_at", 6)
+    feed = Feed(schema, "inbox", recorded, "received_at", cuts)
+    assert [feed.append(cut) for cut in cuts + cuts[:1]] == [True] * 6 + [False]
+    assert passes() == 2
+    assert_rows(schema.table("inbox"), rows)
+    with_late_file = frame(spark, "exposures", [*rows, exposure("late", 1)])
+    with pytest.raises(DataCheckFailed, match="behind its last received_at"):
+        Feed(schema, "inbox", with_late_file, "received_at", cuts)
 
 
 def state_rows(query):
@@ -154,6 +198,20 @@ def test_a_pair_is_found_whichever_side_is_first_and_old_rows_are_forgotten(sche
     assert_rows(pairs, [("K1", "a week before"), ("K1", "arrives after")])
 
 
+def test_one_viewers_busy_hour_is_matched_by_all_tasks(spark, schema):
+    crowd = [exposure(f"busy {n}", n / 86_400) for n in range(1000)]
+    crowd += [exposure(f"other {n}", 0, viewer=f"V{n}x") for n in range(2000)]
+    busy = local_rows(spark, [("V20",)], "viewer_id string").select(key_hash(["viewer_id"])).first()
+    shown = Inbox(schema, "exposures").deliver(*crowd)
+    converted = Inbox(schema, "conversions").deliver(conversion("K1", 7))
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        spread = touches.Spread(salts=1, busy=list(busy))
+        touches.match_touches(schema, shown, converted, spread=spread).catch_up()
+    files = data_files(schema.definition(touches.MATCHES_TABLE).storage.location)
+    per_task = [ds.dataset(path).count_rows() for path in files]
+    assert sum(per_task) == 1000 and max(per_task) < 400
+
+
 def test_a_decision_waits_until_no_earlier_exposure_can_arrive(spark, schema):
     shown, converted = Inbox(schema, "exposures"), Inbox(schema, "conversions")
     decisions = touches.LastTouchDecisions(schema, small_star(spark).ads)
@@ -182,7 +240,7 @@ def test_a_follower_skips_unpublished_files_and_stops_when_access_ends(spark, sc
     append("second", 2)
     registry, own = Registry(schema), Schema.open(spark)
     ann = registry.offer("s", "ann", SharedObject(FACT_TABLE, "slice", "C1", with_history=True))
-    follower = facts.follow(ann, "s", "slice", own)
+    follower = follow(ann, "s", "slice", own)
     follower.catch_up()
 
     registry.revoke("s", "ann")
@@ -192,6 +250,30 @@ def test_a_follower_skips_unpublished_files_and_stops_when_access_ends(spark, sc
     assert_rows(own.table("slice").select("exposure_id"), [("first",), ("second",)])
 
     registry.grant("s", "ann")
-    schema.compact(FACT_TABLE)
+    compact(schema, FACT_TABLE)
     with pytest.raises(VersionUnavailable, match="rewritten"):
-        facts.follow(ann, "s", "slice", own)
+        follow(ann, "s", "slice", own)
+
+
+def test_a_follower_of_corrections_learns_nothing_from_outside_its_slice(spark, schema):
+    columns = "exposure_id string, campaign_id string"
+    start = [("leaves", "C1"), ("deleted", "C1"), ("enters", "C2"), ("outside", "C2")]
+    table, own = VersionedTable(schema, FACT_TABLE), Schema.open(spark)
+    table.start(local_rows(spark, start, columns), ["exposure_id"])
+    shared = SharedObject(FACT_TABLE, "slice", "C1", with_history=True)
+    ann = Registry(schema).offer("s", "ann", shared)
+
+    def publish(version, *changes):
+        table.commit(local_rows(spark, changes, f"{columns}, deleted boolean"), version)
+
+    follow(ann, "s", "slice", own).catch_up()
+    with crash_before_publishing(table.changes, version=1):
+        publish(1, ("never published", "C1", False))
+    publish(1, ("leaves", "C2", False), ("enters", "C1", False), ("outside", "C3", False))
+    follow(ann, "s", "slice", own).catch_up()
+    publish(2, ("deleted", None, True), ("outside", None, True))
+    follow(ann, "s", "slice", own).catch_up()
+    assert_rows(own.table("slice"), [("enters", "C1")])
+    received = [("leaves", None, 1, True), ("enters", "C1", 1, False), ("deleted", None, 2, True)]
+    assert_rows(own.table("slice__changes"), received)
+    assert_rows(ann.read("s", "slice", version=0), start[:2])
