@@ -15,9 +15,9 @@ from adloom.llm.near_duplicates import near_duplicate_groups
 from adloom.llm.packing import BestFit, pack_documents
 from adloom.llm.passages import dedup_passages
 from adloom.llm.quality import assess_quality
-from adloom.llm.scratch import scratch_folder
 from adloom.llm.token_files import read_token_files, write_token_files
 from adloom.llm.toxicity import fit_toxicity_model
+from adloom.sources.scratch import scratch_folder
 
 
 def token_id_files(

@@ -9,8 +9,8 @@ import pytest
 
 import corpus_pipeline
 from adloom.llm import jobs
-from adloom.llm.scratch import stored
 from adloom.llm.tokenizer import ID_TYPE
+from adloom.sources.scratch import stored
 from tests.llm.texts import documents, odd_rows, prose, sentence, token_ids, write_corpus
 
 ROW_BY_ROW = (
@@ -29,9 +29,13 @@ ALL_JOBS = (corpus_pipeline.run, *ROW_BY_ROW, *COLLAPSING_REPEATS, jobs.sequence
 @pytest.fixture(scope="module")
 def results(spark, odd_corpus, empty_corpus):
     """The jobs run side by side, because one small job leaves most cores idle."""
+
+    def collect(job, folder):
+        return job(spark, folder).collect()
+
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {
-            (job, folder): pool.submit(lambda job, folder: job(spark, folder).collect(), job, folder)
+            (job, folder): pool.submit(collect, job, folder)
             for job in ALL_JOBS
             for folder in (odd_corpus, empty_corpus)
         }

@@ -28,7 +28,8 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_leaves_when_none_fits
 
 
 def test_a_document_is_cut_only_to_avoid_too_much_padding():
-    assert sizes(BestFit(10, 1, max_padding=10).merge(pieces(6, 7, 23))) == [[6], [10], [10], [7, 3]]
+    never_cuts = BestFit(10, 1, max_padding=10)
+    assert sizes(never_cuts.merge(pieces(6, 7, 23))) == [[6], [10], [10], [7, 3]]
     assert sizes(BestFit(10, 1, max_padding=3).merge(pieces(6, 7))) == [[6, 4], [3]]
 
 

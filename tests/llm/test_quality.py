@@ -44,7 +44,7 @@ def test_failing_lines_go_and_so_do_documents_that_lose_too_much(spark):
     rows = [(1, f"{menu}\n{text}\n\n{menu}"), (2, f"{text}\n{menus}"), (3, "Too short."), (4, None)]
     docs = documents(spark, [*rows, (5, f"{text}\n{text}"), (None, text), (None, text)])
     verdicts = assess_quality(docs).select("doc_id", "base_failed", "kept", "n_lines_removed")
-    rejected = [(2, False, False, 40), (3, True, False, 0), (4, True, False, 0), (5, True, False, 0)]
+    rejected = [(2, False, False, 40), *((doc_id, True, False, 0) for doc_id in (3, 4, 5))]
     assert_rows(verdicts, [(1, False, True, 2), *rejected, *[(None, False, True, 0)] * 2])
 
     kept = keep_good_documents(docs)
