@@ -3,12 +3,13 @@
 Estimated apart, two such models disagree on every rare word by mere chance, and that noise drowns
 the few expressions that matter. Here an expression keeps its own counts per class only if it is
 clearly typical of toxic texts. Every other expression has the pooled counts in both models, and
-both back off to the same pooled distribution of words.
+both back off to the same pooled distribution of words. Words too rare to judge alone share their
+counts with the other rare words of their stem, so that an insult's inflections learn together.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from adloom.sources.scratch import stored
 ORDINARY, TOXIC = 0, 1
 
 _MAX_WORD_BYTES = 64
+# A stem is the start of a word followed by a mark, which no word contains.
+_STEM_CHARS = 5
+_STEM_MARK = "-"
 _TALLIES = ("count", "toxic_count", "texts", "toxic_texts")
 _TALLY_COLUMNS = ", ".join(f"{name} bigint" for name in _TALLIES)
 
@@ -33,13 +37,15 @@ class KneserNeySettings:
     """How the models are estimated. The two limits bound what is broadcast."""
 
     discount: float = 0.75
-    # Rarer words are one unknown word; rarer bigrams leave their counts to the backoff.
+    # A word that fewer texts have is counted as its stem.
+    min_word_texts: int = 10
+    # Rarer words and stems are one unknown word; rarer bigrams leave their counts to the backoff.
     max_words: int = 2**18
     max_bigrams: int = 2**19
     # An expression is typical of toxic texts if they have it this many times as often, and the
-    # G-test of that difference reaches this value (10.83 is a chance of one in a thousand).
+    # G-test of that difference reaches this value (15.1 is a chance of one in ten thousand).
     min_rate_ratio: float = 4.0
-    min_evidence: float = 10.83
+    min_evidence: float = 15.1
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ class KneserNeyPair:
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """For each text, its toxic minus its ordinary log-likelihood, per token."""
         words = _words(texts)
-        ranks = words.ranks_in(self.vocabulary)[words.codes]
+        ranks = _ranks(words, self.vocabulary)
         chances = self.probabilities(preceding(ranks), ranks)
         return words.sums(np.log(chances[TOXIC] / chances[ORDINARY])) / words.lengths
 
@@ -75,8 +81,8 @@ def fit_kneser_ney(
 ) -> KneserNeyPair:
     """Estimate both models from rows of ``text`` and ``toxic``, neither of them null."""
     examples = examples.select("text", "toxic")
-    short_words = _word_tallies(examples).where(F.octet_length("word") <= _MAX_WORD_BYTES)
-    words = most_frequent(stored(short_words), "word", settings.max_words)
+    entries = _pool_rare_words(_word_tallies(examples), settings.min_word_texts)
+    words = most_frequent(stored(entries), "word", settings.max_words)
     vocabulary = words["word"].combine_chunks()
     n_words = len(vocabulary) + 1
 
@@ -112,6 +118,14 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
 
 
+def _ranks(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    """The number of each token: that of its word, else of its stem, else of the unknown word."""
+    starts = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_CHARS)
+    stems = replace(words, distinct=pc.binary_join_element_wise(starts, _STEM_MARK, ""))
+    ranks = words.ranks_in(vocabulary)
+    return np.where(ranks < len(vocabulary), ranks, stems.ranks_in(vocabulary))[words.codes]
+
+
 def _tallies(codes: np.ndarray, words: Words, toxic: np.ndarray) -> dict[str, np.ndarray]:
     """For each code that tokens have: how often it occurs and in how many texts, and if toxic."""
     n_codes, texts = int(codes.max()) + 1, np.repeat(np.arange(len(toxic)), words.lengths)
@@ -137,13 +151,20 @@ def _word_tallies(examples: DataFrame) -> DataFrame:
     return _summed(map_batches(examples, count, f"word string, {_TALLY_COLUMNS}"), "word")
 
 
+def _pool_rare_words(tallies: DataFrame, min_texts: int) -> DataFrame:
+    stands_alone = (F.col("texts") >= min_texts) & (F.octet_length("word") <= _MAX_WORD_BYTES)
+    stem = F.concat(F.substring("word", 1, _STEM_CHARS), F.lit(_STEM_MARK))
+    entry = F.when(stands_alone, F.col("word")).otherwise(stem)
+    return _summed(tallies.withColumn("word", entry), "word")
+
+
 def _bigram_tallies(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
     shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             words, toxic = _words(batch["text"]), batch["toxic"].to_numpy() == TOXIC
-            ranks = words.ranks_in(shared.value)[words.codes]
+            ranks = _ranks(words, shared.value)
             keys = preceding(ranks) * (len(shared.value) + 1) + ranks
             bigrams, codes = np.unique(keys, return_inverse=True)
             yield pa.record_batch({"bigram": bigrams, **_tallies(codes, words, toxic)})
