@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,8 @@ Batches = Iterator[pa.RecordBatch]
 _SLICE_BYTES = 4 * 2**20
 _ROWS_AT_A_TIME = 256
 
+_shipping = threading.Lock()
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """Apply ``work`` to each partition's Arrow batches. It yields batches of ``columns``."""
@@ -70,15 +72,16 @@ def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=schema)
 
 
-@cache
 def _ship_library(context: SparkContext) -> None:
-    """Serve this package to the executors, so that it need not be installed on them."""
+    """Serve this package to the executors, once, so that it need not be installed on them."""
     package = Path(adloom.__file__).parent
-    if not package.is_dir():
-        return  # Imported from an archive, which the launcher has already shipped.
     archive = Path(SparkFiles.getRootDirectory(), "library", "adloom-library.zip")
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as contents:
-        for source in sorted(package.rglob("*.py")):
-            contents.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    context.addPyFile(str(archive))
+    with _shipping:
+        # A package that is no folder came from an archive, which the launcher has shipped.
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir()
+        with zipfile.ZipFile(archive, "w") as contents:
+            for source in sorted(package.rglob("*.py")):
+                contents.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        context.addPyFile(str(archive))
