@@ -341,17 +341,22 @@ class Schema:
     def _folders(self, storage: Storage) -> DataFrame:
         return self.spark.sql(f"SHOW PARTITIONS {self.qualified(storage.table)}")
 
+    def _folder_names(self, storage: Storage) -> set[str]:
+        return {row.partition for row in self._folders(storage).collect()}
+
     def _homes(self, storage: Storage) -> dict[str, list[str]]:
         """The storage's partition folders, by the location under which they lie."""
-        folders = {row.partition for row in self._folders(storage).collect()}
-        own = sorted(folders.difference(*storage.borrowed.values()))
+        own = sorted(self._folder_names(storage).difference(*storage.borrowed.values()))
         return {storage.location: own, **storage.borrowed}
 
     def _query(self, definition: Definition, version: int | None = None) -> str:
         storage = definition.storage
         if storage is None:
             return definition.query
-        columns, table = storage.unescaped(storage.columns), self.qualified(storage.table)
+        columns, table = [f"`{name}`" for name in storage.columns], self.qualified(storage.table)
+        # A metastore can filter only on plain columns, so they are unescaped only if they must be.
+        if storage.partition_by and storage.escapes_any(self._folder_names(storage)):
+            columns = storage.unescaped(storage.columns)
         return f"SELECT {', '.join(columns)} FROM {table} WHERE {definition.batch_filter(version)}"
 
     def _create_storage(

@@ -66,6 +66,12 @@ class Storage:
         sql = "if(startswith(`{0}`, '{1}'), substr(`{0}`, length('{1}') + 1), `{0}`) AS `{0}`"
         return [self._recoded(name, sql) for name in names]
 
+    @staticmethod
+    def escapes_any(folders: Iterable[str]) -> bool:
+        """Whether any of these partition folders is named by an escaped value."""
+        values = (part.partition("=")[2] for folder in folders for part in folder.split("/"))
+        return any(value.startswith(_ESCAPE) and value != NULL_FOLDER for value in values)
+
     def _recoded(self, name: str, sql: str) -> str:
         is_text_partition = name in self.partition_by and self.columns[name] == "string"
         return sql.format(name, _ESCAPE) if is_text_partition else f"`{name}`"

@@ -15,7 +15,15 @@ from adloom.sharing.entitlements import WHOLE_SCHEMA
 from adloom.sharing.registry import Recipient, Registry, SharedObject, must_be_refused
 from adloom.sources.catalog import Schema
 from adloom.sources.keyed import VersionedTable
-from tests.compare import assert_matches_sql, assert_rows, data_files, duck, local_path, rows_of
+from tests.compare import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    duck,
+    local_path,
+    plan_of,
+    rows_of,
+)
 from tests.sessions import reopened
 from tests.tables import AWKWARD_TEXT, NEW_YEAR, NEW_YEARS_EVE, small_star
 
@@ -66,6 +74,7 @@ def test_a_slice_copies_nothing_and_opens_only_its_partition(schema, registry):
     assert data_files(schema.location) == files
     spoil_files_outside(schema, "campaign_id=C1/exposure_year=2024")
     assert ids(reader.read("s", "slice")) == {"2024"}
+    assert "StartsWith" not in plan_of(reader.read("s", "slice"))
 
 
 def test_a_table_that_is_not_partitioned_can_be_sliced_too(spark, schema):
