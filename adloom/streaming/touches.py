@@ -111,12 +111,16 @@ class LastTouchDecisions:
 
     Recent events are held in a table and the conversions that fall due are decided by the batch
     operator, which copes with very busy viewers as per-viewer stream state would not.
+
+    Decisions wait for the slower input. With ``max_skew``, an input that falls further behind the
+    other is taken to be idle, so that decisions go on and held events are let go.
     """
 
     schema: Schema
     ads: DataFrame
     lookback: timedelta = WEEK
     lateness: timedelta = LATENESS
+    max_skew: timedelta | None = None
 
     def job(self, exposures: DataFrame, conversions: DataFrame) -> StreamJob:
         """The stream that appends decisions as the slower of the two inputs advances."""
@@ -148,10 +152,12 @@ class LastTouchDecisions:
             .agg(F.max("at").alias("at"), epoch_micros(F.max("received_at")).alias("received"))
             .collect()
         )
-        slower_clock = min(
+        slower_clock, faster_clock = sorted(
             max((span.received for span in spans if span.shown == shown), default=_BEGINNING)
             for shown in (True, False)
         )
+        if self.max_skew is not None:
+            slower_clock = max(slower_clock, faster_clock - micros(self.max_skew))
         frontier = max(frontier, slower_clock - micros(self.lateness))
         self._decide(frontier, number)
         needed = (span.number for span in spans if span.at >= frontier - micros(self.lookback))

@@ -229,6 +229,14 @@ def test_a_decision_waits_until_no_earlier_exposure_can_arrive(spark, schema):
         assert_rows(decisions.close(), [("K1", "newer", "C1", 1.0), ("K2", None, None, 1.0)])
 
 
+def test_an_idle_input_holds_decisions_back_only_up_to_the_allowed_skew(spark, schema):
+    decisions = touches.LastTouchDecisions(schema, small_star(spark).ads, max_skew=2 * DAY)
+    shown = Inbox(schema, "exposures").deliver(exposure("only", 0))
+    converted = Inbox(schema, "conversions").deliver(conversion("K1", 1), conversion("K2", 5))
+    decisions.job(shown, converted).catch_up()
+    assert_rows(schema.table(touches.DECISIONS_TABLE), [("K1", "only", "C1", 1.0)])
+
+
 def test_a_follower_skips_unpublished_files_and_stops_when_access_ends(spark, schema):
     def append(name, version):
         rows = small_star(spark, [exposure(name, 0)]).facts(exposure_year())
