@@ -107,7 +107,7 @@ def _usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """``text`` and ``toxic`` of the sample, with one example for each ``family`` of copies.
+    """``text`` and ``toxic`` of the sample, with one example per id and ``family`` of copies.
 
     Copies would otherwise pass as independent evidence. Most share their smallest shingle hash.
     """
@@ -122,6 +122,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     return (
         texts_of(docs)
         .join(F.broadcast(sample), "doc_id")
+        .groupBy("toxic", "doc_id")
+        .agg(F.min("text").alias("text"))
         .groupBy("toxic", family.alias("family"))
         .agg(F.min("text").alias("text"))
     )
