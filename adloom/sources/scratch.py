@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.session import shared_folder
+from adloom.session import default_settings, shared_folder
 from adloom.sources.folders import Folder
 
+# Once rows are stored, nothing needs the shuffles that made them. Spark would otherwise keep those
+# files until its next garbage collection, whenever that is.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """The address of a new, empty folder, which is removed when the application ends."""
@@ -23,5 +27,6 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    with default_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
