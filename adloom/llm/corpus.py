@@ -24,11 +24,15 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """A key that is never null, tells documents apart and sorts them by rank."""
+    """A key that is never null, tells documents apart and sorts them by rank.
+
+    It has the very type of a stored key. Otherwise a join would convert it, and shuffle documents
+    that are already partitioned by it a second time.
+    """
     return F.struct(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"),
         F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
+    ).cast(KEY_TYPE)
 
 
 def doc_id_of(key: Column) -> Column:
