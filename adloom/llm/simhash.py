@@ -3,15 +3,22 @@
 Every word votes on 126 bits with its hash, and a bit is set if most votes are for it. The votes
 are counted seven to a 64-bit integer, in lanes of nine bits, so that one ordinary aggregation with
 18 sums counts them all in generated code.
+
+The bits are dealt into pigeonhole blocks. In a short text one changed word flips bits in all of
+them, so each block is deaf to a different gap of the text. The gaps cover it, and whichever word
+is replaced, some block has not heard it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.llm.expressions import bind, total
+
 _LANE_BITS = 9
 _HALF_BITS = 63
 _LANE_ONES = sum(1 << bit for bit in range(0, _HALF_BITS, _LANE_BITS))
@@ -24,45 +31,58 @@ FINGERPRINT_BITS = _HALF_BITS * len(_HALVES)
 # together with the word after it.
 _SHORT_WORD_BYTES = 3
 
+# Shorter texts have no word to spare for a gap.
+_MIN_WORDS_FOR_GAPS = 5
+
 # The fixed and the free bits of a four-byte UTF-8 character in the planes 8 to 15.
 _CHARACTER_FRAME = 0xF2808080
 _CHARACTER_BITS = 0x013F3F3F
+_CHARACTER_BYTES = 4
+# Longer spellings are first compared in parts of at most this many words.
+_PART_WORDS = 256
 
 
-def with_fingerprint(rows: DataFrame) -> DataFrame:
+def with_fingerprint(rows: DataFrame, blocks: int) -> DataFrame:
     """Replace the array ``words`` by a ``fingerprint``. The other columns must identify the row.
 
-    A row of more words than a lane can count is cut into even stretches and gets a row for each.
-    A row without words gets none.
+    A row of more words than a lane can count needs no gaps. It is cut into even stretches and gets
+    a row for each. A row without words gets none.
     """
     keys = [name for name in rows.columns if name != "words"]
     n_words, position = F.size("words"), F.col("position")
-    stretch = F.floor(position * F.ceil(n_words / _MAX_VOTES) / n_words)
-    follower = F.when(F.octet_length("word") <= _SHORT_WORD_BYTES, F.get("words", position + 1))
-    votes = (
-        rows.select("*", F.posexplode("words").alias("position", "word"))
-        .select(*keys, stretch.alias("stretch"), F.xxhash64("word", follower).alias("low"))
+    # An even number of words is heard, which most insertions and deletions leave as it is.
+    heard = F.floor(n_words * (blocks - 1) / (2 * blocks)) * 2
+    has_gaps = n_words.between(_MIN_WORDS_FOR_GAPS, _MAX_VOTES) & F.lit(blocks > 1)
+    layout = {f"gap_{b}": F.floor(heard * b / max(blocks - 1, 1)) for b in range(blocks)}
+    layout["gap"] = F.when(has_gaps, n_words - heard).otherwise(0)
+    layout["stretch_words"] = F.ceil(n_words / F.greatest(F.ceil(n_words / _MAX_VOTES), F.lit(1)))
+    hashed = (
+        rows.withColumns(layout)
+        .select("*", F.posexplode("words").alias("position", "word"))
+        .withColumn("stretch", F.call_function("div", position, F.col("stretch_words")))
+        .withColumn("low", _feature_hash())
         .withColumn("high", F.xxhash64("low"))
     )
+    votes = hashed.withColumns({half: _heard_bits(half, blocks) for half in _HALVES})
     tallies = [
         F.sum(F.shiftrightunsigned(half, shift).bitwiseAND(_LANE_ONES)).alias(f"{half}_{shift}")
         for half in _HALVES
         for shift in range(_LANE_BITS)
     ]
-    counted = votes.groupBy(*keys, "stretch").agg(F.count("*").alias("voters"), *tallies)
+    voters = (F.count("*") - F.col("gap")).alias("voters")
+    counted = votes.groupBy(*keys, "stretch", "gap").agg(voters, *tallies)
     fingerprint = F.struct(*(_majority(half).alias(half) for half in _HALVES))
     return counted.select(*keys, fingerprint.alias("fingerprint"))
 
 
 def block_keys(fingerprint: Column, blocks: int) -> Column:
     """A key for each block of bits. Fingerprints less than ``blocks`` bits apart share one."""
-    keys = []
-    for block in range(blocks):
-        mask = sum(1 << bit for bit in range(block, FINGERPRINT_BITS, blocks))
-        high, low = divmod(mask, 2**_HALF_BITS)
-        bits = fingerprint["low"].bitwiseAND(low), fingerprint["high"].bitwiseAND(high)
-        keys.append(F.xxhash64(F.lit(block), *bits))
-    return F.array(*keys)
+
+    def key(block: int) -> Column:
+        bits = (fingerprint[half].bitwiseAND(_mask(half, block, blocks)) for half in _HALVES)
+        return F.xxhash64(F.lit(block), *bits)
+
+    return F.array(*map(key, range(blocks)))
 
 
 def hamming_distance(one: Column, other: Column) -> Column:
@@ -83,15 +103,69 @@ def spelled(words: Column) -> Column:
 
 
 def is_edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether one minus the edit distance over the greater length reaches ``min_similarity``."""
-    longest = F.greatest(F.length(one), F.length(other))
+    """Whether one minus the edit distance of two spellings over their greater length is that high.
+
+    The distance takes quadratic time, so for long spellings two linear bounds are tried first.
+    Editing them part by part is one way to do it, and every word that one lacks needs an edit.
+    """
+    longest = F.greatest(_words_in(one), _words_in(other))
     allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
-    return F.call_function("levenshtein", one, other, allowed) >= 0
+    is_long, parts = longest > _PART_WORDS, F.ceil(longest / _PART_WORDS)
+
+    def part_by_part(both: Column) -> Column:
+        def distance(part: Column) -> Column:
+            return F.levenshtein(_part(both[0], part, parts), _part(both[1], part, parts))
+
+        return total(F.transform(F.sequence(F.lit(0), parts - 1), distance))
+
+    at_most = bind(F.array(one.cast("binary"), other.cast("binary")), part_by_part)
+    at_least = F.size(F.array_except(F.split(one, ""), F.split(other, "")))
+    return (
+        F.when(is_long & (at_least > allowed), False)
+        .when(is_long & (at_most <= allowed), True)
+        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+    )
+
+
+def _words_in(spelling: Column) -> Column:
+    return F.floor(F.octet_length(spelling) / _CHARACTER_BYTES)
+
+
+def _part(spelling: Column, number: Column, parts: Column) -> Column:
+    start, end = (F.floor(_words_in(spelling) * n / parts) for n in (number, number + 1))
+    first_byte, n_bytes = start * _CHARACTER_BYTES + 1, (end - start) * _CHARACTER_BYTES
+    return F.substring(spelling, first_byte, n_bytes).cast("string")
+
+
+def _feature_hash() -> Column:
+    """A word repeated in a row votes differently each time, or it would outvote all the others."""
+    word, next_word = F.col("word"), F.get("words", F.col("position") + 1)
+    follower = F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, next_word)
+    return F.xxhash64(word, follower, F.when(word == next_word, F.col("position")))
+
+
+def _mask(half: str, block: int, blocks: int) -> int:
+    bits = sum(1 << bit for bit in range(block, FINGERPRINT_BITS, blocks))
+    return (bits >> _HALF_BITS * _HALVES.index(half)) % 2**_HALF_BITS
+
+
+def _heard_bits(half: str, blocks: int) -> Column:
+    """The word's hash without the bits of the blocks in whose gap it stands."""
+
+    def deaf(block: int) -> Column:
+        into_gap = F.col("position") - F.col(f"gap_{block}")
+        inside = (into_gap >= 0) & (into_gap < F.col("gap"))
+        return F.when(inside, _mask(half, block, blocks)).otherwise(0).cast("bigint")
+
+    return F.col(half).bitwiseAND(F.bitwise_not(_either(map(deaf, range(blocks)))))
 
 
 def _majority(half: str) -> Column:
     """Raise all lanes so that exactly those with more than half the votes reach their top bit."""
     lift = (_MAX_VOTES // 2 - F.shiftright("voters", 1)) * _LANE_ONES
     tops = (F.shiftright(F.col(f"{half}_{s}") + lift, _LANE_BITS - 1) for s in range(_LANE_BITS))
-    bits = (F.shiftleft(top.bitwiseAND(_LANE_ONES), shift) for shift, top in enumerate(tops))
+    return _either(F.shiftleft(top.bitwiseAND(_LANE_ONES), at) for at, top in enumerate(tops))
+
+
+def _either(bits: Iterable[Column]) -> Column:
     return reduce(lambda so_far, more: so_far.bitwiseOR(more), bits)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import runpy
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -63,6 +64,14 @@ def test_the_pipeline_keeps_each_clean_odd_document_once(results, odd_corpus):
     assert sorted(repr(p.doc_id) for p in pieces if p.start == 0) == sorted(map(repr, clean))
 
 
+def test_the_command_line_offers_every_job(monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["adloom.llm", "--help"])
+    with pytest.raises(SystemExit):
+        runpy.run_module("adloom.llm", run_name="__main__")
+    offered = capsys.readouterr().out
+    assert all(job.__name__ in offered for job in ALL_JOBS[1:])
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(18)
     first, second, shared, item = prose(rng, 6), prose(rng), sentence(rng), sentence(rng)
