@@ -296,13 +296,14 @@ class Schema:
             self._record(name, Definition())
 
     def drop(self, name: str) -> None:
-        """Take a table out of the schema, with its history and all that it remembers."""
-        earlier = self.definition(name)
-        if earlier.storage or earlier.query:
-            blank = Definition(notes={"retired": earlier.notes.get("retired", [])})
-            self._record(name, blank)
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
-            self._retire(name, blank, self._give_up(earlier.storage))
+        """Take a table out of the schema, with its history and all its bookkeeping."""
+        for part in self._definitions.names():
+            if f"{part}{INTERNAL}".startswith(f"{_identifier(name)}{INTERNAL}"):
+                earlier = self.definition(part)
+                blank = Definition(notes={"retired": earlier.notes.get("retired", [])})
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(part)}")
+                self._record(part, blank)
+                self._retire(part, blank, self._give_up(earlier.storage))
 
     def attach(self, name: str, path: str, columns: Mapping[str, str]) -> None:
         """Give existing Parquet files a name in the schema. They are never copied or changed."""

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from adloom.errors import VersionUnavailable
+from adloom.errors import HistoryWouldBeLost, VersionUnavailable
 from adloom.session import local_rows
 from adloom.sources.keyed import MergedTable, VersionedTable
 from tests.compare import assert_rows, data_files, plan_of
@@ -77,6 +77,13 @@ def test_a_later_run_travels_back_by_version_and_by_time(history, monkeypatch):
     assert [table.version_at(moment) for moment in moments] == [0, 1, 3]
 
 
+def test_history_goes_only_when_the_table_is_dropped(spark, schema, history):
+    with pytest.raises(HistoryWouldBeLost):
+        schema.save("things", rows(spark))
+    schema.drop("things")
+    assert not history.exists() and not data_files(schema.location)
+
+
 def test_expiry_frees_what_only_old_versions_need(spark, schema, history):
     history.expire(keep=2)
     files = data_files(schema.location)
