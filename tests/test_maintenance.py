@@ -212,8 +212,9 @@ def test_an_erasure_that_crashed_halfway_is_completed_by_the_next(spark, schema,
 
 
 def test_a_later_erasure_reaches_every_file_that_is_still_used(spark, schema, odd_dir, monkeypatch):
-    for job in ("load_ad_tables", "share_setup", "history_expiry"):
+    for job in ("load_ad_tables", "share_setup", "history_expiry", "viewers_merge"):
         JOBS[job](spark, odd_dir, schema_name=schema.name)
+    Releases(schema).run(InputFolder(spark, odd_dir), stop_after="facts")
     later, inputs = reopened(schema, monkeypatch), data_files(odd_dir)
     departed = departed_viewers(InputFolder(spark, odd_dir).table("viewer_changes"))
     is_erased = F.col("viewer_id").isin([viewer for (viewer,) in departed.collect()])
