@@ -85,6 +85,16 @@ def block_keys(fingerprint: Column, blocks: int) -> Column:
     return F.array(*map(key, range(blocks)))
 
 
+def first_shared_block(one: Column, other: Column, blocks: int) -> Column:
+    """The number of the first block in which two fingerprints agree, or null."""
+
+    def agree(block: int) -> Column:
+        masks = {half: _mask(half, block, blocks) for half in _HALVES}
+        return _either(one[h].bitwiseXOR(other[h]).bitwiseAND(masks[h]) for h in _HALVES) == 0
+
+    return F.coalesce(*(F.when(agree(block), block) for block in range(blocks)))
+
+
 def hamming_distance(one: Column, other: Column) -> Column:
     """The number of bits in which two fingerprints differ."""
     return sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in _HALVES)
