@@ -34,8 +34,6 @@ from adloom.sources.scratch import stored
 Page = tuple[Block, ...]
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-# What a page adds to the size of its host, apart from its HTML.
-_BYTES_PER_PAGE = 256
 # Equal rows among so many neighbours are parsed and shuffled once.
 _COMBINED_ROWS = 512
 
@@ -54,8 +52,9 @@ class ExtractionSettings:
     min_article_page_share: float = 0.8
     # Outside articles, a block with more of its text in links is a menu.
     max_link_share: float = 0.5
-    # A larger host is dealt at random into groups of about this much HTML, each with a suffix
-    # array of its own. A template is on the same share of the pages in every group.
+    # A larger host is dealt at random into groups of about so many pages and bytes, each with a
+    # suffix array of its own. A template is on the same share of the pages in every group.
+    group_pages: int = 100
     group_bytes: int = 4 * 2**20
 
     def template_pages(self, zone: int, n_pages: int) -> int:
@@ -147,8 +146,9 @@ def _grouped(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
     rows = pages.select(
         host, "page_id", F.col("url").cast("string"), text_or_empty("html").alias("html")
     )
-    size = F.sum(F.octet_length("html") + _BYTES_PER_PAGE)
-    sizes = rows.groupBy("host").agg(F.ceil(size / settings.group_bytes).alias("groups"))
+    by_pages = F.count("*") / settings.group_pages
+    by_bytes = F.sum(F.octet_length("html")) / settings.group_bytes
+    sizes = rows.groupBy("host").agg(F.ceil(F.greatest(by_pages, by_bytes)).alias("groups"))
     large_hosts = stored(sizes.where(F.col("groups") > 1))
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
     return join_stored(rows, large_hosts, ["host"], "left").select(

@@ -75,7 +75,7 @@ def test_templates_without_any_telling_markup_are_found_by_repetition(spark):
     pages += [page(number, "marked.example", prose(rng), marked) for number in range(70, 76)]
     pages += [pages[60]] * 3 + [(None, None, None, ""), (80, None, "<p>No host", "No host")]
     table = local_rows(spark, [row[:3] for row in pages], "page_id bigint, url string, html string")
-    found = extract_main_text(table, ExtractionSettings(group_bytes=40_000))
+    found = extract_main_text(table, ExtractionSettings(group_pages=30))
     assert_rows(found.select("page_id", "url", "text"), [(*row[:2], row[3]) for row in pages])
 
 
