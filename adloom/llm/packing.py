@@ -24,7 +24,7 @@ from adloom.llm.tokenizer import ID_TYPE, broadcast_tokenizer, encoder_for
 from adloom.sources.scratch import stored
 
 # So many partitions merge their leftovers in one task.
-_MERGE_FAN_IN = 64
+_MERGE_FAN_IN = 6
 
 _PIECES = (
     "doc_id bigint, start bigint, doc_tokens bigint, ids binary, length bigint,"
