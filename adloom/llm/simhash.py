@@ -100,6 +100,11 @@ def hamming_distance(one: Column, other: Column) -> Column:
     return sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in _HALVES)
 
 
+def pair_distance(fingerprint: Column) -> Column:
+    """Aggregate: the ``hamming_distance`` within a group of exactly two rows."""
+    return sum(F.bit_count(F.bit_xor(fingerprint[half])) for half in _HALVES)
+
+
 def spelled(words: Column) -> Column:
     """A string with one character per word, so that its edit distance counts whole words.
 
