@@ -4,16 +4,16 @@ Texts are cut into paragraphs, lines or sentences. Units are normalised and grou
 the whole corpus, and the earliest occurrence of each stays. Runs of later occurrences are cut out
 and reported by their offsets in the original text.
 
-Only digests are shuffled for the grouping. A unit that a third of the corpus repeats collapses on
-the map side, and documents learn which units they own, so no join meets its many repeats.
+Only digests and offsets are shuffled for the grouping. A unit that a third of the corpus repeats
+collapses on the map side, and documents learn which spans they own, so no join meets its repeats.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Container, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 from typing import Literal
 
 import xxhash
@@ -33,12 +33,13 @@ _UNIT_ENDS = {
     "sentence": re.compile(r"[\n。！？.!?](?:(?<![.!?])|(?=\s))\s*"),
 }
 _WORD = re.compile(r"\w+")
-_SPACED_WORD = re.compile(r"(?<!\S)(\S++)\s++")
+_SPACED_WORD = re.compile(r"\s*+\S++\s*+")
 
-# A longer sentence is also cut after about every eighth word, chosen by the word's checksum. Two
-# copies of unpunctuated text are so cut at the same places, whatever surrounds them.
-_LONG_SENTENCE_CHARS = 160
-_WORDS_PER_CUT = 8
+# Longer sentences are cut further, at places that depend only on the words nearby.
+MAX_SENTENCE_WORDS = 15
+
+# A span travels as one number: its start times this, plus its length.
+_SPAN_BASE = 2**32
 
 _RESULT = (
     "doc_id bigint, text string, removed_spans array<struct<start: bigint, end: bigint>>,"
@@ -50,8 +51,11 @@ def dedup_passages(docs: DataFrame, unit: Unit = "sentence", min_words: int = 20
     """Each document without its runs of ``min_words`` or more in units that occur earlier.
 
     Earlier means in a document of lower ``doc_id``, or further up in the same one. Case,
-    punctuation and spacing are ignored. Sentences are lines cut further, and also catch a passage
-    pasted into the middle of a line; ``min_words=1`` removes every repeated unit.
+    punctuation and spacing are ignored, and ``min_words=1`` removes every repeated unit.
+
+    Sentences are lines cut further, and also catch a passage pasted into the middle of a line.
+    Wherever a verbatim copy begins and ends, at most ``MAX_SENTENCE_WORDS`` at either end lie in
+    units of their own. With the defaults, every repeat of 50 words or more is therefore found.
 
     Returns ``doc_id``, the remaining ``text``, the ``removed_spans`` as code-point offsets into
     the original (``end`` excluded), and their total ``removed_chars``. Repeats of a row collapse
@@ -62,23 +66,25 @@ def dedup_passages(docs: DataFrame, unit: Unit = "sentence", min_words: int = 20
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text in rows:
-            yield key, [_digest(text[start:end]) for start, end in unit_spans(text, unit)]
+            spans = list(unit_spans(text, unit))
+            digests = [_digest(text[start:end]) for start, end in spans]
+            yield key, digests, [start * _SPAN_BASE + end - start for start, end in spans]
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, owned in rows:
-            spans = list(_repeated_runs(text, unit, set(owned or ()), min_words))
+            spans = list(_repeated_runs(text, owned or (), min_words))
             edges = [0, *(edge for span in spans for edge in span), len(text)]
             rest = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
             yield doc_id, rest, spans, len(text) - len(rest)
 
     texts = keyed_texts(docs)
     owners = (
-        map_rows(texts, digest, f"key {KEY_TYPE}, digests array<binary>")
-        .select("key", F.posexplode("digests").alias("number", "digest"))
+        map_rows(texts, digest, f"key {KEY_TYPE}, digest array<binary>, span array<bigint>")
+        .select("key", F.inline(F.arrays_zip("digest", "span")))
         .groupBy("digest")
-        .agg(F.min(F.struct("key", "number")).alias("first"))
+        .agg(F.min(F.struct("key", "span")).alias("first"))
         .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list("first.number").alias("owned"))
+        .agg(F.collect_list("first.span").alias("owned"))
     )
     documents = texts.dropDuplicates(["key"]).join(owners, "key", "left")
     doc_id = doc_id_of(F.col("key")).alias("doc_id")
@@ -87,28 +93,48 @@ def dedup_passages(docs: DataFrame, unit: Unit = "sentence", min_words: int = 20
 
 def unit_spans(text: str, unit: Unit) -> Iterator[Span]:
     """The units of a text, which cover it without gaps."""
-    ends = (match.end() for match in _UNIT_ENDS[unit].finditer(text))
-    for start, end in pairwise([0, *ends, len(text)]):
-        if unit == "sentence" and end - start > _LONG_SENTENCE_CHARS:
-            for word in _SPACED_WORD.finditer(text, start, end):
-                if zlib.crc32(word[1].casefold().encode()) % _WORDS_PER_CUT == 0:
-                    yield start, word.end()
-                    start = word.end()
-        if start < end:
-            yield start, end
+    edges = [0]
+    for end in [*(match.end() for match in _UNIT_ENDS[unit].finditer(text)), len(text)]:
+        if (start := edges[-1]) < end:
+            if unit == "sentence":
+                edges += [start + cut for cut in _inner_cuts(text[start:end])]
+            edges.append(end)
+    return pairwise(edges)
+
+
+def _inner_cuts(sentence: str) -> list[int]:
+    """Offsets that cut a sentence into parts of at most ``MAX_SENTENCE_WORDS``."""
+    words = sentence.casefold().split()
+    if len(words) <= MAX_SENTENCE_WORDS:
+        return []
+    word_ends = list(accumulate(map(len, _SPACED_WORD.findall(sentence))))
+    checksums = list(map(zlib.crc32, map(str.encode, words[:-1])))
+    return [word_ends[at] for at in _window_minima(checksums, MAX_SENTENCE_WORDS)]
+
+
+def _window_minima(values: list[int], width: int) -> Iterator[int]:
+    """Each position that holds the first minimum of some ``width`` consecutive values.
+
+    This is winnowing (Schleimer, Wilkerson and Aiken, 2003): two sequences choose the same
+    positions in a stretch that they share, from its first whole window to its last.
+    """
+    chosen = -1
+    for start, newest in enumerate(values[width - 1 :]):
+        if chosen < start or newest < values[chosen]:
+            chosen = values.index(min(values[start : start + width]), start)
+            yield chosen
 
 
 def _digest(unit_text: str) -> bytes:
     return xxhash.xxh3_128_digest(" ".join(_WORD.findall(unit_text.casefold())).encode())
 
 
-def _repeated_runs(text: str, unit: Unit, owned: Container[int], min_words: int) -> Iterator[Span]:
-    for is_owned, run in groupby(enumerate(unit_spans(text, unit)), lambda one: one[0] in owned):
-        if is_owned:
-            continue
-        spans = [span for _, span in run]
-        start, end = spans[0][0], spans[-1][1]
-        if len(_WORD.findall(text, start, end)) >= min_words:
+def _repeated_runs(text: str, owned: Iterable[int], min_words: int) -> Iterator[Span]:
+    """The stretches of ``min_words`` or more between the spans that a text owns."""
+    spans = [(0, 0), *(divmod(span, _SPAN_BASE) for span in sorted(owned)), (len(text), 0)]
+    for (owned_start, length), (end, _) in pairwise(spans):
+        start = owned_start + length
+        if start < end and len(_WORD.findall(text, start, end)) >= min_words:
             # A run that starts inside a line leaves the line break at its end in place.
             last_sign = start + len(text[start:end].rstrip())
             joins_lines = start and text[start - 1] != "\n" and "\n" in text[last_sign:end]

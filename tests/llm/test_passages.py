@@ -6,7 +6,7 @@ import re
 import pytest
 from hypothesis import given, settings, strategies
 
-from adloom.llm.passages import dedup_passages, unit_spans
+from adloom.llm.passages import MAX_SENTENCE_WORDS, dedup_passages, unit_spans
 from tests.compare import assert_rows
 from tests.llm.texts import documents, prose, sentence, words
 
@@ -19,6 +19,14 @@ def test_units_cover_a_text_without_gaps(text):
         assert "".join(parts) == text and all(parts)
 
 
+@settings(deadline=None, database=None)
+@given(strategies.lists(strategies.text("aBß,\xa0", min_size=1, max_size=3), min_size=20))
+def test_long_sentences_are_cut_into_short_parts_between_words(parts):
+    text = " ".join(parts)
+    units = [text[start:end].split() for start, end in unit_spans(text, "sentence")]
+    assert sum(units, []) == text.split() and max(map(len, units)) <= MAX_SENTENCE_WORDS
+
+
 @pytest.mark.parametrize(("unit", "ending"), [("line", "\n"), ("paragraph", "\n \n")])
 def test_only_the_earliest_occurrence_of_a_unit_stays(spark, unit, ending):
     rng = random.Random(11)
@@ -55,6 +63,26 @@ def test_passages_are_found_in_the_middle_of_lines_and_short_repeats_stay(spark)
         assert found[doc_id].text == text[:start] + text[end:] and text[end] == "\n"
 
 
+def test_every_repeat_of_fifty_words_is_found_wherever_it_is_cut_and_pasted(spark):
+    rng, rows, pasted = random.Random(21), [], {}
+
+    def running_text() -> list[str]:
+        return " ".join(sentence(rng, rng.choice((4, 15, 16, 24, 90))) for _ in range(15)).split()
+
+    for doc_id in range(0, 1000, 2):
+        source, host = running_text(), running_text()
+        taken, at = rng.randrange(len(source) - 49), rng.randrange(len(host) + 1)
+        copy = host[:at] + source[taken : taken + 50] + host[at:]
+        rows += [(doc_id, " ".join(source)), (doc_id + 1, " ".join(copy))]
+        pasted[doc_id + 1] = at
+    texts = dict(rows)
+    for row in dedup_passages(documents(spark, rows)).collect():
+        assert len(row.removed_spans) == (row.doc_id in pasted)
+        for span in row.removed_spans:
+            first, last = (len(texts[row.doc_id][:at].split()) - pasted[row.doc_id] for at in span)
+            assert first <= MAX_SENTENCE_WORDS and last >= 50 - MAX_SENTENCE_WORDS
+
+
 def test_an_unknown_unit_is_refused(spark):
     with pytest.raises(ValueError, match="unit must be"):
         dedup_passages(documents(spark, []), "chapter")
