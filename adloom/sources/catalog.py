@@ -316,6 +316,14 @@ class Schema:
         """Name a query. It stores no rows and follows the tables that it reads."""
         self._replace(name, self.replaceable(name), Definition(query=query, versioned=versioned))
 
+    def restate_view(self, name: str, query: str) -> None:
+        """Give a view another query for the same rows. Its history is not affected."""
+        definition = self.definition(name)
+        if definition.query is None:
+            raise ValueError(f"{name} is not a view of {self.name}")
+        if definition.query != query:
+            self._publish(name, replace(definition, query=query))
+
     def replaceable(self, name: str) -> Definition:
         """The table's definition, provided that replacing the table would lose no version."""
         definition = self.definition(name)

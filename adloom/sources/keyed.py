@@ -3,7 +3,8 @@
 Corrections touch a few rows all over a table, so rewriting it for each batch would cost the
 size of the table every time. Instead the starting rows are saved once, each batch is saved beside
 them, and the table's name is a view in which the newest change of a key replaces its row. From
-time to time the changes are folded into the starting rows, after which a read is a plain scan.
+time to time the changes are folded in, after which a read is a plain scan: into the starting rows,
+or into a snapshot beside them if earlier versions have to stay readable.
 
 A batch of changes holds the table's columns, the columns that order changes, and ``deleted``.
 """
@@ -21,7 +22,7 @@ from adloom.operators.joins import stack
 from adloom.operators.ordered import latest
 from adloom.session import is_small
 from adloom.sources.catalog import INTERNAL, Schema
-from adloom.sources.definitions import Definition
+from adloom.sources.definitions import BATCH, Definition
 
 DELETED = "deleted"
 VERSION = "table_version"
@@ -67,15 +68,17 @@ class KeyedTable:
         self.schema.declare(self.changes, changes_like.withColumn(DELETED, F.lit(False)))
         self.schema.define_view(self.name, self._merged("true"), versioned)
 
-    def _merged(self, condition: str) -> str:
+    def _merged(self, condition: str, start: str | None = None, broadcast: bool = False) -> str:
+        """SQL for the starting rows, or the table ``start``, with the changes that qualify."""
         base = self.schema.definition(self.base)
         key, order = ", ".join(base.notes["key"]), ", ".join(base.notes["order"])
         columns = [f"`{name}`" for name in base.storage.columns]
         changes = f"{self.schema.qualified(self.changes)} WHERE {condition}"
+        hint = "/*+ BROADCAST(changed) */" if broadcast else ""
         return f"""
-            SELECT {", ".join(columns)}
-            FROM {self.schema.qualified(self.base)}
-            LEFT ANTI JOIN (SELECT DISTINCT {key} FROM {changes}) USING ({key})
+            SELECT {hint} {", ".join(columns)}
+            FROM {self.schema.qualified(start or self.base)}
+            LEFT ANTI JOIN (SELECT DISTINCT {key} FROM {changes}) AS changed USING ({key})
             UNION ALL
             SELECT {", ".join(f"newest.{name}" for name in columns)}
             FROM (
@@ -148,7 +151,15 @@ class MergedTable(KeyedTable):
 
 
 class VersionedTable(KeyedTable):
-    """A keyed table that changes in numbered commits and keeps earlier versions readable."""
+    """A keyed table that changes in numbered commits and keeps earlier versions readable.
+
+    Beside the oldest version it keeps at most one snapshot of a later one. A read starts from the
+    nearer of the two and merges only the commits after it, however long the history has grown.
+    """
+
+    def __init__(self, schema: Schema, name: str):
+        super().__init__(schema, name)
+        self.snapshot = f"{name}{INTERNAL}snapshot"
 
     def exists(self) -> bool:
         """Whether the first version has been published."""
@@ -163,7 +174,7 @@ class VersionedTable(KeyedTable):
         committed_at: datetime | None = None,
     ) -> None:
         """Publish the first version."""
-        self._make_room()
+        self._make_room(self.snapshot)
         notes = {"key": list(key), "order": [VERSION]}
         saved = self.schema.save(
             self.base, rows, partition_by, version=version, committed_at=committed_at, notes=notes
@@ -178,8 +189,29 @@ class VersionedTable(KeyedTable):
         if version > base.version:
             stamp = F.lit(version).cast("bigint").alias(VERSION)
             rows = changes.select(*base.storage.columns, stamp, DELETED)
+            self._follow_log()
             self.schema.append(self.changes, rows, version, committed_at=committed_at)
 
+    def fold(self) -> None:
+        """Save the newest version as the snapshot. Readers see the same rows at every step."""
+        newest = max(self.versions())
+        _, batches = self._route_to(newest)
+        if batches:
+            partition_by = self.schema.definition(self.base).storage.partition_by
+            self.schema.save(self.snapshot, self.read(newest), partition_by, version=newest)
+        self._show_newest()
+
+    def fold_if_large(self) -> None:
+        """After commits, spare readers of the newest version a shuffle of the table.
+
+        The keys changed since the last fold are broadcast while they are few, and else folded.
+        """
+        _, batches = self._route_to(max(self.versions()))
+        if batches and self._change_few_keys(batches):
+            self._show_newest()
+        else:
+            self.fold()
+
     def versions(self) -> dict[int, datetime | None]:
         """The readable versions, oldest first, each with its commit time."""
         first = self.schema.definition(self.base).commits[0]
@@ -204,7 +236,7 @@ class VersionedTable(KeyedTable):
         oldest = self.schema.definition(self.base).version
         if version < oldest:
             raise VersionUnavailable(f"{self.name} is readable from version {oldest} on")
-        return self.schema.spark.sql(self._merged(f"{VERSION} <= {int(version)}"))
+        return self.schema.spark.sql(self._as_of(int(version)))
 
     def net_changes(self, after: int, through: int) -> DataFrame:
         """The deciding change of every key that changed between two versions."""
@@ -226,8 +258,37 @@ class VersionedTable(KeyedTable):
                 committed_at=versions[oldest_kept],
                 notes={"expired": [*self.expired_versions(), *expiring]},
             )
+        self._show_newest()
+        if (self.schema.definition(self.snapshot).version or oldest_kept) <= oldest_kept:
+            self.schema.drop(self.snapshot)
         self.schema.forget(self.changes, through=oldest_kept)
 
+    def _route_to(self, version: int) -> tuple[str, dict[int, int]]:
+        """The saved rows nearest before a version, and the batches of the commits in between."""
+        saved = {part: self.schema.definition(part).version for part in (self.base, self.snapshot)}
+        usable = (part for part, at in saved.items() if at is not None and at <= version)
+        start, commits = max(usable, key=saved.get), self.log().commits
+        return start, {c.version: c.batch for c in commits if saved[start] < c.version <= version}
+
+    def _change_few_keys(self, batches: Mapping[int, int]) -> bool:
+        changes = self.schema.files(self.changes, BATCH).where(F.col(BATCH).isin(*batches.values()))
+        return is_small(changes.select(*self.key()))
+
+    def _as_of(self, version: int) -> str:
+        start, batches = self._route_to(version)
+        if not batches:
+            return f"SELECT * FROM {self.schema.qualified(start)}"
+        between = f"{VERSION} BETWEEN {min(batches)} AND {max(batches)}"
+        return self._merged(between, start, self._change_few_keys(batches))
+
+    def _show_newest(self) -> None:
+        """Point the table's name at the cheapest way to read its newest version."""
+        self.schema.restate_view(self.name, self._as_of(max(self.versions())))
+
+    def _follow_log(self) -> None:
+        """Point the table's name at the whole log, so that a commit shows as soon as it is made."""
+        self.schema.restate_view(self.name, self._merged("true"))
+
 
 def read_version(schema: Schema, name: str, version: int | None = None) -> DataFrame:
     """Any table of the schema as of ``version``, whether it grows by commits or by appends."""

@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 
 from adloom.errors import HistoryWouldBeLost, VersionUnavailable
+from adloom.maintenance.erasure import erase_from_saved
 from adloom.session import local_rows
 from adloom.sources.keyed import MergedTable, VersionedTable
-from tests.compare import assert_rows, data_files, plan_of
+from adloom.sources.scratch import stored
+from tests.compare import assert_rows, data_files, plan_of, rows_of
 from tests.sessions import crash_before_publishing, reopened, settings
 
 START = [("a", "start"), ("b", "start"), ("c", "untouched")]
@@ -77,6 +79,59 @@ def test_a_later_run_travels_back_by_version_and_by_time(history, monkeypatch):
     assert [table.version_at(moment) for moment in moments] == [0, 1, 3]
 
 
+def test_a_snapshot_makes_the_newest_version_a_plain_scan_and_changes_none(history, monkeypatch):
+    before = {version: rows_of(history.read(version)) for version in (0, 1, 2, 3, 4, None)}
+    history.fold_if_large()
+    assert not history.schema.exists(history.snapshot)
+    monkeypatch.setattr("adloom.session.MAX_BROADCAST_FILE_BYTES", 0)
+    with crash_before_publishing(history.snapshot, version=4):
+        history.fold_if_large()
+    assert_rows(history.read(), before[None])
+    history.fold_if_large()
+    later = VersionedTable(reopened(history.schema, monkeypatch), "things")
+    assert "Exchange" not in plan_of(later.read()) and "Join" not in plan_of(later.read())
+    for version, expected in before.items():
+        assert_rows(later.read(version), expected)
+
+
+def test_a_small_commit_after_a_long_history_is_broadcast(spark, history, monkeypatch):
+    monkeypatch.setattr("adloom.session.MAX_BROADCAST_FILE_BYTES", 20_000)
+    many = spark.range(20_000).selectExpr("md5(string(id)) AS id", "'' AS text", "true AS deleted")
+    history.commit(many, 5)
+    history.fold_if_large()
+    history.commit(changes(spark, ("a", None, 0, True)), 6)
+    assert_rows(history.read(), [("b", "back"), ("c", "untouched")])
+    history.fold_if_large()
+    assert history.schema.definition(history.snapshot).version == 5
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for version, start in ((None, history.snapshot), (6, history.snapshot), (3, history.base)):
+            plan = plan_of(history.read(version))
+            assert start in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert_rows(history.read(), [("b", "back"), ("c", "untouched")])
+
+
+@pytest.mark.parametrize("keep", [1, 2, 3])
+def test_a_snapshot_goes_once_expiry_reaches_it(spark, history, keep):
+    history.fold()
+    history.commit(changes(spark, ("a", "five", 0, False)), 5)
+    history.fold_if_large()
+    kept = {version: rows_of(history.read(version)) for version in (None, *(3, 4, 5)[-keep:])}
+    history.expire(keep)
+    assert history.schema.exists(history.snapshot) == (keep == 3)
+    for version, expected in kept.items():
+        assert_rows(history.read(version), expected)
+
+
+def test_erasure_reaches_the_snapshot(spark, schema):
+    table, as_viewers = VersionedTable(schema, "things"), {"text": "viewer_id"}
+    table.start(rows(spark).withColumnsRenamed(as_viewers), ["id"], partition_by=["id"])
+    table.commit(changes(spark, ("a", "gone", 0, False)).withColumnsRenamed(as_viewers), 1)
+    table.fold()
+    erase_from_saved(schema, ["things"], stored(local_rows(spark, [("gone",)], "viewer_id string")))
+    assert_rows(table.read(), START[1:])
+    assert_rows(table.read(0), START)
+
+
 def test_history_goes_only_when_the_table_is_dropped(spark, schema, history):
     with pytest.raises(HistoryWouldBeLost):
         schema.save("things", rows(spark))
@@ -87,8 +142,8 @@ def test_history_goes_only_when_the_table_is_dropped(spark, schema, history):
 def test_expiry_frees_what_only_old_versions_need(spark, schema, history):
     history.expire(keep=2)
     files = data_files(schema.location)
-    stored = spark.read.schema("text string").parquet(*map(str, files))
-    assert_rows(stored, [("three",), ("untouched",), ("back",)])
+    on_disk = spark.read.schema("text string").parquet(*map(str, files))
+    assert_rows(on_disk, [("three",), ("untouched",), ("back",)])
     assert_rows(history.read(3), [("a", "three"), ("c", "untouched")])
     with pytest.raises(VersionUnavailable):
         history.read(1)
@@ -104,5 +159,5 @@ def test_expiry_in_a_later_run_lists_exactly_the_files_that_can_go(spark, histor
     later.expire(keep=2)
     retired = set().union(*map(data_files, later.schema.retired()))
     needed = data_files(later.schema.location) - retired
-    stored = spark.read.schema("text string").parquet(*map(str, needed))
-    assert_rows(stored, [("three",), ("untouched",), ("back",)])
+    on_disk = spark.read.schema("text string").parquet(*map(str, needed))
+    assert_rows(on_disk, [("three",), ("untouched",), ("back",)])
