@@ -2,6 +2,11 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder.
 Its result is written as Parquet and read again, so a lost executor costs at most one stage.
+
+Stages decide by ``doc_id`` and ``text`` alone, and read a text whole however long it is. Up to the
+packing, other columns pass through whatever their names, nulls included; only ``n_chars`` follows
+a cleaned text. A null ``doc_id`` ranks last, and rows of one id rank by a hash of their text. An
+empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -26,27 +31,43 @@ END_OF_DOCUMENT_ID = 1
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and the documents that lose too much by it."""
+    """Remove the lines that are not prose, and the documents that lose too much by it.
+
+    Null and empty texts are too short and go. Repeated rows are judged alike, and all stay or go.
+    """
     return keep_good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of equal or nearly equal lines."""
+    """Keep one occurrence of each group of equal or nearly equal lines.
+
+    A document that loses all its compared lines goes, and repeated rows collapse into one. Null
+    and empty texts stay, as empty.
+    """
     return drop_repeated_lines(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Repeated rows collapse into one. Null and wordless texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs, MinHashScheme(shingle_words=5, threshold=0.8))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a passage of the folder's ``benchmark`` table."""
+    """Drop the documents that repeat a passage of the folder's ``benchmark`` table.
+
+    Null and wordless texts stay. Repeated rows are judged alike, and all stay or go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and pack their ids into sequences, one row per piece."""
+    """Encode the documents and pack their ids into sequences, one row per piece.
+
+    A null or empty text is just the end id, and each of several repeated rows is packed.
+    """
     return pack_documents(docs, BestFit(SEQUENCE_TOKENS), end_id=END_OF_DOCUMENT_ID)
 
 
