@@ -6,7 +6,9 @@ are counted seven to a 64-bit integer, in lanes of nine bits, so that one ordina
 
 The bits are dealt into pigeonhole blocks. In a short text one changed word flips bits in all of
 them, so each block is deaf to a different gap of the text. The gaps cover it, and whichever word
-is replaced, some block has not heard it.
+is replaced, some block has not heard it. An inserted word only widens the gaps, provided that both
+texts have as many words heard. A text that has more heard than one a word shorter therefore gets a
+second fingerprint, laid out like that shorter one's.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ _SHORT_WORD_BYTES = 3
 # Shorter texts have no word to spare for a gap.
 _MIN_WORDS_FOR_GAPS = 5
 
+# Below this many votes, a few more of them flip bits in nearly every block. Such fingerprints meet
+# only those of as many votes, their ``scale``, which spares most meetings by chance.
+_MAX_SCALE = 48
+
 # The fixed and the free bits of a four-byte UTF-8 character in the planes 8 to 15.
 _CHARACTER_FRAME = 0xF2808080
 _CHARACTER_BITS = 0x013F3F3F
@@ -45,19 +51,20 @@ _PART_WORDS = 256
 def with_fingerprint(rows: DataFrame, blocks: int) -> DataFrame:
     """Replace the array ``words`` by a ``fingerprint``. The other columns must identify the row.
 
-    A row of more words than a lane can count needs no gaps. It is cut into even stretches and gets
-    a row for each. A row without words gets none.
+    A row with two layouts of its gaps gets a row for each. One of more words than a lane can count
+    needs no gaps, and gets a row for each of some even stretches. A row without words gets none.
     """
     keys = [name for name in rows.columns if name != "words"]
     n_words, position = F.size("words"), F.col("position")
-    # An even number of words is heard, which most insertions and deletions leave as it is.
-    heard = F.floor(n_words * (blocks - 1) / (2 * blocks)) * 2
     has_gaps = n_words.between(_MIN_WORDS_FOR_GAPS, _MAX_VOTES) & F.lit(blocks > 1)
+    layouts = F.array_distinct(F.array(*(_heard_words(n, blocks) for n in (n_words, n_words - 1))))
+    heard = F.col("heard")
     layout = {f"gap_{b}": F.floor(heard * b / max(blocks - 1, 1)) for b in range(blocks)}
-    layout["gap"] = F.when(has_gaps, n_words - heard).otherwise(0)
+    layout["gap"] = n_words - heard
     layout["stretch_words"] = F.ceil(n_words / F.greatest(F.ceil(n_words / _MAX_VOTES), F.lit(1)))
     hashed = (
-        rows.withColumns(layout)
+        rows.withColumn("heard", F.explode(F.when(has_gaps, layouts).otherwise(F.array(n_words))))
+        .withColumns(layout)
         .select("*", F.posexplode("words").alias("position", "word"))
         .withColumn("stretch", F.call_function("div", position, F.col("stretch_words")))
         .withColumn("low", _feature_hash())
@@ -71,16 +78,17 @@ def with_fingerprint(rows: DataFrame, blocks: int) -> DataFrame:
     ]
     voters = (F.count("*") - F.col("gap")).alias("voters")
     counted = votes.groupBy(*keys, "stretch", "gap").agg(voters, *tallies)
-    fingerprint = F.struct(*(_majority(half).alias(half) for half in _HALVES))
+    scale = F.least("voters", F.lit(_MAX_SCALE)).alias("scale")
+    fingerprint = F.struct(*(_majority(half).alias(half) for half in _HALVES), scale)
     return counted.select(*keys, fingerprint.alias("fingerprint"))
 
 
 def block_keys(fingerprint: Column, blocks: int) -> Column:
-    """A key for each block of bits. Fingerprints less than ``blocks`` bits apart share one."""
+    """A key per block. Fingerprints of one scale, under ``blocks`` bits apart, share one."""
 
     def key(block: int) -> Column:
         bits = (fingerprint[half].bitwiseAND(_mask(half, block, blocks)) for half in _HALVES)
-        return F.xxhash64(F.lit(block), *bits)
+        return F.xxhash64(F.lit(block), fingerprint["scale"], *bits)
 
     return F.array(*map(key, range(blocks)))
 
@@ -152,6 +160,12 @@ def _part(spelling: Column, number: Column, parts: Column) -> Column:
     return F.substring(spelling, first_byte, n_bytes).cast("string")
 
 
+def _heard_words(n_words: Column, blocks: int) -> Column:
+    """An even number of words, which most insertions and deletions leave as it is."""
+    even = F.floor(n_words * (blocks - 1) / (2 * blocks)) * 2
+    return F.when(n_words >= _MIN_WORDS_FOR_GAPS, even).otherwise(n_words)
+
+
 def _feature_hash() -> Column:
     """A word repeated in a row votes differently each time, or it would outvote all the others."""
     word, next_word = F.col("word"), F.get("words", F.col("position") + 1)
