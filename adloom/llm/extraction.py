@@ -4,6 +4,9 @@ The visible blocks of a host's pages are concatenated into one stream of words a
 A suffix array finds the long substrings that distinct pages share. Blocks covered by them are the
 host's template and go; the unique runs that remain are the text.
 
+A host too large for one task is dealt into groups, and its substrings are counted by digest over
+all of them. The result is that of one suffix array over the whole host.
+
 Repetition cannot expose a menu on a host with one page, nor an advert that changes on every page.
 So markup is believed where a page has it: parts that call themselves navigation, adverts or
 comments go too, and inside a declared article only what nearly all pages repeat is removed.
@@ -13,16 +16,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from adloom.llm.corpus import text_or_empty
 from adloom.llm.html_blocks import Block, Zone, read_blocks
@@ -32,10 +36,14 @@ from adloom.operators.joins import join_stored
 from adloom.sources.scratch import stored
 
 Page = tuple[Block, ...]
+# By a substring's digest, the distinct pages of a host that hold it. Under None, all its pages.
+Counts = Mapping[int | None, int]
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # Equal rows among so many neighbours are parsed and shuffled once.
 _COMBINED_ROWS = 512
+_BLOCK_COLUMNS = ("texts", "zones", "layouts", "links")
+_DIGEST_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -52,8 +60,7 @@ class ExtractionSettings:
     min_article_page_share: float = 0.8
     # Outside articles, a block with more of its text in links is a menu.
     max_link_share: float = 0.5
-    # A larger host is dealt at random into groups of about so many pages and bytes, each with a
-    # suffix array of its own. A template is on the same share of the pages in every group.
+    # A larger host is dealt into groups of about so many pages and bytes. No result depends on it.
     group_pages: int = 100
     group_bytes: int = 4 * 2**20
 
@@ -82,29 +89,42 @@ def extract_main_text(
                 yield *fields, copies, *columns
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, group in groupby(rows, itemgetter(0)):
-            members: dict[Page, list[tuple]] = {}
-            for _, page_id, url, copies, *columns in group:
-                members.setdefault(tuple(map(Block, *columns)), []).append((page_id, url, copies))
-            for page, outcome in zip(members, main_texts(list(members), settings), strict=True):
-                for page_id, url, copies in members[page]:
-                    yield from [(page_id, url, *outcome)] * copies
+        for _, _, counts, group in _groups(rows):
+            # With its host's counts at hand, a page is judged without the others.
+            while part := list(islice(group, _COMBINED_ROWS if counts else None)):
+                members: dict[Page, list[tuple]] = {}
+                for _, page_id, url, copies, *columns in part:
+                    page = tuple(map(Block, *columns))
+                    members.setdefault(page, []).append((page_id, url, copies))
+                outcomes = main_texts(list(members), settings, counts)
+                for page, outcome in zip(members, outcomes, strict=True):
+                    for page_id, url, copies in members[page]:
+                        yield from [(page_id, url, *outcome)] * copies
 
     identity = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string"
     blocks = "texts array<string>, zones array<tinyint>, layouts array<bigint>, links array<int>"
-    parsed = map_rows(
-        _grouped(pages, settings), parse, f"group bigint, {identity}, copies int, {blocks}"
+    columns = f"host bigint, groups bigint, {identity}, copies int, {blocks}"
+    # Dealing pages by what they show brings all copies of one into one group, to be counted once.
+    by_group = (
+        map_rows(_sized(pages, settings), parse, columns)
+        .withColumn("digest", F.xxhash64(*_BLOCK_COLUMNS))
+        .withColumn("group", _group_key(F.pmod("digest", "groups")))
+        .repartition("group")
     )
-    by_group = parsed.repartition("group").sortWithinPartitions("group")
-    return map_rows(by_group, extract, f"{identity}, text string, n_blocks int, n_repeated int")
+    rows = _in_groups(by_group, _host_counts(by_group, settings))
+    return map_rows(rows, extract, f"{identity}, text string, n_blocks int, n_repeated int")
 
 
 def main_texts(
-    pages: Sequence[Page], settings: ExtractionSettings
+    pages: Sequence[Page], settings: ExtractionSettings, counts: Counts | None = None
 ) -> Iterator[tuple[str, int, int]]:
-    """For each distinct page of one host: its text, its blocks, and how many are template."""
-    supports = iter(_block_support(pages, settings))
-    limits = [settings.template_pages(zone, len(pages)) for zone in Zone]
+    """For each distinct page of one host: its text, its blocks, and how many are template.
+
+    If these are not all of the host's pages, ``counts`` must hold its frequent substrings.
+    """
+    supports = iter(_block_support(pages, settings, counts))
+    n_pages = counts[None] if counts else len(pages)
+    limits = [settings.template_pages(zone, n_pages) for zone in Zone]
     for page in pages:
         blocks = list(zip(page, islice(supports, len(page)), strict=True))
         zone = max((block.zone for block in page), default=Zone.UNMARKED)
@@ -122,26 +142,139 @@ def _may_be_content(block: Block, best_zone: int, settings: ExtractionSettings)
     return block.zone == Zone.ARTICLE or not mostly_links
 
 
-def _block_support(pages: Sequence[Page], settings: ExtractionSettings) -> list[int]:
+def _block_support(
+    pages: Sequence[Page], settings: ExtractionSettings, counts: Counts | None
+) -> list[int]:
     """For all blocks in order, the most pages whose shared substrings cover the block."""
+    tokens, owners, offsets = _tokens(pages)
+    if counts:
+        support = _counted_support(tokens, owners, settings.min_repeat_tokens, counts)
+    else:
+        support = repeat_support(tokens.indices.to_numpy(), owners, settings.min_repeat_tokens)
+    lengths, levels = np.diff(offsets), support.max(initial=0) + 1
+    ascending = np.sort(np.repeat(np.arange(len(lengths)), lengths) * levels + support) % levels
+    uncovered = (lengths * (1 - settings.min_covered_share)).astype(np.int64)
+    return ascending[offsets[:-1] + np.minimum(uncovered, lengths - 1)].tolist()
+
+
+def _tokens(pages: Sequence[Page]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The pages' words and layout marks, the page of each, and the offsets of the blocks."""
     marked = [f"<{block.layout} {block.text} {block.layout}>" for page in pages for block in page]
     tokens = pc.ascii_split_whitespace(pa.array(marked, pa.large_string()))
     offsets = tokens.offsets.to_numpy()
-    lengths = np.diff(offsets)
     page_of_block = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    support = repeat_support(
-        tokens.values.dictionary_encode().indices.to_numpy(),
-        np.repeat(page_of_block, lengths),
-        settings.min_repeat_tokens,
+    return tokens.values.dictionary_encode(), np.repeat(page_of_block, np.diff(offsets)), offsets
+
+
+def _substrings(
+    tokens: pa.DictionaryArray, owners: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the 64-bit digest of every run of ``length`` tokens within one page."""
+    vocabulary = tokens.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh64_intdigest, vocabulary), np.uint64)[tokens.indices.to_numpy()]
+    last_owners = owners[length - 1 :]
+    starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
+    digests = np.zeros(len(starts), np.uint64)
+    for offset in range(length):
+        digests = digests * _DIGEST_FACTOR + hashes[starts + offset]
+    return starts, digests.view(np.int64)
+
+
+def _counted_support(
+    tokens: pa.DictionaryArray, owners: np.ndarray, length: int, counts: Counts
+) -> np.ndarray:
+    """Like ``repeat_support``, from a host's counts. Substrings too rare to be listed get 1."""
+    starts, digests = _substrings(tokens, owners, length)
+    listed = pc.index_in(digests, pa.array(list(counts), pa.int64()))
+    from_here = pa.array(list(counts.values())).take(listed).fill_null(1).to_numpy()
+    support = np.ones(len(tokens), np.int64)
+    for offset in range(length):
+        support[starts + offset] = np.maximum(support[starts + offset], from_here)
+    return support
+
+
+def _page_counts(pages: Sequence[Page], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digests of the pages' distinct substrings, and on how many pages each one stands."""
+    tokens, owners, _ = _tokens(pages)
+    starts, digests = _substrings(tokens, owners, length)
+    order = np.argsort(digests, kind="stable")
+    digests, owners = digests[order], owners[starts[order]]
+    is_new = np.ones(len(digests), bool)
+    is_new[1:] = (digests[1:] != digests[:-1]) | (owners[1:] != owners[:-1])
+    return np.unique(digests[is_new], return_counts=True)
+
+
+def _host_counts(by_group: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """For hosts of several groups, the exact ``pages`` of each ``substring`` that may be template.
+
+    Groups in which a substring has under half a template's share hold under half the pages that it
+    needs. So the other groups name the candidates, which all groups then count. This misses no
+    template, and the many rare substrings are not shuffled.
+    """
+    half_share = min(settings.min_page_share, settings.min_article_page_share) / 2
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for host, groups, candidates, group in _groups(rows):
+            if groups == 1:
+                continue
+            distinct = {digest: columns for digest, _, _, _, *columns in group}
+            pages = [tuple(map(Block, *columns)) for columns in distinct.values()]
+            digests, found = _page_counts(pages, settings.min_repeat_tokens)
+            if candidates:
+                wanted = np.isin(digests, [one for one in candidates if one is not None])
+            else:
+                wanted = found >= half_share * len(pages)
+            yield host, groups, None, len(pages)
+            for pair in zip(digests[wanted].tolist(), found[wanted].tolist(), strict=True):
+                yield host, groups, *pair
+
+    def summed(candidates: DataFrame | None) -> DataFrame:
+        columns = "host bigint, groups bigint, substring bigint, pages bigint"
+        return (
+            map_rows(_in_groups(by_group, candidates), count, columns)
+            .groupBy("host", "groups", "substring")
+            .agg(F.sum("pages").alias("pages"), (F.count("substring") == 0).alias("is_total"))
+        )
+
+    named = summed(None)
+    totals = named.where("is_total").select("host", F.col("pages").alias("total"))
+    is_wanted = F.col("is_total") | (F.col("pages") >= half_share * F.col("total"))
+    return summed(named.join(totals, "host").where(is_wanted))
+
+
+def _in_groups(by_group: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """The rows as ``_groups`` reads them. A group's first row brings its host's ``counts``."""
+    position = F.row_number().over(Window.partitionBy("group").orderBy("digest"))
+    rows = by_group.withColumn("position", position)
+    if counts is None:
+        rows = rows.withColumn("counts", F.lit(None).cast("array<array<bigint>>"))
+    else:
+        offered = (
+            counts.groupBy("host", "groups")
+            .agg(F.collect_list(F.array("substring", "pages")).alias("counts"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+            .select(_group_key(F.col("part")).alias("to"), "counts")
+        )
+        is_first = (F.col("group") == F.col("to")) & (F.col("position") == 1)
+        rows = rows.join(offered.hint("merge"), is_first, "left")
+    return rows.sortWithinPartitions("group", "position").select(
+        "group", "host", "groups", "counts", "digest", "page_id", "url", "copies", *_BLOCK_COLUMNS
     )
-    levels = len(pages) + 1
-    ascending = np.sort(np.repeat(np.arange(len(marked)), lengths) * levels + support) % levels
-    uncovered = (lengths * (1 - settings.min_covered_share)).astype(np.int64)
-    return ascending[offsets[:-1] + np.minimum(uncovered, lengths - 1)].tolist()
 
 
-def _grouped(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
-    """The pages with the ``group`` of their host in which they are compared."""
+def _groups(rows: Iterator[tuple]) -> Iterator[tuple[int, int, Counts, Iterator[tuple]]]:
+    """Per group: its host, that host's groups and counts, and its rows from ``digest`` on."""
+    for _, group in groupby(rows, itemgetter(0)):
+        _, host, groups, counts, *first = next(group)
+        yield host, groups, dict(counts or ()), chain([first], (row[4:] for row in group))
+
+
+def _group_key(part: Column) -> Column:
+    return F.xxhash64("host", part.cast("bigint"))
+
+
+def _sized(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """The pages with a hash of their ``host``, and the number of ``groups`` it is dealt into."""
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1).alias("host")
     rows = pages.select(
         host, "page_id", F.col("url").cast("string"), text_or_empty("html").alias("html")
@@ -150,7 +283,7 @@ def _grouped(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
     by_bytes = F.sum(F.octet_length("html")) / settings.group_bytes
     sizes = rows.groupBy("host").agg(F.ceil(F.greatest(by_pages, by_bytes)).alias("groups"))
     large_hosts = stored(sizes.where(F.col("groups") > 1))
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
+    groups = F.coalesce("groups", F.lit(1)).alias("groups")
     return join_stored(rows, large_hosts, ["host"], "left").select(
-        F.xxhash64("host", part).alias("group"), "page_id", "url", "html"
+        F.xxhash64("host").alias("host"), groups, "page_id", "url", "html"
     )

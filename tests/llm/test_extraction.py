@@ -79,6 +79,36 @@ def test_templates_without_any_telling_markup_are_found_by_repetition(spark):
     assert_rows(found.select("page_id", "url", "text"), [(*row[:2], row[3]) for row in pages])
 
 
+def test_many_copies_of_one_page_do_not_hide_the_template_of_the_others(spark):
+    rng = random.Random(25)
+    top, texts = sentence(rng), [prose(rng) for _ in range(20)]
+    rows = [(n, "https://a.example/", f"<p>{top}<p>{text}") for n, text in enumerate(texts)]
+    rows += [rows[0]] * 3000
+    table = local_rows(spark, rows, "page_id bigint, url string, html string")
+    expected = [(n, texts[n].replace("\n", " ")) for n, _, _ in rows]
+    assert_rows(extract_main_text(table).select("page_id", "text"), expected)
+
+
+@pytest.mark.parametrize("sizes", [{"group_bytes": 200}, {"group_pages": 7}, {"group_pages": 70}])
+def test_a_host_in_groups_equals_one_suffix_array_over_all_its_pages(spark, sizes):
+    rng, rows, expected = random.Random(26), [], []
+    for host, frame in (("plain.example", "{}"), ("marked.example", "<article>{}</article>")):
+        bodies = [[sentence(rng)] if number > 5 else [] for number in range(200)]
+        for n_pages in (2, 9, 19, 20, 21, 100, 155, 159, 160, 161, 200):
+            line = sentence(rng)
+            for body in rng.sample(bodies, n_pages):
+                body.append(line)
+        markups = [frame.format("<p>".join(["", *body])) for body in bodies] + ["", "<p>Hi"]
+        markups += [f"{markups[9]}<!-- {copy} -->" for copy in range(40)]
+        pages = [tuple(read_blocks(markup)) for markup in markups]
+        distinct = list(set(pages))
+        outcomes = dict(zip(distinct, main_texts(distinct, ExtractionSettings()), strict=True))
+        rows += [(n, host, markup) for n, markup in enumerate(markups)]
+        expected += [(n, host, *outcomes[page]) for n, page in enumerate(pages)]
+    table = local_rows(spark, rows, "page_id bigint, url string, html string")
+    assert_rows(extract_main_text(table, ExtractionSettings(**sizes)), expected)
+
+
 def test_realistic_pages_give_exactly_their_articles(spark, medium_dir):
     def article(markup):
         blocks = re.split(r"</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", markup)[1])
