@@ -7,6 +7,7 @@ tables, they are the ones that the sharing jobs recorded there.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from adloom.maintenance.layout import shareable_facts
 from adloom.operators.corrections import Corrections, partition_growth
 from adloom.operators.joins import stack
 from adloom.operators.star import STAR_TABLES, Star, exposure_year
-from adloom.session import broadcast_if_small, concurrently
+from adloom.session import SMALL_TASKS, broadcast_if_small, concurrently, default_settings
 from adloom.sharing import audits, serving
 from adloom.sharing.entitlements import SENSITIVE_COLUMNS, blank_withheld
 from adloom.sharing.registry import permissions_in
@@ -76,11 +77,12 @@ def recipient_campaign_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def recipient_download(
-    spark: SparkSession, input_dir: str, *, schema_name: str | None = None
+    spark: SparkSession, input_dir: str, *, schema_name: str | None = None, gzip: bool = True
 ) -> DataFrame:
     """Write each recipient's rows to CSV and JSON folders, and measure the files as read back.
 
-    Hiding applies to the viewer's profile and the budget, and none of those is written.
+    Hiding applies to the viewer's profile and the budget, and none of those is written. As text
+    the rows take many times the space of the tables, so the files are compressed by ``gzip``.
     """
     schema = Schema.open(spark, schema_name)
     rows = _entitled_facts(open_inputs(spark, input_dir)).select(
@@ -93,7 +95,9 @@ def recipient_download(
         "content",
     )
     formats = list(serving.DOWNLOAD_FORMATS)
-    concurrently(spark, lambda name: serving.write_download(schema, rows, name), formats)
+    write = partial(serving.write_download, schema, rows, gzip=gzip, few_files=False)
+    with default_settings(spark, SMALL_TASKS):
+        concurrently(spark, write, formats)
     content = F.col("content")
     return (
         stack(serving.read_download(schema, n).withColumn("file_format", F.lit(n)) for n in formats)

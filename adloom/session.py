@@ -35,6 +35,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For partitioned writes without a shuffle of their own, in which a task sorts all that it reads.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 # The most that is broadcast: as measured in memory, and as judged from compressed files.
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_BROADCAST_FILE_BYTES = 8 * 2**20

@@ -32,6 +32,7 @@ DOWNLOAD_FORMATS = {
     },
     "json": {"lineSep": "\n", "ignoreNullFields": "false", **_TIMESTAMP_FORMAT},
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
@@ -97,10 +98,22 @@ def file_manifest(schema: Schema, permissions: Permissions) -> DataFrame:
     return entitled.select("recipient_name", *described, "row_count", "withheld_columns", fetchable)
 
 
-def write_download(schema: Schema, rows: DataFrame, file_format: str) -> str:
-    """Write a folder per ``recipient_name``, replacing the last download; return their parent."""
-    name, options = _download_table(file_format), DOWNLOAD_FORMATS[file_format]
-    schema.save(name, rows, ["recipient_name"], file_format=file_format, options=options)
+def write_download(
+    schema: Schema,
+    rows: DataFrame,
+    file_format: str,
+    *,
+    gzip: bool = False,
+    few_files: bool = True,
+) -> str:
+    """Write a folder per ``recipient_name``, replacing the last download; return their parent.
+
+    ``few_files`` costs a shuffle of all rows. Without it, each task writes a file per recipient.
+    """
+    name = _download_table(file_format)
+    options = DOWNLOAD_FORMATS[file_format] | (_GZIP if gzip else {})
+    layout = {"file_format": file_format, "options": options, "rebalance": few_files}
+    schema.save(name, rows, ["recipient_name"], **layout)
     return schema.definition(name).storage.location
 
 

@@ -185,13 +185,15 @@ class Schema:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         ends_history: bool = False,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Replace the table with ``rows``, which may come from it, and return the saved rows.
 
         ``check`` is given the written rows before anyone can see them and may raise. The table
         keeps its version number unless ``version`` is given, so a rewrite does not make it
         forget which batches were appended. A table with earlier versions is refused, unless the
-        caller says that this save ``ends_history``.
+        caller says that this save ``ends_history``. Without ``rebalance``, rows are written by the
+        tasks that hold them.
         """
         earlier = self.definition(name) if ends_history else self.replaceable(name)
         if version is None:
@@ -202,7 +204,7 @@ class Schema:
             storage, commits=[commit], settled=version, next_batch=1, notes=dict(notes or {})
         )
         try:
-            self._write(storage, rows, commit.batch)
+            self._write(storage, rows, commit.batch, rebalance)
             if check:
                 check(self.spark.sql(self._query(saved)))
         except Exception:
@@ -405,14 +407,14 @@ class Schema:
             places = (f"{_partition_spec(f)} LOCATION {_literal(f'{home}/{f}')}" for f in folders)
             self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(places)}")
 
-    def _write(self, storage: Storage, rows: DataFrame, batch: int) -> None:
+    def _write(self, storage: Storage, rows: DataFrame, batch: int, rebalance: bool = True) -> None:
         if storage.folders == [BATCH]:
             table, folder = self.qualified(storage.table), f"{storage.location}/{BATCH}={batch}"
             rows.select(*storage.columns).write.save(folder, storage.file_format, **storage.options)
             self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({BATCH} = {batch})")
             return
         # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        rows = rows.hint("rebalance", *storage.partition_by)
+        rows = rows.hint("rebalance", *storage.partition_by) if rebalance else rows
         self._insert(storage, rows.withColumn(BATCH, F.lit(batch)))
 
     def _insert(self, storage: Storage, rows: DataFrame) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.sources import folders
 from adloom.sources.catalog import Schema
+from tests.compare import plan_of
 
 
 @contextmanager
@@ -45,6 +46,21 @@ def crash_before_publishing(table: str, version: int) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[str]]:
+    """The plans of the rows that the block writes into partitioned tables."""
+    insert, plans = Schema._insert, []
+
+    def record(schema, storage, rows):
+        if storage.partition_by:
+            plans.append(plan_of(rows))
+        insert(schema, storage, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Schema, "_insert", record)
+        yield plans
+
+
 def counting_reads(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
     """The same rows, and a function that tells how many times over they have been read since."""
     size, seen = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
