@@ -148,18 +148,23 @@ def sessions(star: Star, gap: timedelta = SESSION_GAP) -> DataFrame:
     Exposures in one slot of that length always share a session, so they are summed first. The
     window that links a viewer's slots is then bounded by the calendar, not by their exposures.
     """
-    slots = (
-        star.placed_once("campaign_id", "ad_duration", epoch_micros("timestamp").alias("at"))
-        .where(F.col("at").isNotNull())
-        .groupBy("viewer_id", period_start("at", gap))
-        .agg(
-            F.min("at").alias("first"),
-            F.max("at").alias("last"),
-            F.count("*").alias("exposures"),
-            F.collect_set("campaign_id").alias("campaigns"),
-            F.sum(F.zeroifnull("ad_duration")).alias("ad_seconds"),
+
+    def per_slot(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .groupBy("viewer_id", period_start("at", gap).alias("slot"))
+            .agg(
+                F.min("at").alias("first"),
+                F.max("at").alias("last"),
+                F.count("*").alias("exposures"),
+                F.collect_set("campaign_id").alias("campaigns"),
+                F.sum(F.zeroifnull("ad_duration")).alias("ad_seconds"),
+            )
         )
-    )
+
+    at = epoch_micros("timestamp").alias("at")
+    shown = star.placed().select("exposure_id", "viewer_id", "campaign_id", "ad_duration", at)
+    slots = star.shards.summarise(shown.where(F.col("at").isNotNull()), per_slot)
     in_order = Window.partitionBy("viewer_id").orderBy("first")
     once = F.col("position") == 0
     return (

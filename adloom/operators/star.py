@@ -3,19 +3,21 @@
 A fact row is an exposure whose viewer, ad and ad's campaign all exist.
 
 Ads and campaigns are broadcast while their files are small. Viewers grow with the exposures and
-have to be shuffled, so reports count exposures per viewer before they join them: the shuffle
-shrinks, and a very busy viewer becomes a handful of rows. Where every exposure is needed, busy
+have to be shuffled, so reports count exposures per viewer, in shards of bounded size, before they
+join them: a very busy viewer becomes a handful of rows. Where every exposure is needed, busy
 viewers are salted instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import join_salted
+from adloom.operators.shards import Shards
 from adloom.session import broadcast_if_small
 from adloom.sources.files import TableSource
 
@@ -71,6 +73,11 @@ class Star:
         """The same viewers, ads and campaigns around other exposures."""
         return replace(self, exposures=exposures)
 
+    @cached_property
+    def shards(self) -> Shards:
+        """The shards in which these exposures are worked on viewer by viewer."""
+        return Shards.of(self.exposures, "viewer_id")
+
     def facts(self, *extra: Column | str, skewed_like: DataFrame | None = None) -> DataFrame:
         """One row per fact row, repeats included, with ``extra`` columns at the end.
 
