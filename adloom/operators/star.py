@@ -113,11 +113,14 @@ class Star:
 
         With ``once``, a repeated delivery of an exposure is not counted again.
         """
-        if once:
-            rows = self.placed_once(*keys).drop("exposure_id")
-        else:
-            rows = self.placed().select("viewer_id", *keys)
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("exposures"))
+        rows = self.placed().select("exposure_id", "viewer_id", *keys)
+        group = rows.columns[1:]
+
+        def count(part: DataFrame) -> DataFrame:
+            part = part.distinct() if once else part
+            return part.groupBy(*group).agg(F.count("*").alias("exposures"))
+
+        counted = self.shards.summarise(rows if once else rows.select(*group), count)
         return self.of_known_viewers(counted, *profile)
 
     def partitions(self) -> DataFrame:

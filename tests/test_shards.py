@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 REPORTS = [
     ("viewing_sessions", audience_sql),
+    ("campaign_top_content", audience_sql),
 ]
 
 
