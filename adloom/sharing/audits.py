@@ -261,17 +261,13 @@ def disclosures(star: Star, permissions: Permissions) -> DataFrame:
         .groupBy(*FACT_PARTITIONS)
         .agg(F.sort_array(F.collect_set("recipient_name")).alias("recipients"))
     )
-    shown = (
-        star.placed_once("campaign_id", exposure_year())
-        .groupBy("viewer_id", *FACT_PARTITIONS)
-        .count()
-    )
+    shown = star.per_viewer("campaign_id", exposure_year(), once=True)
     disclosed = (
         join_null_safe(shown, readers, FACT_PARTITIONS)
         .groupBy("viewer_id")
         .agg(
             F.array_distinct(F.flatten(F.collect_set("recipients"))).alias("recipients"),
-            F.sum("count").alias("exposures"),
+            F.sum("exposures").alias("exposures"),
             F.size(F.collect_set("campaign_id")).cast("bigint").alias("campaigns"),
         )
     )

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from adloom.operators import shards
 from adloom.operators.joins import key_hash
 from adloom.operators.shards import Shards
-from adloom.plans import JOBS, audience_sql
+from adloom.plans import JOBS, audience_sql, recipients_sql
 from adloom.sources.files import InputFolder
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 REPORTS = [
     ("viewing_sessions", audience_sql),
     ("campaign_top_content", audience_sql),
+    ("viewer_disclosure_report", recipients_sql),
 ]
 
 
