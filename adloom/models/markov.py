@@ -9,11 +9,12 @@ for a thousand campaigns.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.time import epoch_micros
 from adloom.operators.ordered import with_neighbour
+from adloom.operators.shards import Step
 from adloom.operators.star import Star
 from adloom.session import as_lookup, local_rows
 
@@ -26,30 +27,46 @@ def removal_effects(star: Star, conversions: DataFrame) -> DataFrame:
     def on_journey(rows: DataFrame) -> DataFrame:
         return rows.join(ends, "viewer_id", "left").where(F.col("at") <= F.coalesce("end", "at"))
 
-    steps = _count_steps(star, on_journey(star.placed_once("campaign_id", at)))
-    first_visits = star.placed().groupBy("viewer_id", "campaign_id").agg(F.min(at).alias("at"))
+    def steps_by(link: Step) -> Step:
+        return lambda rows: _steps_per_viewer(link(on_journey(rows.distinct())))
+
+    def first_visits(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("viewer_id", "campaign_id").agg(F.min("at").alias("at"))
+
+    visits = star.placed().select("exposure_id", "viewer_id", "campaign_id", at)
+    taken = star.shards.summarise(visits, steps_by(_link_in_shard), steps_by(_link_across_tasks))
+    steps = (
+        star.of_known_viewers(taken)
+        .groupBy("campaign_id", "next")
+        .agg(F.sum("steps").alias("steps"), F.sum("converted").alias("converted"))
+    )
     return (
-        star.of_known_viewers(on_journey(first_visits))
+        star.of_known_viewers(on_journey(star.shards.summarise(visits, first_visits)))
         .groupBy("campaign_id")
         .agg(F.count("*").alias("journeys"))
         .join(_solve_chain(steps), "campaign_id")
     )
 
 
-def _count_steps(star: Star, visits: DataFrame) -> DataFrame:
-    """The ``steps`` from each campaign to the ``next``, which is null where journeys end."""
-    linked = with_neighbour(
+def _link_in_shard(visits: DataFrame) -> DataFrame:
+    """Add the ``next`` campaign to journeys that each fit into one task."""
+    journey = Window.partitionBy("viewer_id").orderBy("at", "exposure_id")
+    return visits.withColumn("next", F.lead("campaign_id").over(journey))
+
+
+def _link_across_tasks(visits: DataFrame) -> DataFrame:
+    """Add the ``next`` campaign to journeys of any length."""
+    return with_neighbour(
         visits, "next", "campaign_id", key="viewer_id", ties=["exposure_id"], following=True
     )
+
+
+def _steps_per_viewer(linked: DataFrame) -> DataFrame:
+    """The ``steps`` from each campaign to the ``next``, which is null where journeys end."""
     converts = F.col("next").isNull() & F.col("end").isNotNull()
-    per_viewer = linked.groupBy("viewer_id", "campaign_id", "next").agg(
+    return linked.groupBy("viewer_id", "campaign_id", "next").agg(
         F.count("*").alias("steps"), F.count_if(converts).alias("converted")
     )
-    return (
-        star.of_known_viewers(per_viewer)
-        .groupBy("campaign_id", "next")
-        .agg(F.sum("steps").alias("steps"), F.sum("converted").alias("converted"))
-    )
 
 
 def _solve_chain(steps: DataFrame) -> DataFrame:

@@ -59,3 +59,9 @@ def test_rows_without_a_key_are_left_out(spark):
 @pytest.mark.parametrize(("name", "statements"), REPORTS)
 def test_reports_are_exact_with_busy_viewers(with_busy_viewers, odd_dir, name, statements):
     assert_matches_sql(with_busy_viewers(name), odd_dir, getattr(statements, name.upper()))
+
+
+@pytest.mark.parametrize("name", ["attribution_markov"])
+def test_models_do_not_depend_on_who_is_busy(spark, with_busy_viewers, odd_dir, name):
+    expected = rows_of(JOBS[name](spark, odd_dir))
+    assert_rows(with_busy_viewers(name), expected)
