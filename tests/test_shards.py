@@ -14,6 +14,7 @@ REPORTS = [
     ("viewing_sessions", audience_sql),
     ("campaign_top_content", audience_sql),
     ("viewer_disclosure_report", recipients_sql),
+    ("campaign_daily_reach", audience_sql),
 ]
 
 
