@@ -36,14 +36,22 @@ def flight_delivery(star: Star) -> DataFrame:
         .otherwise("in_flight")
     )
     phases = ["before_flight", "in_flight", "after_flight"]
+    tallies = {"exposures": F.count("*")}
+    tallies |= {name: F.count_if(timing == name) for name in ["untimed", *phases]}
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .join(broadcast_if_small(star.campaigns), "campaign_id")
+            .groupBy("viewer_id", "campaign_id")
+            .agg(*(count.alias(name) for name, count in tallies.items()))
+        )
+
+    placed = star.placed().select("exposure_id", "viewer_id", "campaign_id", "timestamp")
     counts = (
-        star.of_known_viewers(star.placed_once("campaign_id", "timestamp"))
-        .join(broadcast_if_small(star.campaigns), "campaign_id")
+        star.of_known_viewers(star.shards.summarise(placed, tally))
         .groupBy("campaign_id")
-        .agg(
-            F.count("*").alias("exposures"),
-            *(F.count_if(timing == name).alias(name) for name in ["untimed", *phases]),
-        )
+        .agg(*(F.sum(name).alias(name) for name in tallies))
     )
     return star.campaigns.join(counts, "campaign_id", "left").select(
         "campaign_id",

@@ -15,6 +15,7 @@ REPORTS = [
     ("campaign_top_content", audience_sql),
     ("viewer_disclosure_report", recipients_sql),
     ("campaign_daily_reach", audience_sql),
+    ("campaign_flight_delivery", audience_sql),
 ]
 
 
