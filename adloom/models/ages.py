@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.operators.shards import Shards
 from adloom.session import as_lookup, broadcast_if_small, checkpoint
 from adloom.sources.columns import AGE_RANGE
 
@@ -56,16 +57,22 @@ def _habit_scores(
     """One row per viewer with a score for each kind of habit."""
     # Habits travel as hashes, so that long titles are not shuffled.
     codes = [F.xxhash64(name).alias(name) for name in _HABITS]
-    habits = checkpoint(
+    shown = (
         exposures.join(broadcast_if_small(ads), "ad_id", "left")
         .withColumn("title", F.trim("content"))
         .select("exposure_id", "viewer_id", *codes)
-        .distinct()
-        .select("viewer_id", F.posexplode(F.array(*_HABITS)).alias("kind", "habit"))
-        .groupBy("viewer_id", "kind", "habit")
-        .agg(F.count("*").alias("exposures"))
-        .join(labels, "viewer_id")
     )
+
+    def count(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .select("viewer_id", F.posexplode(F.array(*_HABITS)).alias("kind", "habit"))
+            .groupBy("viewer_id", "kind", "habit")
+            .agg(F.count("*").alias("exposures"))
+        )
+
+    counted = Shards.of(exposures, "viewer_id").summarise(shown, count)
+    habits = checkpoint(counted.join(labels, "viewer_id"))
     audiences = as_lookup(
         habits.groupBy("kind", "habit").agg(
             F.sum(F.zeroifnull("label")).alias("years"), F.count("label").alias("viewers")

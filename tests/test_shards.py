@@ -63,7 +63,7 @@ def test_reports_are_exact_with_busy_viewers(with_busy_viewers, odd_dir, name, s
     assert_matches_sql(with_busy_viewers(name), odd_dir, getattr(statements, name.upper()))
 
 
-@pytest.mark.parametrize("name", ["attribution_markov"])
+@pytest.mark.parametrize("name", ["attribution_markov", "viewer_age_estimate"])
 def test_models_do_not_depend_on_who_is_busy(spark, with_busy_viewers, odd_dir, name):
     expected = rows_of(JOBS[name](spark, odd_dir))
     assert_rows(with_busy_viewers(name), expected)
