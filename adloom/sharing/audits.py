@@ -35,17 +35,20 @@ _ENTRY_COLUMNS = (
 def inventory(source: TableSource, objects: DataFrame) -> DataFrame:
     """The rows behind every shared object, and for fact rows their viewers and span of time."""
     star = Star.of(source)
-    audience = checkpoint(
-        star.of_known_viewers(
-            star.placed()
-            .groupBy("viewer_id", "campaign_id", exposure_year())
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min("timestamp").alias("first_exposure"),
-                F.max("timestamp").alias("last_exposure"),
-            )
-        )
+    totals = (
+        F.sum("row_count").alias("row_count"),
+        F.min("first_exposure").alias("first_exposure"),
+        F.max("last_exposure").alias("last_exposure"),
     )
+
+    def per_viewer(rows: DataFrame, *keys: str) -> DataFrame:
+        group = ["viewer_id", *keys]
+        return star.shards.summarise(rows, lambda part: part.groupBy(*group).agg(*totals))
+
+    span = (F.col("timestamp").alias(end) for end in ("first_exposure", "last_exposure"))
+    one = F.lit(1).alias("row_count")
+    placed = star.placed().select("viewer_id", "campaign_id", exposure_year(), one, *span)
+    audience = checkpoint(star.of_known_viewers(per_viewer(placed, *FACT_PARTITIONS)))
     partitions = audience.select(*FACT_PARTITIONS).distinct()
     tables = [*AD_TABLES, FACT_TABLE, KPI_TABLE]
     table, named = F.col("table_name"), F.col("source_table")
@@ -61,14 +64,9 @@ def inventory(source: TableSource, objects: DataFrame) -> DataFrame:
     covered = coverage(partitions, still_shared(objects))
     slices = as_lookup(covered.select(*FACT_PARTITIONS, "scope", "year_like").distinct())
     fact_sizes = (
-        join_null_safe(audience, slices, FACT_PARTITIONS)
+        per_viewer(join_null_safe(audience, slices, FACT_PARTITIONS), "scope", "year_like")
         .groupBy(F.lit(FACT_TABLE).alias("table_name"), "scope", "year_like")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count_distinct("viewer_id").alias("viewers"),
-            F.min("first_exposure").alias("first_exposure"),
-            F.max("last_exposure").alias("last_exposure"),
-        )
+        .agg(F.count("*").alias("viewers"), *totals)
     )
     kpi_sizes = (
         partitions.withColumn("scope", itself_or_any("campaign_id"))

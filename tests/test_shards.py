@@ -16,6 +16,7 @@ REPORTS = [
     ("viewer_disclosure_report", recipients_sql),
     ("campaign_daily_reach", audience_sql),
     ("campaign_flight_delivery", audience_sql),
+    ("share_inventory", recipients_sql),
 ]
 
 
