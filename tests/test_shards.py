@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adloom.operators import shards
 from adloom.operators.joins import key_hash
 from adloom.operators.shards import Shards
-from adloom.plans import JOBS, audience_sql, recipients_sql
+from adloom.plans import JOBS, audience_sql, kpis_sql, recipients_sql
 from adloom.sources.files import InputFolder
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -17,6 +17,7 @@ REPORTS = [
     ("campaign_daily_reach", audience_sql),
     ("campaign_flight_delivery", audience_sql),
     ("share_inventory", recipients_sql),
+    ("campaign_kpi_rollup", kpis_sql),
 ]
 
 
