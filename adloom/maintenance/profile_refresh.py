@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.joins import join_stored
 from adloom.operators.ordered import latest
 from adloom.operators.profiles import CHANGE_ORDER, PROFILE, profile_upserts
+from adloom.operators.sieve import Sieve, without_keys
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
+from adloom.session import SMALL_TASKS, default_settings
 from adloom.sources.batches import Progress, unmerged_batches
 from adloom.sources.catalog import Schema
 from adloom.sources.scratch import stored
@@ -30,9 +31,12 @@ def refresh_profiles(schema: Schema, star: Star, changes: DataFrame, batches: in
         newest = latest(so_far, ["viewer_id"], list(CHANGE_ORDER))
         deciding = stored(newest.join(batch.rows.select("viewer_id").distinct(), "viewer_id"))
         profiles = deciding.where(~F.col("deleted")).select("viewer_id", *PROFILE)
-        fresh = replace(star, viewers=profiles).facts(exposure_year())
         touched = deciding.select("viewer_id")
-        others = join_stored(schema.table(FACT_TABLE), touched, ["viewer_id"], "left_anti")
+        theirs, _ = Sieve(profiles, ["viewer_id"]).split(star.exposures)
+        fresh = replace(star, exposures=theirs, viewers=profiles).facts(exposure_year())
+        others = without_keys(schema.table(FACT_TABLE), touched, ["viewer_id"], FACT_PARTITIONS)
+        rows = fresh.hint("rebalance", *FACT_PARTITIONS).unionByName(others)
         notes = {"profile_progress": list(batch.progress)}
-        schema.save(FACT_TABLE, fresh.unionByName(others), FACT_PARTITIONS, notes=notes)
+        with default_settings(schema.spark, SMALL_TASKS):
+            schema.save(FACT_TABLE, rows, FACT_PARTITIONS, notes=notes, rebalance=False)
     return schema.table(FACT_TABLE)
