@@ -18,6 +18,7 @@ REPORTS = [
     ("campaign_flight_delivery", audience_sql),
     ("share_inventory", recipients_sql),
     ("campaign_kpi_rollup", kpis_sql),
+    ("request_transfer_size", recipients_sql),
 ]
 
 
