@@ -19,6 +19,7 @@ REPORTS = [
     ("share_inventory", recipients_sql),
     ("campaign_kpi_rollup", kpis_sql),
     ("request_transfer_size", recipients_sql),
+    ("share_usage_report", recipients_sql),
 ]
 
 
