@@ -20,6 +20,7 @@ REPORTS = [
     ("campaign_kpi_rollup", kpis_sql),
     ("request_transfer_size", recipients_sql),
     ("share_usage_report", recipients_sql),
+    ("share_overlap_audit", recipients_sql),
 ]
 
 
