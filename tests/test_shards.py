@@ -21,6 +21,7 @@ REPORTS = [
     ("request_transfer_size", recipients_sql),
     ("share_usage_report", recipients_sql),
     ("share_overlap_audit", recipients_sql),
+    ("share_withdrawal", recipients_sql),
 ]
 
 
