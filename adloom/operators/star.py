@@ -113,14 +113,15 @@ class Star:
 
         With ``once``, a repeated delivery of an exposure is not counted again.
         """
-        rows = self.placed().select("exposure_id", "viewer_id", *keys)
-        group = rows.columns[1:]
+        ids = ["exposure_id", "viewer_id"] if once else ["viewer_id"]
+        rows = self.placed().select(*ids, *keys)
+        group = rows.drop("exposure_id").columns
 
         def count(part: DataFrame) -> DataFrame:
             part = part.distinct() if once else part
             return part.groupBy(*group).agg(F.count("*").alias("exposures"))
 
-        counted = self.shards.summarise(rows if once else rows.select(*group), count)
+        counted = self.shards.summarise(rows, count)
         return self.of_known_viewers(counted, *profile)
 
     def partitions(self) -> DataFrame:

@@ -40,9 +40,9 @@ def live_kpis(schema: Schema, star: Star) -> StreamJob:
     """
 
     def update(batch: DataFrame, number: int) -> None:
-        viewers = star.over(batch).placed().groupBy("viewer_id", "campaign_id")
         ages = (
-            star.of_known_viewers(viewers.agg(F.count("*").alias("exposures")), "age")
+            star.over(batch)
+            .per_viewer("campaign_id", profile=("age",))
             .groupBy("campaign_id", "age")
             .agg(F.sum("exposures").alias("exposures"), viewer_sketch().alias("viewers"))
         )
