@@ -49,10 +49,11 @@ class Shards:
         """
         rows = rows.where(F.col(self.key).isNotNull())
         if not self.busy:
-            return summary(self._dealt(rows))
+            return summary(self.dealt(rows))
         is_busy = key_hash([self.key]).isin(self.busy)
-        ordinary = summary(self._dealt(rows.where(~is_busy)))
-        return self._dealt(ordinary.unionByName((if_busy or summary)(rows.where(is_busy))))
+        ordinary = summary(self.dealt(rows.where(~is_busy)))
+        return self.dealt(ordinary.unionByName((if_busy or summary)(rows.where(is_busy))))
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows in the shards of their keys, however busy those are."""
         return rows.repartition(self.count, self.key)

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.joins import join_salted
+from adloom.operators.joins import join_salted, key_hash
 from adloom.operators.shards import Shards
 from adloom.session import broadcast_if_small
 from adloom.sources.files import TableSource
@@ -84,17 +84,41 @@ class Star:
         If the exposures are costly to compute, ``skewed_like`` names stored ones in which to look
         for busy viewers.
         """
+        viewed = join_salted(self.exposures, self.viewers, ["viewer_id"], skewed_like=skewed_like)
+        return self.facts_from(viewed, *extra)
+
+    def facts_from(self, viewed: DataFrame, *extra: Column | str) -> DataFrame:
+        """The fact rows of exposures that have been joined with their viewers already."""
         return (
-            join_salted(self.exposures, self.viewers, ["viewer_id"], skewed_like=skewed_like)
-            .join(broadcast_if_small(self.ads), "ad_id")
+            viewed.join(broadcast_if_small(self.ads), "ad_id")
             .join(broadcast_if_small(self.campaigns), "campaign_id")
             .withColumns({new: F.col(old) for old, new in _RENAMED.items()})
             .select(*FACT_COLUMNS, *extra)
         )
 
+    def viewed_once(self) -> DataFrame:
+        """Every distinct exposure with its viewer's profile, and whether it ``has_viewer``.
+
+        One shuffle brings together the copies of a row, and the row and its viewer. Rows of busy
+        viewers or of none are spread over all tasks instead, and their few profiles broadcast.
+        """
+        is_spread = F.col("viewer_id").isNull() | key_hash(["viewer_id"]).isin(self.shards.busy)
+        viewers = self.viewers.withColumn("has_viewer", F.lit(True))
+        dealt = self.shards.dealt(self.exposures.where(~is_spread)).distinct()
+        spread = self.exposures.where(is_spread).distinct()
+        return (
+            dealt.join(viewers, "viewer_id", "left")
+            .union(spread.join(F.broadcast(viewers.where(is_spread)), "viewer_id", "left"))
+            .fillna(False, ["has_viewer"])
+        )
+
+    def running_ads(self) -> DataFrame:
+        """The ads whose campaign exists, ready for joining."""
+        return broadcast_if_small(self.ads.join(self.campaigns, "campaign_id", "left_semi"))
+
     def placed(self) -> DataFrame:
         """Exposures with their ad's columns: the fact rows before viewers are checked."""
-        running = broadcast_if_small(self.ads.join(self.campaigns, "campaign_id", "left_semi"))
+        running = self.running_ads()
         return self.exposures.where(F.col("viewer_id").isNotNull()).join(running, "ad_id")
 
     def placed_once(self, *columns: Column | str) -> DataFrame:

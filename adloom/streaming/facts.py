@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.time import epoch_micros
 from adloom.operators.corrections import CHANGE_ORDER, exposure_upserts, fact_upserts
+from adloom.operators.joins import join_stored
 from adloom.operators.ordered import latest
 from adloom.operators.star import FACT_PARTITIONS, FACT_TABLE, Star, exposure_year
 from adloom.session import concurrently
@@ -16,6 +17,7 @@ from adloom.sharing.deliveries import Deliveries
 from adloom.sharing.entitlements import HIDEABLE_COLUMNS, Permissions, blank_withheld
 from adloom.sources.catalog import INTERNAL, Schema
 from adloom.sources.keyed import MergedTable
+from adloom.sources.scratch import stored
 from adloom.streaming.job import StreamJob
 
 UNJOINED_TABLE = "exposures_unjoined"
@@ -40,17 +42,23 @@ def ingest(schema: Schema, star: Star) -> StreamJob:
     def append_facts(new: DataFrame, number: int) -> None:
         table = schema.definition(FACT_TABLE)
         if table.notes.get("ingested", -1) < number:
-            facts, version = star.over(new).facts(exposure_year()), (table.version or 0) + 1
+            facts = star.facts_from(new.where("has_viewer"), exposure_year())
+            version = (table.version or 0) + 1
             schema.append(FACT_TABLE, facts, version, FACT_PARTITIONS, notes={"ingested": number})
 
     def append_unjoined(new: DataFrame, number: int) -> None:
-        unjoined = new.join(star.over(new).facts(), "exposure_id", "left_anti")
+        unplaced = new.where("has_viewer").join(star.running_ads(), "ad_id", "left_anti")
+        strangers = new.where(~F.col("has_viewer"))
+        unjoined = strangers.unionByName(unplaced).select(*star.exposures.columns).distinct()
         schema.append(UNJOINED_TABLE, unjoined, number)
 
     def write(batch: DataFrame, number: int) -> None:
         earliest = batch.agg(F.min(arrival)).first()[0]
-        seen = schema.table(_SEEN).where(F.col("arrival") >= F.lit(earliest))
-        new = batch.distinct().join(seen, "exposure_id", "left_anti").persist()
+        recent = schema.table(_SEEN).where(F.col("arrival") >= F.lit(earliest))
+        # Only once the few recent ids are stored is it known that they can be broadcast.
+        seen = stored(recent.select("exposure_id"))
+        unseen = join_stored(batch, seen, ["exposure_id"], "left_anti")
+        new = star.over(unseen).viewed_once().persist()
         try:
             appends = (append_facts, append_unjoined)
             concurrently(batch.sparkSession, lambda append: append(new, number), appends)
