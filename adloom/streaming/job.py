@@ -42,7 +42,8 @@ class StreamJob:
         spark, writer = self.rows.sparkSession, self.rows.writeStream.foreachBatch(self._write)
         writer = writer.option("checkpointLocation", folder)
         # A stream copies the session's settings when it starts.
-        with _starting, default_settings(spark, _stream_defaults(spark)):
+        defaults = _stream_defaults(spark, keeps_running=not trigger.get("availableNow"))
+        with _starting, default_settings(spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> StreamingQuery:
@@ -90,15 +91,17 @@ def watermark_delay(lateness: timedelta, slack: timedelta = SECOND) -> str:
     return f"{micros(2 * lateness + slack)} microseconds"
 
 
-def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+def _stream_defaults(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     # State is never repartitioned, and a cluster may still be small when a stream first starts.
     fewest = 1 if is_local(spark) else _CLUSTER_STATE_PARTITIONS
     return {
-        # State that outgrows the heap goes to disk, and only its changes are uploaded.
+        # State that outgrows the heap goes to disk.
         f"{_STATE_STORE}.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # A log of changes is quick to upload, but every restart would repeat all of its writes,
+        # those of forgotten rows too. A stream that is about to stop saves the state itself.
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
         # Counting the rows of state would cost a lookup for every write.
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, fewest)),
