@@ -11,11 +11,12 @@ from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from adloom.functions.time import HOUR, WEEK, epoch_micros, micros, whole_seconds
+from adloom.functions.time import WEEK, epoch_micros, micros, whole_seconds
 from adloom.operators.joins import key_hash, stack
+from adloom.operators.shards import SHARD_ROWS
 from adloom.operators.touches import Touches
 from adloom.sources.catalog import INTERNAL, Schema
 from adloom.sources.folders import DocumentFolder
@@ -24,13 +25,14 @@ from adloom.streaming.job import LATENESS, StreamJob, on_time, thin_copies, wate
 MATCHES_TABLE = "touch_matches"
 DECISIONS_TABLE = "last_touch_decisions"
 
+_RECENT = f"{MATCHES_TABLE}{INTERNAL}held"
 _HELD = f"{DECISIONS_TABLE}{INTERNAL}held"
 _BEGINNING, _END = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Spread:
-    """Over how many keys of stream state a viewer's exposures are spread.
+    """Over how many join keys a viewer's exposures are spread.
 
     An ordinary viewer has ``salts`` keys per lookback. One whose ``key_hash`` is among the ``busy``
     has the lookback cut into ``busy_periods``, with ``busy_salts`` keys in each.
@@ -56,9 +58,10 @@ def match_touches(
 ) -> StreamJob:
     """Append every pair of a conversion and an earlier exposure as soon as both have arrived.
 
-    Each exposure is kept under one period and salt, and a conversion asks every salt of the periods
-    that it reaches. State cannot be keyed anew, so a stream keeps the ``spread`` of its first start
-    and refuses another lookback.
+    Stream state only drops repeats. Recent events are held in a table and matched by a batch join,
+    as a join of streams would read and write its state several times for every exposure. A stream
+    keeps the ``spread`` of its first start, and refuses another lookback, for which it may have
+    forgotten too much.
     """
     settings = DocumentFolder(schema.spark, f"{schema.location}/_streams")
     if not (first := settings.read(MATCHES_TABLE)):
@@ -75,34 +78,73 @@ def match_touches(
             .withColumn(time, F.timestamp_micros("at"))
             .withWatermark(time, watermark_delay(lateness))
             .dropDuplicates([key, time])
+            .drop(time)
         )
 
-    at, width = F.col("at"), micros(lookback)
+    def horizon(spans: Sequence[Row]) -> int:
+        """No event before this can match one that arrives after those of the spans."""
+        slower_clock = min(
+            max((span.at for span in spans if span.shown == shown), default=_BEGINNING)
+            for shown in (True, False)
+        )
+        return max(slower_clock - micros(2 * lateness + lookback), _BEGINNING)
+
+    def match(events: DataFrame, number: int) -> bool:
+        numbered = events.withColumn("number", F.lit(number).cast("bigint"))
+        added = schema.append(_RECENT, numbered, number)
+        held = schema.table(_RECENT)
+        extent = F.max("at").alias("at"), F.count("*").alias("events")
+        spans = held.groupBy("number", "shown").agg(*extent).collect()
+        since = horizon([span for span in spans if span.number < number])
+        tasks = max(
+            sum(span.events for span in spans if span.at >= since) // SHARD_ROWS,
+            int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        )
+        pairs = _new_pairs(held.where(F.col("at") >= since), number, lookback, spread, tasks)
+        schema.append(MATCHES_TABLE, pairs, number)
+        since = horizon(spans)
+        needed = (span.number for span in spans if span.at >= since)
+        schema.forget(_RECENT, through=min(needed, default=number + 1) - 1)
+        return added
+
+    shown = once(exposures, "exposure_id", "shown_time", "ad_id").withColumn("shown", F.lit(True))
+    converted = once(conversions, "conversion_id", "converted_time")
+    events = stack([shown, converted.withColumn("shown", F.lit(False))])
+    return StreamJob(schema, MATCHES_TABLE, events, match)
+
+
+def _new_pairs(
+    events: DataFrame, number: int, lookback: timedelta, spread: Spread, tasks: int
+) -> DataFrame:
+    """The pairs whose second event came with the batch of that ``number``.
+
+    Each exposure lies under one period and salt, and a conversion asks every salt of the periods
+    that it reaches.
+    """
+    at, width, keys = F.col("at"), micros(lookback), ["viewer_id", "period", "salt"]
     step = spread.for_viewer(width, max(width // spread.busy_periods, 1)).cast("bigint")
     salts = spread.for_viewer(spread.salts, spread.busy_salts)
     period, first_period = (time - F.pmod(time, step) for time in (at, at - width))
+    is_new = F.col("number") == number
     shown = (
-        once(exposures, "exposure_id", "shown_time", "ad_id")
+        events.where("shown")
         .withColumns({"period": period, "salt": F.pmod(F.hash("exposure_id"), salts)})
-        .withColumnRenamed("at", "shown_at")
+        .select(*keys, "exposure_id", "ad_id", at.alias("shown_at"), is_new.alias("newly_shown"))
     )
     converted = (
-        once(conversions, "conversion_id", "converted_time")
+        events.where(~F.col("shown"))
         .withColumn("period", F.explode(F.sequence(first_period, period, step)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .select(*keys, "conversion_id", "at", "number")
     )
-    keys = {name: f"converted_{name}" for name in ("viewer_id", "period", "salt")}
-    lag, converted_time = at - F.col("shown_at"), F.col("converted_time")
-    # Spark derives what it may forget from this range. It subtracts days in the session's time
-    # zone, so the range is left a little wide and the exact test is made on the lag.
-    near = F.col("shown_time").between(converted_time - F.lit(lookback + 2 * HOUR), converted_time)
-    same_key = [F.col(name) == F.col(other) for name, other in keys.items()]
-    pairs = (
-        shown.join(converted.withColumnsRenamed(keys), [*same_key, near, lag.between(0, width)])
+    lag = at - F.col("shown_at")
+    return (
+        shown.repartition(tasks, *keys)
+        .join(converted.repartition(tasks, *keys).hint("merge"), keys)
+        .where(lag.between(0, width) & (is_new | F.col("newly_shown")))
         .withColumn("seconds_before", whole_seconds(lag))
         .select("conversion_id", "exposure_id", "viewer_id", "ad_id", "seconds_before")
     )
-    return StreamJob(schema, MATCHES_TABLE, pairs, partial(schema.append, MATCHES_TABLE))
 
 
 @dataclass(frozen=True, eq=False)

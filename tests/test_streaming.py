@@ -198,6 +198,22 @@ def test_a_pair_is_found_whichever_side_is_first_and_old_rows_are_forgotten(sche
     assert_rows(pairs, [("K1", "a week before"), ("K1", "arrives after")])
 
 
+def test_matching_keeps_one_row_of_state_per_event_and_lets_old_events_go(schema):
+    shown, converted = Inbox(schema, "exposures"), Inbox(schema, "conversions")
+
+    def run(exposures, conversions):
+        sources = shown.deliver(*exposures), converted.deliver(*conversions)
+        return touches.match_touches(schema, *sources).catch_up()
+
+    first = run([exposure("oldest", 0), exposure("early", 9, -DAY)] * 2, [conversion("K1", 8)])
+    assert state_rows(first) == 3
+    late = (*conversion("late", 7)[:-1], NEW_YEAR + 8 * DAY)
+    run([exposure("E", 40)], [late, conversion("K2", 40)])
+    pairs = schema.table(touches.MATCHES_TABLE).select("conversion_id", "exposure_id")
+    assert_rows(pairs, [("late", "oldest"), ("K2", "E")])
+    assert schema.table(f"{touches.MATCHES_TABLE}__held").where("exposure_id = 'oldest'").isEmpty()
+
+
 def test_one_viewers_busy_hour_is_matched_by_all_tasks(spark, schema):
     crowd = [exposure(f"busy {n}", n / 86_400) for n in range(1000)]
     crowd += [exposure(f"other {n}", 0, viewer=f"V{n}x") for n in range(2000)]
