@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from adloom.operators.joins import join_null_safe, join_stored
 from adloom.operators.ordered import SO_FAR
+from adloom.session import default_settings, local_rows
 from adloom.sources.catalog import Schema
 from adloom.sources.definitions import BATCH
 from adloom.sources.scratch import stored
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Every scan takes time to plan, so only so many merged files, of at least this size, get their
+# own. No result depends on either number.
+_MOST_SCANS = 512
+_OWN_SCAN_BYTES = 2**18
+# Spark would otherwise run a union of single partitions as a single task.
+_SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
+_LABEL = "partition_label"
+
 
 def data_files(schema: Schema, name: str) -> DataFrame:
     """The partition values, ``file_path`` and ``file_size`` of every file that holds rows."""
@@ -45,7 +54,40 @@ def compact(schema: Schema, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
     chosen = join_null_safe(schema.partitions(name, "partition"), plan, partition_by, "left_semi")
     labels = dict(chosen.select("partition", label).collect())
     if labels:
-        rows = schema.files(name, BATCH, "_metadata.file_path").where(label.isin(*labels.values()))
-        placed = join_stored(rows, plan.select("file_path", "merged_file"), ["file_path"])
-        schema.rewrite(name, placed.repartition(*partition_by, "merged_file"), only=labels)
+        rows = schema.files(name, BATCH, "_metadata.file_path").withColumn(_LABEL, label)
+        merged = _merged(rows, plan.withColumn(_LABEL, label), partition_by)
+        with default_settings(schema.spark, _SEPARATE_TASKS):
+            schema.rewrite(name, merged, only=labels)
     return len(labels)
+
+
+def _merged(rows: DataFrame, plan: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The rows of the planned files, with all those of one merged file in one task.
+
+    The task of a large merged file reads its parts itself. The other rows are shuffled.
+    """
+    large = (
+        plan.groupBy(_LABEL, "merged_file")
+        .agg(F.sum("file_size").alias("bytes"), F.collect_list("file_path").alias("paths"))
+        .where(F.col("bytes") >= _OWN_SCAN_BYTES)
+        .orderBy(F.desc("bytes"))
+        .take(_MOST_SCANS)
+    )
+    parts = [
+        rows.where((F.col(_LABEL) == label) & F.col("file_path").isin(paths)).coalesce(1)
+        for label, _, _, paths in large
+    ]
+    columns = f"{_LABEL} string, merged_file bigint"
+    scanned = local_rows(plan.sparkSession, (file[:2] for file in large), columns)
+    rest = stored(plan.join(scanned, scanned.columns, "left_anti")) if large else plan
+    if labels := [label for (label,) in rest.select(_LABEL).distinct().collect()]:
+        files = rest.select("file_path", "merged_file")
+        placed = join_stored(rows.where(F.col(_LABEL).isin(labels)), files, ["file_path"])
+        parts.append(placed.repartition(*partition_by, "merged_file").select(*rows.columns))
+    return _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """All rows of many parts, put together by halves so that each is analysed only a few times."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
