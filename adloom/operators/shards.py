@@ -41,6 +41,11 @@ class Shards:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return cls(key, max(cores, int(sampled / full) + 1), busy)
 
+    @classmethod
+    def of_lookup(cls, table: DataFrame, key: str) -> Shards:
+        """The fewest shards that hold a table with about one row for each key."""
+        return cls(key, table.count() // SHARD_ROWS + 1, [])
+
     def summarise(self, rows: DataFrame, summary: Step, if_busy: Step | None = None) -> DataFrame:
         """The ``summary`` of the rows that have a key, left in shards. It must not mix keys.
 

@@ -76,7 +76,12 @@ class Star:
     @cached_property
     def shards(self) -> Shards:
         """The shards in which these exposures are worked on viewer by viewer."""
-        return Shards.of(self.exposures, "viewer_id")
+        shards = Shards.of(self.exposures, "viewer_id")
+        return replace(shards, count=max(shards.count, self._viewer_shards.count))
+
+    @cached_property
+    def _viewer_shards(self) -> Shards:
+        return Shards.of_lookup(self.viewers, "viewer_id")
 
     def facts(self, *extra: Column | str, skewed_like: DataFrame | None = None) -> DataFrame:
         """One row per fact row, repeats included, with ``extra`` columns at the end.
@@ -125,9 +130,18 @@ class Star:
         """``placed`` without repeated deliveries, narrowed to the two ids and ``columns``."""
         return self.placed().select("exposure_id", "viewer_id", *columns).distinct()
 
-    def of_known_viewers(self, rows: DataFrame, *profile: str) -> DataFrame:
-        """The rows whose viewer exists, with the named columns of the viewer's profile."""
+    def of_known_viewers(self, rows: DataFrame, *profile: str, skewed: bool = False) -> DataFrame:
+        """The rows whose viewer exists, with the named columns of the viewer's profile.
+
+        Ids compress so well that Spark, judging by file size, would broadcast millions of them.
+        Viewers that outgrow a shard are therefore looked up shard by shard. If the rows may be
+        ``skewed``, with very many for one viewer, they take a merge join, which Spark can split.
+        """
         viewers = self.viewers.select("viewer_id", *profile)
+        shards = self._viewer_shards
+        if shards.count > 1:
+            hashed = shards.dealt(viewers).hint("shuffle_hash")
+            viewers = viewers.hint("merge") if skewed else hashed
         return rows.join(viewers, "viewer_id", "inner" if profile else "left_semi")
 
     def per_viewer(

@@ -36,7 +36,7 @@ def recipient_column_permissions(spark: SparkSession, input_dir: str) -> DataFra
     inputs = open_inputs(spark, input_dir)
     star = Star.of(inputs)
     once = star.placed_once("campaign_id", exposure_year())
-    profiled = star.of_known_viewers(once, "age", "gender", "location")
+    profiled = star.of_known_viewers(once, "age", "gender", "location", skewed=True)
     facts = profiled.join(broadcast_if_small(star.campaigns), "campaign_id")
     entitled = permissions_in(inputs).entitled_rows(facts, star.partitions())
     rows = blank_withheld(entitled, SENSITIVE_COLUMNS)
